@@ -55,8 +55,8 @@ def _field_of_type(document: Column | str, name: str, sql_type: str) -> Column:
 
 
 def string_field(document: Column | str, name: str) -> Column:
-    """The field if it is a nonempty JSON string, else null."""
-    return F.when(field(document, name, "string") != "", _field_of_type(document, name, "STRING"))
+    """The field if it is a JSON string, else null."""
+    return _field_of_type(document, name, "STRING")
 
 
 def integer_field(document: Column | str, name: str) -> Column:
@@ -66,8 +66,7 @@ def integer_field(document: Column | str, name: str) -> Column:
 
 def number_field(document: Column | str, name: str) -> Column:
     """The field as a double if it is a JSON number or a number in a string, else null."""
-    spelling = field(document, name, "string")
-    return F.when(spelling.rlike(_NUMBER), spelling.try_cast("double"))
+    return F.regexp_extract(field(document, name, "string"), _NUMBER, 0).try_cast("double")
 
 
 def field_or_default(document: Column | str, name: str, as_type: str, default: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tapewire.config import DEFAULTS
 from tapewire.functions import exchange
-from tapewire.operators.bars import bar_totals, priced
+from tapewire.operators.bars import bar_totals
 from tapewire.operators.ordered import literal
 from tapewire.runtime import checkpointed
 
@@ -93,10 +93,11 @@ def _standardised_bars(trades: DataFrame, minutes: int) -> DataFrame:
     """Each bar's four factors on a log scale, in deviations from what its symbol usually does."""
 
     def per_mille(after: str, before: str) -> Column:
-        return F.asinh(F.log(F.col(after).cast("double") / F.col(before)) * 1e3)
+        level = F.greatest(F.abs("high_price"), F.abs("low_price")).cast("double")
+        return F.asinh(F.coalesce(F.try_divide(F.col(after) - F.col(before), level), F.lit(0)) * 1e3)
 
     bars = checkpointed(
-        bar_totals(priced(trades), minutes).select(
+        bar_totals(trades, minutes).select(
             "symbol",
             "window_start",
             F.asinh("volume").alias("volume"),

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tapewire.functions.times import instant
 from tapewire.models.text import VOCABULARY_SIZE, TextClassifier, words
-from tapewire.runtime import cached
 
 SENTIMENTS = ("positive", "neutral", "negative")
 
@@ -66,8 +65,7 @@ def with_topics(news: DataFrame, topics: int, terms_per_topic: int = 8, seed: in
         nothing = F.lit(None)
         return news.withColumns({"topic_id": nothing.cast("int"), "top_terms": nothing.cast("array<string>")})
     counted = counter.transform(worded)
-    with cached(counted.select("features")) as corpus:
-        model = LDA(k=topics, maxIter=20, subsamplingRate=0.5, learningOffset=1.0, seed=seed).fit(corpus)
+    model = LDA(k=topics, maxIter=20, subsamplingRate=0.5, learningOffset=1.0, seed=seed).fit(counted)
     described = sorted(model.describeTopics(terms_per_topic).collect())
     top_terms = F.lit([[vocabulary[index] for index in topic.termIndices] for topic in described])
     shares = vector_to_array(F.col("topicDistribution"))

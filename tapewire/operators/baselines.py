@@ -20,10 +20,10 @@ from tapewire.functions.times import HOUR, floor_time, utc_date
 from tapewire.operators import quantiles
 from tapewire.operators.bars import bar_totals, priced
 from tapewire.runtime import broadcast_if_small
+from tapewire.schemas import UNITS_PER_SHARE
 
 # Weights of an exponential average span at most this many decimal digits within one stretch.
 _STRETCH_DIGITS = 100
-_UNITS_PER_SHARE = 10_000
 
 
 def _bar_volumes(trades: DataFrame, minutes: int) -> DataFrame:
@@ -145,7 +145,7 @@ def clipped_volume(
         rows = [clip_outliers([int(units) for units in bars], deviations) for bars in series]
         return pd.DataFrame(rows, columns=names)
 
-    units = F.sort_array(F.collect_list(F.col("total_volume") * _UNITS_PER_SHARE))
+    units = F.sort_array(F.collect_list(F.col("total_volume") * UNITS_PER_SHARE))
     return (
         _bar_volumes(trades, minutes)
         .groupBy("symbol")
@@ -156,8 +156,8 @@ def clipped_volume(
             "bar_count",
             "left.kept_bars",
             "left.rounds",
-            (F.col("left.mean") / _UNITS_PER_SHARE).alias("mean_volume"),
-            (F.col("left.deviation") / _UNITS_PER_SHARE).alias("stddev_volume"),
+            (F.col("left.mean") / UNITS_PER_SHARE).alias("mean_volume"),
+            (F.col("left.deviation") / UNITS_PER_SHARE).alias("stddev_volume"),
         )
     )
 

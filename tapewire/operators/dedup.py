@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapewire import runtime
 from tapewire.functions.times import utc_date
 from tapewire.operators.ordered import top_per_group
-from tapewire.runtime import BROADCAST_ROWS
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -41,14 +41,14 @@ class Extent:
         return F.col(time).between(first, last)
 
 
-def without_stored(
-    rows: DataFrame, stored: DataFrame, key: Sequence[str], row_count: int
+def first_unseen(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str], row_count: int
 ) -> DataFrame:
-    """The rows whose key isn't in `stored`. There are at most `row_count` of them.
+    """The first row of each key that isn't in `stored`, out of `row_count` rows.
 
     A small batch is sent to the stored rows, so that only the keys they share get shuffled.
     """
     known = stored.select(*key)
-    if row_count <= BROADCAST_ROWS:
+    if row_count <= runtime.BROADCAST_ROWS:
         known = known.join(F.broadcast(rows.select(*key)), list(key), "left_semi")
-    return rows.join(known, list(key), "left_anti")
+    return first_per_key(rows, key, order).join(known, list(key), "left_anti")

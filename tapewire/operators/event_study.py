@@ -114,7 +114,7 @@ def by_source(reactions: DataFrame) -> DataFrame:
         F.struct(
             F.lit(level).alias("level"),
             *[
-                F.when(F.lit(name in kept), F.coalesce(name, F.lit(""))).alias(name)
+                (F.coalesce(name, F.lit("")) if name in kept else F.lit(None).cast("string")).alias(name)
                 for name in levels["both"]
             ],
         )
@@ -128,8 +128,11 @@ def by_source(reactions: DataFrame) -> DataFrame:
     middles = {"lower": quantiles.at_least(50), "upper": quantiles.more_than(50)}
     is_measured = F.col("size").isNotNull()
     medians = quantiles.grid_quantiles(sizes.where(is_measured), ["group"], "size", middles, "articles")
+    # The grand total has a row even when there are no articles.
+    overall = reactions.sparkSession.range(1, numPartitions=1).select(groups[-1].alias("group"))
     return (
         sizes.withColumn("measured", F.when(is_measured, F.col("articles")))
+        .unionByName(overall, allowMissingColumns=True)
         .groupBy("group")
         .agg(
             *totals("articles", "measured", "rises"),

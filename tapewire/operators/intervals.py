@@ -1,14 +1,14 @@
 """Questions about a symbol's trades near given times, answered without pairing them.
 
 Joining articles to the trades in their windows grows with the product of the two, and is worst
-for the busiest symbol. Instead, trades are summarised to about two ticks per second, the edges of
-the windows are sorted in among the ticks as probes, and each probe reads a running aggregate. The
-work is linear, and a task sees at most an hour of one symbol's ticks.
+for the busiest symbol. Instead, the edges of the windows become probes, the trades between
+probes are summarised into ticks, and each probe reads a running aggregate of the ticks. The work
+is linear, and a task sees at most an hour of one symbol's ticks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from decimal import Decimal
 from typing import NamedTuple
@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapewire import runtime
 from tapewire.functions.aggregates import (
     merged_extremes,
     ordered_trade,
@@ -25,6 +26,8 @@ from tapewire.functions.aggregates import (
 from tapewire.functions.times import HOUR, MINUTE, SECOND, TICK, floor_micros, shift
 from tapewire.operators.ordered import SLICE, running, top_per_group
 
+_SLICE_KEY = ["symbol", SLICE]
+_MOST_PROBES_PER_SLICE = 4096
 _SUMS = ("trade_count", "volume", "notional")
 
 
@@ -47,20 +50,53 @@ def _cells(start: Column, stop: Column, width: timedelta) -> Column:
     )
 
 
-def _tick(probes: DataFrame) -> Column:
-    """The coarsest stand-in for a trade's time that lies on the same side of every probe.
+def _place_among_probes(trades: DataFrame, probes: DataFrame, most: int, how: str) -> DataFrame:
+    """Add `_tick`: how many of its slice's probes a trade has passed, by binary search."""
+    edges = probes.groupBy(*_SLICE_KEY).agg(F.sort_array(F.collect_set("_at")).alias("_edges"))
+    placed = trades.join(F.broadcast(edges), _SLICE_KEY, how)
+    passed = F.lit(0)
+    for bit in reversed(range(max(most, 1).bit_length())):
+        further = passed + (1 << bit)
+        reached = F.get("_edges", further - 1) <= F.col("_at")
+        placed, passed = placed.withColumn("_tick", F.when(reached, further).otherwise(passed)), F.col("_tick")
+    return placed
+
+
+def _ticks(
+    trades: DataFrame,
+    probes: DataFrame,
+    aggregates: Sequence[Column],
+    *,
+    width: timedelta = HOUR,
+    by: Sequence[str] = (),
+    everywhere: bool = False,
+) -> DataFrame:
+    """Summarise trades so that no probe falls inside a summary, in probed slices or `everywhere`.
 
-    If all probes sit on a whole second or just after one, trades need only be told apart by
-    their second and by whether they lie exactly on it. Finer probes call for finer ticks.
+    Few enough probes are broadcast, which leaves one tick per probe. Beyond that, ticks follow the
+    probes' grid: if all sit on a whole second or just after one, trades need only be told apart
+    by their second and by whether they lie exactly on it.
     """
-
-    def on_grid(micros: int) -> Column:
-        return F.pmod("_at", F.lit(micros)) <= 1
-
-    needed = F.when(on_grid(1_000_000), 1_000_000).when(on_grid(1_000), 1_000).otherwise(1)
+    at = F.col("_at")
+    grid = F.coalesce(*[F.when(F.pmod(at, F.lit(step)) <= 1, step) for step in (1_000_000, 1_000, 1)])
+    count, most, step = (
+        probes.groupBy(*_SLICE_KEY)
+        .agg(F.count("*").alias("probes"), F.min(grid).alias("step"))
+        .agg(F.sum("probes"), F.max("probes"), F.min("step"))
+        .fillna(0)
+        .first()
+    )
     micros = F.unix_micros("trade_timestamp")
-    past_grid = F.pmod(micros, probes.agg(F.min(needed)).scalar())
-    return (micros - F.greatest(past_grid - 1, F.lit(0))).alias("_at")
+    timed = trades.withColumns({"_at": micros, SLICE: floor_micros(micros, width)})
+    is_sparse = count <= runtime.BROADCAST_ROWS and most <= _MOST_PROBES_PER_SLICE
+    if is_sparse:
+        placed = _place_among_probes(timed, probes, most, "left" if everywhere else "inner")
+    else:
+        placed = timed.withColumn("_tick", at - F.greatest(F.pmod(at, F.lit(step)) - 1, F.lit(0)))
+    ticks = placed.groupBy(*_SLICE_KEY, "_tick", *by).agg(F.min(at).alias("_at"), *aggregates).drop("_tick")
+    if is_sparse or everywhere:
+        return ticks
+    return ticks.join(probes.select(*_SLICE_KEY).distinct(), _SLICE_KEY, "left_semi")
 
 
 def _interleaved(probes: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -101,19 +137,10 @@ def span_totals(
         .select("symbol", *cutoff, SLICE, "_anchor", "_span", F.inline(F.array(*edges)))
         .where(F.col("_at") >= F.col(SLICE))
     )
-    ticks = (
-        trades.select("*", _tick(probes))
-        .groupBy("symbol", "_at", *(["ingested_at"] if known_by else []))
-        .agg(*trade_sums())
-        .withColumn(SLICE, floor_micros(F.col("_at"), HOUR))
-        .join(
-            probes.select("symbol", SLICE, *cutoff).distinct(),
-            ["symbol", SLICE],
-            "inner" if known_by else "left_semi",
-        )
-    )
+    ticks = _ticks(trades, probes, trade_sums(), by=["ingested_at"] if known_by else [])
     if known_by:
-        ticks = ticks.where(F.col("ingested_at") <= F.col(known_by))
+        cutoffs = probes.select(*_SLICE_KEY, known_by).distinct()
+        ticks = ticks.join(cutoffs, _SLICE_KEY).where(F.col("ingested_at") <= F.col(known_by))
     so_far = (
         Window.partitionBy("symbol", SLICE, *cutoff)
         .orderBy("_at", "_is_tick")
@@ -154,13 +181,7 @@ def extremes_after(anchors: DataFrame, trades: DataFrame, time: str, length: tim
         ),
     ]
     probes = anchors.select("symbol", time).distinct().select("*", F.inline(F.array(*edges)))
-    ticks = (
-        trades.select("*", _tick(probes))
-        .groupBy("symbol", "_at")
-        .agg(*price_extremes())
-        .withColumn(SLICE, floor_micros(F.col("_at"), length))
-        .join(probes, ["symbol", SLICE], "left_semi")
-    )
+    ticks = _ticks(trades, probes, price_extremes(), width=length)
     each_slice = Window.partitionBy("symbol", SLICE).rowsBetween(Window.unboundedPreceding, 0)
     forward = each_slice.orderBy("_at", "_is_tick")
     backward = each_slice.orderBy(F.desc("_at"), F.desc("_is_tick"))
@@ -185,15 +206,12 @@ def nearest_trade(anchors: DataFrame, trades: DataFrame, edge: Column, *, before
     It is a struct of `trade_timestamp`, `id` and `price`, found at any distance.
     """
     fold, direction = (F.max, 1) if before else (F.min, -1)
-    probes = anchors.withColumn("_at", F.unix_micros(edge))
-    ticks = (
-        trades.select("*", _tick(probes))
-        .groupBy("symbol", "_at")
-        .agg(fold(ordered_trade()).alias("trade"))
-    )
+    micros = F.unix_micros(edge)
+    probes = anchors.withColumns({"_at": micros, SLICE: floor_micros(micros, HOUR)})
+    ticks = _ticks(trades, probes, [fold(ordered_trade()).alias("trade")], everywhere=True)
     rows = _interleaved(probes, ticks).withColumns(
         {
-            SLICE: floor_micros(F.col("_at"), HOUR) * direction,
+            SLICE: F.col(SLICE) * direction,
             "_place": (F.col("_at") * 2 + F.col("_is_tick").cast("int")) * direction,
         }
     )

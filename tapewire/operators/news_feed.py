@@ -9,6 +9,7 @@ from tapewire.functions import variants
 from tapewire.functions.aggregates import totals
 from tapewire.functions.times import from_epoch_seconds, utc_date
 from tapewire.operators.dedup import first_per_key
+from tapewire.runtime import spread
 from tapewire.schemas import MAX_CATEGORY, MAX_SOURCE, MAX_SYMBOL
 
 # Order of arrival: the poll, the response, then the place in it.
@@ -29,7 +30,7 @@ def _reject_reason() -> Column:
     )
     return (
         F.when(F.col("article_id").isNull(), "missing_id")
-        .when(F.col("headline").isNull(), "missing_headline")
+        .when(F.coalesce("headline", F.lit("")) == "", "missing_headline")
         .when(F.col("published_at").isNull(), "bad_time")
         .when(too_long, "too_long")
     )
@@ -40,13 +41,14 @@ def _with_article_fields(rows: DataFrame) -> DataFrame:
         rows,
         article_id=variants.integer_field("article", "id"),
         headline=variants.string_field("article", "headline"),
-        published_at=from_epoch_seconds(variants.integer_field("article", "datetime")),
+        epoch_seconds=variants.integer_field("article", "datetime"),
     )
     optional = {
         name: variants.field_or_default("article", name, "string", F.lit(""))
         for name in OPTIONAL_TEXT
     }
-    return typed.withColumns(optional).withColumn("reason", _reject_reason())
+    dated = typed.withColumns({"published_at": from_epoch_seconds(F.col("epoch_seconds")), **optional})
+    return dated.withColumn("reason", _reject_reason())
 
 
 def is_complete(reason: Column | None = None) -> Column:
@@ -62,7 +64,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     if it isn't a JSON array.
     """
     articles = F.try_variant_get("answer", "$", "array<variant>")
-    opened = variants.with_parsed_json(responses, "value", "answer").select(
+    opened = variants.with_parsed_json(spread(responses, "seq"), "value", "answer").select(
         "seq",
         "polled_at",
         "symbol",

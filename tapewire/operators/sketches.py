@@ -6,31 +6,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewire.functions.aggregates import totals
+from tapewire.functions.amounts import to_volume
 from tapewire.functions.times import utc_date
 from tapewire.operators import quantiles
 from tapewire.operators.bars import priced
-from tapewire.schemas import DAY_KEY, TRADE_KEY, VOLUME_SUM
+from tapewire.schemas import DAY_KEY, TRADE_KEY, UNITS_PER_SHARE, VOLUME_SUM
 
 # 2**18 registers give a standard error of 0.2%.
 _REGISTER_BITS = 18
+# A quantile sketch of this size is off by about 0.15% in rank.
+_QUANTILE_SKETCH_SIZE = 2000
 # Sketches are merged in this many groups first, so that no task receives one from every split.
 _MERGE_GROUPS = 256
 
 
-def trade_size_quantiles(trades: DataFrame, accuracy: int = 1000) -> DataFrame:
+def _with_merge_group(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+
+
+def trade_size_quantiles(trades: DataFrame) -> DataFrame:
     """Median and large trade sizes per company day, and per company under a null date.
 
-    An estimate's rank is off by about one part in `accuracy` at most.
+    The sketches hold whole units of volume, so every estimate is a size that really traded.
     """
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    estimates = F.percentile_approx("volume", list(shares.values()), accuracy)
-    return (
-        trades.withColumn("event_date", utc_date("trade_timestamp"))
-        .groupingSets([list(DAY_KEY), ["symbol"]], *DAY_KEY)
-        .agg(
-            F.count("*").alias("trade_count"),
-            *[estimates[place].alias(name) for place, name in enumerate(shares)],
-        )
+    units = (F.col("volume") * UNITS_PER_SHARE).cast("bigint")
+    parts = (
+        _with_merge_group(trades)
+        .groupBy("symbol", utc_date("trade_timestamp").alias("event_date"), "group")
+        .agg(F.kll_sketch_agg_bigint(units, _QUANTILE_SKETCH_SIZE).alias("sketch"))
+    )
+    merged = F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch")
+
+    def size_at(share: float) -> Column:
+        estimate = F.kll_sketch_get_quantile_bigint("sketch", F.lit(share))
+        return to_volume(estimate.cast("decimal(20,0)") / UNITS_PER_SHARE)
+
+    sketches = parts.groupingSets([list(DAY_KEY), ["symbol"]], *DAY_KEY).agg(merged)
+    return sketches.select(
+        *DAY_KEY,
+        F.kll_sketch_get_n_bigint("sketch").alias("trade_count"),
+        *[size_at(share).alias(name) for name, share in shares.items()],
     )
 
 
@@ -49,9 +65,8 @@ def price_bands(trades: DataFrame) -> DataFrame:
 
 def distinct_trades(archived: DataFrame) -> DataFrame:
     """Rows and estimated distinct trades per flush date, and in all under a null date."""
-    group = F.spark_partition_id() % _MERGE_GROUPS
     parts = (
-        archived.withColumn("group", group)
+        _with_merge_group(archived)
         .groupBy(utc_date("flushed_at").alias("ingest_date"), "group")
         .agg(
             F.count("*").alias("row_count"),

@@ -14,8 +14,8 @@ from tapewire.functions import variants
 from tapewire.functions.aggregates import totals
 from tapewire.functions.amounts import to_price, to_volume
 from tapewire.functions.times import from_epoch_millis, next_flush
-from tapewire.operators.dedup import Extent, first_per_key, without_stored
-from tapewire.runtime import checkpointed
+from tapewire.operators.dedup import Extent, first_unseen
+from tapewire.runtime import checkpointed, spread
 from tapewire.schemas import MAX_SYMBOL, TRADE_KEY
 
 # Order of arrival: the frame, then the place in it.
@@ -28,7 +28,7 @@ _TABLE_LIMITS = ("symbol_too_long", "out_of_range")
 def open_frames(frames: DataFrame) -> DataFrame:
     """One row per frame: `is_trade`, its `data` array, and its text if it is `unreadable`."""
     is_trade = variants.field("message", "type", "string").eqNullSafe("trade")
-    return variants.with_parsed_json(frames, "value", "message").select(
+    return variants.with_parsed_json(spread(frames, "seq"), "value", "message").select(
         "seq",
         "received_at",
         is_trade.alias("is_trade"),
@@ -66,10 +66,18 @@ def parse_frames(frames: DataFrame) -> DataFrame:
         symbol=variants.string_field("element", "s"),
         price=variants.number_field("element", "p"),
         volume=variants.number_field("element", "v"),
-        trade_timestamp=from_epoch_millis(variants.integer_field("element", "t")),
+        epoch_millis=variants.integer_field("element", "t"),
         conditions=variants.field_or_default("element", "c", "array<string>", F.array()),
     )
-    return variants.with_columns_once(typed, reason=reject_reason())
+    cleaned = typed.withColumns(
+        {"symbol": F.nullif("symbol", F.lit("")), "trade_timestamp": from_epoch_millis(F.col("epoch_millis"))}
+    )
+    return variants.with_columns_once(cleaned, reason=reject_reason())
+
+
+def without_valid_text(parsed: DataFrame) -> DataFrame:
+    """Forget the JSON of accepted trades, which is most of a parsed row's size."""
+    return parsed.withColumn("element", F.when(F.col("reason").isNotNull(), F.col("element")))
 
 
 def rejects(parsed: DataFrame) -> DataFrame:
@@ -90,7 +98,7 @@ def as_sent(parsed: DataFrame, flush_interval: timedelta) -> DataFrame:
     return (
         parsed.where(F.col("reason").isNull() | F.col("reason").isin(*_TABLE_LIMITS))
         .withColumn("flushed_at", next_flush("received_at", flush_interval))
-        .drop("element", "unreadable")
+        .drop("element", "unreadable", "epoch_millis")
     )
 
 
@@ -130,12 +138,10 @@ def flush_counts(
     )
     candidates = copies.where(F.col("kept") > 0)
     extent = Extent.of(candidates, "trade_timestamp")
-    inserted = without_stored(
-        first_per_key(candidates, TRADE_KEY, ["seq"]),
-        stored.where(extent.covers("trade_timestamp")),
-        TRADE_KEY,
-        extent.rows,
-    ).select("flushed_at", F.lit(1).alias("inserted"))
+    nearby = stored.where(extent.covers("trade_timestamp"))
+    inserted = first_unseen(candidates, nearby, TRADE_KEY, ["seq"], extent.rows).select(
+        "flushed_at", F.lit(1).alias("inserted")
+    )
     return (
         copies.unionByName(inserted, allowMissingColumns=True)
         .groupBy("flushed_at")

@@ -17,7 +17,7 @@ from tapewire.functions.times import as_utc, bar_start_of, instant
 from tapewire.operators import bars, daily, event_windows
 from tapewire.operators.quality import known_at
 from tapewire.plans.monitoring import check_quality
-from tapewire.runtime import cached, checkpointed, run_together
+from tapewire.runtime import checkpointed, run_together
 from tapewire.schemas import BAR_KEY, DAY_KEY
 from tapewire.sources.warehouse import Warehouse
 
@@ -46,16 +46,16 @@ def append_news_windows(warehouse: Warehouse, as_of: datetime, settings: Setting
     news = known_at(warehouse.raw_news.read(), as_of).select("id", "symbol", "published_at")
     if settings.require_complete:
         news = news.where(event_windows.has_settled(as_of, settings))
-    with cached(event_windows.pending(news, warehouse.news_trade_windows.read())) as pending:
-        dates = event_windows.dates_touched(pending, settings)
-        if not dates:
-            log.info("No article is waiting for a window as of %s", as_of)
-            return
-        trades = known_at(warehouse.raw_trades.in_folders(dates), as_of)
-        windows = event_windows.news_windows(pending, trades, settings)
-        warehouse.news_trade_windows.append(
-            windows.withColumns({"id": F.col("news_id"), "created_at": instant(as_of)})
-        )
+    pending = checkpointed(event_windows.pending(news, warehouse.news_trade_windows.read()))
+    dates = event_windows.dates_touched(pending, settings)
+    if not dates:
+        log.info("No article is waiting for a window as of %s", as_of)
+        return
+    trades = known_at(warehouse.raw_trades.in_folders(dates), as_of)
+    windows = event_windows.news_windows(pending, trades, settings)
+    warehouse.news_trade_windows.append(
+        windows.withColumns({"id": F.col("news_id"), "created_at": instant(as_of)})
+    )
     log.info("Appended news windows as of %s", as_of)
 
 

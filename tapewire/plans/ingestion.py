@@ -2,31 +2,23 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 
 from tapewire.config import DEFAULTS, Settings
 from tapewire.operators import news_feed, trade_feed
-from tapewire.runtime import cached, run_together
+from tapewire.runtime import checkpointed, run_together
 from tapewire.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def insert_trades(warehouse: Warehouse, sent: DataFrame) -> int:
     """Add the unseen trades among those as sent, dated by their flush, and count them."""
     rows = trade_feed.storable(sent).withColumnRenamed("flushed_at", "ingested_at")
-    inserted = warehouse.raw_trades.insert_new(rows, trade_feed.ARRIVAL)
-    log.info("Inserted %d trades", inserted)
-    return inserted
+    return warehouse.raw_trades.insert_new(rows, trade_feed.ARRIVAL)
 
 
 def insert_articles(warehouse: Warehouse, accepted: DataFrame) -> int:
     """Add the first version of each unseen article that fits the table, and count them."""
-    inserted = warehouse.raw_news.insert_new(accepted.where("reason IS NULL"), news_feed.ARRIVAL)
-    log.info("Inserted %d articles", inserted)
-    return inserted
+    return warehouse.raw_news.insert_new(accepted.where("reason IS NULL"), news_feed.ARRIVAL)
 
 
 def store_frames(
@@ -39,25 +31,23 @@ def store_frames(
 
     A failure is raised afterwards, and delivering the frames again completes the work.
     """
-    with cached(trade_feed.parse_frames(frames)) as parsed:
-        sent = trade_feed.tracked(trade_feed.as_sent(parsed, settings.flush_interval), watchlist)
-        run_together(
-            warehouse.spark,
-            table=lambda: insert_trades(warehouse, sent),
-            archive=lambda: warehouse.trade_archive.record(sent),
-            quarantine=lambda: warehouse.trade_quarantine.record(trade_feed.rejects(parsed)),
-        )
+    parsed = checkpointed(trade_feed.without_valid_text(trade_feed.parse_frames(frames)))
+    sent = trade_feed.tracked(trade_feed.as_sent(parsed, settings.flush_interval), watchlist)
+    run_together(
+        warehouse.spark,
+        table=lambda: insert_trades(warehouse, sent),
+        archive=lambda: warehouse.trade_archive.record(sent),
+        quarantine=lambda: warehouse.trade_quarantine.record(trade_feed.rejects(parsed)),
+    )
 
 
 def store_responses(warehouse: Warehouse, responses: DataFrame) -> None:
     """Store one poll of the news feed, or any number of whole polls in a single pass."""
-    with (
-        cached(news_feed.parse_responses(responses)) as parsed,
-        cached(news_feed.accepted(parsed)) as accepted,
-    ):
-        run_together(
-            warehouse.spark,
-            table=lambda: insert_articles(warehouse, accepted),
-            archive=lambda: warehouse.news_archive.store(accepted),
-            quarantine=lambda: warehouse.news_quarantine.record(news_feed.rejects(parsed)),
-        )
+    parsed = checkpointed(news_feed.parse_responses(responses))
+    accepted = checkpointed(news_feed.accepted(parsed))
+    run_together(
+        warehouse.spark,
+        table=lambda: insert_articles(warehouse, accepted),
+        archive=lambda: warehouse.news_archive.store(accepted),
+        quarantine=lambda: warehouse.news_quarantine.record(news_feed.rejects(parsed)),
+    )

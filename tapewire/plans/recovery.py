@@ -13,7 +13,7 @@ from tapewire.functions.times import DAY, time_on, utc_date
 from tapewire.operators import news_feed, trade_feed
 from tapewire.plans.curation import curate
 from tapewire.plans.ingestion import insert_trades, store_frames, store_responses
-from tapewire.runtime import cached, run_together
+from tapewire.runtime import checkpointed, run_together
 from tapewire.sources.warehouse import Warehouse
 
 
@@ -32,16 +32,16 @@ def restore_news(warehouse: Warehouse, entries: DataFrame, watchlist: DataFrame)
 
     The archive knows only the date of a fetch, so a restored row is dated at its start.
     """
-    with cached(news_feed.parse_archive(entries).drop("article")) as parsed:
-        earliest = news_feed.earliest_archived(parsed, watchlist).withColumns(
-            {"raw_json": F.col("body"), "ingested_at": time_on("ingest_date", 0 * DAY)}
-        )
-        unusable = parsed.dropna(subset="reason").withColumn("symbol", F.col("folder_symbol"))
-        run_together(
-            warehouse.spark,
-            table=lambda: warehouse.raw_news.insert_new(earliest, ["ingested_at", "article_id"]),
-            quarantine=lambda: warehouse.news_archive_quarantine.upsert(unusable),
-        )
+    parsed = checkpointed(news_feed.parse_archive(entries).drop("article"))
+    earliest = news_feed.earliest_archived(parsed, watchlist).withColumns(
+        {"raw_json": F.col("body"), "ingested_at": time_on("ingest_date", 0 * DAY)}
+    )
+    unusable = parsed.dropna(subset="reason").withColumn("symbol", F.col("folder_symbol"))
+    run_together(
+        warehouse.spark,
+        table=lambda: warehouse.raw_news.insert_new(checkpointed(earliest), ["ingested_at", "article_id"]),
+        quarantine=lambda: warehouse.news_archive_quarantine.upsert(unusable),
+    )
 
 
 def replay_archives(

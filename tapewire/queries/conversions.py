@@ -42,15 +42,13 @@ def window_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def epoch_millis_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed trade's time, as sent and as read."""
     elements = trade_feed.parse_frames(Dataset(spark, data_dir).frames).dropna(subset="pos")
-    sent = variants.integer_field("element", "t").alias("epoch_millis")
-    return elements.select("seq", "pos", sent, "trade_timestamp")
+    return elements.select("seq", "pos", "epoch_millis", "trade_timestamp")
 
 
 def epoch_seconds_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed article's time, as sent and as read."""
     copies = news_feed.parse_responses(Dataset(spark, data_dir).responses).dropna(subset="pos")
-    sent = variants.integer_field("article", "datetime").alias("epoch_seconds")
-    return copies.select("seq", "pos", sent, "published_at")
+    return copies.select("seq", "pos", "epoch_seconds", "published_at")
 
 
 def archive_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:

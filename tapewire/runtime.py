@@ -1,4 +1,4 @@
-"""Helpers for multi-step jobs: shared scratch space, caching, broadcasts and parallel steps."""
+"""Helpers for multi-step jobs: shared scratch space, checkpoints, broadcasts and parallel steps."""
 
 from __future__ import annotations
 
@@ -7,9 +7,8 @@ import logging
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -50,26 +49,22 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for the actions of a block. Lost blocks are recomputed from the lineage."""
-    if rows.is_cached:
-        yield rows
-        return
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of a scan with few splits, ahead of costly work on each row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores, key)
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute and count a join's narrow side, and broadcast it only if it is within `limit`.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute and count a join's narrow side, and broadcast it only if it is within `BROADCAST_ROWS`.
 
     Spark overestimates a summary of a huge table, and would shuffle the other side of the join
     before learning better. Beyond the limit the join is an ordinary one.
     """
     rows = checkpointed(rows)
-    return F.broadcast(rows) if rows.count() <= limit else rows
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
 def run_together(spark: SparkSession, **steps: Callable[[], object]) -> None:

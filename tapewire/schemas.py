@@ -5,6 +5,7 @@ VOLUME = "decimal(18,4)"
 VOLUME_SUM = "decimal(28,4)"
 NOTIONAL = "decimal(38,8)"
 PERCENT = "decimal(18,4)"
+UNITS_PER_SHARE = 10_000
 
 # Longest text, in characters, that the raw tables accept.
 MAX_SYMBOL = 10

@@ -19,7 +19,11 @@ _PREFERRED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Streams checkpoint every batch's intermediate results, which Spark should tidy up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs repeat the same plans batch after batch, so keep their compiled code and describe them briefly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

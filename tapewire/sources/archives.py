@@ -16,6 +16,7 @@ _LAYOUT = Layout(
     key=("ingest_date", "requested_for", "article_id"),
     folders=("ingest_date", "symbol"),
     format="json",
+    many_folders=True,
 )
 
 

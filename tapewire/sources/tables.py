@@ -6,6 +6,7 @@ nothing half written. A table takes one writer at a time.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -15,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewire.functions.times import as_utc, instant, utc_date
-from tapewire.operators.dedup import Extent, first_per_key, without_stored
+from tapewire.operators.dedup import Extent, first_unseen
 from tapewire.operators.ordered import numbered
-from tapewire.runtime import cached
+from tapewire.runtime import checkpointed
 from tapewire.session import configure
 from tapewire.sources import files
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -37,6 +40,7 @@ class Layout:
     dated_by: str | None = None
     order: tuple[str, ...] = ()
     format: str = "parquet"
+    many_folders: bool = False
 
 
 class Table:
@@ -89,17 +93,20 @@ class Table:
         return self.in_folders(extent.dates).where(extent.covers(self.layout.dated_by))
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        layout = self.layout
+        layout, rows = self.layout, self._conformed(rows)
+        order = [*layout.folders, *(layout.order or layout.key)]
         configure(self.spark)
-        # Rebalancing splits a large folder over many tasks and packs small ones together. It
-        # needs adaptive execution, which a stream's session may lack; the union adopts ours.
-        (
-            self._empty.union(self._conformed(rows))
-            .hint("rebalance", *layout.folders)
-            .sortWithinPartitions(*layout.folders, *(layout.order or layout.key))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .save(self.path, layout.format, mode, list(layout.folders))
-        )
+        if rows.sparkSession is not self.spark:
+            # A stream's own session may lack adaptive execution; the union adopts this table's.
+            rows = self._empty.union(rows)
+        # Either way a large folder is split over many tasks. Ranges also keep a small write to
+        # many folders parallel, where rebalancing would leave every file to a single task.
+        if layout.many_folders:
+            rows = rows.repartitionByRange(self.spark.sparkContext.defaultParallelism, *order)
+        else:
+            rows = rows.hint("rebalance", *layout.folders)
+        writer = rows.sortWithinPartitions(*order).write.option("partitionOverwriteMode", "dynamic")
+        writer.save(self.path, layout.format, mode, list(layout.folders))
 
     def append(self, rows: DataFrame) -> None:
         self._write(rows, "append")
@@ -111,14 +118,14 @@ class Table:
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the folders that `rows` touch as `combine(their stored rows, rows)`."""
         folders = list(self.layout.folders)
-        with cached(self._conformed(rows)) as incoming:
-            touched = incoming.agg(F.collect_set(folders[0]).cast("array<string>")).first()[0]
-            if not touched:
-                return
-            stored = self.in_folders(touched)
-            if len(folders) > 1:
-                stored = stored.join(incoming.select(*folders).distinct(), folders, "left_semi")
-            self.replace_folders(combine(stored, incoming))
+        incoming = checkpointed(self._conformed(rows))
+        touched = incoming.agg(F.collect_set(folders[0]).cast("array<string>")).first()[0]
+        if not touched:
+            return
+        stored = self.in_folders(touched)
+        if len(folders) > 1:
+            stored = stored.join(incoming.select(*folders).distinct(), folders, "left_semi")
+        self.replace_folders(combine(stored, incoming))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace by key. `rows` has one row per key, and a key stays in its folder."""
@@ -154,7 +161,7 @@ class RawTable(Table):
         self, spark: SparkSession, path: str, layout: Layout, history: DataFrame | None = None
     ) -> None:
         super().__init__(spark, path, layout)
-        self._history = history
+        self._history = None if history is None else self._conformed(history)
         self._last_id: int | None = None
 
     def added(self) -> DataFrame:
@@ -164,7 +171,7 @@ class RawTable(Table):
     def read(self) -> DataFrame:
         if self._history is None:
             return self.added()
-        return self._conformed(self._history).unionByName(self.added())
+        return self._history.union(self.added()) if self.exists() else self._history
 
     def insert_new(self, rows: DataFrame, arrival: Sequence[str]) -> int:
         """Append the first arrival of every key that isn't stored yet, and count those.
@@ -177,14 +184,14 @@ class RawTable(Table):
             return 0
         # A key without the time may be stored under any date.
         stored = self.within(extent) if time in key else self.read()
-        unseen = without_stored(first_per_key(rows, key, arrival), stored, key, extent.rows)
+        unseen = checkpointed(first_unseen(rows, stored, key, arrival, extent.rows))
         # The highest id is looked up once, and again after any write that didn't finish.
         last_id, self._last_id = self._last_id, None
         if last_id is None:
             last_id = self.read().agg(F.max("id")).first()[0] or 0
-        with cached(unseen):
-            with_ids, count = numbered(unseen, arrival, "id", after=last_id)
-            if count:
-                self.append(with_ids)
+        with_ids, count = numbered(unseen, arrival, "id", after=last_id)
+        if count:
+            self.append(with_ids)
         self._last_id = last_id + count
+        log.info("Inserted %d rows into %s and skipped %d repeats", count, self.path, extent.rows - count)
         return count

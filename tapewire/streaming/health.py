@@ -15,7 +15,7 @@ from tapewire.config import DEFAULTS, Settings
 from tapewire.functions.aggregates import totals
 from tapewire.functions.times import MINUTE, ceil_time, floor_time, shift, time_steps
 from tapewire.operators.intervals import with_island
-from tapewire.runtime import cached
+from tapewire.runtime import checkpointed
 from tapewire.sources.tables import Layout, Table
 from tapewire.streaming.state import accumulate, each_batch
 
@@ -101,24 +101,24 @@ def symbol_uptime(trades: DataFrame, table: Table, settings: Settings = DEFAULTS
             F.max("ingested_at").alias("last_ingested"),
             F.count("*").alias("trade_count"),
         )
-        with cached(cells.drop("cell")) as new:
-            reach = new.agg(F.unix_micros(shift(F.min("first_ingested"), -gap))).first()[0]
-            if reach is None:
-                return
-            recent = table.read().where(F.col("last_ingested") >= F.timestamp_micros(F.lit(reach)))
-            pieces = recent.unionByName(new, allowMissingColumns=True)
-            spells = (
-                with_island(pieces, "first_ingested", "last_ingested", gap)
-                .groupBy("symbol", "island")
-                .agg(
-                    F.min("first_ingested").alias("first_ingested"),
-                    F.max("last_ingested").alias("last_ingested"),
-                    *totals("trade_count"),
-                    F.bool_or(F.col("batch_id").isNull()).alias("has_grown"),
-                    (F.count_if(F.col("batch_id") >= batch_id) > 0).alias("is_done"),
-                )
-                .where(F.col("has_grown") & ~F.col("is_done"))
+        new = checkpointed(cells.drop("cell"))
+        reach = new.agg(F.unix_micros(shift(F.min("first_ingested"), -gap))).first()[0]
+        if reach is None:
+            return
+        recent = table.read().where(F.col("last_ingested") >= F.timestamp_micros(F.lit(reach)))
+        pieces = recent.unionByName(new, allowMissingColumns=True)
+        spells = (
+            with_island(pieces, "first_ingested", "last_ingested", gap)
+            .groupBy("symbol", "island")
+            .agg(
+                F.min("first_ingested").alias("first_ingested"),
+                F.max("last_ingested").alias("last_ingested"),
+                *totals("trade_count"),
+                F.bool_or(F.col("batch_id").isNull()).alias("has_grown"),
+                (F.count_if(F.col("batch_id") >= batch_id) > 0).alias("is_done"),
             )
-            table.upsert(spells.withColumn("batch_id", F.lit(batch_id)))
+            .where(F.col("has_grown") & ~F.col("is_done"))
+        )
+        table.upsert(spells.withColumn("batch_id", F.lit(batch_id)))
 
     return each_batch(trades.select("symbol", "ingested_at"), table.checkpoint, handle)

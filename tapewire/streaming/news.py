@@ -15,7 +15,7 @@ from tapewire.functions.amounts import price_range_pct
 from tapewire.functions.times import HOUR, MINUTE, floor_time, shift, time_steps
 from tapewire.operators import daily, event_windows
 from tapewire.operators.dedup import Extent
-from tapewire.runtime import cached
+from tapewire.runtime import checkpointed
 from tapewire.schemas import DAY_KEY, PERCENT, PRICE, VOLUME, VOLUME_SUM
 from tapewire.sources.tables import Layout, Table
 from tapewire.streaming.state import accumulate, each_batch, punctual, watermarked_by_arrival
@@ -92,13 +92,12 @@ def live_windows(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            new_trades, new_articles = _apart(batch)
-            seen_trades.replace_folders(new_trades.withColumn("batch_id", F.lit(batch_id)))
-            due = new_articles.select(*_ARTICLE).union(_articles_near(windows, new_trades, settings))
-            with cached(due.distinct()) as articles:
-                history = seen_trades.in_folders(event_windows.dates_touched(articles, settings))
-                windows.upsert(event_windows.with_reaction(articles, history, settings))
+        new_trades, new_articles = _apart(batch)
+        seen_trades.replace_folders(new_trades.withColumn("batch_id", F.lit(batch_id)))
+        due = new_articles.select(*_ARTICLE).union(_articles_near(windows, new_trades, settings))
+        articles = checkpointed(due.distinct())
+        if dates := event_windows.dates_touched(articles, settings):
+            windows.upsert(event_windows.with_reaction(articles, seen_trades.in_folders(dates), settings))
 
     both = _together(
         punctual(trades, "trade_timestamp", "ingested_at", settings.bar_lookback),

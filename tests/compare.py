@@ -6,22 +6,12 @@ import importlib.util
 import json
 import math
 from collections.abc import Callable
-from datetime import datetime
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "raw_trades",
-    "raw_news",
-    "trade_frames",
-    "news_responses",
-    "trade_archive",
-    "news_archive",
-    "news_labels",
-    "watchlist",
-)
+from tests.rows import SCHEMAS, naive
 
 # Columns of JSON text, whose spacing and key order are free.
 _JSON_COLUMNS = {"payload", "raw_json", "body"}
@@ -37,7 +27,7 @@ def statement_of(query: Callable) -> str | None:
 
 def sql_rows(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as database:
-        for table in TABLES:
+        for table in SCHEMAS:
             path = Path(folder, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
@@ -47,13 +37,7 @@ def sql_rows(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
 
 def records(frame: DataFrame) -> list[dict]:
     """The rows as dictionaries, with times as naive UTC whatever the machine's zone."""
-    return [
-        {
-            name: value.replace(tzinfo=None) - value.utcoffset() if isinstance(value, datetime) else value
-            for name, value in row.items()
-        }
-        for row in frame.toArrow().to_pylist()
-    ]
+    return [naive(row) for row in frame.toArrow().to_pylist()]
 
 
 def _comparable(column: str, value):
