@@ -16,7 +16,7 @@ from tapewire.schemas import PERCENT, PRICE, VOLUME
 _HALF_UNIT = Decimal("0.00005")
 _HALF_UNITS_PER_ONE = 20_000
 # Above every result type's range, and low enough that a count of half units fits a bigint.
-_LARGEST_QUOTIENT = 2e14
+_LARGEST_QUOTIENT = Decimal(2 * 10**14)
 
 
 def _column(value: Column | str) -> Column:
@@ -40,7 +40,7 @@ def divide(numerator: Column | str, denominator: Column | str, result_type: str)
     the next half. Counting whole half units by integer division loses nothing that matters.
     """
     numerator, denominator = _column(numerator), _column(denominator)
-    fits = F.abs(numerator.cast("double")) < F.abs(denominator.cast("double")) * _LARGEST_QUOTIENT
+    fits = F.abs(numerator) * (1 / _LARGEST_QUOTIENT) < F.abs(denominator)
     halves = F.call_function("div", F.try_multiply(numerator, F.lit(_HALF_UNITS_PER_ONE)), denominator)
     return F.when(fits, (halves * F.lit(_HALF_UNIT)).try_cast(result_type))
 

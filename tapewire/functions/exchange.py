@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tapewire.functions.times import DAY, MINUTE, TICK, micros_between, time_on, utc_date
+from tapewire.functions.times import DAY, MINUTE, MICRO, micros_between, time_on, utc_date
 
 ZONE = "America/New_York"
 
@@ -24,8 +24,8 @@ def local_date(time: Column | str) -> Column:
 
 def local_minute(time: Column | str) -> Column:
     """Whole minutes that the exchange's wall clock shows since midnight."""
-    into_day = F.pmod(F.unix_micros(F.from_utc_timestamp(time, ZONE)), F.lit(DAY // TICK))
-    return F.floor(into_day / (MINUTE // TICK)).cast("int")
+    into_day = F.pmod(F.unix_micros(F.from_utc_timestamp(time, ZONE)), F.lit(DAY // MICRO))
+    return F.floor(into_day / (MINUTE // MICRO)).cast("int")
 
 
 def is_weekday(date: Column | str) -> Column:

@@ -11,7 +11,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TICK = timedelta(microseconds=1)
+MICRO = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -30,11 +30,11 @@ def _since_epoch(moment: datetime, unit: timedelta) -> int:
 
 def instant(moment: datetime) -> Column:
     """A timestamp literal."""
-    return F.timestamp_micros(F.lit(_since_epoch(moment, TICK)))
+    return F.timestamp_micros(F.lit(_since_epoch(moment, MICRO)))
 
 
 def shift(time: Column | str, by: timedelta) -> Column:
-    return F.timestamp_micros(F.unix_micros(time) + by // TICK)
+    return F.timestamp_micros(F.unix_micros(time) + by // MICRO)
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
@@ -42,7 +42,7 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 
 
 def floor_micros(micros: Column, width: timedelta) -> Column:
-    return micros - F.pmod(micros, F.lit(width // TICK))
+    return micros - F.pmod(micros, F.lit(width // MICRO))
 
 
 def floor_time(time: Column | str, width: timedelta) -> Column:
@@ -52,7 +52,7 @@ def floor_time(time: Column | str, width: timedelta) -> Column:
 
 def ceil_time(time: Column | str, width: timedelta) -> Column:
     """The earliest multiple of `width` that is not before `time`."""
-    return floor_time(shift(time, width - TICK), width)
+    return floor_time(shift(time, width - MICRO), width)
 
 
 def next_flush(time: Column | str, interval: timedelta) -> Column:
@@ -62,15 +62,15 @@ def next_flush(time: Column | str, interval: timedelta) -> Column:
 
 def time_steps(first: Column | str, last: Column | str, step: timedelta) -> Column:
     """The array of times from `first` through `last`, which must not be the earlier one."""
-    steps = F.sequence(F.unix_micros(first), F.unix_micros(last), F.lit(step // TICK))
+    steps = F.sequence(F.unix_micros(first), F.unix_micros(last), F.lit(step // MICRO))
     return F.transform(steps, lambda micros: F.timestamp_micros(micros))
 
 
 def bar_start(time: Column | str, minutes: int) -> Column:
     """Start of the bar that holds `time`. Bars restart on every hour, whatever their width."""
     micros = F.unix_micros(time)
-    into_hour = F.pmod(micros, F.lit(HOUR // TICK))
-    return F.timestamp_micros(micros - into_hour % (minutes * MINUTE // TICK))
+    into_hour = F.pmod(micros, F.lit(HOUR // MICRO))
+    return F.timestamp_micros(micros - into_hour % (minutes * MINUTE // MICRO))
 
 
 def bar_start_of(moment: datetime, minutes: int) -> datetime:
@@ -81,18 +81,18 @@ def bar_start_of(moment: datetime, minutes: int) -> datetime:
 
 def utc_date(time: Column | str) -> Column:
     midnight = floor_micros(F.unix_micros(time), DAY)
-    return F.date_from_unix_date(F.call_function("div", midnight, F.lit(DAY // TICK)))
+    return F.date_from_unix_date(F.call_function("div", midnight, F.lit(DAY // MICRO)))
 
 
 def time_on(date: Column | str, after_midnight: timedelta) -> Column:
     """The instant that lies `after_midnight` into a UTC date."""
-    midnight = F.unix_date(date).cast("bigint") * (DAY // TICK)
-    return F.timestamp_micros(midnight + after_midnight // TICK)
+    midnight = F.unix_date(date).cast("bigint") * (DAY // MICRO)
+    return F.timestamp_micros(midnight + after_midnight // MICRO)
 
 
 def _from_epoch(count: Column, unit: timedelta) -> Column:
     in_range = count.between(_since_epoch(datetime.min, unit), _since_epoch(datetime.max, unit))
-    return F.when(in_range & (count != 0), F.timestamp_micros(count * (unit // TICK)))
+    return F.when(in_range & (count != 0), F.timestamp_micros(count * (unit // MICRO)))
 
 
 def from_epoch_millis(millis: Column) -> Column:

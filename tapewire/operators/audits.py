@@ -15,7 +15,7 @@ from tapewire.functions.times import (
     HOUR,
     MINUTE,
     SECOND,
-    TICK,
+    MICRO,
     bar_start,
     floor_time,
     micros_between,
@@ -43,7 +43,7 @@ def ingestion_latency(trades: DataFrame, news: DataFrame) -> DataFrame:
             F.lit(feed).alias("feed"),
             utc_date("ingested_at").alias("ingest_date"),
             delay.alias("delay"),
-            (delay > deadline // TICK).alias("is_late"),
+            (delay > deadline // MICRO).alias("is_late"),
         )
 
     rows = delays(trades, "trades", "trade_timestamp", TRADE_DEADLINE).union(
@@ -82,7 +82,7 @@ def feed_outages(trades: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         .groupBy("gap_start")
         .agg(F.count("*").alias("delayed_trades"))
     )
-    market_seconds = exchange.regular_micros_between(start, end) / (SECOND // TICK)
+    market_seconds = exchange.regular_micros_between(start, end) / (SECOND // MICRO)
     return (
         gaps.withColumn("market_seconds", market_seconds)
         .join(delayed, "gap_start", "left")
@@ -101,8 +101,8 @@ def arrival_disorder(trades: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("trade_count"),
             F.count_if(lag > 0).alias("out_of_order"),
-            F.count_if(lag > timedelta(hours=2) // TICK).alias("over_2_hours"),
-            F.count_if(lag > timedelta(days=2) // TICK).alias("over_2_days"),
+            F.count_if(lag > timedelta(hours=2) // MICRO).alias("over_2_hours"),
+            F.count_if(lag > timedelta(days=2) // MICRO).alias("over_2_days"),
             F.max(lag).alias("max_lag_us"),
         )
     )

@@ -10,38 +10,43 @@ from __future__ import annotations
 from datetime import timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewire.functions.amounts import percent_change
-from tapewire.functions.times import HOUR, TICK, floor_micros, shift
+from tapewire.functions.times import HOUR, MICRO, floor_micros, shift
 from tapewire.operators import graphs
 from tapewire.operators.bars import priced
-from tapewire.operators.intervals import Span, first_breakout, nearest_trade
+from tapewire.operators.intervals import PricePath, Span
 from tapewire.operators.ordered import SLICE, running
 from tapewire.runtime import checkpointed
 
 
+def _time_and_price(trade: Column, name: str) -> list[Column]:
+    return [trade.trade_timestamp.alias(f"{name}_time"), trade.price.alias(f"{name}_price")]
+
+
 def _entries(news: DataFrame, trades: DataFrame, patience: timedelta) -> DataFrame:
     """The articles that a trade follows in time. Of simultaneous ones only the first can act."""
     known_at = F.greatest("published_at", "ingested_at").alias("known_at")
-    signals = news.groupBy("symbol", known_at).agg(F.min("article_id").alias("article_id"))
+    signals = checkpointed(news.groupBy("symbol", known_at).agg(F.min("article_id").alias("article_id")))
     return (
-        nearest_trade(signals, trades, shift("known_at", TICK), before=False)
-        .withColumnRenamed("trade", "entry")
-        .where(F.col("entry.trade_timestamp") <= shift("known_at", patience))
+        PricePath(signals, trades, "known_at", [MICRO], looking_back=False)
+        .nearest(signals, shift("known_at", MICRO))
+        .select("article_id", "symbol", "known_at", *_time_and_price(F.col("trade"), "entry"))
+        .where(F.col("entry_time") <= shift("known_at", patience))
     )
 
 
 def _with_exits(entries: DataFrame, trades: DataFrame, move: Decimal, hold: timedelta) -> DataFrame:
-    entry = F.col("entry")
-    held = Span(entry.trade_timestamp, shift(entry.trade_timestamp, hold))
-    # An entry is the first trade of its instant, so no trade in the span precedes it.
-    moved = first_breakout(entries, trades, held, entry.price, move)
+    # An entry is the first trade of its instant, so no trade in this span precedes it.
+    held = Span(timedelta(), hold)
+    path = PricePath(entries, trades, "entry_time", held, looking_back=False, by_minute=True)
+    moved = path.first_breakout(entries, held, "entry_price", move)
     return (
-        nearest_trade(entries, trades, held.stop, before=False)
+        path.nearest(entries, shift("entry_time", hold))
         .join(moved.select("article_id", "breakout"), "article_id", "left")
-        .select(*entries.columns, F.coalesce("breakout", "trade").alias("exit"))
+        .select(*entries.columns, *_time_and_price(F.coalesce("breakout", "trade"), "exit"))
     )
 
 
@@ -49,8 +54,8 @@ def _successors(candidates: DataFrame) -> DataFrame:
     """Link each candidate to its symbol's first one known after the exit, and mark the starts."""
     signal = F.struct("known_at", "article_id")
     offers = candidates.select("symbol", F.col("known_at").alias("at"), signal.alias("signal"))
-    asks = candidates.where(F.col("exit").isNotNull()).select(
-        "symbol", F.col("exit.trade_timestamp").alias("at"), F.col("article_id").alias("node")
+    asks = candidates.dropna(subset="exit_time").select(
+        "symbol", F.col("exit_time").alias("at"), F.col("article_id").alias("node")
     )
     # Walking back in time, an exit is met before the articles known at the same instant.
     backwards = -F.unix_micros("at")
@@ -83,14 +88,7 @@ def buy_on_news(
     trades = priced(trades)
     entries = checkpointed(_entries(news, trades, patience))
     candidates = checkpointed(_with_exits(entries, trades, move, hold))
-    opened = graphs.reachable(_successors(candidates)).toDF("article_id")
-    return candidates.join(opened, "article_id").select(
-        "article_id",
-        "symbol",
-        "known_at",
-        F.col("entry.trade_timestamp").alias("entry_time"),
-        F.col("entry.price").alias("entry_price"),
-        F.col("exit.trade_timestamp").alias("exit_time"),
-        F.col("exit.price").alias("exit_price"),
-        percent_change("entry.price", "exit.price").alias("return_pct"),
-    )
+    longest = candidates.groupBy("symbol").count().agg(F.max("count")).first()[0] or 0
+    opened = graphs.reachable(_successors(candidates), longest).toDF("article_id")
+    positions = candidates.join(opened, "article_id")
+    return positions.withColumn("return_pct", percent_change("entry_price", "exit_price"))

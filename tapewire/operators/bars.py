@@ -24,7 +24,7 @@ from tapewire.functions.amounts import vwap
 from tapewire.functions.times import (
     HOUR,
     MINUTE,
-    TICK,
+    MICRO,
     bar_start,
     floor_time,
     shift,
@@ -118,7 +118,7 @@ def gap_filled(trades: DataFrame, minutes: int = DEFAULTS.bar_minutes) -> DataFr
     if HOUR % (minutes * MINUTE):
         raise ValueError(f"Bars of {minutes} minutes don't divide the hour evenly")
     same_day = Window.partitionBy("symbol", utc_date("window_start")).orderBy("window_start")
-    until = F.coalesce(shift(F.lead("window_start").over(same_day), -TICK), "window_start")
+    until = F.coalesce(shift(F.lead("window_start").over(same_day), -MICRO), "window_start")
     is_filled = F.col("interval") > F.col("window_start")
     return (
         bar_totals(trades, minutes)

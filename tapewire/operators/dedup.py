@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewire import runtime
-from tapewire.functions.times import utc_date
+from tapewire.functions.times import shift, utc_date
 from tapewire.operators.ordered import top_per_group
 
 
@@ -28,10 +29,15 @@ class Extent:
     last_micros: int | None
 
     @classmethod
-    def of(cls, rows: DataFrame, time: str) -> Extent:
-        micros = F.unix_micros(time)
-        dates = F.collect_set(utc_date(time)).cast("array<string>")
-        return cls(*rows.agg(F.count("*"), dates, F.min(micros), F.max(micros)).first())
+    def of(
+        cls, rows: DataFrame, time: str, before: timedelta = timedelta(), after: timedelta = timedelta()
+    ) -> Extent:
+        """The extent of rows that each reach from `before` their time to `after` it."""
+        first, last = shift(time, -before), shift(time, after)
+        spans = F.collect_set(F.struct(utc_date(first).alias("first"), utc_date(last).alias("last")))
+        dates = F.array_distinct(F.flatten(F.transform(spans, lambda span: F.sequence(span.first, span.last))))
+        ends = F.unix_micros(F.min(first)), F.unix_micros(F.max(last))
+        return cls(*rows.agg(F.count("*"), dates.cast("array<string>"), *ends).first())
 
     def covers(self, time: str) -> Column:
         """A filter for the batch's time range that a Parquet scan can use."""

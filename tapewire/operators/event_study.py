@@ -3,44 +3,51 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewire.config import DEFAULTS, Settings
-from tapewire.functions.aggregates import TRADE_ORDER, totals
+from tapewire.functions.aggregates import TRADE_ORDER, totals, trade_sums
 from tapewire.functions.amounts import percent_change, vwap
 from tapewire.functions.times import (
+    HOUR,
     MINUTE,
-    TICK,
+    MICRO,
     bar_start,
     floor_time,
     micros_between,
     shift,
+    time_steps,
     utc_date,
 )
 from tapewire.operators import intervals, quantiles
 from tapewire.operators.bars import bar_totals, priced
 from tapewire.operators.event_windows import MOMENT, post_span
-from tapewire.operators.intervals import Span
-from tapewire.operators.ordered import cut_points, running, top_per_group, with_slices
-from tapewire.runtime import checkpointed
+from tapewire.operators.intervals import PricePath
+from tapewire.operators.ordered import SLICE, cut_points, running, top_per_group, with_slices
+from tapewire.runtime import broadcast_if_small, checkpointed
 from tapewire.schemas import VOLUME_SUM
 
 
 def horizon_returns(news: DataFrame, trades: DataFrame, horizons: Sequence[int]) -> DataFrame:
     """The price standing at each article, and the return by each horizon in minutes."""
-    edges = [F.struct(F.lit(None).cast("int").alias("horizon"), F.col("published_at").alias("edge"))]
-    edges += [F.struct(F.lit(n).alias("horizon"), post_span(n).stop.alias("edge")) for n in horizons]
-    probes = news.select(*MOMENT).distinct().select("*", F.inline(F.array(*edges)))
+    offsets = {None: timedelta(), **{minutes: post_span(minutes).stop for minutes in horizons}}
+    edges = [
+        F.struct(F.lit(minutes).cast("int").alias("horizon"), shift("published_at", offset).alias("edge"))
+        for minutes, offset in offsets.items()
+    ]
+    moments = checkpointed(news.select(*MOMENT).distinct())
+    path = PricePath(moments, priced(trades), "published_at", list(offsets.values()), looking_back=True)
     is_base, trade = F.col("horizon").isNull(), F.col("trade")
     reached = F.struct(
         F.col("horizon").alias("horizon_minutes"),
         F.when(trade.trade_timestamp >= F.col("published_at"), trade.price).alias("horizon_price"),
     )
     prices = (
-        intervals.nearest_trade(probes, priced(trades), F.col("edge"), before=True)
+        path.nearest(moments.select("*", F.inline(F.array(*edges))), F.col("edge"))
         .groupBy(*MOMENT)
         .agg(
             F.max(F.when(is_base, trade)).alias("base"),
@@ -65,12 +72,12 @@ def time_to_reaction(
     news: DataFrame, trades: DataFrame, move: Decimal, minutes: int = DEFAULTS.post_minutes
 ) -> DataFrame:
     """How soon after each article the price first moved by the share `move`, and how far it ran."""
-    trades, moments = priced(trades), news.select(*MOMENT).distinct()
-    standing = intervals.nearest_trade(moments, trades, F.col("published_at"), before=True)
+    moments, span = checkpointed(news.select(*MOMENT).distinct()), post_span(minutes)
+    path = PricePath(moments, priced(trades), "published_at", span, looking_back=True, by_minute=True)
+    standing = path.nearest(moments, F.col("published_at"))
     bases = checkpointed(standing.select(*MOMENT, F.col("trade.price").alias("base_price")))
-    breakouts = intervals.first_breakout(bases, trades, post_span(minutes), F.col("base_price"), move)
-    extremes = intervals.extremes_after(moments, trades, "published_at", minutes * MINUTE)
-    outcomes = bases.join(extremes, MOMENT).join(breakouts.drop("base_price"), MOMENT, "left")
+    breakouts = path.first_breakout(bases, span, "base_price", move).drop("base_price")
+    outcomes = path.extremes(bases, span).join(breakouts, MOMENT, "left")
     return news.join(outcomes, MOMENT).select(
         "article_id",
         "base_price",
@@ -83,24 +90,20 @@ def time_to_reaction(
 
 def minute_profile(news: DataFrame, trades: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each symbol's trading per minute of its articles' windows, summed over the articles."""
-    offsets = F.sequence(F.lit(-settings.pre_minutes), F.lit(settings.post_minutes - 1))
-    minutes = (
-        news.groupBy(*MOMENT)
-        .agg(F.count("*").alias("articles"))
-        .withColumn("minute_offset", F.explode(offsets))
-    )
-    start = F.timestamp_micros(
-        F.unix_micros("published_at") + F.col("minute_offset").cast("bigint") * (MINUTE // TICK)
-    )
-    articles, minute = F.col("articles"), F.col("minute")
+    offsets = [minute * MINUTE for minute in range(-settings.pre_minutes, settings.post_minutes + 1)]
+    moments = checkpointed(news.groupBy(*MOMENT).agg(F.count("*").alias("articles")))
+    edges = Window.partitionBy(*MOMENT, SLICE).orderBy("edge")
+    articles, count, volume = F.col("articles"), F.col("trade_count"), F.col("volume")
     return (
-        intervals.span_totals(minutes, trades, {"minute": Span(start, shift(start, MINUTE))})
-        .groupBy("symbol", "minute_offset")
+        intervals.readings(moments, trades, "published_at", offsets)
+        .withColumns({name: F.lead(name).over(edges) - F.col(name) for name in ("trade_count", "volume")})
+        .where(count.isNotNull())
+        .groupBy("symbol", (F.col("edge") - settings.pre_minutes).alias("minute_offset"))
         .agg(
             F.sum(articles).alias("articles"),
-            F.sum(F.when(minute.trade_count > 0, articles).otherwise(0)).alias("active_articles"),
-            F.sum(minute.trade_count * articles).alias("trade_count"),
-            F.sum(minute.volume * articles).try_cast(VOLUME_SUM).alias("total_volume"),
+            F.sum(F.when(count > 0, articles).otherwise(0)).alias("active_articles"),
+            F.sum(count * articles).alias("trade_count"),
+            F.sum(volume * articles).try_cast(VOLUME_SUM).alias("total_volume"),
         )
         .withColumn("mean_volume", F.col("total_volume").cast("double") / articles)
     )
@@ -165,12 +168,12 @@ def episodes(news: DataFrame, trades: DataFrame, settings: Settings = DEFAULTS)
     """Chains of articles whose windows overlap or touch, with the trading during each chain."""
     pre, post = settings.pre_minutes * MINUTE, settings.post_minutes * MINUTE
     # Articles within one cell of this width always belong together.
-    cells = news.groupBy("symbol", floor_time("published_at", max(pre + post, TICK))).agg(
+    cells = news.groupBy("symbol", floor_time("published_at", max(pre + post, MICRO))).agg(
         F.min(F.struct("published_at", "article_id")).alias("first"),
         F.max("published_at").alias("last"),
         F.count("*").alias("news_count"),
     )
-    chains = (
+    chains = checkpointed(
         intervals.with_island(cells, "first.published_at", "last", pre + post)
         .groupBy("symbol", "island")
         .agg(
@@ -181,13 +184,21 @@ def episodes(news: DataFrame, trades: DataFrame, settings: Settings = DEFAULTS)
         )
         .drop("island")
     )
-    span = Span.closed(F.col("episode_start"), F.col("episode_end"))
-    during = F.col("during")
-    return intervals.span_totals(checkpointed(chains), trades, {"during": span}).select(
+    # A symbol's episodes don't overlap, so joining trades to them can't multiply anything.
+    key, time = ["symbol", "episode_start"], F.col("trade_timestamp")
+    hours = F.explode(time_steps(floor_time("episode_start", HOUR), "episode_end", HOUR)).alias("hour")
+    during = (
+        trades.withColumn("hour", floor_time(time, HOUR))
+        .join(broadcast_if_small(chains.select(*key, "episode_end", hours)), ["symbol", "hour"])
+        .where(time.between(F.col("episode_start"), F.col("episode_end")))
+        .groupBy(*key)
+        .agg(*trade_sums())
+    )
+    return chains.join(during, key, "left").select(
         *chains.columns,
-        during.trade_count.alias("trade_count"),
-        during.volume.try_cast(VOLUME_SUM).alias("total_volume"),
-        vwap(during.notional, during.volume).alias("vwap"),
+        F.coalesce("trade_count", F.lit(0)).alias("trade_count"),
+        F.coalesce("volume", F.lit(0)).alias("total_volume"),
+        vwap().alias("vwap"),
     )
 
 
@@ -200,10 +211,10 @@ def attribute_trades(
     """
     order = ["trade_timestamp", "is_trade", "id"]
     ticks = trades.select("symbol", *TRADE_ORDER, F.lit(1).alias("is_trade"))
-    article = F.struct("published_at", "article_id")
+    article, closes = F.struct("published_at", "article_id"), shift("published_at", post_span(minutes).stop)
     edges = [
         F.struct(F.col("published_at").alias("trade_timestamp"), F.col("count").alias("opened")),
-        F.struct(post_span(minutes).stop.alias("trade_timestamp"), (-F.col("count")).alias("opened")),
+        F.struct(closes.alias("trade_timestamp"), (-F.col("count")).alias("opened")),
     ]
     changes = (
         news.groupBy(*MOMENT)

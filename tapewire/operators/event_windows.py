@@ -7,35 +7,29 @@ its end. A trade counts for every article it is near.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewire.config import DEFAULTS, Settings
 from tapewire.functions.amounts import to_volume, volume_change_pct, vwap, vwap_change_pct
-from tapewire.functions.times import (
-    HOUR,
-    MINUTE,
-    ceil_time,
-    instant,
-    micros_between,
-    shift,
-    utc_date,
-)
+from tapewire.functions.times import HOUR, MINUTE, ceil_time, instant, micros_between
+from tapewire.operators.dedup import Extent
 from tapewire.operators.intervals import Span, span_totals, trades_in_span
 from tapewire.operators.ordered import numbered
+from tapewire.runtime import checkpointed
 from tapewire.schemas import PRICE
 
 MOMENT = ["symbol", "published_at"]
 
 
 def pre_span(minutes: int) -> Span:
-    return Span(shift("published_at", -minutes * MINUTE), F.col("published_at"))
+    return Span(-minutes * MINUTE, timedelta())
 
 
 def post_span(minutes: int) -> Span:
-    return Span.closed(F.col("published_at"), shift("published_at", minutes * MINUTE))
+    return Span.closed(timedelta(), minutes * MINUTE)
 
 
 def with_span_totals(
@@ -43,7 +37,8 @@ def with_span_totals(
 ) -> DataFrame:
     """Add each span's totals to every article. Articles of the same instant share the work."""
     moment = [*MOMENT, known_by] if known_by else MOMENT
-    return news.join(span_totals(news.select(*moment).distinct(), trades, spans, known_by), moment)
+    moments = checkpointed(news.select(*moment).distinct())
+    return news.join(span_totals(moments, trades, "published_at", spans, known_by), moment)
 
 
 def with_window_totals(news: DataFrame, trades: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -109,11 +104,9 @@ def windows_as_first_built(
     return _window_rows(seen, settings, "created_at")
 
 
-def dates_touched(news: DataFrame, settings: Settings = DEFAULTS) -> list[str]:
-    """The UTC dates whose trades the articles' windows need."""
-    first, last = pre_span(settings.pre_minutes).start, post_span(settings.post_minutes).stop
-    dates = news.select(F.explode(F.sequence(utc_date(first), utc_date(last))).alias("date"))
-    return dates.agg(F.collect_set("date").cast("array<string>")).first()[0]
+def trades_needed(news: DataFrame, settings: Settings = DEFAULTS) -> Extent:
+    """The dates and times that the articles' windows touch."""
+    return Extent.of(news, "published_at", settings.pre_minutes * MINUTE, settings.post_minutes * MINUTE)
 
 
 def pending(news: DataFrame, windows: DataFrame) -> DataFrame:
@@ -163,9 +156,8 @@ def width_sweep(news: DataFrame, trades: DataFrame, widths: Sequence[tuple[int,
 def trades_around(news: DataFrame, trades: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The individual trades in each article's windows."""
     span = Span(pre_span(settings.pre_minutes).start, post_span(settings.post_minutes).stop)
-    length = (settings.pre_minutes + settings.post_minutes) * MINUTE
     offset = micros_between("published_at", "trade_timestamp")
-    return trades_in_span(news.select("article_id", *MOMENT), trades, span, length).select(
+    return trades_in_span(news.select("article_id", *MOMENT), trades, "published_at", span).select(
         "article_id",
         F.col("id").alias("trade_id"),
         "symbol",

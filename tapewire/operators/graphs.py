@@ -35,26 +35,27 @@ def roots(forest: DataFrame) -> DataFrame:
     return forest.select("node", F.col("parent").alias("root"))
 
 
-def reachable(links: DataFrame) -> DataFrame:
-    """The nodes on the acyclic paths that begin where `reached` is true and follow `next`.
+def reachable(links: DataFrame, longest: int) -> DataFrame:
+    """The nodes on the paths, of up to `longest` nodes, that begin where `reached` and follow `next`.
 
     Each pass marks where the marked nodes point and then doubles every pointer's stride, so
     passes grow with the log of the longest path.
     """
-    going = F.bool_or(F.col("reached") & F.col("next").isNotNull())
-    links, unfinished = _checkpoint_and_measure(links, going)
-    while unfinished:
-        ahead = links.select(F.col("node").alias("next"), F.col("next").alias("beyond"))
-        arrivals = links.where("reached").select(F.col("next").alias("node"), "reached").dropna()
-        doubled = (
-            links.dropna(subset="next")
-            .join(ahead, "next")
-            .select("node", F.col("beyond").alias("next"))
-            .unionByName(links.select("node", "reached").union(arrivals), allowMissingColumns=True)
+    onward = F.array(
+        F.struct("node", F.col("beyond").alias("next"), "reached"),
+        F.struct(F.col("next").alias("node"), F.lit(None).alias("next"), "reached"),
+    )
+    for _ in range((longest - 1).bit_length()):
+        links = checkpointed(links)
+        ahead = links.select(F.col("node").alias("ahead"), F.col("next").alias("beyond"))
+        # The end of a path looks itself up, so that the ends don't all meet under one null key.
+        links = (
+            links.join(ahead, F.coalesce("next", "node") == F.col("ahead"))
+            .select(F.inline(onward))
+            .dropna(subset="node")
             .groupBy("node")
             .agg(F.max("next").alias("next"), F.max("reached").alias("reached"))
         )
-        links, unfinished = _checkpoint_and_measure(doubled, going)
     return links.where("reached").select("node")
 
 

@@ -1,9 +1,14 @@
-"""Questions about a symbol's trades near given times, answered without pairing them.
+"""Questions about a symbol's trades near given times, answered without pairing the two.
 
-Joining articles to the trades in their windows grows with the product of the two, and is worst
-for the busiest symbol. Instead, the edges of the windows become probes, the trades between
-probes are summarised into ticks, and each probe reads a running aggregate of the ticks. The work
-is linear, and a task sees at most an hour of one symbol's ticks.
+Joining articles to the trades in their windows grows with the product of both, and is worst for
+the busiest symbol. The operators here are linear instead. They use three terms:
+
+- An *anchor* is a distinct row with a `symbol` and a time, such as a moment of publication.
+- A *probe* is an edge of one of an anchor's spans.
+- A *tick* summarises consecutive trades of a symbol that no probe separates.
+
+Probes are sorted in among the ticks, a few hours of one symbol at a time, and read running
+aggregates of them.
 """
 
 from __future__ import annotations
@@ -17,86 +22,88 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewire import runtime
-from tapewire.functions.aggregates import (
-    merged_extremes,
-    ordered_trade,
-    price_extremes,
-    trade_sums,
-)
-from tapewire.functions.times import HOUR, MINUTE, SECOND, TICK, floor_micros, shift
-from tapewire.operators.ordered import SLICE, running, top_per_group
+from tapewire.functions.aggregates import merged_extremes, ordered_trade, price_extremes, trade_sums
+from tapewire.functions.times import HOUR, MINUTE, SECOND, MICRO, floor_micros, shift
+from tapewire.operators.ordered import SLICE, literal, running, with_cuts_passed
+
+SUMS = ("trade_count", "volume", "notional")
 
-_SLICE_KEY = ["symbol", SLICE]
-_MOST_PROBES_PER_SLICE = 4096
-_SUMS = ("trade_count", "volume", "notional")
+_MOST_PROBES_PER_HOUR = 4096
 
 
 class Span(NamedTuple):
-    """The times from `start` up to but excluding `stop`."""
+    """The times from `start` after an anchor up to but excluding `stop` after it."""
 
-    start: Column
-    stop: Column
+    start: timedelta
+    stop: timedelta
 
     @classmethod
-    def closed(cls, start: Column, end: Column) -> Span:
-        """The times from `start` through `end`."""
-        return cls(start, shift(end, TICK))
+    def closed(cls, start: timedelta, end: timedelta) -> Span:
+        """The span that includes `end`."""
+        return cls(start, end + MICRO)
 
+    def micros(self, time: str) -> tuple[Column, Column]:
+        """Where the span starts and stops for an anchor at `time`."""
+        return tuple(F.unix_micros(time) + offset // MICRO for offset in self)
 
-def _cells(start: Column, stop: Column, width: timedelta) -> Column:
+
+def cells(first: Column, last: Column, width: timedelta) -> Column:
     """One row for each multiple of `width` whose cell a range of microseconds touches."""
-    return F.explode(
-        F.sequence(floor_micros(start, width), floor_micros(stop, width), F.lit(width // TICK))
-    )
+    return F.explode(F.sequence(floor_micros(first, width), floor_micros(last, width), F.lit(width // MICRO)))
 
 
-def _place_among_probes(trades: DataFrame, probes: DataFrame, most: int, how: str) -> DataFrame:
-    """Add `_tick`: how many of its slice's probes a trade has passed, by binary search."""
-    edges = probes.groupBy(*_SLICE_KEY).agg(F.sort_array(F.collect_set("_at")).alias("_edges"))
-    placed = trades.join(F.broadcast(edges), _SLICE_KEY, how)
-    passed = F.lit(0)
-    for bit in reversed(range(max(most, 1).bit_length())):
-        further = passed + (1 << bit)
-        reached = F.get("_edges", further - 1) <= F.col("_at")
-        placed, passed = placed.withColumn("_tick", F.when(reached, further).otherwise(passed)), F.col("_tick")
-    return placed
+def _micros_array(offsets: Sequence[timedelta]) -> Column:
+    return literal([offset // MICRO for offset in offsets], "array<bigint>")
 
 
 def _ticks(
+    anchors: DataFrame,
     trades: DataFrame,
-    probes: DataFrame,
+    time: str,
+    offsets: Sequence[timedelta],
     aggregates: Sequence[Column],
     *,
-    width: timedelta = HOUR,
-    by: Sequence[str] = (),
+    split_by: Column | None = None,
     everywhere: bool = False,
 ) -> DataFrame:
-    """Summarise trades so that no probe falls inside a summary, in probed slices or `everywhere`.
+    """The ticks, each from `_at` through `_until`, of the hours near anchors or of `everywhere`.
 
-    Few enough probes are broadcast, which leaves one tick per probe. Beyond that, ticks follow the
-    probes' grid: if all sit on a whole second or just after one, trades need only be told apart
-    by their second and by whether they lie exactly on it.
+    Few enough probes are broadcast, which leaves about one tick per probe. Beyond that, ticks
+    follow the probes' grid: if all sit on a whole second or just after one, trades need only be
+    told apart by their second and by whether they lie exactly on it.
     """
-    at = F.col("_at")
+    at, hour = F.col("_at"), ["symbol", "_hour"]
+    # Extra probes make sure that each hour between an anchor's edges has one.
+    hourly = [min(offsets) + n * HOUR for n in range((max(offsets) - min(offsets)) // HOUR + 1)]
+    probes = (
+        anchors.select("symbol", time, F.explode(_micros_array(sorted({*offsets, *hourly}))).alias("_offset"))
+        .select("symbol", (F.unix_micros(time) + F.col("_offset")).alias("_at"))
+        .groupBy("symbol", floor_micros(at, HOUR).alias("_hour"))
+    )
     grid = F.coalesce(*[F.when(F.pmod(at, F.lit(step)) <= 1, step) for step in (1_000_000, 1_000, 1)])
     count, most, step = (
-        probes.groupBy(*_SLICE_KEY)
-        .agg(F.count("*").alias("probes"), F.min(grid).alias("step"))
+        probes.agg(F.count("*").alias("probes"), F.min(grid).alias("step"))
         .agg(F.sum("probes"), F.max("probes"), F.min("step"))
-        .fillna(0)
+        .fillna(1)
         .first()
     )
     micros = F.unix_micros("trade_timestamp")
-    timed = trades.withColumns({"_at": micros, SLICE: floor_micros(micros, width)})
-    is_sparse = count <= runtime.BROADCAST_ROWS and most <= _MOST_PROBES_PER_SLICE
+    timed = trades.withColumns(
+        {"_at": micros, "_hour": floor_micros(micros, HOUR), "_part": F.lit(0) if split_by is None else split_by}
+    )
+    is_sparse = count <= runtime.BROADCAST_ROWS and most <= _MOST_PROBES_PER_HOUR
     if is_sparse:
-        placed = _place_among_probes(timed, probes, most, "left" if everywhere else "inner")
+        edges = F.broadcast(probes.agg(F.sort_array(F.collect_set(at)).alias("_edges")))
+        near = timed.join(edges, hour, "left" if everywhere else "inner")
+        if everywhere:
+            near = near.withColumn("_part", F.when(F.col("_edges").isNotNull(), F.col("_part")))
+        placed = with_cuts_passed(near, "_tick", most, lambda index: F.get("_edges", index) <= at)
     else:
         placed = timed.withColumn("_tick", at - F.greatest(F.pmod(at, F.lit(step)) - 1, F.lit(0)))
-    ticks = placed.groupBy(*_SLICE_KEY, "_tick", *by).agg(F.min(at).alias("_at"), *aggregates).drop("_tick")
-    if is_sparse or everywhere:
-        return ticks
-    return ticks.join(probes.select(*_SLICE_KEY).distinct(), _SLICE_KEY, "left_semi")
+    ticks = placed.groupBy(*hour, "_tick", "_part").agg(
+        F.min(at).alias("_at"), F.max(at).alias("_until"), *aggregates
+    )
+    return ticks if is_sparse or everywhere else ticks.join(probes.count(), hour, "left_semi")
 
 
 def _interleaved(probes: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -106,178 +113,171 @@ def _interleaved(probes: DataFrame, ticks: DataFrame) -> DataFrame:
     )
 
 
-def span_totals(
-    anchors: DataFrame, trades: DataFrame, spans: Mapping[str, Span], known_by: str | None = None
+def readings(
+    anchors: DataFrame,
+    trades: DataFrame,
+    time: str,
+    offsets: Sequence[timedelta],
+    known_by: str | None = None,
 ) -> DataFrame:
-    """Add to each anchor, per span, a struct of `trade_count`, `volume` and `notional`.
+    """Each anchor once per offset, numbered by `edge`, with running `SUMS` of the trades before it.
 
-    `anchors` are distinct rows with a `symbol`. With `known_by`, an anchor counts only the
-    trades whose `ingested_at` is not after the time in that column.
+    The sums start at an arbitrary point, so only differences within an anchor mean anything. Its
+    rows share a `SLICE`, and grouping by that as well needs no shuffle. With `known_by`, an anchor
+    counts only the trades whose `ingested_at` is not after the time in that column.
     """
-    cutoff = [known_by] if known_by else []
-    start, stop = F.col("_start"), F.col("_stop")
-    ranges = [
-        F.struct(
-            F.lit(name).alias("_span"),
-            F.unix_micros(span.start).alias("_start"),
-            F.unix_micros(span.stop).alias("_stop"),
-        )
-        for name, span in spans.items()
-    ]
-    edges = [
-        F.struct(start.alias("_at"), F.lit(False).alias("_closes")),
-        F.struct(stop.alias("_at"), F.lit(True).alias("_closes")),
-    ]
-    # A span's total is what its end reads in each hour it touches, less what its start reads.
-    probes = (
-        anchors.select(
-            "symbol", *cutoff, F.struct(*anchors.columns).alias("_anchor"), F.inline(F.array(*ranges))
-        )
-        .withColumn(SLICE, _cells(start, stop, HOUR))
-        .select("symbol", *cutoff, SLICE, "_anchor", "_span", F.inline(F.array(*edges)))
-        .where(F.col("_at") >= F.col(SLICE))
-    )
-    ticks = _ticks(trades, probes, trade_sums(), by=["ingested_at"] if known_by else [])
+    at, reach = F.col("_at"), max(offsets) - min(offsets)
+    width, group = max(2 * reach, HOUR), ["symbol", SLICE, *([known_by] if known_by else [])]
+    sliced = anchors.withColumn(SLICE, floor_micros(F.unix_micros(time) + min(offsets) // MICRO, width))
+    # Slices overlap by the anchors' reach, so that each holds every tick its anchors need.
+    ticks = _ticks(
+        anchors, trades, time, offsets, trade_sums(), split_by=F.col("ingested_at") if known_by else None
+    ).select("symbol", "_at", "_part", *SUMS, cells(at - reach // MICRO, at, width).alias(SLICE))
     if known_by:
-        cutoffs = probes.select(*_SLICE_KEY, known_by).distinct()
-        ticks = ticks.join(cutoffs, _SLICE_KEY).where(F.col("ingested_at") <= F.col(known_by))
-    so_far = (
-        Window.partitionBy("symbol", SLICE, *cutoff)
-        .orderBy("_at", "_is_tick")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    readings = (
-        _interleaved(probes, ticks)
-        .withColumns({name: F.sum(name).over(so_far) for name in _SUMS})
-        .where(~F.col("_is_tick"))
-        .withColumns(
-            {name: F.when(F.col("_closes"), F.col(name)).otherwise(-F.col(name)) for name in _SUMS}
-        )
-    )
-
-    def total(span: str, name: str) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("_span") == span, F.col(name))), F.lit(0)).alias(name)
-
+        cutoffs = sliced.select(*group).distinct()
+        ticks = ticks.join(cutoffs, ["symbol", SLICE]).where(F.col("_part") <= F.col(known_by))
+    edges = F.posexplode_outer(F.when(at.isNull(), _micros_array(offsets))).alias("edge", "_offset")
+    place = F.coalesce(at * 2 + 1, (F.unix_micros(time) + F.col("_offset")) * 2)
+    so_far = Window.partitionBy(*group).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        readings.groupBy(*[F.col("_anchor")[name].alias(name) for name in anchors.columns])
-        .agg(*[F.struct(*[total(span, name) for name in _SUMS]).alias(span) for span in spans])
+        sliced.unionByName(ticks, allowMissingColumns=True)
+        .repartition(*group)
+        .select("*", edges)
+        .withColumn("_place", place)
+        .select(*sliced.columns, "edge", *[F.coalesce(F.sum(n).over(so_far), F.lit(0)).alias(n) for n in SUMS])
+        .where(F.col("edge").isNotNull())
     )
 
 
-def extremes_after(anchors: DataFrame, trades: DataFrame, time: str, length: timedelta) -> DataFrame:
-    """Per `symbol` and `time`, the `high_price` and `low_price` from then through `length` later.
+def span_totals(
+    anchors: DataFrame, trades: DataFrame, time: str, spans: Mapping[str, Span], known_by: str | None = None
+) -> DataFrame:
+    """Add to each anchor, per span, a struct of its trades' `trade_count`, `volume` and `notional`."""
+    offsets = sorted({offset for span in spans.values() for offset in span})
 
-    With time cut into slices of `length`, each range is the end of one slice and the beginning
-    of the next, so one backward and one forward scan answer them all.
-    """
-    start = F.unix_micros(time)
-    first_slice, micros = floor_micros(start, length), length // TICK
-    edges = [
-        F.struct(first_slice.alias(SLICE), start.alias("_at"), F.lit(False).alias("_closes")),
-        F.struct(
-            (first_slice + micros).alias(SLICE),
-            (start + micros + 1).alias("_at"),
-            F.lit(True).alias("_closes"),
-        ),
-    ]
-    probes = anchors.select("symbol", time).distinct().select("*", F.inline(F.array(*edges)))
-    ticks = _ticks(trades, probes, price_extremes(), width=length)
-    each_slice = Window.partitionBy("symbol", SLICE).rowsBetween(Window.unboundedPreceding, 0)
-    forward = each_slice.orderBy("_at", "_is_tick")
-    backward = each_slice.orderBy(F.desc("_at"), F.desc("_is_tick"))
-
-    def reading(extreme: Column) -> Column:
-        return F.when(F.col("_closes"), extreme.over(forward)).otherwise(extreme.over(backward))
+    def total(span: Span, name: str) -> Column:
+        at_start, at_stop = (F.col("edge") == offsets.index(offset) for offset in span)
+        value = F.col(name)
+        return F.sum(F.when(at_start == at_stop, 0).when(at_stop, value).otherwise(-value)).alias(name)
 
     return (
-        _interleaved(probes, ticks)
-        .withColumns(
-            {"high_price": reading(F.max("high_price")), "low_price": reading(F.min("low_price"))}
-        )
-        .where(~F.col("_is_tick"))
-        .groupBy("symbol", time)
-        .agg(*merged_extremes())
+        readings(anchors, trades, time, offsets, known_by)
+        .groupBy(*anchors.columns, SLICE)
+        .agg(*[F.struct(*[total(span, name) for name in SUMS]).alias(label) for label, span in spans.items()])
+        .drop(SLICE)
     )
 
 
-def nearest_trade(anchors: DataFrame, trades: DataFrame, edge: Column, *, before: bool) -> DataFrame:
-    """Add `trade`: the symbol's last one strictly before `edge`, or its first one from then on.
+class PricePath:
+    """The prices around some anchors, summarised in one pass and then asked several questions.
 
-    It is a struct of `trade_timestamp`, `id` and `price`, found at any distance.
+    Questions must use the same times and edges among `offsets`. `nearest` looks for the last
+    trade before an edge if `looking_back`, and else for the first from it on. `first_breakout`
+    needs the summary `by_minute`.
     """
-    fold, direction = (F.max, 1) if before else (F.min, -1)
-    micros = F.unix_micros(edge)
-    probes = anchors.withColumns({"_at": micros, SLICE: floor_micros(micros, HOUR)})
-    ticks = _ticks(trades, probes, [fold(ordered_trade()).alias("trade")], everywhere=True)
-    rows = _interleaved(probes, ticks).withColumns(
-        {
-            SLICE: F.col(SLICE) * direction,
-            "_place": (F.col("_at") * 2 + F.col("_is_tick").cast("int")) * direction,
-        }
-    )
-    found = running(rows, ["symbol"], ["_place"], {"trade": (fold, "trade")})
-    return found.where(~F.col("_is_tick")).select(*anchors.columns, "trade")
-
-
-def first_breakout(
-    anchors: DataFrame, trades: DataFrame, span: Span, price: Column, share: Decimal
-) -> DataFrame:
-    """The anchors with a trade in `span` at least `share` away from `price`, and the first such.
 
-    The search narrows from minutes to seconds to trades. The earliest cell that breaks out might
-    owe that to trades before the span, but then the second earliest holds the answer, so keeping
-    two cells per level is exact.
-    """
-    keys = anchors.columns
-    start, stop = F.unix_micros(span.start), F.unix_micros(span.stop)
-
-    def breaks_out(low: str, high: str) -> Column:
-        return (F.col(low) <= price * (1 - share)) | (F.col(high) >= price * (1 + share))
-
-    def earliest_two(cells: DataFrame, cell: str) -> DataFrame:
-        broken = cells.where(breaks_out("low_price", "high_price"))
-        return top_per_group(broken, keys, [cell], 2, "_place").select(*keys, cell)
+    def __init__(
+        self,
+        anchors: DataFrame,
+        trades: DataFrame,
+        time: str,
+        offsets: Sequence[timedelta],
+        *,
+        looking_back: bool,
+        by_minute: bool = False,
+    ) -> None:
+        self._trades, self._time = trades, time
+        self._fold, self._direction = (F.max, 1) if looking_back else (F.min, -1)
+        aggregates = [self._fold(ordered_trade()).alias("trade"), *price_extremes()]
+        minute = floor_micros(F.unix_micros("trade_timestamp"), MINUTE) if by_minute else None
+        ticks = _ticks(anchors, trades, time, offsets, aggregates, split_by=minute, everywhere=True)
+        self._ticks = runtime.checkpointed(ticks.withColumnRenamed("_part", "_minute").drop("_tick"))
+
+    def nearest(self, anchors: DataFrame, edge: Column) -> DataFrame:
+        """Add `trade`, a struct of `trade_timestamp`, `id` and `price`, found at any distance."""
+        probes = anchors.withColumn("_at", F.unix_micros(edge))
+        rows = _interleaved(probes, self._ticks.select("symbol", "_at", "trade")).withColumns(
+            {
+                SLICE: floor_micros(F.col("_at"), HOUR) * self._direction,
+                "_place": (F.col("_at") * 2 + F.col("_is_tick").cast("int")) * self._direction,
+            }
+        )
+        found = running(rows, ["symbol"], ["_place"], {"trade": (self._fold, "trade")})
+        return found.where(~F.col("_is_tick")).select(*anchors.columns, "trade")
+
+    def extremes(self, anchors: DataFrame, span: Span) -> DataFrame:
+        """Add the `high_price` and `low_price` within a span.
+
+        With time cut into slices as long as the span, each span is the end of one slice and the
+        beginning of the next, so one backward and one forward scan answer them all.
+        """
+        probes = anchors.select("*", F.posexplode(F.array(*span.micros(self._time))).alias("_end", "_at"))
+        ticks = self._ticks.dropna(subset="_minute").select("symbol", "_at", "high_price", "low_price")
+        each_slice = Window.partitionBy("symbol", SLICE).rowsBetween(Window.unboundedPreceding, 0)
+        forward = each_slice.orderBy("_at", "_is_tick")
+        backward = each_slice.orderBy(F.desc("_at"), F.desc("_is_tick"))
+
+        def reading(extreme: Column) -> Column:
+            return F.when(F.col("_end") == 0, extreme.over(backward)).otherwise(extreme.over(forward))
+
+        return (
+            _interleaved(probes, ticks)
+            .withColumn(SLICE, floor_micros(F.col("_at"), span.stop - span.start))
+            .withColumns({"high_price": reading(F.max("high_price")), "low_price": reading(F.min("low_price"))})
+            .where(~F.col("_is_tick"))
+            .groupBy(*anchors.columns)
+            .agg(*merged_extremes())
+        )
 
-    ticks = trades.select("symbol", "trade_timestamp", "id", "price").withColumn(
-        "_second", floor_micros(F.unix_micros("trade_timestamp"), SECOND)
-    )
-    seconds = (
-        ticks.groupBy("symbol", "_second")
-        .agg(*price_extremes())
-        .withColumn("_minute", floor_micros(F.col("_second"), MINUTE))
-    )
-    minutes = seconds.groupBy("symbol", "_minute").agg(*merged_extremes())
-    in_minutes = anchors.withColumn("_minute", _cells(start, stop, MINUTE)).join(
-        minutes, ["symbol", "_minute"]
-    )
-    in_seconds = (
-        earliest_two(in_minutes, "_minute")
-        .join(seconds, ["symbol", "_minute"])
-        .where(F.col("_second").between(floor_micros(start, SECOND), stop))
-    )
-    time = F.col("trade_timestamp")
-    return (
-        earliest_two(in_seconds, "_second")
-        .join(ticks, ["symbol", "_second"])
-        .where((time >= span.start) & (time < span.stop) & breaks_out("price", "price"))
-        .groupBy(*keys)
-        .agg(F.min(ordered_trade()).alias("breakout"))
-    )
+    def first_breakout(self, anchors: DataFrame, span: Span, price: str, share: Decimal) -> DataFrame:
+        """The anchors with a trade in the span at least `share` away from `price`, and the first such.
+
+        The search narrows from minutes to ticks to trades. Only two minutes can hold the answer:
+        the one in which the span starts, and the first later one that breaks out.
+        """
+        keys, (start, stop) = anchors.columns, span.micros(self._time)
+        at, first_minute = F.col("_at"), floor_micros(start, MINUTE)
+
+        def breaks_out(low: str = "low_price", high: str = "high_price") -> Column:
+            return (F.col(low) <= F.col(price) * (1 - share)) | (F.col(high) >= F.col(price) * (1 + share))
+
+        minutes = self._ticks.groupBy("symbol", "_hour", "_minute").agg(*merged_extremes())
+        later_minute = (
+            anchors.withColumn("_hour", cells(start, stop, HOUR))
+            .join(minutes, ["symbol", "_hour"])
+            .where((F.col("_minute") > start) & (F.col("_minute") < stop) & breaks_out())
+            .groupBy(*keys)
+            .agg(F.min("_minute").alias("_minute"))
+        )
+        tick = (
+            later_minute.union(anchors.withColumn("_minute", first_minute))
+            .join(self._ticks, ["symbol", "_minute"])
+            .where((at >= start) & (at < stop) & breaks_out())
+            .groupBy(*keys)
+            .agg(*[F.min(name).alias(name) for name in ("_minute", "_at", "_until")])
+        )
+        micros = F.unix_micros("trade_timestamp")
+        return (
+            self._trades.withColumn("_minute", floor_micros(micros, MINUTE))
+            .join(runtime.broadcast_if_small(tick), ["symbol", "_minute"])
+            .where(micros.between(at, F.col("_until")) & breaks_out("price", "price"))
+            .groupBy(*keys)
+            .agg(F.min(ordered_trade()).alias("breakout"))
+        )
 
 
-def trades_in_span(anchors: DataFrame, trades: DataFrame, span: Span, length: timedelta) -> DataFrame:
-    """List every anchor with each of its symbol's trades in a span of about `length`.
+def trades_in_span(anchors: DataFrame, trades: DataFrame, time: str, span: Span) -> DataFrame:
+    """List every anchor with each of its symbol's trades in a span.
 
-    The join is on symbol and time cell, so it meets at most half again as many pairs as it
-    returns. Use it only where the pairs themselves are the result.
+    The join is on symbol and time cell, so it meets about half again as many pairs as it returns.
+    Use it only where the pairs themselves are the result.
     """
-    width = max(length / 2, SECOND)
-    time = F.col("trade_timestamp")
-    cells = _cells(F.unix_micros(span.start), F.unix_micros(span.stop), width)
+    width, (start, stop) = max((span.stop - span.start) / 2, SECOND), span.micros(time)
+    micros = F.unix_micros("trade_timestamp")
     return (
-        trades.withColumn("_cell", floor_micros(F.unix_micros(time), width))
-        .join(anchors.withColumn("_cell", cells), ["symbol", "_cell"])
-        .where((time >= span.start) & (time < span.stop))
+        trades.withColumn("_cell", floor_micros(micros, width))
+        .join(anchors.withColumn("_cell", cells(start, stop, width)), ["symbol", "_cell"])
+        .where((micros >= start) & (micros < stop))
         .drop("_cell")
     )
 
@@ -290,6 +290,4 @@ def with_island(ranges: DataFrame, first: str, last: str, gap: timedelta) -> Dat
     in_order = Window.partitionBy("symbol").orderBy(first, last)
     reach = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     starts_anew = F.when(F.col(first) <= shift(reach, gap), 0).otherwise(1)
-    return ranges.withColumn("island", starts_anew).withColumn(
-        "island", F.sum("island").over(in_order)
-    )
+    return ranges.withColumn("island", starts_anew).withColumn("island", F.sum("island").over(in_order))

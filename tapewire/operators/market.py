@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapewire.config import DEFAULTS, Settings
 from tapewire.functions.aggregates import totals
 from tapewire.functions.kernels import pair_moments
-from tapewire.functions.times import MINUTE, TICK, bar_start, shift, time_steps
+from tapewire.functions.times import MINUTE, MICRO, bar_start, shift, time_steps
 from tapewire.operators import graphs
 from tapewire.operators.bars import bar_totals, priced
 from tapewire.runtime import checkpointed
@@ -27,7 +27,7 @@ def interval_returns(trades: DataFrame, minutes: int = DEFAULTS.bar_minutes) ->
     """The log `return` from close to close wherever two neighbouring intervals both traded."""
     in_order = Window.partitionBy("symbol").orderBy("window_start")
     close = F.col("last_trade.price").cast("double")
-    just_before = bar_start(shift("window_start", -TICK), minutes)
+    just_before = bar_start(shift("window_start", -MICRO), minutes)
     adjoins = F.lag("window_start").over(in_order) == just_before
     change = F.when(adjoins, F.log(close / F.lag(close).over(in_order)))
     return (
@@ -66,7 +66,7 @@ def adjusted_reactions(news: DataFrame, trades: DataFrame, settings: Settings =
     """Each article's return over its post window, less the market's in the same intervals."""
     width, key = settings.bar_minutes * MINUTE, ["symbol", "first_interval"]
     articles = news.withColumn("first_interval", bar_start("published_at", settings.bar_minutes))
-    last = shift("first_interval", settings.post_minutes * MINUTE - TICK)
+    last = shift("first_interval", settings.post_minutes * MINUTE - MICRO)
     sums = (
         articles.select(*key)
         .distinct()

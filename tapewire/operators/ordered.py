@@ -21,14 +21,10 @@ _MOST_SLICES = 16_384
 _SAMPLES_PER_SLICE = 20
 
 
-def _position(rows: DataFrame, order: Sequence[str]) -> Column:
-    """The order columns, whole numbers or timestamps, as one comparable array."""
+def _position(rows: DataFrame, order: Sequence[str]) -> list[Column]:
+    """The order columns, which are whole numbers or timestamps, as whole numbers."""
     schema = rows.schema
-    parts = [
-        F.unix_micros(name) if schema[name].dataType == TimestampType() else F.col(name)
-        for name in order
-    ]
-    return F.array(*parts).cast("array<bigint>")
+    return [F.unix_micros(name) if schema[name].dataType == TimestampType() else F.col(name) for name in order]
 
 
 def literal(values: list, data_type: str) -> Column:
@@ -36,7 +32,7 @@ def literal(values: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), data_type)
 
 
-def cut_points(rows: DataFrame, order: Sequence[str]) -> list[list[int]]:
+def cut_points(rows: DataFrame, order: Sequence[str]) -> list[tuple[int, ...]]:
     """Positions that cut `rows` into slices of about equal size.
 
     They come from a sample of bounded size. A poor sample costs balance, never correctness.
@@ -45,21 +41,37 @@ def cut_points(rows: DataFrame, order: Sequence[str]) -> list[list[int]]:
     parallelism = rows.sparkSession.sparkContext.defaultParallelism
     slices = min(max(count // _ROWS_PER_SLICE, 4 * parallelism), _MOST_SLICES)
     share = min(1.0, slices * _SAMPLES_PER_SLICE / max(count, 1))
-    sampled = rows.select(*order).sample(share, seed=0).select(_position(rows, order))
-    positions = sorted(position for (position,) in sampled.collect())
+    sampled = rows.select(*_position(rows, order)).sample(share, seed=0)
+    positions = sorted(map(tuple, sampled.collect()))
     return positions[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
 
 
-def with_slices(rows: DataFrame, order: Sequence[str], cuts: list[list[int]]) -> DataFrame:
-    """Add `SLICE`: how many cuts lie at or before the row, found by binary search."""
-    table, position = literal(cuts, "array<array<bigint>>"), _position(rows, order)
-    strides = literal([1 << bit for bit in reversed(range(len(cuts).bit_length()))], "array<int>")
+def with_cuts_passed(rows: DataFrame, name: str, most: int, is_past: Callable[[Column], Column]) -> DataFrame:
+    """Add how many of at most `most` sorted cuts a row is past, given a test for one cut's index.
 
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(table, passed + stride - 1) <= position
-        return F.when(reached, passed + stride).otherwise(passed)
-
-    return rows.withColumn(SLICE, F.aggregate(strides, F.lit(0), advance))
+    This is a binary search with one projection per halving, so that it stays in generated code.
+    """
+    passed = F.lit(0)
+    for bit in reversed(range(max(most, 1).bit_length())):
+        further = passed + (1 << bit)
+        rows = rows.withColumn(name, F.when(is_past(further - 1), further).otherwise(passed))
+        passed = F.col(name)
+    return rows
+
+
+def with_slices(rows: DataFrame, order: Sequence[str], cuts: list[tuple[int, ...]]) -> DataFrame:
+    """Add `SLICE`: how many of the cuts lie at or before the row."""
+    columns = [literal([cut[n] for cut in cuts], "array<bigint>") for n in range(len(order))]
+    *leading, (last_value, last_cuts) = zip(_position(rows, order), columns)
+
+    def is_past(index: Column) -> Column:
+        past = last_value >= F.get(last_cuts, index)
+        for value, column in reversed(leading):
+            cut = F.get(column, index)
+            past = F.when(value == cut, past).otherwise(value > cut)
+        return past
+
+    return with_cuts_passed(rows, SLICE, len(cuts), is_past)
 
 
 def running(

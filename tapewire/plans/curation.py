@@ -47,16 +47,16 @@ def append_news_windows(warehouse: Warehouse, as_of: datetime, settings: Setting
     if settings.require_complete:
         news = news.where(event_windows.has_settled(as_of, settings))
     pending = checkpointed(event_windows.pending(news, warehouse.news_trade_windows.read()))
-    dates = event_windows.dates_touched(pending, settings)
-    if not dates:
+    needed = event_windows.trades_needed(pending, settings)
+    if not needed.rows:
         log.info("No article is waiting for a window as of %s", as_of)
         return
-    trades = known_at(warehouse.raw_trades.in_folders(dates), as_of)
+    trades = known_at(warehouse.raw_trades.within(needed), as_of)
     windows = event_windows.news_windows(pending, trades, settings)
     warehouse.news_trade_windows.append(
         windows.withColumns({"id": F.col("news_id"), "created_at": instant(as_of)})
     )
-    log.info("Appended news windows as of %s", as_of)
+    log.info("Appended %d news windows as of %s", needed.rows, as_of)
 
 
 def refresh_company_events(

@@ -96,8 +96,9 @@ def live_windows(
         seen_trades.replace_folders(new_trades.withColumn("batch_id", F.lit(batch_id)))
         due = new_articles.select(*_ARTICLE).union(_articles_near(windows, new_trades, settings))
         articles = checkpointed(due.distinct())
-        if dates := event_windows.dates_touched(articles, settings):
-            windows.upsert(event_windows.with_reaction(articles, seen_trades.in_folders(dates), settings))
+        needed = event_windows.trades_needed(articles, settings)
+        if needed.rows:
+            windows.upsert(event_windows.with_reaction(articles, seen_trades.within(needed), settings))
 
     both = _together(
         punctual(trades, "trade_timestamp", "ingested_at", settings.bar_lookback),

@@ -121,7 +121,7 @@ def test_long_chains_are_followed_to_their_ends(spark):
     chain = spark.range(300).select(node, F.greatest(F.col("id") - 1, F.lit(0)).alias("parent"))
     assert_rows(graphs.roots(chain), [(number, 0) for number in range(300)])
     hops = spark.range(300).select(node, F.expr("if(id < 297, id + 3, NULL) AS next"), F.expr("id = 1 AS reached"))
-    assert_rows(graphs.reachable(hops), [(number,) for number in range(1, 300, 3)])
+    assert_rows(graphs.reachable(hops, 100), [(number,) for number in range(1, 300, 3)])
 
 
 @pytest.mark.parametrize("weight", [0.1, 0.9])
