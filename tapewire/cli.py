@@ -14,6 +14,7 @@ from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tapewire.config import Settings
 from tapewire.functions.times import as_utc, instant
@@ -28,7 +29,7 @@ from tapewire.sources import feeds
 from tapewire.sources.database import Database
 from tapewire.sources.dataset import Dataset
 from tapewire.sources.warehouse import Warehouse
-from tapewire.streaming import lifecycle
+from tapewire.streaming import lifecycle, live
 from tapewire.streaming.ingestion import ingest_trades
 
 
@@ -60,18 +61,26 @@ class Invocation:
         source = Warehouse(self.spark, self.options.from_warehouse or self.options.warehouse)
         return source.trade_archive.read(), source.news_archive.read()
 
+    def stream(self, writer: DataStreamWriter) -> None:
+        """Catch up once, or keep running until the process is interrupted or terminated."""
+        if self.options.once:
+            lifecycle.drain(writer)
+            return
+        stop = Event()
+        for signal_number in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(signal_number, lambda *_: stop.set())
+        lifecycle.keep_running(writer, self.settings.flush_seconds, stop)
+
 
 def _ingest_trades(run: Invocation) -> None:
     """Stream landed trade frames into the raw table and the archive."""
     frames = feeds.frame_stream(run.spark, run.options.frames, run.options.format, run.options.max_bytes)
-    writer = ingest_trades(frames, run.warehouse, run.watchlist, run.settings)
-    if run.options.once:
-        lifecycle.drain(writer)
-        return
-    stop = Event()
-    for signal_number in (signal.SIGINT, signal.SIGTERM):
-        signal.signal(signal_number, lambda *_: stop.set())
-    lifecycle.keep_running(writer, run.settings.flush_seconds, stop)
+    run.stream(ingest_trades(frames, run.warehouse, run.watchlist, run.settings))
+
+
+def _follow(run: Invocation) -> None:
+    """Keep a live table current from the raw tables."""
+    run.stream(live.follow(run.warehouse, run.options.table, run.settings))
 
 
 def _ingest_news(run: Invocation) -> None:
@@ -122,7 +131,7 @@ def _restore(run: Invocation) -> None:
 def _replay(run: Invocation) -> DataFrame:
     """Build a new warehouse from archives alone."""
     return recovery.replay_archives(
-        run.warehouse, *run.archives, run.watchlist, run.options.as_of, run.settings, dates=run.options.dates
+        run.warehouse, *run.archives, run.watchlist, run.settings, dates=run.options.dates
     )
 
 
@@ -135,9 +144,7 @@ def _build(run: Invocation) -> DataFrame:
     """Take both landed feeds through ingestion and curation."""
     frames = feeds.landed_frames(run.spark, run.options.frames, run.options.format)
     responses = feeds.landed_responses(run.spark, run.options.responses, run.options.format)
-    return recovery.build_from_feeds(
-        run.warehouse, frames, responses, run.watchlist, run.options.as_of, run.settings
-    )
+    return recovery.build_from_feeds(run.warehouse, frames, responses, run.watchlist, run.settings)
 
 
 def _sync(run: Invocation) -> DataFrame:
@@ -197,6 +204,7 @@ def _parser() -> argparse.ArgumentParser:
         "--format": {"default": "parquet", "choices": ["parquet", "json"], "help": "of the landed files"},
         "--max-bytes": {"help": "most input per batch, such as 10g"},
         "--once": {"action": "store_true", "help": "stop after catching up"},
+        "--table": {"required": True, "choices": list(live.LAYOUTS)},
         "--poll": {"type": _moment, "help": "store only the poll of this time"},
         "--fetch": {"required": True, "help": "module:function taking a symbol and two dates"},
         "--backfill": {"action": "store_true", "help": "cover all history instead of the lookbacks"},
@@ -219,6 +227,7 @@ def _parser() -> argparse.ArgumentParser:
 
     archives = ("--from-export", "--from-warehouse")
     job(_ingest_trades, "--frames", "--format", "--max-bytes", "--once")
+    job(_follow, "--table", "--once")
     job(_ingest_news, "--responses", "--format", "--poll")
     job(_poll_news, "--fetch")
     job(_curate, "--backfill", "--only")

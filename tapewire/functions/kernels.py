@@ -13,6 +13,9 @@ from pyspark import cloudpickle
 # These functions travel with their tasks, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A variance this small next to the mean square is what rounding leaves of a constant series.
+_CONSTANT = 1e-13
+
 
 def clip_outliers(ordered: list[int], deviations: int) -> tuple[int, int, float, float | None]:
     """Drop sorted values that lie too far from the mean until none does, comparing exactly.
@@ -35,35 +38,35 @@ def clip_outliers(ordered: list[int], deviations: int) -> tuple[int, int, float,
         passes += 1
 
 
-def _dense(series: pd.DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    values, present = np.zeros((2, len(series), width))
-    for row, (slots, returns) in enumerate(zip(series.slots, series.returns)):
-        values[row, slots], present[row, slots] = returns, 1.0
+def _dense(series: pd.DataFrame, symbols: pd.Index, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols' returns by slot with 0 for none, and where they have one."""
+    values, present = np.zeros((2, len(symbols), width))
+    for row, slots, returns in zip(symbols.get_indexer(series.symbol), series.slots, series.returns):
+        if row >= 0:
+            values[row, slots], present[row, slots] = returns, 1.0
     return values, present
 
 
-def pair_moments(key: tuple[int, int, int], series: pd.DataFrame) -> pd.DataFrame:
-    """Sums over the slots that two symbols share, for every symbol of one tile with another's."""
-    first_tile, second_tile, _ = key
-    width = 1 + max(slots.max() for slots in series.slots)
-    series = series.sort_values("symbol")
-    left, right = (series[series.tile == tile] for tile in (first_tile, second_tile))
-    (x, has_x), (y, has_y) = _dense(left, width), _dense(right, width)
-    shared = has_x @ has_y.T
-    rows, columns = np.nonzero(np.triu(shared, 1) if first_tile == second_tile else shared)
-    sums = {
-        "intervals": shared.astype(np.int64),
-        "x": x @ has_y.T,
-        "y": has_x @ y.T,
-        "xx": (x * x) @ has_y.T,
-        "yy": has_x @ (y * y).T,
-        "xy": x @ y.T,
-    }
+def correlate_tiles(tiles: tuple[int, int], series: pd.DataFrame, min_shared: int) -> pd.DataFrame:
+    """Pearson's r, over the slots both have, between the symbols of one tile and another's."""
+    left, right = (pd.Index(series.symbol[series.tile == tile].unique()) for tile in tiles)
+    sums = np.zeros((6, len(left), len(right)))
+    for _, chunk in series.groupby("chunk"):
+        width = 1 + max(slots.max() for slots in chunk.slots)
+        (a, has_a), (b, has_b) = _dense(chunk, left, width), _dense(chunk, right, width)
+        sums += [has_a @ has_b.T, a @ has_b.T, has_a @ b.T, a**2 @ has_b.T, has_a @ b.T**2, a @ b.T]
+    wanted = sums[0] >= max(min_shared, 1)
+    rows, columns = np.nonzero(np.triu(wanted, 1) if tiles[0] == tiles[1] else wanted)
+    count, x, y, xx, yy, xy = sums[:, rows, columns]
+    spread_x, spread_y = xx - x * x / count, yy - y * y / count
+    varies = (spread_x > xx * _CONSTANT) & (spread_y > yy * _CONSTANT)
+    pearson = (xy - x * y / count) / np.sqrt(np.where(varies, spread_x * spread_y, np.nan))
     return pd.DataFrame(
         {
-            "left": left.symbol.to_numpy()[rows],
-            "right": right.symbol.to_numpy()[columns],
-            **{name: matrix[rows, columns] for name, matrix in sums.items()},
+            "left": left[rows],
+            "right": right[columns],
+            "intervals": count.astype(np.int64),
+            "correlation": np.clip(pearson, -1, 1),
         }
     )
 

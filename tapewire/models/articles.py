@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tapewire.functions.times import instant
 from tapewire.models.text import VOCABULARY_SIZE, TextClassifier, words
+from tapewire.runtime import checkpointed, spread
 
 SENTIMENTS = ("positive", "neutral", "negative")
 
@@ -55,7 +56,8 @@ def with_topics(news: DataFrame, topics: int, terms_per_topic: int = 8, seed: in
     Both are null for an article without any telling word.
     """
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    worded = news.withColumn("terms", F.array_except(words("headline", "summary"), stop_words))
+    terms = F.array_except(words("headline", "summary"), stop_words)
+    worded = checkpointed(spread(news, "article_id").withColumn("terms", terms))
     most_articles = max(2, int(news.count() * _BOILERPLATE_SHARE))
     counter = CountVectorizer(
         inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=2, maxDF=most_articles

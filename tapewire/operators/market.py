@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewire.config import DEFAULTS, Settings
-from tapewire.functions.aggregates import totals
-from tapewire.functions.kernels import pair_moments
+from tapewire.functions.kernels import correlate_tiles
 from tapewire.functions.times import MINUTE, MICRO, bar_start, shift, time_steps
 from tapewire.operators import graphs
 from tapewire.operators.bars import bar_totals, priced
@@ -18,9 +17,8 @@ from tapewire.runtime import checkpointed
 MIN_INTERVALS = 12
 
 _SYMBOLS_PER_TILE = 128
+_RETURNS_PER_TILE = 2_000_000
 _INTERVALS_PER_CHUNK = 4096
-# A variance this small next to the mean square is what rounding leaves of a constant series.
-_CONSTANT = 1e-13
 
 
 def interval_returns(trades: DataFrame, minutes: int = DEFAULTS.bar_minutes) -> DataFrame:
@@ -97,8 +95,8 @@ def correlations(
 ) -> DataFrame:
     """The correlation of every two symbols over the intervals in which both have a return.
 
-    Returns are never joined to one another. The matrix of symbols by intervals is cut into
-    tiles of bounded size, tasks multiply two tiles at a time, and Spark adds up the products.
+    Returns are never joined to one another, and no pair is shuffled. The symbols are hashed into
+    as many tiles as keep each one small, and a task multiplies the matrices of two tiles.
     """
     number = F.floor(F.unix_seconds("window_start") / (minutes * 60))
     slot = F.pmod(number, F.lit(_INTERVALS_PER_CHUNK)).cast("int")
@@ -107,35 +105,23 @@ def correlations(
         .agg(F.collect_list(F.struct(slot.alias("slots"), F.col("return").alias("returns"))).alias("at"))
         .select("symbol", "chunk", "at.slots", "at.returns")
     )
-    tiles = max(1, math.ceil(series.select("symbol").distinct().count() / symbols_per_tile))
-    moments = (
+    symbols, values = series.agg(F.count_distinct("symbol"), F.sum(F.size("slots"))).fillna(0).first()
+    tiles = math.ceil(max(1, symbols / symbols_per_tile, values / _RETURNS_PER_TILE))
+    return (
         series.withColumn("tile", F.pmod(F.hash("symbol"), F.lit(tiles)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
         .withColumns({"first": F.least("tile", "other"), "second": F.greatest("tile", "other")})
-        .groupBy("first", "second", "chunk")
+        .groupBy("first", "second")
         .applyInPandas(
-            pair_moments,
-            "left string, right string, intervals bigint, "
-            "x double, y double, xx double, yy double, xy double",
+            lambda pair, rows: correlate_tiles(pair, rows, min_intervals),
+            "left string, right string, intervals bigint, correlation double",
+        )
+        .select(
+            F.least("left", "right").alias("symbol_a"),
+            F.greatest("left", "right").alias("symbol_b"),
+            "intervals",
+            "correlation",
         )
-        .groupBy("left", "right")
-        .agg(*totals("intervals", "x", "y", "xx", "yy", "xy"))
-        .where(F.col("intervals") >= min_intervals)
-    )
-
-    def centred(a: str, b: str) -> Column:
-        return F.col(a + b) - F.col(a) * F.col(b) / F.col("intervals")
-
-    def varies(a: str) -> Column:
-        return centred(a, a) > F.col(a + a) * _CONSTANT
-
-    pearson = centred("x", "y") / F.sqrt(centred("x", "x") * centred("y", "y"))
-    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))
-    return moments.select(
-        F.least("left", "right").alias("symbol_a"),
-        F.greatest("left", "right").alias("symbol_b"),
-        "intervals",
-        F.when(varies("x") & varies("y"), bounded).alias("correlation"),
     )
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,6 +87,13 @@ def curate(
     return check_quality(warehouse, as_of, settings)
 
 
+def curate_everything(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
+    """Curate all history as of the last stored row, and return the quality report."""
+    trades, news = (table.read().select("ingested_at") for table in (warehouse.raw_trades, warehouse.raw_news))
+    latest = trades.union(news).agg(F.max("ingested_at")).toArrow()[0][0].as_py()
+    return curate(warehouse, as_utc(latest or datetime.now(UTC)), settings, backfill=True)
+
+
 def repair_news_windows(
     warehouse: Warehouse, as_of: datetime, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tapewire.config import DEFAULTS, Settings
 from tapewire.functions.times import DAY, time_on, utc_date
 from tapewire.operators import news_feed, trade_feed
-from tapewire.plans.curation import curate
+from tapewire.plans.curation import curate_everything
 from tapewire.plans.ingestion import insert_trades, store_frames, store_responses
 from tapewire.runtime import checkpointed, run_together
 from tapewire.sources.warehouse import Warehouse
@@ -49,7 +49,6 @@ def replay_archives(
     archived_trades: DataFrame,
     archived_news: DataFrame,
     watchlist: DataFrame,
-    as_of: datetime,
     settings: Settings = DEFAULTS,
     *,
     dates: Sequence[date] | None = None,
@@ -65,7 +64,7 @@ def replay_archives(
         trades=lambda: restore_trades(warehouse, archived_trades),
         news=lambda: restore_news(warehouse, archived_news, watchlist),
     )
-    return curate(warehouse, as_of, settings, backfill=True)
+    return curate_everything(warehouse, settings)
 
 
 def build_from_feeds(
@@ -73,7 +72,6 @@ def build_from_feeds(
     frames: DataFrame,
     responses: DataFrame,
     watchlist: DataFrame,
-    as_of: datetime,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Take both landed feeds through ingestion and curation, and return the quality report."""
@@ -82,7 +80,7 @@ def build_from_feeds(
         trades=lambda: store_frames(warehouse, frames, watchlist, settings),
         news=lambda: store_responses(warehouse, responses),
     )
-    return curate(warehouse, as_of, settings, backfill=True)
+    return curate_everything(warehouse, settings)
 
 
 def compact_trade_archive(

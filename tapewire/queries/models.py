@@ -34,7 +34,8 @@ def news_category_fill(spark: SparkSession, data_dir: str, *, test_from: datetim
 def news_topics(spark: SparkSession, data_dir: str, *, topics: int = 8) -> DataFrame:
     """The themes found in the news, each with its typical words and the market's reaction."""
     data = Dataset(spark, data_dir)
-    return articles.reaction_by_topic(with_reaction(articles.with_topics(data.news, topics), data.trades))
+    texts = data.news.select("article_id", "symbol", "published_at", "headline", "summary")
+    return articles.reaction_by_topic(with_reaction(articles.with_topics(texts, topics), data.trades))
 
 
 def reaction_direction_model(

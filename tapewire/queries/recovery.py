@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,13 +46,7 @@ def replay_archive(
     """Rebuild every table from the archives alone, and return each article's new window."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     recovery.replay_archives(
-        warehouse,
-        data.archived_trades,
-        data.archived_news,
-        data.watchlist,
-        datetime.now(UTC),
-        settings,
-        dates=dates,
+        warehouse, data.archived_trades, data.archived_news, data.watchlist, settings, dates=dates
     )
     articles = warehouse.raw_news.read().select(F.col("id").alias("news_id"), "article_id")
     return articles.join(warehouse.news_trade_windows.read(), "news_id").select(
@@ -63,7 +57,7 @@ def replay_archive(
 def feeds_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every table from the two landed feeds, and return the daily one."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    recovery.build_from_feeds(warehouse, data.frames, data.responses, data.watchlist, datetime.now(UTC))
+    recovery.build_from_feeds(warehouse, data.frames, data.responses, data.watchlist)
     return warehouse.company_events.read().drop("id", "created_at")
 
 

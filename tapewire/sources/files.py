@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -24,3 +27,20 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     system, location = _locate(spark, source)
     if not system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"Could not move {source} to {target}")
+
+
+def write_number(spark: SparkSession, path: str, number: int) -> None:
+    system, location = _locate(spark, path)
+    with closing(system.create(location)) as file:
+        file.writeBytes(f"{number}\n")
+
+
+def read_number(spark: SparkSession, path: str) -> int | None:
+    """What `write_number` wrote, or None if the file is missing or wasn't written in full."""
+    system, location = _locate(spark, path)
+    try:
+        with closing(system.open(location)) as file:
+            line = bytes(file.readAllBytes())
+    except Py4JJavaError:
+        return None
+    return int(line) if line.endswith(b"\n") else None

@@ -162,17 +162,28 @@ class RawTable(Table):
     ) -> None:
         super().__init__(spark, path, layout)
         self._history = None if history is None else self._conformed(history)
-        self._last_id: int | None = None
+        self._id_note = f"{path}/_last_id"
 
     def added(self) -> DataFrame:
         """The rows written here, without the history."""
         return super().read()
 
+    def stream(self) -> DataFrame:
+        """The rows written here, as a stream that follows the table."""
+        files.make_folder(self.spark, self.path)
+        reader = self.spark.readStream.option("recursiveFileLookup", True)
+        return reader.load(self.path, self.layout.format, self.layout.columns)
+
     def read(self) -> DataFrame:
         if self._history is None:
             return self.added()
         return self._history.union(self.added()) if self.exists() else self._history
 
+    def _last_id(self) -> int:
+        """The highest id handed out. Only without a note of it is the table searched."""
+        noted = files.read_number(self.spark, self._id_note)
+        return (self.read().agg(F.max("id")).first()[0] or 0) if noted is None else noted
+
     def insert_new(self, rows: DataFrame, arrival: Sequence[str]) -> int:
         """Append the first arrival of every key that isn't stored yet, and count those.
 
@@ -185,13 +196,11 @@ class RawTable(Table):
         # A key without the time may be stored under any date.
         stored = self.within(extent) if time in key else self.read()
         unseen = checkpointed(first_unseen(rows, stored, key, arrival, extent.rows))
-        # The highest id is looked up once, and again after any write that didn't finish.
-        last_id, self._last_id = self._last_id, None
-        if last_id is None:
-            last_id = self.read().agg(F.max("id")).first()[0] or 0
+        last_id = self._last_id()
         with_ids, count = numbered(unseen, arrival, "id", after=last_id)
         if count:
+            # Ids are reserved before they are used, so a failed write leaves a gap and no clash.
+            files.write_number(self.spark, self._id_note, last_id + count)
             self.append(with_ids)
-        self._last_id = last_id + count
         log.info("Inserted %d rows into %s and skipped %d repeats", count, self.path, extent.rows - count)
         return count

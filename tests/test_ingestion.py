@@ -136,19 +136,22 @@ def test_a_warehouse_is_rebuilt_from_its_own_archives(spark, warehouse):
     def curated(target):
         return snapshot(target.trade_summaries, target.company_events)
 
-    watchlist, as_of = feeds.watchlist_of(spark, ["A", "B"]), at("2024-01-04 00:00")
+    def others(target):
+        return snapshot(target.raw_trades, target.raw_news, target.news_trade_windows)
+
+    watchlist = feeds.watchlist_of(spark, ["A", "B"])
     landed = table(spark, "trade_frames", FRAMES), table(spark, "news_responses", POLLS[:2])
-    recovery.build_from_feeds(warehouse, *landed, watchlist, as_of)
-    first = curated(warehouse), snapshot(warehouse.raw_trades, warehouse.raw_news, warehouse.news_trade_windows)
-    recovery.build_from_feeds(warehouse, *landed, watchlist, at("2024-01-05 00:00"))
-    assert (curated(warehouse), snapshot(warehouse.raw_trades, warehouse.raw_news, warehouse.news_trade_windows)) == first
+    assert recovery.build_from_feeds(warehouse, *landed, watchlist).first().checks_passed
+    first = curated(warehouse), others(warehouse)
+    recovery.build_from_feeds(warehouse, *landed, watchlist)
+    assert (curated(warehouse), others(warehouse)) == first
 
     archives = warehouse.trade_archive.read(), warehouse.news_archive.read()
     rebuilt, one_day = Warehouse.scratch(spark), Warehouse.scratch(spark)
-    recovery.replay_archives(rebuilt, *archives, watchlist, as_of, Settings(pre_minutes=60))
+    recovery.replay_archives(rebuilt, *archives, watchlist, Settings(pre_minutes=60))
     assert curated(rebuilt) == curated(warehouse)
     assert_rows(rebuilt.news_trade_windows.read().select("pre_window_minutes", "pre_trade_count"), [(60, 1)] * 2)
-    recovery.replay_archives(one_day, *archives, watchlist, as_of, dates=[date(2024, 1, 3)])
+    recovery.replay_archives(one_day, *archives, watchlist, dates=[date(2024, 1, 3)])
     assert (one_day.raw_trades.read().count(), one_day.raw_news.read().count()) == (1, 0)
 
 
