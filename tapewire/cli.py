@@ -219,8 +219,8 @@ def _parser() -> argparse.ArgumentParser:
     }
 
     def job(handler: Callable, *flags: str) -> None:
-        name = handler.__name__.strip("_").replace("_", "-")
-        command = commands.add_parser(name, parents=[shared], help=handler.__doc__, description=handler.__doc__)
+        name, purpose = handler.__name__.strip("_").replace("_", "-"), handler.__doc__
+        command = commands.add_parser(name, parents=[shared], help=purpose, description=purpose)
         command.set_defaults(handler=handler)
         for flag in flags:
             command.add_argument(flag, **options[flag])

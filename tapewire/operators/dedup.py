@@ -35,9 +35,9 @@ class Extent:
         """The extent of rows that each reach from `before` their time to `after` it."""
         first, last = shift(time, -before), shift(time, after)
         spans = F.collect_set(F.struct(utc_date(first).alias("first"), utc_date(last).alias("last")))
-        dates = F.array_distinct(F.flatten(F.transform(spans, lambda span: F.sequence(span.first, span.last))))
+        dates = F.flatten(F.transform(spans, lambda span: F.sequence(span.first, span.last)))
         ends = F.unix_micros(F.min(first)), F.unix_micros(F.max(last))
-        return cls(*rows.agg(F.count("*"), dates.cast("array<string>"), *ends).first())
+        return cls(*rows.agg(F.count("*"), F.array_distinct(dates).cast("array<string>"), *ends).first())
 
     def covers(self, time: str) -> Column:
         """A filter for the batch's time range that a Parquet scan can use."""

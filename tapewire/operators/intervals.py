@@ -87,10 +87,8 @@ def _ticks(
         .fillna(1)
         .first()
     )
-    micros = F.unix_micros("trade_timestamp")
-    timed = trades.withColumns(
-        {"_at": micros, "_hour": floor_micros(micros, HOUR), "_part": F.lit(0) if split_by is None else split_by}
-    )
+    micros, part = F.unix_micros("trade_timestamp"), F.lit(0) if split_by is None else split_by
+    timed = trades.withColumns({"_at": micros, "_hour": floor_micros(micros, HOUR), "_part": part})
     is_sparse = count <= runtime.BROADCAST_ROWS and most <= _MOST_PROBES_PER_HOUR
     if is_sparse:
         edges = F.broadcast(probes.agg(F.sort_array(F.collect_set(at)).alias("_edges")))
@@ -139,12 +137,13 @@ def readings(
     edges = F.posexplode_outer(F.when(at.isNull(), _micros_array(offsets))).alias("edge", "_offset")
     place = F.coalesce(at * 2 + 1, (F.unix_micros(time) + F.col("_offset")) * 2)
     so_far = Window.partitionBy(*group).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    sums = [F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in SUMS]
     return (
         sliced.unionByName(ticks, allowMissingColumns=True)
         .repartition(*group)
         .select("*", edges)
         .withColumn("_place", place)
-        .select(*sliced.columns, "edge", *[F.coalesce(F.sum(n).over(so_far), F.lit(0)).alias(n) for n in SUMS])
+        .select(*sliced.columns, "edge", *sums)
         .where(F.col("edge").isNotNull())
     )
 
@@ -220,10 +219,11 @@ class PricePath:
         def reading(extreme: Column) -> Column:
             return F.when(F.col("_end") == 0, extreme.over(backward)).otherwise(extreme.over(forward))
 
+        extremes = {"high_price": reading(F.max("high_price")), "low_price": reading(F.min("low_price"))}
         return (
             _interleaved(probes, ticks)
             .withColumn(SLICE, floor_micros(F.col("_at"), span.stop - span.start))
-            .withColumns({"high_price": reading(F.max("high_price")), "low_price": reading(F.min("low_price"))})
+            .withColumns(extremes)
             .where(~F.col("_is_tick"))
             .groupBy(*anchors.columns)
             .agg(*merged_extremes())

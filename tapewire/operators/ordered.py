@@ -12,7 +12,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, TimestampType
+from pyspark.sql.types import DecimalType
 
 SLICE = "_slice"
 
@@ -23,8 +23,8 @@ _SAMPLES_PER_SLICE = 20
 
 def _position(rows: DataFrame, order: Sequence[str]) -> list[Column]:
     """The order columns, which are whole numbers or timestamps, as whole numbers."""
-    schema = rows.schema
-    return [F.unix_micros(name) if schema[name].dataType == TimestampType() else F.col(name) for name in order]
+    types = dict(rows.dtypes)
+    return [F.unix_micros(name) if types[name] == "timestamp" else F.col(name) for name in order]
 
 
 def literal(values: list, data_type: str) -> Column:

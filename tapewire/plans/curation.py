@@ -89,7 +89,7 @@ def curate(
 
 def curate_everything(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
     """Curate all history as of the last stored row, and return the quality report."""
-    trades, news = (table.read().select("ingested_at") for table in (warehouse.raw_trades, warehouse.raw_news))
+    trades, news = (raw.read().select("ingested_at") for raw in (warehouse.raw_trades, warehouse.raw_news))
     latest = trades.union(news).agg(F.max("ingested_at")).toArrow()[0][0].as_py()
     return curate(warehouse, as_utc(latest or datetime.now(UTC)), settings, backfill=True)
 

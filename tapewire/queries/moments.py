@@ -12,5 +12,5 @@ HEALTH_CHECKS = (
     AS_OF,
     datetime(2025, 3, 12, 18, 15, tzinfo=UTC),
 )
-# Models learn from what came before this, and are judged on the rest.
+# Models learn from what came before this, and are tested on the rest.
 TEST_FROM = datetime(2025, 3, 10, tzinfo=UTC)

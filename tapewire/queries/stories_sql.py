@@ -2,6 +2,14 @@
 
 from tapewire.queries.shared_sql import NEWS, RESPONSES
 
+
+def _lower(text: str) -> str:
+    """Unicode's full mapping keeps the dot of a capital dotted I, which DuckDB alone drops."""
+    return f"lower(replace({text}, 'İ', 'i' || chr(775)))"
+
+
+_WORDS = r"unnest(regexp_extract_all(headline, '\pL{4,}'))"
+
 NEWS_NEWEST_FIRST = f"""
 WITH {NEWS} SELECT id, symbol, published_at, headline FROM news ORDER BY published_at DESC, id DESC"""
 
@@ -44,16 +52,17 @@ FROM copies JOIN articles USING (article_id) GROUP BY ALL"""
 SYNDICATED_STORIES = rf"""
 WITH {NEWS},
     cleaned AS (
-        SELECT *, trim(regexp_replace(lower(headline), '[ \t\r\n]+', ' ', 'g'), ' ') AS story FROM news)
+        SELECT *, trim(regexp_replace({_lower("headline")}, '[ \t\r\n]+', ' ', 'g'), ' ') AS story
+        FROM news)
 SELECT first(article_id ORDER BY published_at, article_id) AS first_article_id, symbol, event_date,
     first(headline ORDER BY published_at, article_id) AS headline, count(*) AS copies,
     min(published_at) AS first_published, max(published_at) AS last_published
 FROM cleaned WHERE story <> '' GROUP BY symbol, event_date, story HAVING copies > 1"""
 
-APPROX_HEADLINE_TERMS = rf"""
+APPROX_HEADLINE_TERMS = f"""
 WITH {NEWS},
     words AS (
-        SELECT *, lower(unnest(regexp_extract_all(headline, '\pL{{4,}}'))) AS term
+        SELECT *, {_lower(_WORDS)} AS term
         FROM (SELECT *, count(*) OVER (PARTITION BY event_date) AS day_articles FROM news))
 SELECT event_date, term, day_articles, count(DISTINCT id) AS mentions
 FROM words GROUP BY ALL HAVING mentions * 20 >= day_articles"""

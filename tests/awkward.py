@@ -108,7 +108,9 @@ def _news(chance: random.Random) -> list[dict]:
                 raw_json=chance.choice([*texts, *[tagged] * 8]),
             )
         )
-    return rows + [article(900 + n, name, "2025-03-04 14:30") for n, name in enumerate(["HUGE", "NET", "NIL"])]
+    return rows + [
+        article(900 + n, name, "2025-03-04 14:30") for n, name in enumerate(["HUGE", "NET", "NIL"])
+    ]
 
 
 def _frames(chance: random.Random, trades: list[dict]) -> list[dict]:
@@ -131,7 +133,9 @@ def _frames(chance: random.Random, trades: list[dict]) -> list[dict]:
         bad = fresh[0] | BAD_TRADE_FIELDS[seq % len(BAD_TRADE_FIELDS)]
         rows.append(frame((seq - 20) * 2**50, now, *fresh, bad, resend(chance.choice(trades))))
     later = rows[50]
-    return rows + [frame(later["seq"] + n, later["received_at"], text=t) for n, t in enumerate(BROKEN_FRAMES, 1)]
+    return rows + [
+        frame(later["seq"] + n, later["received_at"], text=t) for n, t in enumerate(BROKEN_FRAMES, 1)
+    ]
 
 
 def _copy(chance: random.Random) -> dict:

@@ -29,7 +29,9 @@ def grouped(rows, key) -> dict:
 
 def test_backtest(spark, folder):
     priced = [row for row in read_export(folder, "raw_trades") if row["price"] > 0]
-    tapes = grouped(sorted((t["trade_timestamp"], t["id"], t["price"], t["symbol"]) for t in priced), lambda t: t[3])
+    tapes = grouped(
+        sorted((t["trade_timestamp"], t["id"], t["price"], t["symbol"]) for t in priced), lambda t: t[3]
+    )
     signals = [
         (max(row["published_at"], row["ingested_at"]), row["article_id"], row["symbol"])
         for row in read_export(folder, "raw_news")

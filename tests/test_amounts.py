@@ -40,7 +40,9 @@ def test_vwap_is_rounded_once_and_null_when_it_does_not_fit(spark, pairs):
 
 
 @settings(max_examples=15, deadline=None, database=None)
-@given(st.lists(st.tuples(*[st.tuples(decimals(18, 8, 1), decimals(12, 4, 1))] * 2), min_size=1, max_size=200))
+@given(
+    st.lists(st.tuples(*[st.tuples(decimals(18, 8, 1), decimals(12, 4, 1))] * 2), min_size=1, max_size=200)
+)
 @example([((Decimal(96), Decimal(9)), (Decimal("96.03"), Decimal(9)))])
 def test_price_change_uses_unrounded_vwaps(spark, cases):
     rows = sums(spark, pre=[pre for pre, _ in cases], post=[post for _, post in cases])

@@ -36,13 +36,18 @@ def test_ingest_curate_check_and_replay(spark, tmp_path, monkeypatch, capsys):
     main(["health", root, *as_of])
     assert "is_stale" in capsys.readouterr().out
     days = Warehouse(spark, root).company_events.read()
-    assert_rows(days.select("symbol", "trade_count", "top_headlines"), [("A", 2, ["polled 2024-01-02", "landed"])])
+    assert_rows(
+        days.select("symbol", "trade_count", "top_headlines"), [("A", 2, ["polled 2024-01-02", "landed"])]
+    )
 
     main(["follow", root, "--table", "prices", "--once"])
-    table(spark, "trade_frames", [frame(2, "10:40", sent("A", "10:39", 12, 1))]).write.parquet(frames, "append")
+    later = table(spark, "trade_frames", [frame(2, "10:40", sent("A", "10:39", 12, 1))])
+    later.write.parquet(frames, "append")
     main(["ingest-trades", root, "--frames", frames, "--once"])
     main(["follow", root, "--table", "prices", "--once"])
-    assert_rows(live_table(Warehouse(spark, root), "prices").read().select("last_price", "day_trades"), [(12, 3)])
+    assert_rows(
+        live_table(Warehouse(spark, root), "prices").read().select("last_price", "day_trades"), [(12, 3)]
+    )
 
     main(["replay", copy, "--from-warehouse", root, "--post-minutes", "7"])
     windows = Warehouse(spark, copy).news_trade_windows.read()

@@ -176,7 +176,9 @@ def test_failed_checks_warn_without_raising(warehouse, caplog):
 def test_backlog_is_decided_by_absence_and_numbered_newest_first(spark, news):
     windows = spark.createDataFrame([(2,), (None,)], "news_id bigint")
     waiting = event_windows.backlog(news, windows, at("16:00"))
-    assert_rows(waiting.select("news_id", "queue_position", "is_ready"), [(3, 1, False), (4, 2, True), (1, 3, True)])
+    assert_rows(
+        waiting.select("news_id", "queue_position", "is_ready"), [(3, 1, False), (4, 2, True), (1, 3, True)]
+    )
 
 
 def test_window_violations(spark, news):

@@ -18,7 +18,7 @@ from tapewire.plans.ingestion import store_frames, store_responses
 from tapewire.sources import feeds
 from tapewire.streaming.drill import outage
 from tests.compare import assert_rows, records
-from tests.rows import article, at, fetched, frame, response, sent, table, trade
+from tests.rows import at, fetched, frame, response, sent, table, trade
 
 FRAMES = [
     frame(1, "10:00:10", sent("A", "10:00", 1.00001, 5, c=["first"]), sent("A", "10:00", "x", 5)),
@@ -63,7 +63,9 @@ def test_frames_reach_table_archive_and_quarantine(spark):
     )
 
 
-@pytest.mark.parametrize(("broken", "other", "rows"), [("raw_trades", "trade_archive", 5), ("trade_archive", "raw_trades", 3)])
+@pytest.mark.parametrize(
+    ("broken", "other", "rows"), [("raw_trades", "trade_archive", 5), ("trade_archive", "raw_trades", 3)]
+)
 def test_a_failed_sink_neither_blocks_the_other_nor_doubles_it(spark, warehouse, broken, other, rows):
     frames = table(spark, "trade_frames", FRAMES)
     with outage(warehouse, broken), pytest.raises(ConnectionError):
@@ -150,7 +152,9 @@ def test_a_warehouse_is_rebuilt_from_its_own_archives(spark, warehouse):
     rebuilt, one_day = Warehouse.scratch(spark), Warehouse.scratch(spark)
     recovery.replay_archives(rebuilt, *archives, watchlist, Settings(pre_minutes=60))
     assert curated(rebuilt) == curated(warehouse)
-    assert_rows(rebuilt.news_trade_windows.read().select("pre_window_minutes", "pre_trade_count"), [(60, 1)] * 2)
+    assert_rows(
+        rebuilt.news_trade_windows.read().select("pre_window_minutes", "pre_trade_count"), [(60, 1)] * 2
+    )
     recovery.replay_archives(one_day, *archives, watchlist, dates=[date(2024, 1, 3)])
     assert (one_day.raw_trades.read().count(), one_day.raw_news.read().count()) == (1, 0)
 

@@ -63,7 +63,9 @@ def test_a_saved_sentiment_model_scores_only_new_articles(spark):
 
 def test_category_fill(spark, folder, exports):
     filled = models.news_category_fill(spark, folder)
-    splits = f"WITH {NEWS} SELECT article_id, if(category <> '', {SPLIT}, 'missing') AS data_split, category FROM news"
+    splits = f"""
+        WITH {NEWS}
+        SELECT article_id, if(category <> '', {SPLIT}, 'missing') AS data_split, category FROM news"""
     assert_matches_sql(filled.select("article_id", "data_split", "category"), folder, splits)
     rows = records(filled)
     seen = {row["category"] for row in rows if row["data_split"] == "train"}
@@ -75,7 +77,9 @@ def test_category_fill(spark, folder, exports):
 
 @pytest.mark.parametrize("category", [None, "only"])
 def test_category_fill_with_one_example_or_none(spark, category):
-    news = table(spark, "raw_news", [article(1, "A", "10:00", "!", category=category), article(2, "A", "10:00")])
+    news = table(
+        spark, "raw_news", [article(1, "A", "10:00", "!", category=category), article(2, "A", "10:00")]
+    )
     assert_rows(articles.fill_categories(news, at("11:00")).select("filled_category"), [(category,)] * 2)
 
 
@@ -84,7 +88,8 @@ def test_reaction_direction(spark, folder, exports):
     outcomes = f"""
         WITH {TRADES}, {NEWS}
         SELECT article_id, CASE WHEN went_up IS NULL THEN 'unlabelled'
-            WHEN published_at + INTERVAL 1 HOUR < '2025-03-10' THEN 'train' ELSE 'test' END AS data_split, went_up
+            WHEN published_at + INTERVAL 1 HOUR < '2025-03-10' THEN 'train' ELSE 'test' END AS data_split,
+            went_up
         FROM (
             SELECT *, CASE WHEN sign(pre_pv) * sign(pre_v) > 0 AND sign(post_pv) * sign(post_v) > 0
                 THEN abs(post_pv * pre_v) > abs(pre_pv * post_v) END AS went_up
@@ -93,7 +98,9 @@ def test_reaction_direction(spark, folder, exports):
     rows = records(predicted)
     assert all(0 <= row["probability_up"] <= 1 for row in rows)
     if folder == exports["sample"]:
-        up, down = ([r["probability_up"] for r in held_out(rows) if r["went_up"] is way] for way in (True, False))
+        up, down = (
+            [r["probability_up"] for r in held_out(rows) if r["went_up"] is way] for way in (True, False)
+        )
         assert np.greater.outer(up, down).mean() > 0.7
 
 
@@ -110,7 +117,9 @@ def test_volume_forecast(spark, folder, exports):
     assert np.isfinite(bars.predicted.astype(float)).all()
     if folder == exports["sample"]:
         is_test = bars.data_split == "test"
-        guesses = (bars.predicted, bars.log_volume[~is_test].mean(), bars.groupby("symbol").log_volume.shift())
+        guesses = (
+            bars.predicted, bars.log_volume[~is_test].mean(), bars.groupby("symbol").log_volume.shift()
+        )
         model, *baselines = (((guess - bars.log_volume)[is_test] ** 2).mean() for guess in guesses)
         assert model < 0.9 * min(baselines)
 
@@ -133,8 +142,8 @@ def test_predictions_do_not_change_when_the_future_is_removed(spark, exports):
         return scored.select("article_id", "probability_up")
 
     def volumes(trades, news):
-        forecast = forecasts.bar_volume(trades, news, TEST_FROM)
-        return forecast.where(F.col("window_start") <= instant(bar)).select("symbol", "window_start", "predicted")
+        forecast = forecasts.bar_volume(trades, news, TEST_FROM).select("symbol", "window_start", "predicted")
+        return forecast.where(F.col("window_start") <= instant(bar))
 
     published_at = F.col("published_at")
     for predict, trades, news in (
@@ -175,7 +184,9 @@ def test_activity_clusters(spark, folder):
 def test_equal_profiles_share_a_cluster(spark):
     hours = {"A": "15:00", "B": "15:30", "C": "18:00"}
     trades = table(spark, "raw_trades", [trade(ord(s), s, time, 1, 1) for s, time in hours.items()])
-    assert_rows(activity.activity_clusters(trades, 4, 1), [("A", 1, 0, 0.0), ("B", 1, 0, 0.0), ("C", 1, 1, 0.0)])
+    assert_rows(
+        activity.activity_clusters(trades, 4, 1), [("A", 1, 0, 0.0), ("B", 1, 0, 0.0), ("C", 1, 1, 0.0)]
+    )
 
 
 def test_every_bar_gets_an_anomaly_score(spark, folder):
@@ -191,7 +202,8 @@ def test_planted_bars_are_the_strangest(spark):
         for step in range(chance.randint(4, 8)):
             price = 100 + chance.randint(-5, 5) / 100 + (3 * step if bar == 200 else 0)
             volume = chance.randint(80, 120) * (500 if bar == 100 else 1)
-            rows.append(trade(len(rows), "A", at("00:00") + timedelta(minutes=5 * bar, seconds=step), round(price, 2), volume))
+            time = at("00:00") + timedelta(minutes=5 * bar, seconds=step)
+            rows.append(trade(len(rows), "A", time, round(price, 2), volume))
     ranked = records(activity.bar_anomalies(table(spark, "raw_trades", rows)).where("is_anomaly"))
     assert {(row["window_start"], row["main_factor"] == "volume") for row in ranked} == {
         (at("08:20"), True),
@@ -207,7 +219,9 @@ def test_topics_cover_every_article(spark, folder):
 
 def test_topics_recover_planted_themes(spark):
     chance = random.Random(2)
-    themes = [[f"{theme}{letter}" for letter in "abcdefghijklmnopqrst"] for theme in ("court", "merger", "launch")]
+    themes = [
+        [f"{theme}{letter}" for letter in "abcdefghijklmnopqrst"] for theme in ("court", "merger", "launch")
+    ]
     news = [article(n, "A", "10:00", " ".join(chance.sample(themes[n % 3], 5))) for n in range(300)]
     found = records(articles.with_topics(table(spark, "raw_news", news), 3))
     pairings = Counter((row["id"] % 3, row["topic_id"]) for row in found).most_common(3)

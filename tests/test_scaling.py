@@ -117,10 +117,10 @@ def test_page_rank_agrees_over_many_blocks(spark):
 
 
 def test_long_chains_are_followed_to_their_ends(spark):
-    node = F.col("id").alias("node")
-    chain = spark.range(300).select(node, F.greatest(F.col("id") - 1, F.lit(0)).alias("parent"))
+    nodes = spark.range(300)
+    chain = nodes.selectExpr("id AS node", "greatest(id - 1, 0) AS parent")
     assert_rows(graphs.roots(chain), [(number, 0) for number in range(300)])
-    hops = spark.range(300).select(node, F.expr("if(id < 297, id + 3, NULL) AS next"), F.expr("id = 1 AS reached"))
+    hops = nodes.selectExpr("id AS node", "if(id < 297, id + 3, NULL) AS next", "id = 1 AS reached")
     assert_rows(graphs.reachable(hops, 100), [(number,) for number in range(1, 300, 3)])
 
 

@@ -114,6 +114,8 @@ def test_stopping_flushes_what_has_landed(spark, warehouse, tmp_path):
     folder, stop = str(tmp_path / "landed"), Event()
     table(spark, "trade_frames", [frame(1, "10:00", sent("A", "10:00", 1, 1))]).write.json(folder)
     stop.set()
-    lifecycle.keep_running(ingestion.ingest_trades(feeds.frame_stream(spark, folder, "json"), warehouse), 3600, stop)
+    lifecycle.keep_running(
+        ingestion.ingest_trades(feeds.frame_stream(spark, folder, "json"), warehouse), 3600, stop
+    )
     assert_rows(warehouse.raw_trades.read().select("id", "ingested_at"), [(1, at("10:01"))])
     assert not spark.streams.active
