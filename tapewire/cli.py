@@ -121,6 +121,11 @@ def _repair_windows(run: Invocation) -> DataFrame:
     return curation.repair_news_windows(run.warehouse, run.options.as_of, run.settings)
 
 
+def _absorb_late(run: Invocation) -> None:
+    """Rebuild the bars and company days of any age that have got new rows."""
+    curation.absorb_late_rows(run.warehouse, run.options.since, run.options.as_of, run.settings)
+
+
 def _restore(run: Invocation) -> None:
     """Add what the archives hold and the raw tables lack."""
     trades, news = run.archives
@@ -206,6 +211,7 @@ def _parser() -> argparse.ArgumentParser:
         "--once": {"action": "store_true", "help": "stop after catching up"},
         "--table": {"required": True, "choices": list(live.LAYOUTS)},
         "--poll": {"type": _moment, "help": "store only the poll of this time"},
+        "--since": {"type": _moment, "required": True, "help": "consider rows stored after this time"},
         "--fetch": {"required": True, "help": "module:function taking a symbol and two dates"},
         "--backfill": {"action": "store_true", "help": "cover all history instead of the lookbacks"},
         "--only": {"choices": ["trade_summaries", "news_trade_windows", "company_events"]},
@@ -233,6 +239,7 @@ def _parser() -> argparse.ArgumentParser:
     job(_curate, "--backfill", "--only")
     job(_health)
     job(_repair_windows)
+    job(_absorb_late, "--since")
     job(_restore, *archives)
     job(_replay, *archives, "--dates")
     job(_compact, *archives, "--dates")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewire.config import DEFAULTS, Settings
@@ -62,17 +62,27 @@ def ingestion_latency(trades: DataFrame, news: DataFrame) -> DataFrame:
     )
 
 
-def feed_outages(trades: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every silence longer than the staleness threshold, and the trades that were made in it."""
-    threshold = settings.stale_minutes * MINUTE
-    # No silence fits inside a cell this wide, so only a few rows per hour need to be in order.
-    cells = trades.groupBy(floor_time("ingested_at", threshold)).agg(
-        F.min("ingested_at").alias("gap_end"), F.max("ingested_at").alias("last")
+def _silences(trades: DataFrame, threshold: timedelta) -> DataFrame:
+    """The gaps longer than `threshold` between storage times, within days and between them."""
+    # No such gap fits inside a cell this wide, so each day comes down to a fixed number of rows.
+    cells = trades.groupBy(utc_date("ingested_at").alias("date"), floor_time("ingested_at", threshold)).agg(
+        F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last")
     )
-    gaps = checkpointed(
-        cells.select(F.lag("last").over(Window.orderBy("gap_end")).alias("gap_start"), "gap_end")
-        .where(F.col("gap_end") > shift("gap_start", threshold))
+    ranges = F.sort_array(F.collect_list(F.struct("first", "last"))).alias("ranges")
+    days = checkpointed(
+        cells.groupBy("date").agg(ranges, F.min("first").alias("first"), F.max("last").alias("last"))
     )
+    between = F.transform(
+        "ranges",
+        lambda own, n: F.struct(own.last.alias("gap_start"), F.get("ranges", n + 1).first.alias("gap_end")),
+    )
+    gaps = days.select("ranges").union(days.agg(ranges)).select(F.inline(between))
+    return gaps.where(F.col("gap_end") > shift("gap_start", threshold))
+
+
+def feed_outages(trades: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every silence longer than the staleness threshold, and the trades that were made in it."""
+    gaps = _silences(trades, settings.stale_minutes * MINUTE)
     start, end, time = F.col("gap_start"), F.col("gap_end"), F.col("trade_timestamp")
     hours = gaps.withColumn("hour", F.explode(time_steps(floor_time(start, HOUR), end, HOUR)))
     delayed = (

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewire.config import DEFAULTS, Settings
-from tapewire.functions.times import as_utc, bar_start_of, instant
+from tapewire.functions.times import as_utc, bar_start, bar_start_of, instant, utc_date
 from tapewire.operators import bars, daily, event_windows
+from tapewire.operators.dedup import Extent
 from tapewire.operators.quality import known_at
 from tapewire.plans.monitoring import check_quality
 from tapewire.runtime import checkpointed, run_together
@@ -68,7 +69,7 @@ def refresh_company_events(
         cutoff = cutoff.replace(hour=0, minute=0, second=0, microsecond=0)
     trades, news = (
         known_at(table.since(None if backfill else cutoff), as_of)
-        for table in (warehouse.raw_trades, warehouse.raw_news)
+        for table in warehouse.raw_tables
     )
     warehouse.company_events.upsert(_stamped(daily.company_days(trades, news), DAY_KEY, as_of))
     log.info("Refreshed company events as of %s", as_of)
@@ -89,11 +90,35 @@ def curate(
 
 def curate_everything(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
     """Curate all history as of the last stored row, and return the quality report."""
-    trades, news = (raw.read().select("ingested_at") for raw in (warehouse.raw_trades, warehouse.raw_news))
+    trades, news = (raw.read().select("ingested_at") for raw in warehouse.raw_tables)
     latest = trades.union(news).agg(F.max("ingested_at")).toArrow()[0][0].as_py()
     return curate(warehouse, as_utc(latest or datetime.now(UTC)), settings, backfill=True)
 
 
+def absorb_late_rows(
+    warehouse: Warehouse, since: datetime, as_of: datetime, settings: Settings = DEFAULTS
+) -> None:
+    """Rebuild the bars and company days of any age that got rows after `since`.
+
+    This catches what arrived too late for the lookbacks, and reads only the dates concerned.
+    """
+    new_trades, new_articles = (
+        known_at(raw.read(), as_of).where(F.col("ingested_at") > instant(since))
+        for raw in warehouse.raw_tables
+    )
+    start = bar_start("trade_timestamp", settings.bar_minutes).alias("window_start")
+    touched_bars = checkpointed(new_trades.select("symbol", start).distinct())
+    touched = touched_bars.union(new_articles.select("symbol", "published_at")).toDF("symbol", "time")
+    dates = Extent.of(touched, "time").dates
+    trades, news = (known_at(raw.in_folders(dates), as_of) for raw in warehouse.raw_tables)
+
+    rebuilt_bars = bars.bars(trades, settings.bar_minutes).join(touched_bars, touched_bars.columns, "semi")
+    warehouse.trade_summaries.upsert(_stamped(rebuilt_bars, BAR_KEY, as_of))
+    touched_days = touched.select("symbol", utc_date("time").alias("event_date")).distinct()
+    rebuilt_days = daily.company_days(trades, news).join(touched_days, list(DAY_KEY), "semi")
+    warehouse.company_events.upsert(_stamped(rebuilt_days, DAY_KEY, as_of))
+
+
 def repair_news_windows(
     warehouse: Warehouse, as_of: datetime, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -74,6 +74,16 @@ def daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return company_events(spark, data_dir, runs=UNEVEN_RUNS)
 
 
+def repair_stale_bars(
+    spark: SparkSession, data_dir: str, *, built_at: datetime = MIDNIGHT_RUNS[0], as_of: datetime = AS_OF
+) -> DataFrame:
+    """The bar table once every bar that got trades after `built_at` is rebuilt, however old it is."""
+    warehouse = _warehouse(spark, data_dir)
+    curation.refresh_bars(warehouse, built_at, backfill=True)
+    curation.absorb_late_rows(warehouse, built_at, as_of)
+    return warehouse.trade_summaries.read().drop("id", "window_date")
+
+
 def event_window_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window table when each article waits until its post window has closed."""
     return news_trade_windows(spark, data_dir, settings=Settings(require_complete=True))

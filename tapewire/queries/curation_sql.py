@@ -66,6 +66,13 @@ DAILY_UPSERT = daily_table("2025-03-12 15:40:00", "2025-03-12 17:32:30", "2025-0
 NEWS_TRADE_WINDOWS = _window_table("true")
 EVENT_WINDOW_APPEND = _window_table("published_at + INTERVAL 61 MINUTE <= as_of")
 
+REPAIR_STALE_BARS = f"""
+WITH {TRADES}
+SELECT symbol, window_start, window_start + INTERVAL 5 MINUTE AS window_end, {BAR_COLUMNS},
+    if(bool_and({_BY_MIDNIGHT}), TIMESTAMP '2025-03-12 00:00:00', TIMESTAMP '2025-03-12 18:00:00')
+        AS created_at
+FROM trades WHERE ingested_at <= '2025-03-12 18:00:00' GROUP BY symbol, window_start"""
+
 CURATION_RUN = _report(
     _HOURLY_RUNS,
     """ingested_at <= CASE WHEN window_start >= '2025-03-12 16:00:00' THEN as_of

@@ -96,6 +96,7 @@ class Warehouse:
         self.root = root
         self.raw_trades = RawTable(spark, f"{root}/raw/trades", RAW_TRADES, trades)
         self.raw_news = RawTable(spark, f"{root}/raw/news", RAW_NEWS, news)
+        self.raw_tables = (self.raw_trades, self.raw_news)
         self.trade_summaries = self.table("curated/trade_summaries", TRADE_SUMMARIES)
         self.news_trade_windows = self.table("curated/news_trade_windows", NEWS_TRADE_WINDOWS)
         self.company_events = self.table("curated/company_events", COMPANY_EVENTS)

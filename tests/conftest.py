@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import inspect
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,6 +12,8 @@ from tapewire import Warehouse, build_session
 from tests import awkward
 from tests.rows import write_export
 
+_OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -43,3 +47,35 @@ def folder(request: pytest.FixtureRequest, exports: dict[str, str]) -> str:
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.scratch(spark)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def start_early(spark: SparkSession, exports: dict[str, str]) -> Iterator:
+    """Runs a test on another thread, supplying its parameters and this file's fixtures."""
+
+    def start(test: pytest.Function) -> Future:
+        values = dict(test.callspec.params) if hasattr(test, "callspec") else {}
+        values |= {
+            "spark": spark,
+            "exports": exports,
+            "folder": exports.get(values.get("folder")),
+            "warehouse": Warehouse.scratch(spark),
+        }
+        return pool.submit(test.obj, *[values[name] for name in inspect.signature(test.obj).parameters])
+
+    pool = ThreadPoolExecutor(6)
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Small queries leave most cores idle, so a module's or class's `concurrent` tests overlap."""
+    if not pyfuncitem.get_closest_marker("concurrent"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        for test in pyfuncitem.session.items:
+            if test.parent is pyfuncitem.parent and test.get_closest_marker("concurrent"):
+                test.stash[_OUTCOME] = pyfuncitem.funcargs["start_early"](test)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True

@@ -17,6 +17,8 @@ from tapewire.queries.shared_sql import ARCHIVED_TRADES
 from tests.compare import assert_rows, records, sql_rows
 from tests.rows import read_export
 
+pytestmark = pytest.mark.concurrent
+
 HOUR = timedelta(hours=1)
 
 

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-import logging
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tapewire import Settings, Warehouse
 from tapewire.operators import bars, daily, event_windows, quality
-from tapewire.plans import curation, monitoring
+from tapewire.plans import curation
 from tapewire.streaming.drill import outage
 from tests.compare import assert_rows, records
 from tests.rows import article, at, table, trade
 
+pytestmark = pytest.mark.concurrent
+
 TRADES = [
     trade(1, "AAPL", "09:44:59.999", 99, 10),
     trade(2, "AAPL", "09:45:00", 100, 10),
@@ -38,18 +40,12 @@ NEWS = [
 ]
 
 
-@pytest.fixture
-def trades(spark):
-    return table(spark, "raw_trades", TRADES)
-
-
-@pytest.fixture
-def news(spark):
-    return table(spark, "raw_news", NEWS)
+def tables(spark) -> tuple[DataFrame, DataFrame]:
+    return table(spark, "raw_trades", TRADES), table(spark, "raw_news", NEWS)
 
 
-@pytest.fixture
-def warehouse(spark, trades, news):
+def stocked(spark) -> Warehouse:
+    trades, news = tables(spark)
     return Warehouse.scratch(spark, trades=trades, news=news)
 
 
@@ -58,7 +54,8 @@ def contents(warehouse: Warehouse) -> list[list[dict]]:
     return [records(stored.read().orderBy("id")) for stored in tables]
 
 
-def test_bars(trades):
+def test_bars(spark):
+    trades, _ = tables(spark)
     assert_rows(
         bars.bars(trades).drop("window_end"),
         [
@@ -85,7 +82,8 @@ def test_bars_restart_on_the_hour(spark, minutes, expected):
     assert_rows(edges, [(at(start), at(end)) for start, end in expected])
 
 
-def test_news_windows(news, trades):
+def test_news_windows(spark):
+    trades, news = tables(spark)
     assert_rows(
         event_windows.news_windows(news, trades).select("news_id", *event_windows.statistics()),
         [
@@ -97,13 +95,15 @@ def test_news_windows(news, trades):
     )
 
 
-def test_windows_of_no_width_hold_only_the_instant_of_publication(news, trades):
+def test_windows_of_no_width_hold_only_the_instant_of_publication(spark):
+    trades, news = tables(spark)
     windows = event_windows.news_windows(news, trades, Settings(pre_minutes=0, post_minutes=0))
     counts = windows.select("news_id", "pre_trade_count", "post_trade_count")
     assert_rows(counts, [(1, 0, 2), (2, 0, 0), (3, 0, 0), (4, 0, 0)])
 
 
-def test_company_days(news, trades):
+def test_company_days(spark):
+    trades, news = tables(spark)
     assert_rows(
         daily.company_days(trades, news).drop("event_date"),
         [
@@ -116,7 +116,8 @@ def test_company_days(news, trades):
 
 
 @pytest.mark.parametrize(("align", "in_bar", "in_day"), [(True, 3, 8), (False, 1, 2)])
-def test_a_cutoff_inside_a_row_shortens_it_only_if_unaligned(warehouse, align, in_bar, in_day):
+def test_a_cutoff_inside_a_row_shortens_it_only_if_unaligned(spark, align, in_bar, in_day):
+    warehouse = stocked(spark)
     settings = Settings(align_cutoff=align)
     curation.refresh_bars(warehouse, at("11:30"), backfill=True)
     curation.refresh_bars(warehouse, at("12:02"), settings)
@@ -128,7 +129,8 @@ def test_a_cutoff_inside_a_row_shortens_it_only_if_unaligned(warehouse, align, i
     assert warehouse.company_events.read().where("symbol = 'AAPL'").first().trade_count == in_day
 
 
-def test_an_open_window_waits_if_asked_to(warehouse):
+def test_an_open_window_waits_if_asked_to(spark):
+    warehouse = stocked(spark)
     patient = Settings(require_complete=True)
     curation.append_news_windows(warehouse, at("11:00:59"), patient)
     assert warehouse.news_trade_windows.read().isEmpty()
@@ -136,7 +138,8 @@ def test_an_open_window_waits_if_asked_to(warehouse):
     assert warehouse.news_trade_windows.read().where("news_id = 1").first().post_trade_count == 4
 
 
-def test_an_early_window_stays_until_it_is_repaired(warehouse):
+def test_an_early_window_stays_until_it_is_repaired(spark):
+    warehouse = stocked(spark)
     def counts():
         return warehouse.news_trade_windows.read().select("news_id", "post_trade_count", "created_at")
 
@@ -150,8 +153,25 @@ def test_an_early_window_stays_until_it_is_repaired(warehouse):
     assert_rows(counts(), [(1, 4, at("17:00")), *others])
 
 
-def test_a_stopped_or_repeated_run_gives_the_same_tables(spark, warehouse, trades, news):
-    undisturbed = Warehouse.scratch(spark, trades=trades, news=news)
+def test_rows_too_late_for_the_lookbacks_are_absorbed(spark):
+    week_later = "2024-01-09 10:00"
+    trades = table(spark, "raw_trades", [*TRADES, trade(20, "AAPL", "10:01", 90, 20, stored=week_later)])
+    news = table(spark, "raw_news", [*NEWS, article(9, "AMZN", "08:00", "e", stored=week_later)])
+    warehouse = Warehouse.scratch(spark, trades=trades, news=news)
+    curation.refresh_bars(warehouse, at("16:00"), backfill=True)
+    curation.refresh_company_events(warehouse, at("16:00"), backfill=True)
+    curation.absorb_late_rows(warehouse, at("16:00"), at(week_later))
+    for stored, whole, rebuilt in (
+        (warehouse.trade_summaries.read(), bars.bars(trades), ["AAPL"]),
+        (warehouse.company_events.read(), daily.company_days(trades, news), ["AAPL", "AMZN"]),
+    ):
+        assert_rows(stored.select(*whole.columns), [tuple(row.values()) for row in records(whole)])
+        assert sorted(r["symbol"] for r in records(stored) if r["created_at"] == at(week_later)) == rebuilt
+
+
+def test_a_stopped_or_repeated_run_gives_the_same_tables(spark):
+    warehouse = stocked(spark)
+    undisturbed = stocked(spark)
     report = records(curation.curate(undisturbed, at("16:00"), backfill=True))
     with outage(warehouse, "company_events"), pytest.raises(ConnectionError):
         curation.curate(warehouse, at("16:00"), backfill=True)
@@ -163,17 +183,8 @@ def test_a_stopped_or_repeated_run_gives_the_same_tables(spark, warehouse, trade
     assert ids == [sorted({row["id"] for row in rows}) for rows in contents(undisturbed)]
 
 
-def test_failed_checks_warn_without_raising(warehouse, caplog):
-    with caplog.at_level(logging.WARNING, "tapewire"):
-        report = monitoring.check_quality(warehouse, at("2024-02-01 00:00")).first()
-        health = monitoring.check_trade_feed(warehouse, [at("12:11"), at("12:11:00.000001")])
-    assert (report.checks_passed, report.total_news, report.coverage_pct) == (False, 4, 0)
-    assert [row["is_stale"] for row in records(health)] == [False, True]
-    assert len(caplog.records) == 3
-    assert "last known trade: 2024-01-02 12:01:00+00:00" in caplog.text
-
-
-def test_backlog_is_decided_by_absence_and_numbered_newest_first(spark, news):
+def test_backlog_is_decided_by_absence_and_numbered_newest_first(spark):
+    _, news = tables(spark)
     windows = spark.createDataFrame([(2,), (None,)], "news_id bigint")
     waiting = event_windows.backlog(news, windows, at("16:00"))
     assert_rows(
@@ -181,7 +192,8 @@ def test_backlog_is_decided_by_absence_and_numbered_newest_first(spark, news):
     )
 
 
-def test_window_violations(spark, news):
+def test_window_violations(spark):
+    _, news = tables(spark)
     windows = spark.createDataFrame([(1,), (2,), (2,), (9,), (None,), (None,)], "article_id bigint")
     assert_rows(quality.window_violations(windows, news, "article_id"), [(2, 2, False), (9, 1, True)])
 

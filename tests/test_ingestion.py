@@ -20,6 +20,8 @@ from tapewire.streaming.drill import outage
 from tests.compare import assert_rows, records
 from tests.rows import at, fetched, frame, response, sent, table, trade
 
+pytestmark = pytest.mark.concurrent
+
 FRAMES = [
     frame(1, "10:00:10", sent("A", "10:00", 1.00001, 5, c=["first"]), sent("A", "10:00", "x", 5)),
     frame(2, "10:01:00", sent("A", "10:00", 1.00002, 5, c=["again"]), sent("B", "10:00", "1.5", 0)),

@@ -23,6 +23,8 @@ from tapewire.queries.shared_sql import NEWS, TRADES, windows
 from tests.compare import assert_matches_sql, assert_rows, records
 from tests.rows import article, at, read_export, table, trade
 
+pytestmark = pytest.mark.concurrent
+
 SPLIT = "if(published_at < '2025-03-10', 'train', 'test')"
 
 

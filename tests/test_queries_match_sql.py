@@ -2,31 +2,13 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tapewire.queries.catalog import ready_made_queries
 from tests.compare import assert_matches_sql, statement_of
 
-QUERIES = {name: query for name, query in ready_made_queries().items() if statement_of(query)}
-
-
-@pytest.fixture(scope="module")
-def comparisons(request, spark, exports):
-    """Starts all selected cases, a few at a time: small queries leave most cores idle."""
-
-    def compare(name: str, export: str) -> None:
-        query, folder = QUERIES[name], exports[export]
-        assert_matches_sql(query(spark, folder), folder, statement_of(query))
-
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["export"]): pool.submit(compare, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
-
 
-@pytest.mark.parametrize("export", ["sample", "awkward", "empty"])
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_statement(comparisons, name, export):
-    comparisons[name, export].result()
+@pytest.mark.concurrent
+@pytest.mark.parametrize("query", [query for query in ready_made_queries().values() if statement_of(query)])
+def test_query_matches_its_statement(spark, folder, query):
+    assert_matches_sql(query(spark, folder), folder, statement_of(query))

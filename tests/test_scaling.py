@@ -25,31 +25,37 @@ def plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.fixture
-def nothing_is_small(spark, monkeypatch):
-    monkeypatch.setattr(runtime, "BROADCAST_ROWS", 0)
+@pytest.fixture(scope="class")
+def nothing_is_small(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(runtime, "BROADCAST_ROWS", 0)
+        yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-@pytest.mark.parametrize("export", ["sample", "awkward"])
-@pytest.mark.parametrize(
-    "query",
-    [
-        reactions.news_reaction,
-        reactions.reaction_horizons,
-        reactions.time_to_reaction,
-        bars.price_outlier_trades,
-        audits.ingestion_latency,
-        audits.feed_outages,
-        trade_feed.trade_ingest_counts,
-    ],
-)
-def test_results_hold_without_any_broadcast(spark, exports, nothing_is_small, query, export):
-    result = query(spark, exports[export])
-    assert "Broadcast" not in plan(result)
-    assert_matches_sql(result, exports[export], statement_of(query))
+@pytest.mark.concurrent
+@pytest.mark.usefixtures("nothing_is_small")
+class TestBeyondBroadcasts:
+    @pytest.mark.parametrize("export", ["sample", "awkward"])
+    @pytest.mark.parametrize(
+        "query",
+        [
+            reactions.news_reaction,
+            reactions.reaction_horizons,
+            reactions.time_to_reaction,
+            reactions.event_time_profile,
+            reactions.news_episodes,
+            bars.price_outlier_trades,
+            audits.ingestion_latency,
+            audits.feed_outages,
+            trade_feed.trade_ingest_counts,
+        ],
+    )
+    def test_results_are_the_same(self, spark, exports, query, export):
+        result = query(spark, exports[export])
+        assert "Broadcast" not in plan(result)
+        assert_matches_sql(result, exports[export], statement_of(query))
 
 
 @pytest.mark.parametrize(
@@ -108,6 +114,7 @@ def test_correlations_agree_over_many_tiles_and_chunks(spark, exports, monkeypat
     assert_matches_sql(tiled, exports["sample"], market_sql.RETURN_CORRELATIONS)
 
 
+@pytest.mark.concurrent
 def test_page_rank_agrees_over_many_blocks(spark):
     chance, nodes = random.Random(3), [f"n{number}" for number in range(30)]
     weights = Counter((chance.choice(nodes[:8]), chance.choice(nodes)) for _ in range(80))
@@ -116,6 +123,7 @@ def test_page_rank_agrees_over_many_blocks(spark):
     assert_rows(scores, list(zip(nodes, page_rank(nodes, weights))))
 
 
+@pytest.mark.concurrent
 def test_long_chains_are_followed_to_their_ends(spark):
     nodes = spark.range(300)
     chain = nodes.selectExpr("id AS node", "greatest(id - 1, 0) AS parent")
@@ -125,6 +133,7 @@ def test_long_chains_are_followed_to_their_ends(spark):
 
 
 @pytest.mark.parametrize("weight", [0.1, 0.9])
+@pytest.mark.concurrent
 def test_the_weighted_baseline_carries_across_stretches(spark, weight):
     chance = random.Random(4)
     volumes = [chance.choice([0.0001, 5, 1e12]) if n % 1000 < 200 else 0.0001 for n in range(5000)]

@@ -17,18 +17,21 @@ from tests.compare import assert_matches_sql, assert_rows, statement_of
 from tests.rows import at, frame, sent, table, trade
 
 
-@pytest.fixture
-def every_batch_twice(monkeypatch):
+@pytest.fixture(scope="class")
+def every_batch_twice():
     """Crash after each batch has been written but before it is committed, and restart."""
-    plain, crashed = DataStreamWriter.foreachBatch, set()
+    plain, restarts = DataStreamWriter.foreachBatch, []
 
     def crashing(writer, handle):
+        crashed = set()
+
         def handle_then_crash(batch, batch_id):
             handle(batch, batch_id)
             if batch_id not in crashed:
                 crashed.add(batch_id)
                 raise RuntimeError("crash before commit")
 
+        restarts.append(crashed)
         return plain(writer, handle_then_crash)
 
     def drain_until_done(writer):
@@ -38,36 +41,42 @@ def every_batch_twice(monkeypatch):
             assert "crash before commit" in str(error)
             drain_until_done(writer)
 
-    monkeypatch.setattr(DataStreamWriter, "foreachBatch", crashing)
-    monkeypatch.setattr(replay, "drain", drain_until_done)
-    return crashed
-
-
-@pytest.mark.parametrize(
-    "query",
-    [
-        streams.ingest_trades,
-        streams.stream_ohlcv_bars,
-        streams.late_trade_recompute,
-        streams.stream_latest_prices,
-        streams.stream_event_windows,
-        streams.stream_company_events,
-        streams.stream_screen_alerts,
-        streams.stream_feed_health,
-        streams.stream_symbol_uptime,
-    ],
-)
-def test_a_batch_delivered_again_counts_once(spark, exports, every_batch_twice, query):
-    folder = exports["awkward"]
-    assert_matches_sql(query(spark, folder, batches=2), folder, statement_of(query))
-    assert len(every_batch_twice) >= 2
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataStreamWriter, "foreachBatch", crashing)
+        patch.setattr(replay, "drain", drain_until_done)
+        yield
+    assert restarts and all(len(crashed) >= 2 for crashed in restarts)
+
+
+@pytest.mark.concurrent
+@pytest.mark.usefixtures("every_batch_twice")
+class TestRedelivery:
+    @pytest.mark.parametrize(
+        "query",
+        [
+            streams.ingest_trades,
+            streams.stream_ohlcv_bars,
+            streams.late_trade_recompute,
+            streams.stream_latest_prices,
+            streams.stream_event_windows,
+            streams.stream_company_events,
+            streams.stream_screen_alerts,
+            streams.stream_feed_health,
+            streams.stream_symbol_uptime,
+        ],
+    )
+    def test_a_batch_delivered_again_counts_once(self, spark, exports, query):
+        folder = exports["awkward"]
+        assert_matches_sql(query(spark, folder, batches=2), folder, statement_of(query))
 
 
+@pytest.mark.concurrent
 def test_the_drill_fails_each_sink_once(spark, exports, warehouse):
     failed = drill.ingest_through_outages(warehouse, Dataset(spark, exports["awkward"]).frames, batches=2)
     assert failed == ["raw_trades", "trade_archive"]
 
 
+@pytest.mark.concurrent
 def test_a_trade_from_the_future_does_not_expire_punctual_ones(spark, warehouse):
     frames = [
         frame(1, "10:00", sent("A", "09:00", 1, 1), sent("A", "2030-01-01 00:00", 9, 1)),
@@ -95,6 +104,7 @@ def test_dedup_state_does_not_grow_with_the_age_of_the_stream(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == len(rows)
 
 
+@pytest.mark.concurrent
 def test_a_heartbeat_reports_a_feed_that_has_gone_silent(spark, warehouse):
     trades = table(spark, "raw_trades", [trade(1, "A", "10:00", 1, 1)])
     beats = table(spark, "raw_trades", [trade(2, "-", "10:19", 1, 1)])
