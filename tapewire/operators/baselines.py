@@ -19,7 +19,7 @@ from tapewire.functions.kernels import clip_outliers
 from tapewire.functions.times import HOUR, floor_time, utc_date
 from tapewire.operators import quantiles
 from tapewire.operators.bars import bar_totals, priced
-from tapewire.runtime import broadcast_if_small
+from tapewire.runtime import broadcast_if_small, checkpointed
 from tapewire.schemas import UNITS_PER_SHARE
 
 # Weights of an exponential average span at most this many decimal digits within one stretch.
@@ -178,7 +178,7 @@ def price_outliers(
         F.abs(price - median) > median * tolerance, "far_from_median"
     )
     return (
-        hourly.join(broadcast_if_small(medians), key, "left")
+        hourly.join(broadcast_if_small(checkpointed(medians)), key, "left")
         .withColumns({"trade_id": F.col("id"), "reason": reason})
         .where(F.col("reason").isNotNull())
         .select("trade_id", "symbol", "trade_timestamp", "price", "median_price", "reason")

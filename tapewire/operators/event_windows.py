@@ -123,7 +123,8 @@ def backlog(
     news: DataFrame, windows: DataFrame, as_of: datetime, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The pending articles, numbered from the newest, and whether each is ready to be built."""
-    oldest_first, count = numbered(pending(news, windows), ["published_at", "id"], "number")
+    waiting = checkpointed(pending(news.select("id", *MOMENT), windows))
+    oldest_first, count = numbered(waiting, ["published_at", "id"], "number")
     return oldest_first.select(
         F.col("id").alias("news_id"),
         *MOMENT,

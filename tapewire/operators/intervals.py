@@ -232,8 +232,8 @@ class PricePath:
     def first_breakout(self, anchors: DataFrame, span: Span, price: str, share: Decimal) -> DataFrame:
         """The anchors with a trade in the span at least `share` away from `price`, and the first such.
 
-        The search narrows from minutes to ticks to trades. Only two minutes can hold the answer:
-        the one in which the span starts, and the first later one that breaks out.
+        The search narrows from minutes to ticks to the first trade at each price. Only two minutes
+        can hold the answer: the one in which the span starts, and the first later one that breaks out.
         """
         keys, (start, stop) = anchors.columns, span.micros(self._time)
         at, first_minute = F.col("_at"), floor_micros(start, MINUTE)
@@ -249,7 +249,7 @@ class PricePath:
             .groupBy(*keys)
             .agg(F.min("_minute").alias("_minute"))
         )
-        tick = (
+        found = runtime.checkpointed(
             later_minute.union(anchors.withColumn("_minute", first_minute))
             .join(self._ticks, ["symbol", "_minute"])
             .where((at >= start) & (at < stop) & breaks_out())
@@ -257,13 +257,20 @@ class PricePath:
             .agg(*[F.min(name).alias(name) for name in ("_minute", "_at", "_until")])
         )
         micros = F.unix_micros("trade_timestamp")
-        return (
+        wanted = runtime.broadcast_if_small(found.select("symbol", "_minute", "_at", "_until").distinct())
+        prices = (
             self._trades.withColumn("_minute", floor_micros(micros, MINUTE))
-            .join(runtime.broadcast_if_small(tick), ["symbol", "_minute"])
-            .where(micros.between(at, F.col("_until")) & breaks_out("price", "price"))
-            .groupBy(*keys)
+            .join(wanted, ["symbol", "_minute"])
+            .where(micros.between(at, F.col("_until")))
+            .groupBy("symbol", "_at", "price")
             .agg(F.min(ordered_trade()).alias("breakout"))
         )
+        return (
+            found.join(prices, ["symbol", "_at"])
+            .where(breaks_out("price", "price"))
+            .groupBy(*keys)
+            .agg(F.min("breakout").alias("breakout"))
+        )
 
 
 def trades_in_span(anchors: DataFrame, trades: DataFrame, time: str, span: Span) -> DataFrame:

@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapewire.runtime import broadcast_if_small
+from tapewire.runtime import broadcast_if_small, checkpointed
 
 # Tells from the weight at or below a value, and the group's total, whether a quantile is reached.
 Reached = Callable[[Column, Column], Column]
@@ -82,7 +82,7 @@ def narrowed_quantiles(
         .where(reduce(or_, holds_one))
         .select(*by, "_bucket", "_below", total.alias("_total"))
     )
-    inside = bucketed.join(broadcast_if_small(buckets), [*by, "_bucket"])
+    inside = bucketed.join(broadcast_if_small(checkpointed(buckets)), [*by, "_bucket"])
     histogram = _histogram(inside, [*by, "_below", "_total"], value, F.lit(1)).withColumns(
         {"_through": below + through, "total_weight": F.col("_total")}
     )

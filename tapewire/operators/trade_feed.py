@@ -15,7 +15,7 @@ from tapewire.functions.aggregates import totals
 from tapewire.functions.amounts import to_price, to_volume
 from tapewire.functions.times import from_epoch_millis, next_flush
 from tapewire.operators.dedup import Extent, first_unseen
-from tapewire.runtime import checkpointed, spread
+from tapewire.runtime import broadcast_if_small, checkpointed, spread
 from tapewire.schemas import MAX_SYMBOL, TRADE_KEY
 
 # Order of arrival: the frame, then the place in it.
@@ -111,7 +111,9 @@ def storable(trades: DataFrame) -> DataFrame:
 
 def tracked(rows: DataFrame, watchlist: DataFrame | None) -> DataFrame:
     """The rows whose symbol is spelled exactly as on the watchlist; all of them without one."""
-    return rows if watchlist is None else rows.join(watchlist, "symbol", "left_semi")
+    if watchlist is None:
+        return rows
+    return rows.join(broadcast_if_small(watchlist.select("symbol")), "symbol", "left_semi")
 
 
 def flush_counts(
@@ -123,7 +125,7 @@ def flush_counts(
     # Dropped trades and empty frames have no key, and so fold into one row per flush.
     copies = checkpointed(
         parse_frames(frames)
-        .join(listed, "symbol", "left")
+        .join(broadcast_if_small(listed), "symbol", "left")
         .withColumns({"price": to_price("price"), "volume": to_volume("volume")})
         .groupBy(
             next_flush("received_at", flush_interval).alias("flushed_at"),

@@ -67,10 +67,7 @@ def refresh_company_events(
     cutoff = as_utc(as_of) - settings.daily_lookback
     if settings.align_cutoff:
         cutoff = cutoff.replace(hour=0, minute=0, second=0, microsecond=0)
-    trades, news = (
-        known_at(table.since(None if backfill else cutoff), as_of)
-        for table in warehouse.raw_tables
-    )
+    trades, news = (known_at(raw.since(None if backfill else cutoff), as_of) for raw in warehouse.raw_tables)
     warehouse.company_events.upsert(_stamped(daily.company_days(trades, news), DAY_KEY, as_of))
     log.info("Refreshed company events as of %s", as_of)
 

@@ -58,12 +58,12 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute and count a join's narrow side, and broadcast it only if it is within `BROADCAST_ROWS`.
+    """Count a join's narrow side, and broadcast it only if it is within `BROADCAST_ROWS`.
 
     Spark overestimates a summary of a huge table, and would shuffle the other side of the join
-    before learning better. Beyond the limit the join is an ordinary one.
+    before learning better. Beyond the limit the join is an ordinary one. Checkpoint rows that are
+    costly to compute first.
     """
-    rows = checkpointed(rows)
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 

@@ -7,6 +7,7 @@ nothing half written. A table takes one writer at a time.
 from __future__ import annotations
 
 import logging
+import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -30,8 +31,8 @@ class Layout:
     """A table's columns, key and folders.
 
     If `dated_by` names a timestamp, the first folder level is its UTC date, which the table
-    adds by itself. Any other folder level is one of `columns`. Files are sorted by `order`, or
-    else by the key.
+    adds by itself. Any other folder level is one of `columns`. Files are sorted by `order` and
+    then by the key.
     """
 
     columns: str
@@ -59,6 +60,7 @@ class Table:
         return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{columns}>>)) LIMIT 0")
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
+        """The rows with exactly this table's columns and types. A missing column is null."""
         if self.layout.dated_by:
             rows = rows.withColumn(self.layout.folders[0], utc_date(self.layout.dated_by))
         return rows.to(self._empty.schema)
@@ -94,18 +96,20 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         layout, rows = self.layout, self._conformed(rows)
-        order = [*layout.folders, *(layout.order or layout.key)]
-        configure(self.spark)
-        if rows.sparkSession is not self.spark:
-            # A stream's own session may lack adaptive execution; the union adopts this table's.
-            rows = self._empty.union(rows)
-        # Either way a large folder is split over many tasks. Ranges also keep a small write to
-        # many folders parallel, where rebalancing would leave every file to a single task.
-        if layout.many_folders:
-            rows = rows.repartitionByRange(self.spark.sparkContext.defaultParallelism, *order)
+        order = list(dict.fromkeys([*layout.folders, *layout.order, *layout.key]))
+        spark = configure(rows.sparkSession)
+        # Either way a large folder is split over many tasks. Rebalancing needs no sample, but it
+        # needs adaptive execution, and it would leave a small write's many folders to one task.
+        if layout.many_folders or spark.conf.get("spark.sql.adaptive.enabled") != "true":
+            rows = rows.repartitionByRange(spark.sparkContext.defaultParallelism, *order)
         else:
             rows = rows.hint("rebalance", *layout.folders)
-        writer = rows.sortWithinPartitions(*order).write.option("partitionOverwriteMode", "dynamic")
+        options = {
+            "partitionOverwriteMode": "dynamic",
+            # Under a shared number, the commit would also publish the tasks of a write that died.
+            "mapreduce.job.application.attempt.id": secrets.randbelow(2**31),
+        }
+        writer = rows.sortWithinPartitions(*order).write.options(**options)
         writer.save(self.path, layout.format, mode, list(layout.folders))
 
     def append(self, rows: DataFrame) -> None:

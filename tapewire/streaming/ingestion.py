@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tapewire.config import DEFAULTS, Settings
@@ -14,6 +15,8 @@ from tapewire.schemas import TRADE_KEY
 from tapewire.sources.warehouse import Warehouse
 from tapewire.streaming.state import each_batch, with_watermark
 
+_LANES = 1024
+
 
 def ingest_trades(
     frames: DataFrame,
@@ -36,8 +39,15 @@ def ingest_trades(
 def without_resends(sent: DataFrame, memory: timedelta = timedelta(hours=2)) -> DataFrame:
     """Round a stream of trades as sent, and drop copies flushed within `memory` of the first.
 
-    State expires by flush time, not trade time, so even a very old trade is passed on.
+    State expires by flush time, not trade time, so even a very old trade is passed on. A stream
+    can't thin out copies before its shuffle, so they are first spread over several lanes.
     """
     rounded = sent.withColumns({"price": to_price("price"), "volume": to_volume("volume")})
-    fitting = rounded.dropna(subset=["price", "volume"])
-    return with_watermark(fitting, "flushed_at", memory).dropDuplicatesWithinWatermark(list(TRADE_KEY))
+    lane = F.pmod(F.xxhash64(*sent.columns), F.lit(_LANES))
+    fitting = rounded.dropna(subset=["price", "volume"]).withColumn("lane", lane)
+    return (
+        with_watermark(fitting, "flushed_at", memory)
+        .dropDuplicatesWithinWatermark([*TRADE_KEY, "lane"])
+        .dropDuplicatesWithinWatermark(list(TRADE_KEY))
+        .drop("lane")
+    )

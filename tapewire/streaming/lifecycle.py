@@ -5,7 +5,7 @@ from __future__ import annotations
 from threading import Event
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 _POLL_SECONDS = 1
 
@@ -21,12 +21,22 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def _finish_batch(query: StreamingQuery) -> None:
+    def last_batch() -> int | None:
+        return query.lastProgress and query.lastProgress.batchId
+
+    before = last_batch()
+    while query.isActive and query.status["isTriggerActive"] and last_batch() == before:
+        query.awaitTermination(_POLL_SECONDS)
+
+
 def keep_running(writer: DataStreamWriter, every_seconds: int, stop: Event) -> None:
     """Process a batch every so often until `stop` is set, then flush what is still pending."""
     query = writer.trigger(processingTime=f"{every_seconds} seconds").start()
     try:
         while query.isActive and not stop.is_set():
             query.awaitTermination(_POLL_SECONDS)
+        _finish_batch(query)
     finally:
         query.stop()
     if not stop.is_set() and query.exception():

@@ -100,7 +100,7 @@ def test_dedup_state_does_not_grow_with_the_age_of_the_stream(spark, tmp_path):
     for _ in feed.land():
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
-        assert query.lastProgress.stateOperators[0].numRowsTotal <= 6
+        assert max(state.numRowsTotal for state in query.lastProgress.stateOperators) <= 6
     assert spark.read.parquet(str(tmp_path)).count() == len(rows)
 
 
