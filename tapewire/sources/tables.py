@@ -73,22 +73,33 @@ class Table:
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        if not self.exists():
+    def _scan(self, wanted: Callable[[str], bool] = lambda _: True) -> DataFrame:
+        """The rows of the top-level folders whose value is `wanted`. No other is even listed."""
+        prefix = f"{self.layout.folders[0]}="
+        paths = [
+            f"{self.path}/{name}"
+            for name in files.names_in(self.spark, self.path)
+            if name.startswith(prefix) and wanted(name.removeprefix(prefix))
+        ]
+        if not paths:
             return self._empty
-        stored = self.spark.read.load(self.path, self.layout.format, self._empty.schema)
+        stored = self.spark.read.load(paths, self.layout.format, self._empty.schema, basePath=self.path)
         return stored.select(*self._empty.columns)
 
-    def in_folders(self, names: Sequence[str]) -> DataFrame:
-        """The rows under the given top-level folders. No other folder is read."""
-        return self.read().where(F.col(self.layout.folders[0]).isin(*names))
+    def read(self) -> DataFrame:
+        return self._scan()
+
+    def in_folders(self, values: Sequence[str]) -> DataFrame:
+        """The rows under the top-level folders with these values."""
+        return self._scan(lambda value: value in values).where(F.col(self.layout.folders[0]).isin(*values))
 
     def since(self, cutoff: datetime | None) -> DataFrame:
         """The rows dated at or after `cutoff`, or all of them without one."""
         if cutoff is None:
             return self.read()
-        in_folder = F.col(self.layout.folders[0]) >= as_utc(cutoff).date().isoformat()
-        return self.read().where(in_folder & (F.col(self.layout.dated_by) >= instant(cutoff)))
+        first_date = as_utc(cutoff).date().isoformat()
+        recent = self._scan(lambda date: date >= first_date)
+        return recent.where(F.col(self.layout.dated_by) >= instant(cutoff))
 
     def within(self, extent: Extent) -> DataFrame:
         """The rows in the dates and the time range of a batch."""
@@ -170,7 +181,7 @@ class RawTable(Table):
 
     def added(self) -> DataFrame:
         """The rows written here, without the history."""
-        return super().read()
+        return super()._scan()
 
     def stream(self) -> DataFrame:
         """The rows written here, as a stream that follows the table."""
@@ -178,10 +189,11 @@ class RawTable(Table):
         reader = self.spark.readStream.option("recursiveFileLookup", True)
         return reader.load(self.path, self.layout.format, self.layout.columns)
 
-    def read(self) -> DataFrame:
+    def _scan(self, wanted: Callable[[str], bool] = lambda _: True) -> DataFrame:
+        own = super()._scan(wanted)
         if self._history is None:
-            return self.added()
-        return self._history.union(self.added()) if self.exists() else self._history
+            return own
+        return self._history if own is self._empty else self._history.union(own)
 
     def _last_id(self) -> int:
         """The highest id handed out. Only without a note of it is the table searched."""

@@ -28,11 +28,10 @@ def follow(warehouse: Warehouse, name: str, settings: Settings = DEFAULTS) -> Da
     """The stream that maintains one of the `LAYOUTS`."""
     table = live_table(warehouse, name)
     trades, articles = warehouse.raw_trades.stream(), warehouse.raw_news.stream()
-    seen_trades = warehouse.table("live/window_trades", news.SEEN_TRADES)
     jobs = {
         "bars": lambda: bars.bars_from_trades(trades, table, settings.bar_minutes),
         "prices": lambda: bars.price_board(trades, table),
-        "windows": lambda: news.live_windows(trades, articles, table, seen_trades, settings),
+        "windows": lambda: news.live_windows(trades, articles, table, warehouse.raw_trades, settings),
         "company_days": lambda: news.live_company_days(trades, articles, table),
         "alerts": lambda: news.screen_alerts(trades, articles, table),
         "feed_health": lambda: health.feed_health(trades, table, settings),

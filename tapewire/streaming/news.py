@@ -28,7 +28,8 @@ LIVE_WINDOWS = Layout(
     order=("symbol", "published_at"),
 )
 SEEN_TRADES = Layout(
-    f"symbol string, trade_timestamp timestamp, price {PRICE}, volume {VOLUME}, batch_id bigint",
+    f"symbol string, trade_timestamp timestamp, price {PRICE}, volume {VOLUME}, "
+    "ingested_at timestamp, batch_id bigint",
     key=schemas.TRADE_KEY,
     folders=("trade_date", "batch_id"),
     dated_by="trade_timestamp",
@@ -52,7 +53,7 @@ _ARTICLE = ("article_id", "symbol", "published_at")
 
 
 def _together(trades: DataFrame, news: DataFrame, *news_columns: str) -> DataFrame:
-    return trades.select(*schemas.TRADE_KEY).unionByName(
+    return trades.select(*schemas.TRADE_KEY, "ingested_at").unionByName(
         news.select(*_ARTICLE, *news_columns), allowMissingColumns=True
     )
 
@@ -82,29 +83,32 @@ def live_windows(
     trades: DataFrame,
     news: DataFrame,
     windows: Table,
-    seen_trades: Table,
+    stored_trades: Table,
     settings: Settings = DEFAULTS,
 ) -> DataStreamWriter:
     """Maintain a `LIVE_WINDOWS` table, recomputing the new articles and those near new trades.
 
-    An article may come days after its trades. A stream-to-stream join would hold all of those
-    in its state and pair them up, so they go to a `SEEN_TRADES` table instead.
+    An article may come days after its trades. A stream-to-stream join would hold all of those in
+    its state and pair them up, so they are looked up in `stored_trades` instead. That is the table
+    which the stream follows, or else a `SEEN_TRADES` table that this job fills.
     """
 
+    def on_time(rows: DataFrame) -> DataFrame:
+        return punctual(rows, "trade_timestamp", "ingested_at", settings.bar_lookback)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         new_trades, new_articles = _apart(batch)
-        seen_trades.replace_folders(new_trades.withColumn("batch_id", F.lit(batch_id)))
+        if stored_trades.layout == SEEN_TRADES:
+            stored_trades.replace_folders(new_trades.withColumn("batch_id", F.lit(batch_id)))
         due = new_articles.select(*_ARTICLE).union(_articles_near(windows, new_trades, settings))
         articles = checkpointed(due.distinct())
         needed = event_windows.trades_needed(articles, settings)
         if needed.rows:
-            windows.upsert(event_windows.with_reaction(articles, seen_trades.within(needed), settings))
+            nearby = on_time(stored_trades.within(needed))
+            windows.upsert(event_windows.with_reaction(articles, nearby, settings))
 
-    both = _together(
-        punctual(trades, "trade_timestamp", "ingested_at", settings.bar_lookback),
-        punctual(news, "published_at", "ingested_at", timedelta(days=settings.poll_lookback_days)),
-    )
-    return each_batch(both, windows.checkpoint, handle)
+    recent_news = punctual(news, "published_at", "ingested_at", timedelta(days=settings.poll_lookback_days))
+    return each_batch(_together(on_time(trades), recent_news), windows.checkpoint, handle)
 
 
 def live_company_days(trades: DataFrame, news: DataFrame, table: Table) -> DataStreamWriter:

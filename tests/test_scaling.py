@@ -92,10 +92,12 @@ def test_copies_are_thinned_out_before_the_shuffle(spark, exports):
 
 
 def test_a_lookback_prunes_folders_and_row_groups(spark, warehouse):
-    warehouse.raw_trades.append(table(spark, "raw_trades", [trade(1, "A", "10:00", 1, 1)]))
-    physical = plan(warehouse.raw_trades.since(at("09:00")))
-    assert re.search(r"PartitionFilters: \[[^\]]*trade_date#\d+ >= 2024-01-02", physical)
-    assert "GreaterThanOrEqual(trade_timestamp" in physical
+    days = [trade(day, "A", f"2024-01-0{day} 10:00", 1, 1) for day in (1, 2, 3)]
+    warehouse.raw_trades.append(table(spark, "raw_trades", days))
+    recent = warehouse.raw_trades.since(at("09:00"))
+    listed = {path.split("/")[-2] for path in recent.inputFiles()}
+    assert listed == {"trade_date=2024-01-02", "trade_date=2024-01-03"}
+    assert "GreaterThanOrEqual(trade_timestamp" in plan(recent)
 
 
 def test_slices_split_even_a_single_instant(spark):

@@ -12,9 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from tapewire import Dataset
 from tapewire.queries import streams
 from tapewire.sources import feeds
-from tapewire.streaming import bars, drill, health, ingestion, lifecycle, replay
+from tapewire.streaming import bars, drill, health, ingestion, lifecycle, live, replay
 from tests.compare import assert_matches_sql, assert_rows, statement_of
-from tests.rows import at, frame, sent, table, trade
+from tests.rows import article, at, frame, sent, table, trade
 
 
 @pytest.fixture(scope="class")
@@ -83,11 +83,11 @@ def test_a_trade_from_the_future_does_not_expire_punctual_ones(spark, warehouse)
         frame(2, "10:30", sent("A", "09:00", 1, 1)),
         frame(3, "11:00", sent("A", "09:00", 2, 1), sent("A", "08:59:59.999", 3, 1)),
     ]
-    live = warehouse.table("live", bars.FRAME_BARS)
+    stored = warehouse.table("live", bars.FRAME_BARS)
     landed = table(spark, "trade_frames", frames)
-    replay.replay(lambda stream: bars.bars_from_frames(stream, live), landed, arrival="received_at")
+    replay.replay(lambda stream: bars.bars_from_frames(stream, stored), landed, arrival="received_at")
     assert_rows(
-        live.read().select("window_start", "trade_count", "close_price"),
+        stored.read().select("window_start", "trade_count", "close_price"),
         [(at("09:00"), 2, 2), (at("2030-01-01 00:00"), 1, 9)],
     )
 
@@ -129,3 +129,28 @@ def test_stopping_flushes_what_has_landed(spark, warehouse, tmp_path):
     )
     assert_rows(warehouse.raw_trades.read().select("id", "ingested_at"), [(1, at("10:01"))])
     assert not spark.streams.active
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize(
+    ("name", "columns", "expected"),
+    [
+        ("bars", ["open_price", "close_price"], [(10, 11)]),
+        ("prices", ["last_price", "day_trades"], [(11, 2)]),
+        ("windows", ["article_id", "price_change_pct"], [(1, 10), (2, None)]),
+        ("company_days", ["trade_count", "top_headlines"], [(2, ["second", "first"])]),
+        ("alerts", ["news_count", "price_range_pct"], [(2, 10)] * 4),
+        ("feed_health", ["trade_count", "is_due"], [(1, True), (2, True), (1, False)]),
+        ("uptime", ["trade_count", "last_ingested"], [(2, at("10:09"))]),
+    ],
+)
+def test_live_tables_follow_a_warehouse(spark, warehouse, name, columns, expected):
+    arrivals = [
+        (trade(1, "A", "10:02", 11, 1), article(1, "A", "10:01", "first")),
+        (trade(2, "A", "10:00", 10, 1, stored="10:09"), article(2, "A", "10:08", "second")),
+    ]
+    for new_trade, new_article in arrivals:
+        warehouse.raw_trades.insert_new(table(spark, "raw_trades", [new_trade]), ["id"])
+        warehouse.raw_news.insert_new(table(spark, "raw_news", [new_article]), ["id"])
+        lifecycle.drain(live.follow(warehouse, name))
+    assert_rows(live.live_table(warehouse, name).read().select(*columns), expected)
