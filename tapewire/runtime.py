@@ -7,8 +7,10 @@ import logging
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,8 @@ log = logging.getLogger(__name__)
 # Most rows of a few narrow columns that may be copied to every executor.
 BROADCAST_ROWS = 2_000_000
 
+_OVERRIDING = Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder under `spark.checkpoint.dir` that every executor can reach.
@@ -49,6 +53,23 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def overridden(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a short block."""
+    with _OVERRIDING:
+        before = {name: spark.conf.get(name, None) for name in conf}
+        try:
+            for name, value in conf.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan with few splits, ahead of costly work on each row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 
 from tapewire.sources.warehouse import Warehouse
 from tapewire.streaming.ingestion import ingest_trades
-from tapewire.streaming.lifecycle import drain
 from tapewire.streaming.replay import DEFAULT_BATCHES, Replay
 
 log = logging.getLogger(__name__)
@@ -49,11 +48,11 @@ def ingest_through_outages(
         if waiting:
             try:
                 with outage(warehouse, waiting[0]):
-                    drain(writer)
+                    feed.drain(writer)
             except StreamingQueryException as error:
                 if _OUTAGE not in str(error):
                     raise
                 failed.append(waiting.pop(0))
                 log.info("Restarting after %s failed in batch %d", failed[-1], batch)
-        drain(writer)
+        feed.drain(writer)
     return failed

@@ -4,6 +4,7 @@ import inspect
 import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -70,12 +71,16 @@ def start_early(spark: SparkSession, exports: dict[str, str]) -> Iterator:
 
 @pytest.hookimpl(tryfirst=True)
 def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
-    """Small queries leave most cores idle, so a module's or class's `concurrent` tests overlap."""
-    if not pyfuncitem.get_closest_marker("concurrent"):
+    """Small queries leave most cores idle, so neighbouring `concurrent` tests overlap."""
+
+    def may_overlap(test: pytest.Item) -> bool:
+        return test.parent is pyfuncitem.parent and bool(test.get_closest_marker("concurrent"))
+
+    if not may_overlap(pyfuncitem):
         return None
     if _OUTCOME not in pyfuncitem.stash:
-        for test in pyfuncitem.session.items:
-            if test.parent is pyfuncitem.parent and test.get_closest_marker("concurrent"):
-                test.stash[_OUTCOME] = pyfuncitem.funcargs["start_early"](test)
+        tests = pyfuncitem.session.items
+        for test in takewhile(may_overlap, tests[tests.index(pyfuncitem) :]):
+            test.stash[_OUTCOME] = pyfuncitem.funcargs["start_early"](test)
     pyfuncitem.stash[_OUTCOME].result()
     return True

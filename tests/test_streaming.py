@@ -20,7 +20,7 @@ from tests.rows import article, at, frame, sent, table, trade
 @pytest.fixture(scope="class")
 def every_batch_twice():
     """Crash after each batch has been written but before it is committed, and restart."""
-    plain, restarts = DataStreamWriter.foreachBatch, []
+    plain, drain, restarts = DataStreamWriter.foreachBatch, replay.Replay.drain, []
 
     def crashing(writer, handle):
         crashed = set()
@@ -34,16 +34,16 @@ def every_batch_twice():
         restarts.append(crashed)
         return plain(writer, handle_then_crash)
 
-    def drain_until_done(writer):
+    def drain_until_done(feed, writer):
         try:
-            lifecycle.drain(writer)
+            drain(feed, writer)
         except StreamingQueryException as error:
             assert "crash before commit" in str(error)
-            drain_until_done(writer)
+            drain_until_done(feed, writer)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataStreamWriter, "foreachBatch", crashing)
-        patch.setattr(replay, "drain", drain_until_done)
+        patch.setattr(replay.Replay, "drain", drain_until_done)
         yield
     assert restarts and all(len(crashed) >= 2 for crashed in restarts)
 
