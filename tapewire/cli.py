@@ -28,6 +28,7 @@ from tapewire.session import build_session
 from tapewire.sources import feeds
 from tapewire.sources.database import Database
 from tapewire.sources.dataset import Dataset
+from tapewire.sources.object_archive import article_objects, flushed_trades
 from tapewire.sources.warehouse import Warehouse
 from tapewire.streaming import lifecycle, live
 from tapewire.streaming.ingestion import ingest_trades
@@ -54,7 +55,9 @@ class Invocation:
 
     @property
     def archives(self) -> tuple[DataFrame, DataFrame]:
-        """The archived trades and news of an export, of another warehouse, or of this one."""
+        """The archived trades and news that the options name, or else this warehouse's own."""
+        if root := self.options.from_objects:
+            return flushed_trades(self.spark, root), article_objects(self.spark, root)
         if self.options.from_export:
             export = Dataset(self.spark, self.options.from_export)
             return export.archived_trades, export.archived_news
@@ -170,6 +173,11 @@ def _sentiment(run: Invocation) -> None:
     sentiment.score_new_articles(run.warehouse, TextClassifier.load(run.options.model))
 
 
+def _sql(run: Invocation) -> DataFrame:
+    """Run a SQL statement over the raw and curated tables."""
+    return run.warehouse.sql(run.options.statement)
+
+
 def _query(run: Invocation) -> DataFrame | None:
     """Run a ready-made query over a folder of exported tables."""
     result = ready_made_queries()[run.options.name](run.spark, run.options.data)
@@ -216,12 +224,14 @@ def _parser() -> argparse.ArgumentParser:
         "--backfill": {"action": "store_true", "help": "cover all history instead of the lookbacks"},
         "--only": {"choices": ["trade_summaries", "news_trade_windows", "company_events"]},
         "--from-export": {"help": "take the archives from this export"},
+        "--from-objects": {"help": "take the archives from one file per flush and per article"},
         "--from-warehouse": {"help": "take the archives from this warehouse"},
         "--dates": {"type": date.fromisoformat, "nargs": "+", "help": "by default all"},
         "--url": {"required": True, "help": "JDBC address of the database"},
         "--json-type": {"help": "type of the database's JSON columns, such as JSONB"},
         "--model": {"required": True, "help": "folder of the model"},
         "--labels": {"help": "Parquet table of readers' labels"},
+        "statement": {"help": "Spark SQL"},
     }
 
     def job(handler: Callable, *flags: str) -> None:
@@ -231,7 +241,7 @@ def _parser() -> argparse.ArgumentParser:
         for flag in flags:
             command.add_argument(flag, **options[flag])
 
-    archives = ("--from-export", "--from-warehouse")
+    archives = ("--from-export", "--from-objects", "--from-warehouse")
     job(_ingest_trades, "--frames", "--format", "--max-bytes", "--once")
     job(_follow, "--table", "--once")
     job(_ingest_news, "--responses", "--format", "--poll")
@@ -246,6 +256,7 @@ def _parser() -> argparse.ArgumentParser:
     job(_build, "--frames", "--responses", "--format")
     job(_sync, "--url", "--json-type", "--backfill")
     job(_sentiment, "--model", "--labels")
+    job(_sql, "statement")
 
     query = commands.add_parser("query", help=_query.__doc__, description=_query.__doc__)
     query.set_defaults(handler=_query)

@@ -72,9 +72,7 @@ def has_positive_vwap(totals: Column) -> Column:
 def _cross_product(notional: Column, volume: Column) -> Column:
     """Notional times volume as a whole number of their smallest units, null beyond 38 digits."""
     whole = "decimal(38,0)"
-    return F.try_multiply(
-        F.try_multiply(notional, F.lit(10**8)).cast(whole), (volume * 10**4).cast(whole)
-    )
+    return F.try_multiply(F.try_multiply(notional, F.lit(10**8)).cast(whole), (volume * 10**4).cast(whole))
 
 
 def _vwap_ratio(before: Column, after: Column) -> Column:

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tapewire.functions.times import DAY, MINUTE, MICRO, micros_between, time_on, utc_date
+from tapewire.functions.times import DAY, MICRO, MINUTE, micros_between, time_on, utc_date
 
 ZONE = "America/New_York"
 

@@ -71,14 +71,15 @@ def correlate_tiles(tiles: tuple[int, int], series: pd.DataFrame, min_shared: in
     )
 
 
-def settle_block(nodes: pd.DataFrame, links: pd.DataFrame, tolerance: float) -> pd.DataFrame:
+def settle_block(nodes: pd.DataFrame, links: pd.DataFrame, steps: int) -> pd.DataFrame:
     """Solve `mass = inflow + what the block's own links pass on` for one block of a graph."""
     index = pd.Index(nodes.node)
     source, target = index.get_indexer(links.source), index.get_indexer(links.target)
     inflow, share = nodes.inflow.to_numpy(), links.share.to_numpy(dtype=float)
-    mass = previous = nodes.mass.to_numpy()
-    while True:
-        passed_on = np.bincount(target, weights=share * mass[source], minlength=len(index))
-        mass, before = inflow + passed_on, mass
-        if np.abs(mass - before).sum() <= tolerance * mass.sum():
-            return pd.DataFrame({"node": nodes.node, "mass": mass, "moved": np.abs(mass - previous)})
+    mass = nodes.mass.to_numpy()
+    for _ in range(steps):
+        before = mass
+        mass = inflow + np.bincount(target, weights=share * mass[source], minlength=len(index))
+        if np.array_equal(mass, before):
+            break
+    return pd.DataFrame({"node": nodes.node, "mass": mass, "moved": np.abs(mass - nodes.mass)})

@@ -13,9 +13,9 @@ from tapewire.functions.aggregates import ordered_trade, totals
 from tapewire.functions.amounts import to_price, to_volume
 from tapewire.functions.times import (
     HOUR,
+    MICRO,
     MINUTE,
     SECOND,
-    MICRO,
     bar_start,
     floor_time,
     micros_between,

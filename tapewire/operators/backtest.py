@@ -17,8 +17,9 @@ from tapewire.functions.amounts import percent_change
 from tapewire.functions.times import HOUR, MICRO, floor_micros, shift
 from tapewire.operators import graphs
 from tapewire.operators.bars import priced
-from tapewire.operators.intervals import PricePath, Span
 from tapewire.operators.ordered import SLICE, running
+from tapewire.operators.price_path import PricePath
+from tapewire.operators.ticks import Span
 from tapewire.runtime import checkpointed
 
 

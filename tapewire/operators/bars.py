@@ -21,16 +21,7 @@ from tapewire.functions.aggregates import (
     trade_sums,
 )
 from tapewire.functions.amounts import vwap
-from tapewire.functions.times import (
-    HOUR,
-    MINUTE,
-    MICRO,
-    bar_start,
-    floor_time,
-    shift,
-    time_steps,
-    utc_date,
-)
+from tapewire.functions.times import HOUR, MICRO, MINUTE, bar_start, floor_time, shift, time_steps, utc_date
 from tapewire.operators.ordered import cut_points, running, with_slices
 from tapewire.schemas import VOLUME, VOLUME_SUM
 
@@ -89,9 +80,7 @@ def bars(trades: DataFrame, minutes: int = DEFAULTS.bar_minutes) -> DataFrame:
     return bar_totals(trades, minutes).withColumns(columns).select("symbol", "window_start", *columns)
 
 
-def rollups(
-    trades: DataFrame, widths: Sequence[int], minutes: int = DEFAULTS.bar_minutes
-) -> DataFrame:
+def rollups(trades: DataFrame, widths: Sequence[int], minutes: int = DEFAULTS.bar_minutes) -> DataFrame:
     """Wider bars, merged from the totals of bars of `minutes`, which must tile them."""
     if any(width % minutes for width in [*widths, HOUR // MINUTE]):
         raise ValueError(f"Bars of {minutes} minutes must divide the hour and each of {widths}")

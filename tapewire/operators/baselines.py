@@ -27,9 +27,7 @@ _STRETCH_DIGITS = 100
 
 
 def _bar_volumes(trades: DataFrame, minutes: int) -> DataFrame:
-    return bar_totals(trades, minutes).select(
-        "symbol", "window_start", F.col("volume").alias("total_volume")
-    )
+    return bar_totals(trades, minutes).select("symbol", "window_start", F.col("volume").alias("total_volume"))
 
 
 def abnormal_bars(
@@ -98,9 +96,7 @@ def relative_volume_spikes(
     )
 
 
-def ewma_volume(
-    trades: DataFrame, weight: float = 0.1, minutes: int = DEFAULTS.bar_minutes
-) -> DataFrame:
+def ewma_volume(trades: DataFrame, weight: float = 0.1, minutes: int = DEFAULTS.bar_minutes) -> DataFrame:
     """Each bar's volume against an exponentially weighted mean of all the bars before it.
 
     Dividing the n-th volume by `decay ** n` turns the recurrence into a running sum. To keep the
@@ -132,9 +128,7 @@ def ewma_volume(
     )
 
 
-def clipped_volume(
-    trades: DataFrame, deviations: int = 3, minutes: int = DEFAULTS.bar_minutes
-) -> DataFrame:
+def clipped_volume(trades: DataFrame, deviations: int = 3, minutes: int = DEFAULTS.bar_minutes) -> DataFrame:
     """Each symbol's mean and deviation of bar volume once spikes are removed until none is left."""
     if deviations < 1:
         raise ValueError("deviations must be at least 1")
@@ -162,9 +156,7 @@ def clipped_volume(
     )
 
 
-def price_outliers(
-    trades: DataFrame, tolerance: Decimal = Decimal("0.05"), min_trades: int = 5
-) -> DataFrame:
+def price_outliers(trades: DataFrame, tolerance: Decimal = Decimal("0.05"), min_trades: int = 5) -> DataFrame:
     """Trades whose price isn't positive, or is far from the median of its symbol and hour."""
     hourly = trades.withColumn("hour", floor_time("trade_timestamp", HOUR))
     key = ["symbol", "hour"]

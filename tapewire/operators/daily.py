@@ -5,12 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tapewire.functions.aggregates import (
-    ordered_headline,
-    ordered_trade,
-    price_extremes,
-    trade_sums,
-)
+from tapewire.functions.aggregates import ordered_headline, ordered_trade, price_extremes, trade_sums
 from tapewire.functions.amounts import divide, percent_change, price_range_pct, to_volume
 from tapewire.functions.times import utc_date
 from tapewire.operators.bars import priced
@@ -79,9 +74,7 @@ def screen(trades: DataFrame, news: DataFrame, min_news: int, min_range_pct: flo
         _with_news(trade_totals(trades), news)
         .withColumns(trade_statistics())
         .where((F.col("news_count") >= min_news) & (F.col("price_range_pct") >= min_range_pct))
-        .select(
-            *DAY_KEY, "news_count", "trade_count", "total_volume", "price_range_pct", "latest_headline"
-        )
+        .select(*DAY_KEY, "news_count", "trade_count", "total_volume", "price_range_pct", "latest_headline")
     )
 
 
@@ -96,9 +89,7 @@ def top_movers(trades: DataFrame, news: DataFrame, limit: int) -> DataFrame:
         .where(change != 0)
         .withColumn("side", F.when(change > 0, "gainer").otherwise("loser"))
     )
-    ranked = top_per_group(
-        moves, ["event_date", "side"], [F.abs(change).desc(), "symbol"], limit, "day_rank"
-    )
+    ranked = top_per_group(moves, ["event_date", "side"], [F.abs(change).desc(), "symbol"], limit, "day_rank")
     return _with_news(ranked, news).select(
         "event_date",
         "side",

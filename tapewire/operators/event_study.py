@@ -14,8 +14,8 @@ from tapewire.functions.aggregates import TRADE_ORDER, totals, trade_sums
 from tapewire.functions.amounts import percent_change, vwap
 from tapewire.functions.times import (
     HOUR,
-    MINUTE,
     MICRO,
+    MINUTE,
     bar_start,
     floor_time,
     micros_between,
@@ -26,8 +26,8 @@ from tapewire.functions.times import (
 from tapewire.operators import intervals, quantiles
 from tapewire.operators.bars import bar_totals, priced
 from tapewire.operators.event_windows import MOMENT, post_span
-from tapewire.operators.intervals import PricePath
 from tapewire.operators.ordered import SLICE, cut_points, running, top_per_group, with_slices
+from tapewire.operators.price_path import PricePath
 from tapewire.runtime import broadcast_if_small, checkpointed
 from tapewire.schemas import VOLUME_SUM
 
@@ -202,9 +202,7 @@ def episodes(news: DataFrame, trades: DataFrame, settings: Settings = DEFAULTS)
     )
 
 
-def attribute_trades(
-    trades: DataFrame, news: DataFrame, minutes: int = DEFAULTS.post_minutes
-) -> DataFrame:
+def attribute_trades(trades: DataFrame, news: DataFrame, minutes: int = DEFAULTS.post_minutes) -> DataFrame:
     """Every trade with the number of post windows it lies in, and the latest of their articles.
 
     Openings and closings of windows are sorted in among the trades and counted along the way.
@@ -222,9 +220,7 @@ def attribute_trades(
         .select("symbol", article.alias("article"), F.inline(F.array(*edges)))
         .withColumns({"is_trade": F.lit(0), "id": F.lit(0)})
     )
-    rows = with_slices(
-        ticks.unionByName(changes, allowMissingColumns=True), order, cut_points(ticks, order)
-    )
+    rows = with_slices(ticks.unionByName(changes, allowMissingColumns=True), order, cut_points(ticks, order))
     measures = {"open_windows": (F.sum, "opened"), "article": (F.max, "article")}
     latest = F.when(F.col("open_windows") > 0, F.col("article"))
     return (

@@ -16,8 +16,9 @@ from tapewire.config import DEFAULTS, Settings
 from tapewire.functions.amounts import to_volume, volume_change_pct, vwap, vwap_change_pct
 from tapewire.functions.times import HOUR, MINUTE, ceil_time, instant, micros_between
 from tapewire.operators.dedup import Extent
-from tapewire.operators.intervals import Span, span_totals, trades_in_span
+from tapewire.operators.intervals import span_totals, trades_in_span
 from tapewire.operators.ordered import numbered
+from tapewire.operators.ticks import Span
 from tapewire.runtime import checkpointed
 from tapewire.schemas import PRICE
 
@@ -84,9 +85,7 @@ def _window_rows(with_totals: DataFrame, settings: Settings, *extra: str) -> Dat
         "post_window_minutes": F.lit(settings.post_minutes),
         **statistics(),
     }
-    return with_totals.withColumns(columns).select(
-        F.col("id").alias("news_id"), *MOMENT, *columns, *extra
-    )
+    return with_totals.withColumns(columns).select(F.col("id").alias("news_id"), *MOMENT, *columns, *extra)
 
 
 def news_windows(news: DataFrame, trades: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -94,9 +93,7 @@ def news_windows(news: DataFrame, trades: DataFrame, settings: Settings = DEFAUL
     return _window_rows(with_window_totals(news, trades, settings), settings)
 
 
-def windows_as_first_built(
-    news: DataFrame, trades: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
+def windows_as_first_built(news: DataFrame, trades: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each window as the first hourly run after its article's arrival, `created_at`, saw it."""
     built = news.withColumn("created_at", ceil_time("ingested_at", HOUR))
     hourly = trades.withColumn("ingested_at", ceil_time("ingested_at", HOUR))
@@ -119,9 +116,7 @@ def has_settled(as_of: datetime, settings: Settings = DEFAULTS) -> Column:
     return F.col("published_at") <= instant(as_of - settings.window_settles_after)
 
 
-def backlog(
-    news: DataFrame, windows: DataFrame, as_of: datetime, settings: Settings = DEFAULTS
-) -> DataFrame:
+def backlog(news: DataFrame, windows: DataFrame, as_of: datetime, settings: Settings = DEFAULTS) -> DataFrame:
     """The pending articles, numbered from the newest, and whether each is ready to be built."""
     waiting = checkpointed(pending(news.select("id", *MOMENT), windows))
     oldest_first, count = numbered(waiting, ["published_at", "id"], "number")

@@ -84,8 +84,9 @@ def page_rank(
 
     inside = shares.where(block("source") == block("target")).withColumn("block", block("source"))
     between = shares.where(block("source") != block("target"))
-    moved = math.inf
-    while moved and moved > tolerance:
+    # Every step shrinks the error by `damping` at least, so this many always reach the tolerance.
+    steps = math.ceil(math.log(tolerance * (1 - damping), damping))
+    for _ in range(steps):
         received = between.join(masses.withColumnRenamed("node", "source"), "source").select(
             F.col("target").alias("node"), (F.col("share") * F.col("mass")).alias("inflow")
         )
@@ -98,10 +99,12 @@ def page_rank(
             .groupBy("block")
             .cogroup(inside.groupBy("block"))
             .applyInPandas(
-                lambda own, links: settle_block(own, links, tolerance / 10),
+                lambda members, own_links: settle_block(members, own_links, steps),
                 "node string, mass double, moved double",
             )
         )
         masses, moved = _checkpoint_and_measure(settled, F.sum("moved") / F.sum("mass"))
+        if blocks == 1 or moved <= tolerance:
+            break
     total = masses.agg(F.sum("mass")).scalar()
     return masses.select("node", (F.col("mass") / total).alias("score"))

@@ -1,115 +1,20 @@
-"""Questions about a symbol's trades near given times, answered without pairing the two.
-
-Joining articles to the trades in their windows grows with the product of both, and is worst for
-the busiest symbol. The operators here are linear instead. They use three terms:
-
-- An *anchor* is a distinct row with a `symbol` and a time, such as a moment of publication.
-- A *probe* is an edge of one of an anchor's spans.
-- A *tick* summarises consecutive trades of a symbol that no probe separates.
-
-Probes are sorted in among the ticks, a few hours of one symbol at a time, and read running
-aggregates of them.
-"""
+"""Totals and listings of the trades in spans of time. `ticks` explains the method and its terms."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
-from decimal import Decimal
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapewire import runtime
-from tapewire.functions.aggregates import merged_extremes, ordered_trade, price_extremes, trade_sums
-from tapewire.functions.times import HOUR, MINUTE, SECOND, MICRO, floor_micros, shift
-from tapewire.operators.ordered import SLICE, literal, running, with_cuts_passed
+from tapewire.functions.aggregates import trade_sums
+from tapewire.functions.times import HOUR, MICRO, SECOND, floor_micros, shift
+from tapewire.operators.ordered import SLICE
+from tapewire.operators.ticks import Span, cells, micros_array, ticks_between
 
 SUMS = ("trade_count", "volume", "notional")
 
-_MOST_PROBES_PER_HOUR = 4096
-
-
-class Span(NamedTuple):
-    """The times from `start` after an anchor up to but excluding `stop` after it."""
-
-    start: timedelta
-    stop: timedelta
-
-    @classmethod
-    def closed(cls, start: timedelta, end: timedelta) -> Span:
-        """The span that includes `end`."""
-        return cls(start, end + MICRO)
-
-    def micros(self, time: str) -> tuple[Column, Column]:
-        """Where the span starts and stops for an anchor at `time`."""
-        return tuple(F.unix_micros(time) + offset // MICRO for offset in self)
-
-
-def cells(first: Column, last: Column, width: timedelta) -> Column:
-    """One row for each multiple of `width` whose cell a range of microseconds touches."""
-    return F.explode(F.sequence(floor_micros(first, width), floor_micros(last, width), F.lit(width // MICRO)))
-
-
-def _micros_array(offsets: Sequence[timedelta]) -> Column:
-    return literal([offset // MICRO for offset in offsets], "array<bigint>")
-
-
-def _ticks(
-    anchors: DataFrame,
-    trades: DataFrame,
-    time: str,
-    offsets: Sequence[timedelta],
-    aggregates: Sequence[Column],
-    *,
-    split_by: Column | None = None,
-    everywhere: bool = False,
-) -> DataFrame:
-    """The ticks, each from `_at` through `_until`, of the hours near anchors or of `everywhere`.
-
-    Few enough probes are broadcast, which leaves about one tick per probe. Beyond that, ticks
-    follow the probes' grid: if all sit on a whole second or just after one, trades need only be
-    told apart by their second and by whether they lie exactly on it.
-    """
-    at, hour = F.col("_at"), ["symbol", "_hour"]
-    # Extra probes make sure that each hour between an anchor's edges has one.
-    hourly = [min(offsets) + n * HOUR for n in range((max(offsets) - min(offsets)) // HOUR + 1)]
-    probes = (
-        anchors.select("symbol", time, F.explode(_micros_array(sorted({*offsets, *hourly}))).alias("_offset"))
-        .select("symbol", (F.unix_micros(time) + F.col("_offset")).alias("_at"))
-        .groupBy("symbol", floor_micros(at, HOUR).alias("_hour"))
-    )
-    grid = F.coalesce(*[F.when(F.pmod(at, F.lit(step)) <= 1, step) for step in (1_000_000, 1_000, 1)])
-    count, most, step = (
-        probes.agg(F.count("*").alias("probes"), F.min(grid).alias("step"))
-        .agg(F.sum("probes"), F.max("probes"), F.min("step"))
-        .fillna(1)
-        .first()
-    )
-    micros, part = F.unix_micros("trade_timestamp"), F.lit(0) if split_by is None else split_by
-    timed = trades.withColumns({"_at": micros, "_hour": floor_micros(micros, HOUR), "_part": part})
-    is_sparse = count <= runtime.BROADCAST_ROWS and most <= _MOST_PROBES_PER_HOUR
-    if is_sparse:
-        edges = F.broadcast(probes.agg(F.sort_array(F.collect_set(at)).alias("_edges")))
-        near = timed.join(edges, hour, "left" if everywhere else "inner")
-        if everywhere:
-            near = near.withColumn("_part", F.when(F.col("_edges").isNotNull(), F.col("_part")))
-        placed = with_cuts_passed(near, "_tick", most, lambda index: F.get("_edges", index) <= at)
-    else:
-        placed = timed.withColumn("_tick", at - F.greatest(F.pmod(at, F.lit(step)) - 1, F.lit(0)))
-    ticks = placed.groupBy(*hour, "_tick", "_part").agg(
-        F.min(at).alias("_at"), F.max(at).alias("_until"), *aggregates
-    )
-    return ticks if is_sparse or everywhere else ticks.join(probes.count(), hour, "left_semi")
-
-
-def _interleaved(probes: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Ordered by `_at` and `_is_tick`, a probe follows exactly the trades strictly before it."""
-    return probes.withColumn("_is_tick", F.lit(False)).unionByName(
-        ticks.withColumn("_is_tick", F.lit(True)), allowMissingColumns=True
-    )
-
 
 def readings(
     anchors: DataFrame,
@@ -128,13 +33,13 @@ def readings(
     width, group = max(2 * reach, HOUR), ["symbol", SLICE, *([known_by] if known_by else [])]
     sliced = anchors.withColumn(SLICE, floor_micros(F.unix_micros(time) + min(offsets) // MICRO, width))
     # Slices overlap by the anchors' reach, so that each holds every tick its anchors need.
-    ticks = _ticks(
+    ticks = ticks_between(
         anchors, trades, time, offsets, trade_sums(), split_by=F.col("ingested_at") if known_by else None
     ).select("symbol", "_at", "_part", *SUMS, cells(at - reach // MICRO, at, width).alias(SLICE))
     if known_by:
         cutoffs = sliced.select(*group).distinct()
         ticks = ticks.join(cutoffs, ["symbol", SLICE]).where(F.col("_part") <= F.col(known_by))
-    edges = F.posexplode_outer(F.when(at.isNull(), _micros_array(offsets))).alias("edge", "_offset")
+    edges = F.posexplode_outer(F.when(at.isNull(), micros_array(offsets))).alias("edge", "_offset")
     place = F.coalesce(at * 2 + 1, (F.unix_micros(time) + F.col("_offset")) * 2)
     so_far = Window.partitionBy(*group).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
     sums = [F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in SUMS]
@@ -167,112 +72,6 @@ def span_totals(
     )
 
 
-class PricePath:
-    """The prices around some anchors, summarised in one pass and then asked several questions.
-
-    Questions must use the same times and edges among `offsets`. `nearest` looks for the last
-    trade before an edge if `looking_back`, and else for the first from it on. `first_breakout`
-    needs the summary `by_minute`.
-    """
-
-    def __init__(
-        self,
-        anchors: DataFrame,
-        trades: DataFrame,
-        time: str,
-        offsets: Sequence[timedelta],
-        *,
-        looking_back: bool,
-        by_minute: bool = False,
-    ) -> None:
-        self._trades, self._time = trades, time
-        self._fold, self._direction = (F.max, 1) if looking_back else (F.min, -1)
-        aggregates = [self._fold(ordered_trade()).alias("trade"), *price_extremes()]
-        minute = floor_micros(F.unix_micros("trade_timestamp"), MINUTE) if by_minute else None
-        ticks = _ticks(anchors, trades, time, offsets, aggregates, split_by=minute, everywhere=True)
-        self._ticks = runtime.checkpointed(ticks.withColumnRenamed("_part", "_minute").drop("_tick"))
-
-    def nearest(self, anchors: DataFrame, edge: Column) -> DataFrame:
-        """Add `trade`, a struct of `trade_timestamp`, `id` and `price`, found at any distance."""
-        probes = anchors.withColumn("_at", F.unix_micros(edge))
-        rows = _interleaved(probes, self._ticks.select("symbol", "_at", "trade")).withColumns(
-            {
-                SLICE: floor_micros(F.col("_at"), HOUR) * self._direction,
-                "_place": (F.col("_at") * 2 + F.col("_is_tick").cast("int")) * self._direction,
-            }
-        )
-        found = running(rows, ["symbol"], ["_place"], {"trade": (self._fold, "trade")})
-        return found.where(~F.col("_is_tick")).select(*anchors.columns, "trade")
-
-    def extremes(self, anchors: DataFrame, span: Span) -> DataFrame:
-        """Add the `high_price` and `low_price` within a span.
-
-        With time cut into slices as long as the span, each span is the end of one slice and the
-        beginning of the next, so one backward and one forward scan answer them all.
-        """
-        probes = anchors.select("*", F.posexplode(F.array(*span.micros(self._time))).alias("_end", "_at"))
-        ticks = self._ticks.dropna(subset="_minute").select("symbol", "_at", "high_price", "low_price")
-        each_slice = Window.partitionBy("symbol", SLICE).rowsBetween(Window.unboundedPreceding, 0)
-        forward = each_slice.orderBy("_at", "_is_tick")
-        backward = each_slice.orderBy(F.desc("_at"), F.desc("_is_tick"))
-
-        def reading(extreme: Column) -> Column:
-            return F.when(F.col("_end") == 0, extreme.over(backward)).otherwise(extreme.over(forward))
-
-        extremes = {"high_price": reading(F.max("high_price")), "low_price": reading(F.min("low_price"))}
-        return (
-            _interleaved(probes, ticks)
-            .withColumn(SLICE, floor_micros(F.col("_at"), span.stop - span.start))
-            .withColumns(extremes)
-            .where(~F.col("_is_tick"))
-            .groupBy(*anchors.columns)
-            .agg(*merged_extremes())
-        )
-
-    def first_breakout(self, anchors: DataFrame, span: Span, price: str, share: Decimal) -> DataFrame:
-        """The anchors with a trade in the span at least `share` away from `price`, and the first such.
-
-        The search narrows from minutes to ticks to the first trade at each price. Only two minutes
-        can hold the answer: the one in which the span starts, and the first later one that breaks out.
-        """
-        keys, (start, stop) = anchors.columns, span.micros(self._time)
-        at, first_minute = F.col("_at"), floor_micros(start, MINUTE)
-
-        def breaks_out(low: str = "low_price", high: str = "high_price") -> Column:
-            return (F.col(low) <= F.col(price) * (1 - share)) | (F.col(high) >= F.col(price) * (1 + share))
-
-        minutes = self._ticks.groupBy("symbol", "_hour", "_minute").agg(*merged_extremes())
-        later_minute = (
-            anchors.withColumn("_hour", cells(start, stop, HOUR))
-            .join(minutes, ["symbol", "_hour"])
-            .where((F.col("_minute") > start) & (F.col("_minute") < stop) & breaks_out())
-            .groupBy(*keys)
-            .agg(F.min("_minute").alias("_minute"))
-        )
-        found = runtime.checkpointed(
-            later_minute.union(anchors.withColumn("_minute", first_minute))
-            .join(self._ticks, ["symbol", "_minute"])
-            .where((at >= start) & (at < stop) & breaks_out())
-            .groupBy(*keys)
-            .agg(*[F.min(name).alias(name) for name in ("_minute", "_at", "_until")])
-        )
-        micros = F.unix_micros("trade_timestamp")
-        wanted = runtime.broadcast_if_small(found.select("symbol", "_minute", "_at", "_until").distinct())
-        prices = (
-            self._trades.withColumn("_minute", floor_micros(micros, MINUTE))
-            .join(wanted, ["symbol", "_minute"])
-            .where(micros.between(at, F.col("_until")))
-            .groupBy("symbol", "_at", "price")
-            .agg(F.min(ordered_trade()).alias("breakout"))
-        )
-        return (
-            found.join(prices, ["symbol", "_at"])
-            .where(breaks_out("price", "price"))
-            .groupBy(*keys)
-            .agg(F.min("breakout").alias("breakout"))
-        )
-
-
 def trades_in_span(anchors: DataFrame, trades: DataFrame, time: str, span: Span) -> DataFrame:
     """List every anchor with each of its symbol's trades in a span.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tapewire.config import DEFAULTS, Settings
 from tapewire.functions.kernels import correlate_tiles
-from tapewire.functions.times import MINUTE, MICRO, bar_start, shift, time_steps
+from tapewire.functions.times import MICRO, MINUTE, bar_start, shift, time_steps
 from tapewire.operators import graphs
 from tapewire.operators.bars import bar_totals, priced
 from tapewire.runtime import checkpointed

@@ -105,9 +105,7 @@ def rejects(parsed: DataFrame) -> DataFrame:
         F.coalesce("pos", F.lit(-1)).alias("pos"),
         "symbol",
         F.when(unreadable, "unreadable_response").otherwise(F.col("reason")).alias("reason"),
-        F.when(
-            F.col("reason").isNotNull(), F.coalesce("unreadable", F.to_json("article"))
-        ).alias("payload"),
+        F.when(F.col("reason").isNotNull(), F.coalesce("unreadable", F.to_json("article"))).alias("payload"),
     )
     # Without an id nothing is a copy of anything else, so each such row is a group of its own.
     alone = F.when(F.col("article_id").isNull(), F.struct("seq", "pos")).alias("alone")

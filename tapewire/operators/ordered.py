@@ -126,9 +126,7 @@ def running(
     )
 
 
-def numbered(
-    rows: DataFrame, order: Sequence[str], name: str, *, after: int = 0
-) -> tuple[DataFrame, int]:
+def numbered(rows: DataFrame, order: Sequence[str], name: str, *, after: int = 0) -> tuple[DataFrame, int]:
     """Number all rows along a unique `order`, from `after + 1` on, and tell how many there are."""
     cuts = cut_points(rows, order)
     sliced = with_slices(rows, order, cuts)

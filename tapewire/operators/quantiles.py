@@ -37,9 +37,7 @@ def _histogram(rows: DataFrame, by: Sequence[str], value: str, weight: Column) -
     )
 
 
-def _pick(
-    histogram: DataFrame, by: Sequence[str], value: str, wanted: Mapping[str, Reached]
-) -> DataFrame:
+def _pick(histogram: DataFrame, by: Sequence[str], value: str, wanted: Mapping[str, Reached]) -> DataFrame:
     through, total = F.col("_through"), F.col("total_weight")
     return histogram.groupBy(*by, "total_weight").agg(
         *[

@@ -6,13 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewire.functions import exchange
-from tapewire.functions.aggregates import (
-    ordered_headline,
-    ordered_trade,
-    totals,
-    trade_sums,
-    twice_median,
-)
+from tapewire.functions.aggregates import ordered_headline, ordered_trade, totals, trade_sums, twice_median
 from tapewire.functions.amounts import percent_change, vwap
 from tapewire.functions.times import MINUTE
 from tapewire.operators.bars import priced

@@ -124,9 +124,7 @@ def frequent_terms(news: DataFrame, min_percent: int = 5, min_letters: int = 4)
 def mention_rank(news: DataFrame) -> DataFrame:
     """Each company's PageRank in the graph of whose news mentions whom."""
     pieces = F.split(variants.string_field("article", "related"), ",")
-    mentioned = F.array_except(
-        F.transform(pieces, lambda piece: F.trim(piece)), F.array("symbol", F.lit(""))
-    )
+    mentioned = F.array_except(F.transform(pieces, lambda piece: F.trim(piece)), F.array("symbol", F.lit("")))
     # An article without mentions keeps a link to null, so that its symbol is still a node.
     mentions = checkpointed(
         variants.with_parsed_json(news, "raw_json", "article")

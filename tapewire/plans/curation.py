@@ -116,9 +116,7 @@ def absorb_late_rows(
     warehouse.company_events.upsert(_stamped(rebuilt_days, DAY_KEY, as_of))
 
 
-def repair_news_windows(
-    warehouse: Warehouse, as_of: datetime, settings: Settings = DEFAULTS
-) -> DataFrame:
+def repair_news_windows(warehouse: Warehouse, as_of: datetime, settings: Settings = DEFAULTS) -> DataFrame:
     """Rebuild the stored windows of these widths that now have more trades than they counted.
 
     Returns what changed. The rebuilt rows are dated `as_of`.

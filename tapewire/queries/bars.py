@@ -15,9 +15,7 @@ def ohlcv_bars(spark: SparkSession, data_dir: str, *, minutes: int = 7) -> DataF
     return bars.bars(Dataset(spark, data_dir).trades, minutes)
 
 
-def bar_rollups(
-    spark: SparkSession, data_dir: str, *, widths: Sequence[int] = (15, 60, 1440)
-) -> DataFrame:
+def bar_rollups(spark: SparkSession, data_dir: str, *, widths: Sequence[int] = (15, 60, 1440)) -> DataFrame:
     """Quarter-hourly, hourly and daily bars that agree exactly with the trades."""
     return bars.rollups(Dataset(spark, data_dir).trades, widths)
 

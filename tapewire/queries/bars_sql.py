@@ -1,15 +1,6 @@
 """What the bar and baseline queries return, in DuckDB SQL."""
 
-from tapewire.queries.shared_sql import (
-    BAR_COLUMNS,
-    CLOSE,
-    OPEN,
-    TRADES,
-    VWAP,
-    floor_to,
-    new_york,
-    quotient,
-)
+from tapewire.queries.shared_sql import BAR_COLUMNS, CLOSE, OPEN, TRADES, VWAP, floor_to, new_york, quotient
 
 OHLCV_BARS = f"""
 WITH {TRADES}

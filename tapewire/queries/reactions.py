@@ -25,9 +25,7 @@ def _one_side(spark: SparkSession, data_dir: str, side: str, span: Span) -> Data
     return articles.withColumns(columns).select("article_id", *columns)
 
 
-def pre_window_join(
-    spark: SparkSession, data_dir: str, *, minutes: int = DEFAULTS.pre_minutes
-) -> DataFrame:
+def pre_window_join(spark: SparkSession, data_dir: str, *, minutes: int = DEFAULTS.pre_minutes) -> DataFrame:
     """The trading that led up to each article."""
     return _one_side(spark, data_dir, "pre", event_windows.pre_span(minutes))
 
@@ -41,9 +39,7 @@ def post_window_join(
 
 def event_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, volume and VWAP on both sides of each article."""
-    return _reactions(spark, data_dir).select(
-        "article_id", *side_statistics("pre"), *side_statistics("post")
-    )
+    return _reactions(spark, data_dir).select("article_id", *side_statistics("pre"), *side_statistics("post"))
 
 
 def price_change_pct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,9 +95,7 @@ def reaction_horizons(
     return event_study.horizon_returns(data.news, data.trades, horizons)
 
 
-def time_to_reaction(
-    spark: SparkSession, data_dir: str, *, move: Decimal = Decimal("0.005")
-) -> DataFrame:
+def time_to_reaction(spark: SparkSession, data_dir: str, *, move: Decimal = Decimal("0.005")) -> DataFrame:
     """How soon after each article the price first moved."""
     data = Dataset(spark, data_dir)
     return event_study.time_to_reaction(data.news, data.trades, move)

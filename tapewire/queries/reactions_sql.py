@@ -1,16 +1,6 @@
 """What the queries on reactions to news return, in DuckDB SQL."""
 
-from tapewire.queries.shared_sql import (
-    CLOSE,
-    NEWS,
-    OPEN,
-    SIDES,
-    TRADES,
-    VWAP,
-    change_pct,
-    units,
-    windows,
-)
+from tapewire.queries.shared_sql import CLOSE, NEWS, OPEN, SIDES, TRADES, VWAP, change_pct, units, windows
 
 
 def _per_article(columns: str) -> str:

@@ -20,9 +20,7 @@ _PLACES_PER_POLL = 10_000_000
 def watchlist_of(spark: SparkSession, symbols: Sequence[str]) -> DataFrame:
     """The configured symbols as a watchlist table."""
     listed = spark.range(1).select(F.posexplode(F.lit(list(symbols)).cast("array<string>")))
-    return listed.select(
-        (F.col("pos") + 1).cast("bigint").alias("list_order"), F.col("col").alias("symbol")
-    )
+    return listed.select((F.col("pos") + 1).cast("bigint").alias("list_order"), F.col("col").alias("symbol"))
 
 
 def frame_stream(

@@ -77,6 +77,15 @@ NEWS_ARCHIVE_QUARANTINE = Layout(
     f"{schemas.NEWS_ARCHIVE}, reason string", key=("object_key",), folders=("ingest_date",)
 )
 
+_SQL_TABLES = (
+    "raw_trades",
+    "raw_news",
+    "trade_summaries",
+    "news_trade_windows",
+    "company_events",
+    "news_sentiment",
+)
+
 
 class Warehouse:
     """Everything that the jobs store. Folders are created when they are first written.
@@ -106,12 +115,8 @@ class Warehouse:
         self.news_archive = NewsArchive(spark, f"{root}/archive/news")
         self.trade_quarantine = self.table("quarantine/trade_feed", TRADE_QUARANTINE)
         self.news_quarantine = self.table("quarantine/news_feed", NEWS_QUARANTINE)
-        self.trade_archive_quarantine = self.table(
-            "quarantine/trade_archive", TRADE_ARCHIVE_QUARANTINE
-        )
-        self.news_archive_quarantine = self.table(
-            "quarantine/news_archive", NEWS_ARCHIVE_QUARANTINE
-        )
+        self.trade_archive_quarantine = self.table("quarantine/trade_archive", TRADE_ARCHIVE_QUARANTINE)
+        self.news_archive_quarantine = self.table("quarantine/news_archive", NEWS_ARCHIVE_QUARANTINE)
 
     @classmethod
     def scratch(
@@ -122,3 +127,10 @@ class Warehouse:
 
     def table(self, folder: str, layout: Layout) -> Table:
         return Table(self.spark, f"{self.root}/{folder}", layout)
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL in which the raw and curated tables go by their names."""
+        for name in _SQL_TABLES:
+            if name in statement.lower():
+                getattr(self, name).read().createOrReplaceTempView(name)
+        return self.spark.sql(statement)

@@ -35,6 +35,8 @@ def test_ingest_curate_check_and_replay(spark, tmp_path, monkeypatch, capsys):
     main(["curate", root, *as_of])
     main(["health", root, *as_of])
     assert "is_stale" in capsys.readouterr().out
+    main(["sql", root, "SELECT symbol, COUNT(*) AS n FROM raw_trades GROUP BY symbol"])
+    assert "|A     |2  |" in capsys.readouterr().out
     days = Warehouse(spark, root).company_events.read()
     assert_rows(
         days.select("symbol", "trade_count", "top_headlines"), [("A", 2, ["polled 2024-01-02", "landed"])]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewire import Dataset, runtime
-from tapewire.operators import baselines, graphs, market, ordered
+from tapewire.operators import baselines, graphs, market, ordered, ticks
 from tapewire.queries import audits, bars, days, market_sql, reactions, trade_feed
 from tests.compare import assert_matches_sql, assert_rows, statement_of
 from tests.rows import at, table, trade
@@ -58,6 +58,12 @@ class TestBeyondBroadcasts:
         assert_matches_sql(result, exports[export], statement_of(query))
 
 
+@pytest.mark.parametrize("query", [reactions.news_reaction, reactions.time_to_reaction])
+def test_crowded_hours_with_probes_inside_seconds(spark, exports, monkeypatch, query):
+    monkeypatch.setattr(ticks, "_MOST_PROBES_PER_HOUR", 0)
+    assert_matches_sql(query(spark, exports["awkward"]), exports["awkward"], statement_of(query))
+
+
 @pytest.mark.parametrize(
     "query",
     [
