@@ -106,10 +106,10 @@ class PricePath:
             .agg(*[F.min(name).alias(name) for name in ("_minute", "_at", "_until")])
         )
         micros = F.unix_micros("trade_timestamp")
-        wanted = broadcast_if_small(found.select("symbol", "_minute", "_at", "_until").distinct())
+        wanted = checkpointed(found.select("symbol", "_minute", "_at", "_until").distinct())
         prices = (
             self._trades.withColumn("_minute", floor_micros(micros, MINUTE))
-            .join(wanted, ["symbol", "_minute"])
+            .join(broadcast_if_small(wanted), ["symbol", "_minute"])
             .where(micros.between(at, F.col("_until")))
             .groupBy("symbol", "_at", "price")
             .agg(F.min(ordered_trade()).alias("breakout"))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewire import runtime
-from tapewire.functions.times import HOUR, MICRO, floor_micros
+from tapewire.functions.times import HOUR, MICRO, SECOND, floor_micros
 from tapewire.operators.ordered import literal, with_cuts_passed
 
 _SYMBOL_HOUR = ["symbol", "_hour"]
