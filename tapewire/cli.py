@@ -31,7 +31,7 @@ from tapewire.sources.dataset import Dataset
 from tapewire.sources.object_archive import article_objects, flushed_trades
 from tapewire.sources.warehouse import Warehouse
 from tapewire.streaming import lifecycle, live
-from tapewire.streaming.ingestion import ingest_trades
+from tapewire.streaming.ingestion import ingest_news, ingest_trades
 
 
 @dataclasses.dataclass(frozen=True)
@@ -83,15 +83,17 @@ def _ingest_trades(run: Invocation) -> None:
 
 def _follow(run: Invocation) -> None:
     """Keep a live table current from the raw tables."""
-    run.stream(live.follow(run.warehouse, run.options.table, run.settings))
+    run.stream(live.follow(run.warehouse, run.options.table, run.settings, heartbeat=run.options.heartbeat))
 
 
 def _ingest_news(run: Invocation) -> None:
-    """Store landed news responses: one poll, or the whole backlog."""
-    responses = feeds.landed_responses(run.spark, run.options.responses, run.options.format)
+    """Store the news responses that have landed since the last run, or those of one poll."""
+    landing = run.spark, run.options.responses, run.options.format
     if run.options.poll:
-        responses = responses.where(F.col("polled_at") == instant(run.options.poll))
-    ingestion.store_responses(run.warehouse, responses)
+        responses = feeds.landed_responses(*landing).where(F.col("polled_at") == instant(run.options.poll))
+        ingestion.store_responses(run.warehouse, responses)
+    else:
+        lifecycle.drain(ingest_news(feeds.response_stream(*landing), run.warehouse))
 
 
 def _poll_news(run: Invocation) -> None:
@@ -121,7 +123,9 @@ def _health(run: Invocation) -> DataFrame:
 
 def _repair_windows(run: Invocation) -> DataFrame:
     """Rebuild news windows that were stored before all of their trades were."""
-    return curation.repair_news_windows(run.warehouse, run.options.as_of, run.settings)
+    return curation.repair_news_windows(
+        run.warehouse, run.options.as_of, run.settings, published_from=run.options.published_from
+    )
 
 
 def _absorb_late(run: Invocation) -> None:
@@ -215,11 +219,13 @@ def _parser() -> argparse.ArgumentParser:
         "--frames": {"required": True, "help": "folder in which trade frames land"},
         "--responses": {"required": True, "help": "folder in which news responses land"},
         "--format": {"default": "parquet", "choices": ["parquet", "json"], "help": "of the landed files"},
-        "--max-bytes": {"help": "most input per batch, such as 10g"},
+        "--max-bytes": {"type": int, "help": "most input per batch"},
         "--once": {"action": "store_true", "help": "stop after catching up"},
         "--table": {"required": True, "choices": list(live.LAYOUTS)},
+        "--heartbeat": {"action": "store_true", "help": "check feed_health by the wall clock as well"},
         "--poll": {"type": _moment, "help": "store only the poll of this time"},
         "--since": {"type": _moment, "required": True, "help": "consider rows stored after this time"},
+        "--published-from": {"type": _moment, "help": "leave older articles alone"},
         "--fetch": {"required": True, "help": "module:function taking a symbol and two dates"},
         "--backfill": {"action": "store_true", "help": "cover all history instead of the lookbacks"},
         "--only": {"choices": ["trade_summaries", "news_trade_windows", "company_events"]},
@@ -243,12 +249,12 @@ def _parser() -> argparse.ArgumentParser:
 
     archives = ("--from-export", "--from-objects", "--from-warehouse")
     job(_ingest_trades, "--frames", "--format", "--max-bytes", "--once")
-    job(_follow, "--table", "--once")
+    job(_follow, "--table", "--once", "--heartbeat")
     job(_ingest_news, "--responses", "--format", "--poll")
     job(_poll_news, "--fetch")
     job(_curate, "--backfill", "--only")
     job(_health)
-    job(_repair_windows)
+    job(_repair_windows, "--published-from")
     job(_absorb_late, "--since")
     job(_restore, *archives)
     job(_replay, *archives, "--dates")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewire.config import DEFAULTS, Settings
-from tapewire.functions.times import as_utc, bar_start, bar_start_of, instant, utc_date
+from tapewire.functions.times import MINUTE, as_utc, bar_start, bar_start_of, instant, utc_date
 from tapewire.operators import bars, daily, event_windows
 from tapewire.operators.dedup import Extent
 from tapewire.operators.quality import known_at
@@ -116,12 +116,19 @@ def absorb_late_rows(
     warehouse.company_events.upsert(_stamped(rebuilt_days, DAY_KEY, as_of))
 
 
-def repair_news_windows(warehouse: Warehouse, as_of: datetime, settings: Settings = DEFAULTS) -> DataFrame:
+def repair_news_windows(
+    warehouse: Warehouse,
+    as_of: datetime,
+    settings: Settings = DEFAULTS,
+    *,
+    published_from: datetime | None = None,
+) -> DataFrame:
     """Rebuild the stored windows of these widths that now have more trades than they counted.
 
     Returns what changed. The rebuilt rows are dated `as_of`.
     """
-    stored = warehouse.news_trade_windows.read().where(
+    trades = warehouse.raw_trades.since(published_from and published_from - settings.pre_minutes * MINUTE)
+    stored = warehouse.news_trade_windows.since(published_from).where(
         (F.col("pre_window_minutes") == settings.pre_minutes)
         & (F.col("post_window_minutes") == settings.post_minutes)
     )
@@ -135,7 +142,7 @@ def repair_news_windows(warehouse: Warehouse, as_of: datetime, settings: Setting
     )
     # The result has to outlast the files that the upsert replaces.
     changed = checkpointed(
-        event_windows.with_reaction(before, warehouse.raw_trades.read(), settings).where(
+        event_windows.with_reaction(before, trades, settings).where(
             (F.col("pre_trade_count") != F.col("old_pre_count"))
             | (F.col("post_trade_count") != F.col("old_post_count"))
         )

@@ -24,13 +24,16 @@ def watchlist_of(spark: SparkSession, symbols: Sequence[str]) -> DataFrame:
 
 
 def frame_stream(
-    spark: SparkSession, folder: str, file_format: str = "parquet", max_bytes: str | None = None
+    spark: SparkSession, folder: str, file_format: str = "parquet", max_bytes: int | None = None
 ) -> DataFrame:
     """The trade frames that land in `folder`, as a stream of at most `max_bytes` per batch."""
-    reader = spark.readStream.schema(schemas.TRADE_FRAMES).format(file_format)
-    if max_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_bytes)
-    return reader.option("recursiveFileLookup", True).load(folder)
+    limit = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
+    return spark.readStream.load(folder, file_format, schemas.TRADE_FRAMES, recursiveFileLookup=True, **limit)
+
+
+def response_stream(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
+    """The news responses that land in `folder`, as a stream."""
+    return spark.readStream.load(folder, file_format, schemas.NEWS_RESPONSES, recursiveFileLookup=True)
 
 
 def landed_frames(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:

@@ -54,7 +54,7 @@ def feed_health(
         raise ValueError("Checks must come at least once per staleness threshold")
     rows = trades.select("ingested_at", "trade_timestamp")
     if heartbeat is not None:
-        rows = rows.union(heartbeat.select("timestamp", F.lit(None)))
+        rows = rows.union(heartbeat.select(floor_time("timestamp", every), F.lit(None)))
     latest = [F.max(name).alias(name) for name in ("latest_trade", "latest_ingested")]
 
     def summarise(batch: DataFrame) -> DataFrame:

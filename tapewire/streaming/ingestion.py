@@ -1,4 +1,4 @@
-"""Continuous ingestion of trades."""
+"""Continuous ingestion of both feeds."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tapewire.config import DEFAULTS, Settings
 from tapewire.functions.amounts import to_price, to_volume
-from tapewire.plans.ingestion import store_frames
+from tapewire.plans.ingestion import store_frames, store_responses
 from tapewire.schemas import TRADE_KEY
 from tapewire.sources.warehouse import Warehouse
 from tapewire.streaming.state import each_batch, with_watermark
@@ -36,6 +36,15 @@ def ingest_trades(
     )
 
 
+def ingest_news(responses: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Store the polls that have landed since the last batch. A poll has to land as a whole."""
+    return each_batch(
+        responses,
+        f"{warehouse.root}/checkpoints/news_feed",
+        lambda batch, _: store_responses(warehouse, batch),
+    )
+
+
 def without_resends(sent: DataFrame, memory: timedelta = timedelta(hours=2)) -> DataFrame:
     """Round a stream of trades as sent, and drop copies flushed within `memory` of the first.
 

@@ -24,8 +24,15 @@ def live_table(warehouse: Warehouse, name: str) -> Table:
     return warehouse.table(f"live/{name}", LAYOUTS[name])
 
 
-def follow(warehouse: Warehouse, name: str, settings: Settings = DEFAULTS) -> DataStreamWriter:
-    """The stream that maintains one of the `LAYOUTS`."""
+def follow(
+    warehouse: Warehouse, name: str, settings: Settings = DEFAULTS, *, heartbeat: bool = False
+) -> DataStreamWriter:
+    """The stream that maintains one of the `LAYOUTS`.
+
+    With `heartbeat`, health checks also fall due by the wall clock. It must be the same on every
+    restart.
+    """
+    clock = warehouse.spark.readStream.format("rate").load() if heartbeat else None
     table = live_table(warehouse, name)
     trades, articles = warehouse.raw_trades.stream(), warehouse.raw_news.stream()
     jobs = {
@@ -34,7 +41,7 @@ def follow(warehouse: Warehouse, name: str, settings: Settings = DEFAULTS) -> Da
         "windows": lambda: news.live_windows(trades, articles, table, warehouse.raw_trades, settings),
         "company_days": lambda: news.live_company_days(trades, articles, table),
         "alerts": lambda: news.screen_alerts(trades, articles, table),
-        "feed_health": lambda: health.feed_health(trades, table, settings),
+        "feed_health": lambda: health.feed_health(trades, table, settings, heartbeat=clock),
         "uptime": lambda: health.symbol_uptime(trades, table, settings),
     }
     return jobs[name]()

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import sys
+from pathlib import Path
 
 from pyspark import cloudpickle
 
 from tapewire import Warehouse
 from tapewire.cli import main
+from tapewire.queries.catalog import ready_made_queries
 from tapewire.streaming.live import live_table
 from tests.compare import assert_rows
 from tests.rows import fetched, frame, response, sent, table
@@ -30,6 +32,8 @@ def test_ingest_curate_check_and_replay(spark, tmp_path, monkeypatch, capsys):
     as_of = ["--as-of", "2024-01-02T10:30"]
 
     main(["ingest-trades", root, "--frames", frames, "--once"])
+    main(["ingest-news", root, "--responses", responses])
+    assert Warehouse(spark, root).raw_news.read().count() == 1
     main(["ingest-news", root, "--responses", responses, "--poll", "2024-01-02T10:05"])
     main(["poll-news", root, "--fetch", f"{__name__}:vendor", *as_of])
     main(["curate", root, *as_of])
@@ -56,6 +60,33 @@ def test_ingest_curate_check_and_replay(spark, tmp_path, monkeypatch, capsys):
     assert_rows(windows.select("post_window_minutes", "price_change_pct"), [(7, None), (7, 10)])
 
 
+def test_build_and_maintain(spark, tmp_path):
+    frames, responses, labels, root = (str(tmp_path / name) for name in ("frames", "polls", "labels", "root"))
+    table(spark, "trade_frames", [frame(1, "10:01", sent("AAPL", "10:00", 10, 1))]).write.json(frames)
+    table(spark, "news_responses", [response(1, "10:05", "AAPL", fetched(1))]).write.json(responses)
+    table(spark, "news_labels", [{"article_id": 1, "sentiment": "positive"}]).write.parquet(labels)
+    main(["build", root, "--frames", frames, "--responses", responses, "--format", "json"])
+
+    late = frame(2, "2024-01-09 10:00", sent("AAPL", "10:02", 20, 1))
+    table(spark, "trade_frames", [late]).write.json(frames, "append")
+    main(["ingest-trades", root, "--frames", frames, "--format", "json", "--max-bytes", "65536", "--once"])
+    main(["absorb-late", root, "--since", "2024-01-03"])
+    main(["repair-windows", root])
+    main(["compact", root, "--dates", "2024-01-02"])
+    main(["sentiment", root, "--model", f"{root}/model", "--labels", labels])
+
+    warehouse = Warehouse(spark, root)
+    assert_rows(warehouse.sql("SELECT vwap FROM trade_summaries"), [(15,)])
+    assert_rows(warehouse.sql("SELECT post_vwap FROM news_trade_windows"), [(15,)])
+    assert_rows(warehouse.sql("SELECT sentiment FROM news_sentiment"), [("positive",)])
+    assert_rows(warehouse.compact_trade_archive.read().groupBy("trade_date").count().select("count"), [(2,)])
+
+
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text("utf-8")
+    assert [name for name in ready_made_queries() if f"| `{name}` |" not in guide] == []
+
+
 def test_a_query_is_written_where_asked(spark, exports, tmp_path):
     output = str(tmp_path / "counts")
     main(["query", "trade_counts_by_symbol", exports["awkward"], "--output", output])

@@ -147,7 +147,8 @@ def test_an_early_window_stays_until_it_is_repaired(spark):
     curation.append_news_windows(warehouse, at("10:30"))
     curation.append_news_windows(warehouse, at("16:00"))
     assert_rows(counts(), [(1, 3, at("10:30")), *others])
-    repaired = curation.repair_news_windows(warehouse, at("17:00"))
+    assert curation.repair_news_windows(warehouse, at("17:00"), published_from=at("10:01")).isEmpty()
+    repaired = curation.repair_news_windows(warehouse, at("17:00"), published_from=at("10:00"))
     assert_rows(repaired.select("news_id", "old_post_count", "new_post_count"), [(1, 3, 4)])
     assert curation.repair_news_windows(warehouse, at("18:00")).isEmpty()
     assert_rows(counts(), [(1, 4, at("17:00")), *others])

@@ -116,7 +116,7 @@ def test_a_heartbeat_reports_a_feed_that_has_gone_silent(spark, warehouse):
     replay.replay(job, trades, beats, batches=2)
     assert_rows(
         checks.read().where("is_due").select("as_of", "is_stale"),
-        [(at(f"10:{minute:02}"), minute > 10) for minute in range(0, 25, 5)],
+        [(at(f"10:{minute:02}"), minute > 10) for minute in (0, 5, 10, 15)],
     )
 
 
