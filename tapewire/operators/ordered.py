@@ -43,7 +43,7 @@ def cut_points(rows: DataFrame, order: Sequence[str]) -> list[tuple[int, ...]]:
     share = min(1.0, slices * _SAMPLES_PER_SLICE / max(count, 1))
     sampled = rows.select(*_position(rows, order)).sample(share, seed=0)
     positions = sorted(map(tuple, sampled.collect()))
-    return positions[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
+    return positions[::_SAMPLES_PER_SLICE]
 
 
 def with_cuts_passed(rows: DataFrame, name: str, most: int, is_past: Callable[[Column], Column]) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 from types import SimpleNamespace
 
 import pandas as pd
@@ -151,7 +152,16 @@ def test_the_weighted_baseline_carries_across_stretches(spark, weight):
     assert [row.baseline for row in actual.collect()][1:] == pytest.approx(list(expected)[:-1], rel=1e-10)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def session_on(master: str, conf: dict) -> SimpleNamespace:
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    return SimpleNamespace(sparkContext=context, conf=conf)
+
+
+def test_only_a_single_machine_may_leave_out_the_shared_folder():
+    assert runtime.shared_folder(session_on("yarn", {"spark.checkpoint.dir": "hdfs:///a"})) == "hdfs:///a"
+    assert Path(runtime.shared_folder(session_on("local[2]", {}))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        runtime.shared_folder(session_on("yarn", {}))
