@@ -272,13 +272,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or in a new one."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tapewire").setLevel(logging.INFO)
     given = {field.name: getattr(options, field.name, None) for field in dataclasses.fields(Settings)}
     overrides = {name: value for name, value in given.items() if value is not None}
     settings = dataclasses.replace(Settings.from_environment(os.environ), **overrides)
-    result = options.handler(Invocation(build_session(), options, settings))
+    result = options.handler(Invocation(spark or build_session(), options, settings))
     if result is not None:
         result.show(truncate=False)

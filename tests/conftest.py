@@ -51,7 +51,7 @@ def warehouse(spark: SparkSession) -> Warehouse:
 
 
 @pytest.fixture(scope="session", autouse=True)
-def start_early(spark: SparkSession, exports: dict[str, str]) -> Iterator:
+def start_early(spark, exports, tmp_path_factory) -> Iterator:
     """Runs a test on another thread, supplying its parameters and this file's fixtures."""
 
     def start(test: pytest.Function) -> Future:
@@ -61,6 +61,7 @@ def start_early(spark: SparkSession, exports: dict[str, str]) -> Iterator:
             "exports": exports,
             "folder": exports.get(values.get("folder")),
             "warehouse": Warehouse.scratch(spark),
+            "tmp_path": tmp_path_factory.mktemp("early"),
         }
         return pool.submit(test.obj, *[values[name] for name in inspect.signature(test.obj).parameters])
 
@@ -69,18 +70,24 @@ def start_early(spark: SparkSession, exports: dict[str, str]) -> Iterator:
     pool.shutdown(cancel_futures=True)
 
 
+def _company(test: pytest.Item) -> object | None:
+    """Which tests may overlap with this one: all `concurrent` ones, or only those of its class."""
+    return (test.cls or test.session) if test.get_closest_marker("concurrent") else None
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    items.sort(key=lambda test: _company(test) is not test.session)
+
+
 @pytest.hookimpl(tryfirst=True)
 def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
     """Small queries leave most cores idle, so neighbouring `concurrent` tests overlap."""
-
-    def may_overlap(test: pytest.Item) -> bool:
-        return test.parent is pyfuncitem.parent and bool(test.get_closest_marker("concurrent"))
-
-    if not may_overlap(pyfuncitem):
+    company = _company(pyfuncitem)
+    if company is None:
         return None
     if _OUTCOME not in pyfuncitem.stash:
         tests = pyfuncitem.session.items
-        for test in takewhile(may_overlap, tests[tests.index(pyfuncitem) :]):
+        for test in takewhile(lambda test: _company(test) is company, tests[tests.index(pyfuncitem) :]):
             test.stash[_OUTCOME] = pyfuncitem.funcargs["start_early"](test)
     pyfuncitem.stash[_OUTCOME].result()
     return True

@@ -6,6 +6,7 @@ import json
 import sys
 from pathlib import Path
 
+import pytest
 from pyspark import cloudpickle
 
 from tapewire import Warehouse
@@ -31,49 +32,50 @@ def test_ingest_curate_check_and_replay(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setenv("TRADE_SYMBOLS", "A")
     as_of = ["--as-of", "2024-01-02T10:30"]
 
-    main(["ingest-trades", root, "--frames", frames, "--once"])
-    main(["ingest-news", root, "--responses", responses])
+    main(["ingest-trades", root, "--frames", frames, "--once"], spark)
+    main(["ingest-news", root, "--responses", responses], spark)
     assert Warehouse(spark, root).raw_news.read().count() == 1
-    main(["ingest-news", root, "--responses", responses, "--poll", "2024-01-02T10:05"])
-    main(["poll-news", root, "--fetch", f"{__name__}:vendor", *as_of])
-    main(["curate", root, *as_of])
-    main(["health", root, *as_of])
+    main(["ingest-news", root, "--responses", responses, "--poll", "2024-01-02T10:05"], spark)
+    main(["poll-news", root, "--fetch", f"{__name__}:vendor", *as_of], spark)
+    main(["curate", root, *as_of], spark)
+    main(["health", root, *as_of], spark)
     assert "is_stale" in capsys.readouterr().out
-    main(["sql", root, "SELECT symbol, COUNT(*) AS n FROM raw_trades GROUP BY symbol"])
+    main(["sql", root, "SELECT symbol, COUNT(*) AS n FROM raw_trades GROUP BY symbol"], spark)
     assert "|A     |2  |" in capsys.readouterr().out
     days = Warehouse(spark, root).company_events.read()
     assert_rows(
         days.select("symbol", "trade_count", "top_headlines"), [("A", 2, ["polled 2024-01-02", "landed"])]
     )
 
-    main(["follow", root, "--table", "prices", "--once"])
+    main(["follow", root, "--table", "prices", "--once"], spark)
     later = table(spark, "trade_frames", [frame(2, "10:40", sent("A", "10:39", 12, 1))])
     later.write.parquet(frames, "append")
-    main(["ingest-trades", root, "--frames", frames, "--once"])
-    main(["follow", root, "--table", "prices", "--once"])
+    main(["ingest-trades", root, "--frames", frames, "--once"], spark)
+    main(["follow", root, "--table", "prices", "--once"], spark)
     assert_rows(
         live_table(Warehouse(spark, root), "prices").read().select("last_price", "day_trades"), [(12, 3)]
     )
 
-    main(["replay", copy, "--from-warehouse", root, "--post-minutes", "7"])
+    main(["replay", copy, "--from-warehouse", root, "--post-minutes", "7"], spark)
     windows = Warehouse(spark, copy).news_trade_windows.read()
     assert_rows(windows.select("post_window_minutes", "price_change_pct"), [(7, None), (7, 10)])
 
 
+@pytest.mark.concurrent
 def test_build_and_maintain(spark, tmp_path):
     frames, responses, labels, root = (str(tmp_path / name) for name in ("frames", "polls", "labels", "root"))
     table(spark, "trade_frames", [frame(1, "10:01", sent("AAPL", "10:00", 10, 1))]).write.json(frames)
     table(spark, "news_responses", [response(1, "10:05", "AAPL", fetched(1))]).write.json(responses)
     table(spark, "news_labels", [{"article_id": 1, "sentiment": "positive"}]).write.parquet(labels)
-    main(["build", root, "--frames", frames, "--responses", responses, "--format", "json"])
+    main(["build", root, "--frames", frames, "--responses", responses, "--format", "json"], spark)
 
     late = frame(2, "2024-01-09 10:00", sent("AAPL", "10:02", 20, 1))
     table(spark, "trade_frames", [late]).write.json(frames, "append")
-    main(["ingest-trades", root, "--frames", frames, "--format", "json", "--max-bytes", "65536", "--once"])
-    main(["absorb-late", root, "--since", "2024-01-03"])
-    main(["repair-windows", root])
-    main(["compact", root, "--dates", "2024-01-02"])
-    main(["sentiment", root, "--model", f"{root}/model", "--labels", labels])
+    main(["ingest-trades", root, "--frames", frames, "--format=json", "--max-bytes=65536", "--once"], spark)
+    main(["absorb-late", root, "--since", "2024-01-03"], spark)
+    main(["repair-windows", root], spark)
+    main(["compact", root, "--dates", "2024-01-02"], spark)
+    main(["sentiment", root, "--model", f"{root}/model", "--labels", labels], spark)
 
     warehouse = Warehouse(spark, root)
     assert_rows(warehouse.sql("SELECT vwap FROM trade_summaries"), [(15,)])
@@ -87,7 +89,8 @@ def test_every_query_is_documented():
     assert [name for name in ready_made_queries() if f"| `{name}` |" not in guide] == []
 
 
+@pytest.mark.concurrent
 def test_a_query_is_written_where_asked(spark, exports, tmp_path):
     output = str(tmp_path / "counts")
-    main(["query", "trade_counts_by_symbol", exports["awkward"], "--output", output])
+    main(["query", "trade_counts_by_symbol", exports["awkward"], "--output", output], spark)
     assert spark.read.parquet(output).where("symbol = 'FLAT'").first().trade_count == 20

@@ -7,6 +7,7 @@ from datetime import date
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tapewire import Warehouse
 from tapewire.cli import main
@@ -15,6 +16,7 @@ from tests.compare import assert_rows
 from tests.rows import at, fetched
 
 
+@pytest.mark.concurrent
 def test_objects_are_read_and_restored(spark, tmp_path):
     flushes, articles = tmp_path / "raw/trades/2024-01-02", tmp_path / "raw/news/2024-01-02/A B+"
     for folder in (flushes, articles):
@@ -31,7 +33,7 @@ def test_objects_are_read_and_restored(spark, tmp_path):
         [("raw/news/2024-01-02/A B+/7.json", date(2024, 1, 2), "A B+", body)],
     )
     warehouse = Warehouse.scratch(spark)
-    main(["restore", warehouse.root, "--from-objects", str(tmp_path)])
+    main(["restore", warehouse.root, "--from-objects", str(tmp_path)], spark)
     assert_rows(
         warehouse.raw_trades.read().select("id", "price", "conditions", "trade_timestamp", "ingested_at"),
         [
