@@ -149,8 +149,11 @@ def _converted(rows: DataFrame, column: str, convert: Callable[[pa.Array], dict]
     """Swap `column` for the `added` ones, converting a bounded amount of it at a time."""
     fields = StructType.fromDDL(added).fields
     rows = rows.drop(*[field.name for field in fields])
-    schema = StructType(rows.drop(column).schema.fields + fields)
-    return rows.mapInArrow(partial(_convert_batches, column=column, convert=convert), schema)
+    # The other columns travel under their numbers, since a name with a dot would be misread.
+    numbered = rows.toDF(*[name if name == column else str(at) for at, name in enumerate(rows.columns)])
+    schema = StructType(numbered.drop(column).schema.fields + fields)
+    converted = numbered.mapInArrow(partial(_convert_batches, column=column, convert=convert), schema)
+    return converted.toDF(*rows.drop(column).columns, *[field.name for field in fields])
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, *, round_trip: bool = False) -> DataFrame:
