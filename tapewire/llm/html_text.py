@@ -1,15 +1,16 @@
 """The main text of web pages, as the maximum-scoring subsequence of their words and tags.
 
-Every kind of word has a positive weight and every kind of tag a negative one, so prose gains and
-markup loses. The weights are log odds counted on labelled pages. One linear scan then finds the
-contiguous region of the highest total (Pasternack and Roth, WWW 2009). Nothing is shuffled.
+Labelled pages tell what share of each kind of token lies in the article. A word gains that share
+and a tag loses its logarithm, scaled by the factor that does best on the same pages. One linear
+scan then finds the contiguous region of the highest total (Pasternack and Roth, WWW 2009).
+Extraction shuffles nothing.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 
 import pyarrow as pa
@@ -17,10 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewire.llm.columns import or_empty
-from tapewire.llm.html_tokens import Token, tokens_of
+from tapewire.llm.html_tokens import SORTS, ZONES, Token, tokens_of
 
-# The least that a word gains and a tag costs, whatever the counts say.
-_LEAST_GAIN, _LEAST_COST = 0.01, 0.01
+_TAG_FACTORS = (1, 1.5, 2, 3, 4, 6)
 
 
 def _amount(token: Token) -> int:
@@ -47,43 +47,73 @@ def best_region(scores: Iterable[float]) -> tuple[int, int]:
     return region
 
 
-def _signed(kind: str, odds: float) -> float:
-    return max(odds, _LEAST_GAIN) if kind.startswith("word") else min(odds, -_LEAST_COST)
+def _scores(tokens: list[Token], weights: Mapping[str, float]) -> Iterator[float]:
+    return (weights[token.kind] * _amount(token) for token in tokens)
 
 
 def _main_text(page: str, weights: Mapping[str, float]) -> str:
     tokens = tokens_of(page)
-    start, stop = best_region(
-        (weights.get(token.kind) or _signed(token.kind, 0)) * _amount(token) for token in tokens
-    )
+    start, stop = best_region(_scores(tokens, weights))
     return "\n".join(text for first, last, text in _blocks(tokens) if first < stop and start < last)
 
 
-def _count_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each kind occurs within and without the region that agrees best with the label."""
-    for batch in batches:
-        counts = Counter()
-        for page, label in zip(batch["html"], batch["text"]):
-            tokens, wanted = tokens_of(page.as_py()), set(label.as_py().split("\n"))
-            blocks = list(_blocks(tokens))
-            first, last = best_region(len(text) * (1 if text in wanted else -1) for *_, text in blocks)
-            region = range(blocks[first][0], blocks[last - 1][1]) if last else ()
-            for at, token in enumerate(tokens):
-                counts[token.kind, at in region] += _amount(token)
-        if rows := [{"kind": kind, "within": within, "n": n} for (kind, within), n in counts.items() if n]:
-            yield pa.RecordBatch.from_pylist(rows)
+def _labelled_region(tokens: list[Token], label: str) -> range:
+    """The tokens whose blocks agree best with the lines of the label."""
+    blocks, wanted = list(_blocks(tokens)), set(label.split("\n"))
+    first, last = best_region(len(text) * (1 if text in wanted else -1) for *_, text in blocks)
+    return range(blocks[first][0], blocks[last - 1][1]) if last else range(0)
+
+
+def _tally(labelled: DataFrame, count: Callable[[list[Token], range], Iterable[tuple[str, int]]]) -> Counter:
+    """Sum over all pages the few named amounts that `count` finds in tokens and their true region."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = Counter()
+        for batch in batches:
+            for page, label in zip(batch["html"], batch["text"]):
+                tokens = tokens_of(page.as_py())
+                for name, amount in count(tokens, _labelled_region(tokens, label.as_py())):
+                    totals[name] += amount
+        if totals:
+            yield pa.record_batch({"name": list(totals), "amount": list(totals.values())})
+
+    pages = labelled.select(*[F.make_valid_utf8(or_empty(name)).alias(name) for name in ("html", "text")])
+    return Counter(dict(pages.mapInArrow(tally, "name string, amount long").groupBy("name").sum().collect()))
+
+
+def _article_shares(labelled: DataFrame) -> dict[str, float]:
+    """The share of each kind that lies in the article. A rare kind leans towards that of its zone."""
+
+    def occurrences(tokens: list[Token], region: range) -> Iterator[tuple[str, int]]:
+        return ((f"{token.kind} {at in region}", _amount(token)) for at, token in enumerate(tokens))
+
+    seen = _tally(labelled, occurrences)
+
+    def share(kinds: list[str], prior: float) -> float:
+        within, without = (sum(seen[f"{kind} {flag}"] for kind in kinds) for flag in (True, False))
+        return (within + prior) / (within + without + 1)
+
+    zones = [[f"{sort} {zone}" for sort in SORTS] for zone in ZONES]
+    return {kind: share([kind], share(kinds, 0.5)) for kinds in zones for kind in kinds}
 
 
 def fit_token_weights(labelled: DataFrame) -> dict[str, float]:
     """Weights of the few dozen token kinds, from pages' `html` and their right `text`, a block a line.
 
-    All labelled pages are counted, and null counts as empty. A kind that they don't show later
-    gets the least weight of its sign.
+    All labelled pages take part, and null counts as empty.
     """
-    pages = labelled.select(*[F.make_valid_utf8(or_empty(name)).alias(name) for name in ("html", "text")])
-    counted = pages.mapInArrow(_count_kinds, "kind string, within boolean, n long")
-    totals = Counter({(kind, within): n for kind, within, n in counted.groupBy("kind", "within").sum().collect()})
-    return {kind: _signed(kind, math.log((totals[kind, True] + 1) / (totals[kind, False] + 1))) for kind, _ in totals}
+    shares = _article_shares(labelled)
+    candidates = {
+        str(factor): {kind: own if "word" in kind else factor * math.log(own) for kind, own in shares.items()}
+        for factor in _TAG_FACTORS
+    }
+
+    def wrong_words(tokens: list[Token], region: range) -> Iterator[tuple[str, int]]:
+        for factor, weights in candidates.items():
+            found = range(*best_region(_scores(tokens, weights)))
+            yield factor, sum(tokens[at].words for at in set(found) ^ set(region))
+
+    return candidates[min(candidates, key=_tally(labelled, wrong_words).__getitem__)]
 
 
 def extract_main_text(pages: DataFrame, weights: Mapping[str, float]) -> DataFrame:

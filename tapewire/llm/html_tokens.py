@@ -5,7 +5,8 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 _MARKUP = re.compile(
@@ -40,10 +41,18 @@ _FURNITURE_WORDS = set(
     subscribe signup cookie cookies consent gdpr notice popup modal dialog comment comments replies
     disqus""".split()
 )
-_CONTENT_LABEL = re.compile(r"main|articlebody|(article|entry|main|post|story)[-_]*(body|content|text)")
+_CONTENT_LABEL = re.compile(r"(article|entry|post|story)[-_]*(body|content|text)")
 # A label like "has-sidebar" or "tag-social" describes the page, not the element.
 _DESCRIPTIVE_LABEL = re.compile(r"(?:^|[-_])(?:has|with|without|no|and|tag|category)[-_]")
 
+ZONES = ("inside", "outside", "unmarked")
+# A token's kind is one of these, followed by its zone.
+SORTS = (
+    *[f"word {setting}" for setting in (*_GROUPS, "title")],
+    *[f"tag {group}" for group in (*_GROUPS, "inline", "furniture", "break")],
+)
+_WITHIN_PROSE = {"tag paragraph", "tag list", "tag table", "tag inline"}
+
 
 class Token(NamedTuple):
     """A tag, or a run of `text` that counts once for each of its `words`."""
@@ -77,7 +86,7 @@ def _role(name: str, attributes: str, in_content: bool) -> str | None:
     marks = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", own)} & _FURNITURE_WORDS
     if (marks | ({name} & _FURNITURE)) - ({"header"} if in_content else set()):
         return "furniture"
-    if name in ("article", "main") or any(_CONTENT_LABEL.fullmatch(label.lower()) for label in labels):
+    if name == "article" or any(_CONTENT_LABEL.fullmatch(label.lower()) for label in labels):
         return "content"
     return None
 
@@ -87,7 +96,7 @@ class _OpenElements:
 
     def __init__(self) -> None:
         self.stack: list[tuple[str, str | None, str]] = [("", None, "division")]
-        self.names, self.roles = Counter(), Counter()
+        self.names, self.roles, self.contents = Counter(), Counter(), 0
 
     def open(self, name: str, attributes: str) -> None:
         group, (parent, _, block) = _GROUP_OF.get(name, "inline"), self.stack[-1]
@@ -101,6 +110,7 @@ class _OpenElements:
         if self.roles["furniture"] and name in ("main", "h1"):
             self._unmark_wrappers(everything=name == "main")
         role = _role(name, attributes, self.roles["content"] > 0)
+        self.contents += role == "content" and not self.roles["content"]
         self.stack.append((name, role, group if is_block else block))
         self.names[name] += 1
         self.roles[role] += 1
@@ -121,22 +131,21 @@ class _OpenElements:
 
     @property
     def setting(self) -> str:
-        return "link" if self.names["a"] else self.stack[-1][2]
+        return "title" if self.names["h1"] else "link" if self.names["a"] else self.stack[-1][2]
 
+    @property
+    def place(self) -> tuple[int, bool]:
+        """The number of the outermost content element, 0 outside of any, and whether this is in `main`."""
+        return self.contents if self.roles["content"] else 0, self.names["main"] > 0
 
-def tokens_of(page: str) -> list[Token]:
-    """The page's tokens in order, without scripts, styles, comments and self-declared furniture.
 
-    Furniture leaves a single tag behind. A kind such as "word inside paragraph" or "tag unmarked
-    link" also tells where the token stands to what the page marks as its content, if it does.
-    """
-    elements, found = _OpenElements(), []
-    roles = elements.roles
+def _placed_tokens(page: str) -> Iterator[tuple[tuple[int, bool], Token]]:
+    elements = _OpenElements()
     for text, markup in _pieces(page):
-        skipping, inside = roles["furniture"], roles["content"] > 0
+        skipping, place = elements.roles["furniture"], elements.place
         if text and not skipping:
             text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", text))
-            found.append(("word", inside, elements.setting, text, len(text.split()), False))
+            yield place, Token(f"word {elements.setting}", text, len(text.split()))
         if markup and markup["name"]:
             name = markup["name"].lower()
             if markup["end"]:
@@ -145,7 +154,44 @@ def tokens_of(page: str) -> list[Token]:
                 elements.open(name, markup["attributes"])
             if not skipping:
                 group = _GROUP_OF.get(name, "inline")
-                what = "furniture" if roles["furniture"] else group
-                found.append(("tag", inside and roles["content"], what, "", 0, group not in ("inline", "link")))
-    elsewhere = "outside" if any(inside and words for _, inside, _, _, words, _ in found) else "unmarked"
-    return [Token(f"{sort} {'inside' if inside else elsewhere} {what}", *rest) for sort, inside, what, *rest in found]
+                kind = "tag furniture" if elements.roles["furniture"] else f"tag {group}"
+                yield min(place, elements.place), Token(kind, ends_block=group not in ("inline", "link"))
+
+
+def _zones(placed: list[tuple[tuple[int, bool], Token]]) -> Iterator[str]:
+    """Where each token stands to the article that the page declares: inside, outside or unmarked.
+
+    Of several content elements, the wordiest with a title is the article, or else the wordiest. A
+    title just ahead of it belongs to it. A `main` element only rules out what is around it.
+    """
+    worded = [(at, content, token) for at, ((content, _), token) in enumerate(placed) if token.words]
+    sizes, titled = Counter(), {content for _, content, token in worded if token.kind == "word title"}
+    for _, content, token in worded:
+        sizes[content] += token.words
+    if not (article := max(sizes.keys() - {0}, key=lambda own: (own in titled, sizes[own], -own), default=0)):
+        has_main = any(in_main for (_, in_main), _ in placed)
+        return ("unmarked" if in_main == has_main else "outside" for (_, in_main), _ in placed)
+    members = [nth for nth, (_, content, _) in enumerate(worded) if content == article]
+    first, last = members[0], members[-1]
+    first -= article not in titled and first > 0 and worded[first - 1][2].kind == "word title"
+    return ("inside" if worded[first][0] <= at <= worded[last][0] else "outside" for at in range(len(placed)))
+
+
+def _with_breaks(tokens: Iterable[Token]) -> Iterator[Token]:
+    """Call the tags between two words a break if they only structure or style running text."""
+    for _, run in groupby(tokens, lambda token: token.words > 0):
+        run = list(run)
+        is_break = all(token.text or token.kind in _WITHIN_PROSE for token in run)
+        for token in run:
+            yield token._replace(kind="tag break") if is_break and not token.text else token
+
+
+def tokens_of(page: str) -> list[Token]:
+    """The page's tokens in order, without scripts, styles, comments and self-declared furniture.
+
+    Furniture leaves a single tag behind. A kind, such as "word paragraph inside" or "tag link
+    unmarked", ends in the token's zone.
+    """
+    placed = list(_placed_tokens(page))
+    tokens = _with_breaks(token for _, token in placed)
+    return [Token(f"{kind} {zone}", *rest) for (kind, *rest), zone in zip(tokens, _zones(placed))]
