@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapewire.llm.skew import join_summary
 from tapewire.runtime import checkpointed
 
 
@@ -19,13 +20,13 @@ def _least_below(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours on to its least one."""
     least = _least_below(links).withColumnRenamed("high", "low")
-    return links.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    return join_summary(links, least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return links.join(_least_below(links), "high").select(moved.alias("high"), F.col("least").alias("low"))
+    return join_summary(links, _least_below(links), "high").select(moved, "least").toDF("high", "low")
 
 
 def _are_stars(links: DataFrame) -> bool:

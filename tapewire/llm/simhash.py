@@ -22,6 +22,7 @@ from tapewire.llm import golay
 from tapewire.llm.columns import utf8
 from tapewire.llm.components import component_roots
 from tapewire.llm.row_keys import distinct_keyed, row_key, unkeyed
+from tapewire.llm.skew import join_summary
 from tapewire.runtime import checkpointed
 
 _HASH_SEED = 42
@@ -92,7 +93,7 @@ def near_links(fingerprints: DataFrame, max_distance: int = 3, tile_size: int =
     shared = keys.groupBy("bucket").count().where("count > 1")
     tile = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / tile_size))
     tiles = (
-        keys.join(shared, "bucket")
+        join_summary(keys, shared, "bucket")
         .groupBy("bucket", tile.alias("tile"))
         .agg(F.collect_list("fingerprint").alias("members"))
     )
@@ -112,7 +113,7 @@ def _with_leaders(prints: DataFrame, choice: Column, max_distance: int) -> DataF
     roots = component_roots(near_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     leaders = rooted.groupBy("root").agg(F.min("leader").alias("leader"))
-    return rooted.drop("leader").join(leaders, "root")
+    return join_summary(rooted.drop("leader"), leaders, "root")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
