@@ -17,6 +17,7 @@ from itertools import combinations_with_replacement, product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapewire.llm.columns import struct
 from tapewire.runtime import checkpointed
 
 # Moments are summed on this grid, as whole numbers, so that their order can't change a result.
@@ -67,10 +68,9 @@ def _inverted(matrix: Column, width: int) -> Column:
                 .otherwise(entry - crossing / divisor)
             )
 
-        log_det = state["log_det"] + F.log(divisor)
-        return F.struct(F.transform(entries, swept).alias("negated"), log_det.alias("log_det"))
+        return struct(negated=F.transform(entries, swept), log_det=state["log_det"] + F.log(divisor))
 
-    start = F.struct(matrix.alias("negated"), F.lit(0.0).alias("log_det"))
+    start = struct(negated=matrix, log_det=F.lit(0.0))
     return F.aggregate(F.sequence(F.lit(0), F.lit(width - 1)), start, sweep)
 
 
@@ -92,9 +92,10 @@ def _concentrated(points: DataFrame, estimates: DataFrame, width: int, support:
     """The next estimates: those of the `support` share of rows that lie nearest to the given ones."""
     moments = {f"s{n}": f"x{n}" for n in range(width)}
     moments |= {f"s{a}_{b}": f"x{a} * x{b}" for a, b in combinations_with_replacement(range(width), 2)}
+    nearness = F.floor(F.log2(1 + squared_distance(width)) * _BINS_PER_DOUBLING)
     bins = (
         points.join(estimates, "group")
-        .groupBy("group", "guess", F.floor(F.log2(1 + squared_distance(width)) * _BINS_PER_DOUBLING).alias("bin"))
+        .groupBy("group", "guess", nearness.alias("bin"))
         .agg(
             F.count("*").alias("rows"),
             F.max("log_det").alias("before"),

@@ -88,7 +88,8 @@ class Mix:
 
         totals = sized.groupBy("stream").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
         weighed = weights.groupBy(_stream()).agg(F.sum("weight").cast("double").alias("weight"))
-        sources = totals.join(weighed, "stream", "left").withColumn("weight", F.greatest("weight", F.lit(0.0)))
+        weight = F.greatest("weight", F.lit(0.0))
+        sources = totals.join(weighed, "stream", "left").withColumn("weight", weight)
         self._sources = _with_targets(checkpointed(sources), recipe)
         self._rows = checkpointed(self._in_stream_order(rows))
 
@@ -108,12 +109,16 @@ class Mix:
 
     def _blocks(self) -> DataFrame:
         """The `shard` that draws each `block` of each `stream`."""
-        quotas = self._sources.select("stream", F.ceil(F.col("target") / self._recipe.block_words).alias("quota"))
-        ranges = split_quotas(quotas, self.shards, self._recipe.seed).join(quotas, "stream")
-        turn = F.explode(F.sequence("first", F.col("first") + F.col("count") - 1))
-        scattered = F.col("turn").cast("decimal(17)") * _PRIME + F.xxhash64("stream", F.lit(self._recipe.seed))
-        block = F.pmod(scattered, "quota").cast("long").alias("block")
-        return ranges.withColumn("turn", turn).select("stream", block, "shard")
+        seed, quota = self._recipe.seed, F.ceil(F.col("target") / self._recipe.block_words)
+        quotas = self._sources.select("stream", quota.alias("quota"))
+        ranges = split_quotas(quotas, self.shards, seed).join(quotas, "stream")
+        scattered = F.col("turn").cast("decimal(17)") * _PRIME + F.xxhash64("stream", F.lit(seed))
+        # The ranges are few and their blocks many, so they are spread out before they are unrolled.
+        return (
+            ranges.repartition(quotas.sparkSession.sparkContext.defaultParallelism, "shard", "stream")
+            .withColumn("turn", F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)))
+            .select("stream", F.pmod(scattered, "quota").cast("long").alias("block"), "shard")
+        )
 
     def _draws(self) -> DataFrame:
         """One row for each time that a document is taken, with its `shard` and its `order` there."""
@@ -129,7 +134,9 @@ class Mix:
 
     def accounts(self) -> DataFrame:
         """Per input row: `doc_id, source, size, source_size, target`, words `taken`, and its `shards`."""
-        drawn = self._draws().groupBy("key", "copy").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
+        drawn = self._draws().groupBy("key", "copy").agg(
+            F.sort_array(F.collect_list("shard")).alias("shards")
+        )
         shards = F.coalesce("shards", F.array())
         taken = (F.col("size") * F.size(shards)).alias("taken")
         return self._rows.join(drawn, ["key", "copy"], "left").select(

@@ -106,7 +106,9 @@ def _judged(docs: DataFrame, identity: Column, rules: QualityRules) -> DataFrame
         "language_peers": F.xxhash64(F.to_json(F.array("lang"))),
     }
     measured = docs.select(
-        identity, *[group.alias(name) for name, group in peers.items()], text_statistics("text").alias("counts")
+        identity, *[
+            group.alias(name) for name, group in peers.items()
+        ], text_statistics("text").alias("counts")
     )
     too_repetitive = 100 * F.col("n_repeat_words") > rules.most_repeated_percent * F.col("n_words")
     features = _features()

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 def _quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
@@ -16,7 +18,7 @@ def _quoted(name: str) -> Column:
 def row_key(docs: DataFrame) -> Column:
     """Sixteen bytes that only rows equal in every column share. Never null."""
     others = [_quoted(name) for name in docs.columns if name != "text"]
-    content = F.to_json(F.struct(F.struct(*others), F.xxhash64("text"), F.isnull("text")))
+    content = F.to_json(F.struct(F.struct(*others), F.xxhash64("text"), F.isnull("text")), _EXACT_TIMES)
     return F.coalesce(F.unhex(F.md5(content)), F.lit(b""))
 
 

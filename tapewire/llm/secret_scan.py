@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewire.llm.columns import between_ranges, let, merged_ranges, or_empty, running_sums
+from tapewire.llm.columns import between_ranges, let, merged_ranges, or_empty, running_sums, struct
 
 
 class Pattern(NamedTuple):
@@ -72,11 +72,7 @@ def _matches(text: Column, regex: str) -> Column:
         gaps = F.slice(F.split(text, regex), 1, F.size(values))
         stops = running_sums(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)))
         return F.zip_with(
-            values,
-            stops,
-            lambda value, stop: F.struct(
-                value.alias("value"), (stop - F.length(value)).alias("start"), stop.alias("stop")
-            ),
+            values, stops, lambda value, stop: struct(value=value, start=stop - F.length(value), stop=stop)
         )
 
     return let(
@@ -96,23 +92,21 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
 
     def counted(state: Column, symbol: Column, change: int) -> Column:
         count = F.get(state["counts"], symbol)
-        counts = F.transform(state["counts"], lambda own, at: F.when(at == symbol, own + change).otherwise(own))
+        counts = F.transform(state["counts"], lambda n, at: F.when(at == symbol, n + change).otherwise(n))
         weight = state["weight"] + F.coalesce(n_log_n(count + change) - n_log_n(count), F.lit(0.0))
-        return F.struct(counts.alias("counts"), weight.alias("weight"), state["least"].alias("least"))
+        return struct(counts=counts, weight=weight, least=state["least"])
 
     def least_weight(symbols: Column) -> Column:
         def slide(state: Column, at: Column) -> Column:
             def noted(moved: Column) -> Column:
-                return moved.withField("least", F.least(moved["least"], F.when(at >= window - 1, moved["weight"])))
+                of_full_window = F.when(at >= window - 1, moved["weight"])
+                return moved.withField("least", F.least(moved["least"], of_full_window))
 
             left = counted(state, F.get(symbols, at - window), -1)
             return let(let(left, lambda shorter: counted(shorter, F.get(symbols, at), 1)), noted)
 
-        empty = F.struct(
-            F.array_repeat(F.lit(0), len(alphabet)).alias("counts"),
-            F.lit(0.0).alias("weight"),
-            F.lit(window * math.log2(window)).alias("least"),
-        )
+        nothing = F.array_repeat(F.lit(0), len(alphabet))
+        empty = struct(counts=nothing, weight=F.lit(0.0), least=F.lit(window * math.log2(window)))
         return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, slide)["least"]
 
     numbered = F.transform(F.split(value, ""), lambda character: F.position(character, F.lit(alphabet)) - 1)
@@ -142,22 +136,21 @@ def secret_spans(
     def of_class(characters: CharacterClass) -> Column:
         def is_secret(match: Column) -> Column:
             allowed = F.array_contains(F.array(F.lit(False), *map(match["value"].rlike, allow_list)), True)
-            return F.when(~allowed, peak_entropy(match["value"], characters.alphabet, window) >= characters.bits)
+            entropy = peak_entropy(match["value"], characters.alphabet, window)
+            return F.when(~allowed, entropy >= characters.bits)
 
         member = f"[{re.escape(characters.alphabet)}]"
         return F.filter(_matches(text, f"(?<!{member}){member}{{{window},}}"), is_secret)
 
     def ranked(matches: Column, rank: int, kind: str) -> Column:
-        fields = F.lit(rank).alias("rank"), F.lit(kind).alias("kind")
-        return F.transform(
-            matches, lambda match: F.struct(match["start"].alias("start"), *fields, match["stop"].alias("stop"))
-        )
+        label = {"rank": F.lit(rank), "kind": F.lit(kind)}
+        return F.transform(matches, lambda match: struct(start=match["start"], **label, stop=match["stop"]))
 
     found = {pattern.kind: of_pattern(pattern) for pattern in PATTERNS}
     found |= {characters.kind: of_class(characters) for characters in classes}
     ordered = F.sort_array(F.concat(*[ranked(found[kind], rank, kind) for rank, kind in enumerate(found)]))
     return F.transform(
-        ordered, lambda span: F.struct(*[span[name].alias(name) for name in ("kind", "start", "stop")])
+        ordered, lambda span: struct(kind=span["kind"], start=span["start"], stop=span["stop"])
     )
 
 
@@ -172,11 +165,8 @@ def find_secrets(docs: DataFrame, **options) -> DataFrame:
 
 def _disjoint(spans: Column) -> Column:
     """The union of spans. Sorting starts and stops apart covers the same, and leaves none nested."""
-    unnested = F.zip_with(
-        spans["start"],
-        F.sort_array(spans["stop"]),
-        lambda start, stop: F.struct(start.alias("start"), stop.alias("stop")),
-    )
+    stops = F.sort_array(spans["stop"])
+    unnested = F.zip_with(spans["start"], stops, lambda start, stop: struct(start=start, stop=stop))
     return merged_ranges(unnested, lambda span, following: following["start"] <= span["stop"])
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewire.llm.columns import let
+from tapewire.llm.columns import let, struct
 
 # Outcomes farther from the mean than this many deviations, plus as many steps, are left out of a
 # draw. Together they are less likely than a double can tell.
@@ -39,11 +39,12 @@ def hypergeometric(total: Column, marked: Column, drawn: Column, chance: Column)
         def add(state: Column, outcome: Column) -> Column:
             weight, before = state["weight"], state["sum"]
             reached = F.greatest(weight, before) + F.log1p(F.exp(-F.abs(weight - before)))
-            odds = (marked - outcome) / (outcome + 1) * (drawn - outcome) / (total - marked - drawn + outcome + 1)
+            unmarked_left = total - marked - drawn + outcome
+            odds = (marked - outcome) / (outcome + 1) * (drawn - outcome) / (unmarked_left + 1)
             passed = state["passed"] + (reached <= goal).cast("int")
-            return F.struct((weight + F.log(odds)).alias("weight"), reached.alias("sum"), passed.alias("passed"))
+            return struct(weight=weight + F.log(odds), sum=reached, passed=passed)
 
-        start = F.struct(F.lit(0.0).alias("weight"), F.lit(float("-inf")).alias("sum"), F.lit(0).alias("passed"))
+        start = struct(weight=F.lit(0.0), sum=F.lit(float("-inf")), passed=F.lit(0))
         return F.aggregate(outcomes, start, add)
 
     def quantile(outcomes: Column) -> Column:
@@ -55,36 +56,37 @@ def hypergeometric(total: Column, marked: Column, drawn: Column, chance: Column)
 
 def _halves(seed: int) -> Column:
     """The two children of the node in `shard`, `shards`, `blocks` and `quotas`."""
-    quotas, lower_shards = F.col("quotas"), F.expr("shards div 2")
+    shard, shards, blocks, quotas = map(F.col, ("shard", "shards", "blocks", "quotas"))
+    lower_shards = F.expr("shards div 2")
     lower_blocks = F.expr("blocks div shards * (shards div 2) + blocks % shards * (shards div 2) div shards")
 
-    def urn(total: Column, wanted: Column, taken: Column) -> Column:
-        return F.struct(total.alias("total"), wanted.alias("wanted"), taken.alias("taken"))
+    def draw(urn: Column, quota: Column) -> Column:
+        def without(got: Column) -> Column:
+            taken = F.array_append(urn["taken"], got)
+            return struct(total=urn["total"] - quota["count"], wanted=urn["wanted"] - got, taken=taken)
 
-    def draw(left: Column, quota: Column) -> Column:
-        chance = uniform(F.lit(seed), quota["stream"], F.col("shard"), F.col("shards"))
-        return let(
-            hypergeometric(left["total"], quota["count"], left["wanted"], chance),
-            lambda got: urn(left["total"] - quota["count"], left["wanted"] - got, F.array_append(left["taken"], got)),
-        )
+        chance = uniform(F.lit(seed), quota["stream"], shard, shards)
+        return let(hypergeometric(urn["total"], quota["count"], urn["wanted"], chance), without)
+
+    def head(quota: Column, got: Column) -> Column:
+        return quota.withField("count", got)
 
-    def node(shard: Column, shards: Column, blocks: Column, own: Column) -> Column:
-        held = F.filter(own, lambda quota: quota["count"] > 0)
-        return F.struct(shard.alias("shard"), shards.alias("shards"), blocks.alias("blocks"), held.alias("quotas"))
+    def tail(quota: Column, got: Column) -> Column:
+        return struct(stream=quota["stream"], first=quota["first"] + got, count=quota["count"] - got)
 
     def children(taken: Column) -> Column:
-        lower = F.zip_with(quotas, taken, lambda quota, got: quota.withField("count", got))
-        upper = F.zip_with(
-            quotas,
-            taken,
-            lambda quota, got: quota.withField("first", quota["first"] + got).withField("count", quota["count"] - got),
+        lower, upper = (
+            F.filter(
+                F.zip_with(quotas, taken, part), lambda quota: quota["count"] > 0
+            ) for part in (head, tail)
         )
+        rest = {"shards": shards - lower_shards, "blocks": blocks - lower_blocks}
         return F.array(
-            node(F.col("shard"), lower_shards, lower_blocks, lower),
-            node(F.col("shard") + lower_shards, F.col("shards") - lower_shards, F.col("blocks") - lower_blocks, upper),
+            struct(shard=shard, shards=lower_shards, blocks=lower_blocks, quotas=lower),
+            struct(shard=shard + lower_shards, **rest, quotas=upper),
         )
 
-    full = urn(F.col("blocks"), lower_blocks, F.array().cast("array<long>"))
+    full = struct(total=blocks, wanted=lower_blocks, taken=F.array().cast("array<long>"))
     return let(F.aggregate(quotas, full, draw)["taken"], children)
 
 
@@ -95,7 +97,7 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int, streams_per_tree: in
     which bounds a node's size, and a tree's shards differ by at most one block.
     """
     trees = quotas.count() // streams_per_tree + 1
-    quota = F.struct("stream", F.lit(0).cast("long").alias("first"), F.col("quota").alias("count"))
+    quota = struct(stream=F.col("stream"), first=F.lit(0).cast("long"), count=F.col("quota"))
     nodes = (
         quotas.groupBy(F.pmod(F.xxhash64("stream"), F.lit(trees)))
         .agg(F.sum("quota").alias("blocks"), F.sort_array(F.collect_list(quota)).alias("quotas"))

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tapewire.llm import voronoi
@@ -103,7 +103,9 @@ def _best_in_block(queries: pa.Table, candidates: pa.Table, space: _Space, k: in
     """Query, candidate and score of each query's best `k`. Candidates come in the order of ties."""
     exact = np.float64 if space.radius**2 <= _DOUBLE_RANGE else np.int64
     asked, offered = (
-        _matrix(table["vector"].combine_chunks(), space.width).astype(exact) for table in (queries, candidates)
+        _matrix(
+            table["vector"].combine_chunks(), space.width
+        ).astype(exact) for table in (queries, candidates)
     )
     asking_rows, offered_rows = queries["row"].to_numpy(), candidates["row"].to_numpy()
     place = max(len(offered) - k - 1, 0)
@@ -118,11 +120,36 @@ def _best_in_block(queries: pa.Table, candidates: pa.Table, space: _Space, k: in
         yield np.array([base + rows, columns, scores[rows, columns].astype(np.int64)])
 
 
-def _in_blocks(rows: DataFrame, own: str, other: str, counts: dict[str, list[int]]) -> DataFrame:
+def _looked_up(values: list[int | None], index: str) -> Column:
+    return F.get(literal(values, "array<long>"), F.col(index).cast("int"))
+
+
+def _plan(queries: DataFrame, candidates: DataFrame, space: _Space, k: int, block_rows: int) -> list:
+    """Group the cells of queries, from summaries of bounded size of both sides' cells."""
+    summary = queries.groupBy("pivot").agg(F.count("*"), F.max("distance"))
+    cells = [voronoi.QueryCell(*cell) for cell in summary.collect()]
+    # One more than k, since a query may find itself among the nearest.
+    closest = top_per_group(candidates, ["pivot"], ["distance"], k + 1, "nth").select("pivot", "distance")
+    group_size = min(block_rows, sum(cell.queries for cell in cells) // _FEWEST_GROUPS)
+    return voronoi.plan_groups(space.pivots, cells, np.array(closest.collect()), k + 1, group_size)
+
+
+def _in_blocks(rows: DataFrame, own: str, other: str, counts: dict[str, list[int]]) -> GroupedData:
     """Give each row one block of its own side, and copy it to every block of the other."""
-    blocks = {side: F.get(literal(counts[side], "array<long>"), F.col("group").cast("int")) for side in counts}
-    copies = F.explode(F.sequence(F.lit(0), blocks[other] - 1))
-    return rows.withColumn(own, F.pmod(F.xxhash64("row"), blocks[own])).withColumn(other, copies)
+    block = F.pmod(F.xxhash64("row"), _looked_up(counts[own], "group"))
+    copies = F.explode(F.sequence(F.lit(0), _looked_up(counts[other], "group") - 1))
+    narrow = rows.select("row", "vec_id", "vector", "group")
+    return narrow.withColumn(own, block).withColumn(other, copies).groupBy("group", *counts)
+
+
+def _solve(queries: pa.Table, candidates: pa.Table, space: _Space, k: int) -> pa.Table:
+    candidates = candidates.sort_by("vec_id")
+    best = [np.empty((3, 0), np.int64), *_best_in_block(queries, candidates, space, k)]
+    query, candidate, score = np.concatenate(best, axis=1)
+    columns = [
+        queries["row"].take(query), queries["vec_id"].take(query), candidates["vec_id"].take(candidate)
+    ]
+    return pa.table([*columns, score], ["query_row", "query_id", "vec_id", "score"])
 
 
 def top_k(
@@ -139,36 +166,20 @@ def top_k(
     rows = checkpointed(_usable(vectors, is_query))
     space = _Space(rows, pivots)
     queries = space.in_cells(rows.where("is_query"), as_queries=True)
-    summary = queries.groupBy("pivot").agg(F.count("*"), F.max("distance"))
-    cells = [voronoi.QueryCell(*cell) for cell in summary.collect()]
-    # One more than k, since a query may find itself among the nearest.
-    closest = top_per_group(space.in_cells(rows, as_queries=False), ["pivot"], ["distance"], k + 1, "nth")
-    closest = np.array(closest.select("pivot", "distance").collect())
-    group_size = min(block_rows, sum(cell.queries for cell in cells) // _FEWEST_GROUPS)
-    groups = voronoi.plan_groups(space.pivots, cells, closest, k + 1, group_size)
-
+    groups = _plan(queries, space.in_cells(rows, as_queries=False), space, k, block_rows)
     group_of = {pivot: number for number, group in enumerate(groups) for pivot in group.pivots}
-    lookup = literal([*map(group_of.get, range(pivots))], "array<long>")
-    queries = queries.select("row", "vec_id", "vector", F.get(lookup, F.col("pivot").cast("int")).alias("group"))
+    queries = queries.withColumn("group", _looked_up([*map(group_of.get, range(pivots))], "pivot"))
     candidates = space.routed(rows, groups)
+
     sizes = dict(candidates.groupBy("group").count().collect())
     counts = {
         "query_block": [max(group.queries // block_rows, 1) for group in groups],
         "candidate_block": [math.ceil(sizes[number] / block_rows) for number in range(len(groups))],
     }
-
-    def solve(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        offered = offered.sort_by("vec_id")
-        best = [np.empty((3, 0), np.int64), *_best_in_block(asking, offered, space, k)]
-        query, candidate, score = np.concatenate(best, axis=1)
-        columns = [asking["row"].take(query), asking["vec_id"].take(query), offered["vec_id"].take(candidate)]
-        return pa.table([*columns, score], ["query_row", "query_id", "vec_id", "score"])
-
     matches = (
         _in_blocks(queries, "query_block", "candidate_block", counts)
-        .groupBy("group", *counts)
-        .cogroup(_in_blocks(candidates, "candidate_block", "query_block", counts).groupBy("group", *counts))
-        .applyInArrow(solve, _MATCH_SCHEMA)
+        .cogroup(_in_blocks(candidates, "candidate_block", "query_block", counts))
+        .applyInArrow(lambda asking, offered: _solve(asking, offered, space, k), _MATCH_SCHEMA)
     )
     best_first = [F.desc("score"), F.asc_nulls_last("vec_id")]
     ranked = top_per_group(matches, ["query_row"], best_first, k, "rank")

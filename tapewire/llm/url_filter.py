@@ -77,7 +77,9 @@ class UrlModel:
         return 1 / (1 + F.exp(-let(_gram_buckets(host, path, len(self.weights)), margin)))
 
 
-def _minimise_log_loss(features: list[list[int]], labels: np.ndarray, buckets: int, penalty: float) -> np.ndarray:
+def _minimise_log_loss(
+    features: list[list[int]], labels: np.ndarray, buckets: int, penalty: float
+) -> np.ndarray:
     """Accelerated gradient descent until the gradient vanishes. The last weight is the bias."""
     rows = np.repeat(np.arange(len(features)), [len(own) + 1 for own in features])
     columns = np.array([bucket for own in features for bucket in (*own, buckets)], int)
