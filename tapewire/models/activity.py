@@ -13,9 +13,8 @@ from tapewire.operators.ordered import literal
 from tapewire.runtime import checkpointed
 
 _HOURS = 24
-_MOST_PASSES = 20
-# Clustering stops once a pass lowers the squared distances by less than this share.
-_SETTLED = 0.01
+# A change of the squared distances by less than this share is rounding, not a symbol that moved.
+_SETTLED = 1e-12
 
 _FACTORS = ("volume", "trade_count", "range", "return")
 # Chi-square quantiles for four degrees of freedom, at 99% and at 99.99%.
@@ -61,8 +60,8 @@ def _assigned(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
 def activity_clusters(trades: DataFrame, clusters: int = 4, min_trades: int = 100) -> DataFrame:
     """Group symbols by their hourly profiles with k-means.
 
-    It starts from profiles that are as far apart as possible, so it is repeatable, and stops
-    short of any pass that would leave a cluster empty. Only the centres leave the executors.
+    It starts from profiles that are as far apart as possible, so it is repeatable. It runs until
+    no symbol moves, or a pass would leave a cluster empty. Only the centres leave the executors.
     """
     profiles = checkpointed(hourly_profiles(trades, min_trades))
     centres = [row.profile for row in profiles.orderBy("symbol").take(1)]
@@ -74,7 +73,7 @@ def activity_clusters(trades: DataFrame, clusters: int = 4, min_trades: int = 10
 
     mean = F.array(*[F.avg(F.col("profile")[hour]) for hour in range(_HOURS)]).alias("mean")
     means, cost = centres, float("inf")
-    for _ in range(_MOST_PASSES):
+    while True:
         grouped = _assigned(profiles, means).groupBy("cluster_id").agg(mean, F.sum("cost").alias("cost"))
         groups = sorted(grouped.collect())
         if len(groups) < len(means):

@@ -4,21 +4,19 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, StopWordsRemover
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewire.functions.times import instant
-from tapewire.models.text import VOCABULARY_SIZE, TextClassifier, words
+from tapewire.models.text import TextClassifier, hasher, warn_if_unsettled, words
+from tapewire.operators.ordered import top_per_group
 from tapewire.runtime import checkpointed, spread
 
 SENTIMENTS = ("positive", "neutral", "negative")
 
-# A word in more than this share of articles is boilerplate rather than a theme.
-_BOILERPLATE_SHARE = 0.15
-
 
 def _split(is_known: Column, test_from: datetime, otherwise: str) -> Column:
     by_time = F.when(F.col("published_at") < instant(test_from), "train").otherwise("test")
@@ -50,33 +48,42 @@ def fill_categories(news: DataFrame, test_from: datetime) -> DataFrame:
     )
 
 
-def with_topics(news: DataFrame, topics: int, terms_per_topic: int = 8, seed: int = 0) -> DataFrame:
-    """Add each article's main `topic_id` and its `top_terms`, by latent Dirichlet allocation.
+def _top_terms(articles: DataFrame, terms_per_topic: int) -> DataFrame:
+    """Each topic's words that are both frequent in it and rare outside of it."""
+    counts = articles.select("topic_id", F.explode("terms").alias("term")).groupBy("topic_id", "term").count()
+    typical = counts.withColumn(
+        "weight", F.col("count") ** 2 / F.sum("count").over(Window.partitionBy("term"))
+    )
+    best = top_per_group(typical, ["topic_id"], [F.desc("weight"), "term"], terms_per_topic, "place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))
+    return best.groupBy("topic_id").agg(in_order.term.alias("top_terms"))
+
+
+def with_topics(
+    news: DataFrame, topics: int, terms_per_topic: int = 8, seed: int = 0, most_steps: int = 1000
+) -> DataFrame:
+    """Add each article's `topic_id` and its `top_terms`, by spherical k-means over all its words.
 
-    Both are null for an article without any telling word.
+    Words count the less the more articles have them. Both are null for an article of stop words only.
     """
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    terms = F.array_except(words("headline", "summary"), stop_words)
-    worded = checkpointed(spread(news, "article_id").withColumn("terms", terms))
-    most_articles = max(2, int(news.count() * _BOILERPLATE_SHARE))
-    counter = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=2, maxDF=most_articles
-    ).fit(worded)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
+    terms = F.array_except(words("headline", "summary"), stop_words).alias("terms")
+    worded = checkpointed(spread(news, "article_id").select("article_id", terms).where(F.size("terms") > 0))
+    if worded.isEmpty():
         nothing = F.lit(None)
         return news.withColumns({"topic_id": nothing.cast("int"), "top_terms": nothing.cast("array<string>")})
-    counted = counter.transform(worded)
-    model = LDA(k=topics, maxIter=20, subsamplingRate=0.5, learningOffset=1.0, seed=seed).fit(counted)
-    described = sorted(model.describeTopics(terms_per_topic).collect())
-    top_terms = F.lit([[vocabulary[index] for index in topic.termIndices] for topic in described])
-    shares = vector_to_array(F.col("topicDistribution"))
-    main = F.when(F.array_max(shares) > 0, F.array_position(shares, F.array_max(shares)) - 1).cast("int")
-    return (
-        model.transform(counted)
-        .select(*news.columns, main.alias("topic_id"))
-        .withColumn("top_terms", F.get(top_terms, "topic_id"))
+    # With one wordless row among them, even a word of every article keeps some weight.
+    samples = worded.select("terms").union(news.sparkSession.sql("SELECT array()"))
+    weighting = Pipeline(stages=[hasher(worded, "counts"), IDF(inputCol="counts", outputCol="features")])
+    weighted = weighting.fit(samples).transform(worded)
+    means = KMeans(
+        k=topics, distanceMeasure="cosine", maxIter=most_steps, seed=seed, predictionCol="topic_id"
     )
+    model = means.fit(weighted)
+    warn_if_unsettled("topic model", model.summary.numIter, most_steps)
+    assigned = checkpointed(model.transform(weighted).select("article_id", "terms", "topic_id"))
+    named = assigned.drop("terms").join(F.broadcast(_top_terms(assigned, terms_per_topic)), "topic_id")
+    return news.join(named, "article_id", "left")
 
 
 def reaction_by_topic(reactions: DataFrame) -> DataFrame:

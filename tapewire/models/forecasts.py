@@ -16,7 +16,7 @@ from tapewire.config import DEFAULTS, Settings
 from tapewire.functions import exchange
 from tapewire.functions.amounts import vwap_change_pct, vwap_rose
 from tapewire.functions.times import MINUTE, bar_start, instant
-from tapewire.models.text import vectorizer, with_terms
+from tapewire.models.text import hasher, warn_if_unsettled, with_terms
 from tapewire.operators.bars import bar_totals
 from tapewire.operators.event_windows import post_span, pre_span, with_span_totals
 from tapewire.runtime import checkpointed
@@ -29,7 +29,11 @@ _DRIFT_SCALE = 3.0
 
 
 def reaction_direction(
-    news: DataFrame, trades: DataFrame, test_from: datetime, settings: Settings = DEFAULTS
+    news: DataFrame,
+    trades: DataFrame,
+    test_from: datetime,
+    settings: Settings = DEFAULTS,
+    most_steps: int = 1000,
 ) -> DataFrame:
     """The probability that each article's post VWAP exceeds its pre VWAP.
 
@@ -62,11 +66,13 @@ def reaction_direction(
     count, rises = examples.agg(F.count("*"), F.count_if("went_up")).first()
     if 0 < rises < count:
         stages = [
-            vectorizer(count, "counts"),
+            hasher(examples, "counts"),
             VectorAssembler(inputCols=["counts", "drift"], outputCol="features"),
-            LogisticRegression(regParam=0.5 / count**0.5, standardization=False, maxIter=30, tol=1e-4),
+            LogisticRegression(regParam=0.5 / count**0.5, standardization=False, maxIter=most_steps),
         ]
-        articles = Pipeline(stages=stages).fit(examples).transform(articles)
+        model = Pipeline(stages=stages).fit(examples)
+        warn_if_unsettled("reaction model", model.stages[-1].summary.totalIterations, most_steps)
+        articles = model.transform(articles)
         probability = vector_to_array(F.col("probability"))[1]
     else:
         probability = F.lit((rises + 1) / (count + 2))

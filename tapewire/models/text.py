@@ -1,22 +1,26 @@
-"""Turning articles into bags of words, and classifying them."""
+"""Turning articles into bags of words, and classifying them. No word is ever left out."""
 
 from __future__ import annotations
 
+import logging
+import math
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A model is copied to every task, so it keeps weights for this many of the commonest words.
-VOCABULARY_SIZE = 65_536
+from tapewire.operators.ordered import literal
+from tapewire.runtime import broadcast_if_small, checkpointed
 
-# Every article has this term, so that even empty texts give a vocabulary.
+log = logging.getLogger(__name__)
+
+# Every article has this term, so its counts are those of the classes.
 _ALWAYS = "#article"
 
+_BUCKETS_PER_TERM = 16
+_MOST_BUCKETS = 1 << 20
+
 
 def words(*texts: str) -> Column:
     """The distinct lower-case words of some text columns. Null counts as empty."""
@@ -30,44 +34,69 @@ def with_terms(news: DataFrame) -> DataFrame:
     return news.withColumn("terms", F.concat(words("headline", "summary"), stressed, F.lit([_ALWAYS])))
 
 
-def vectorizer(examples: int, output: str = "features") -> CountVectorizer:
-    """Counts `terms`, leaving out those that only one of several examples has."""
-    return CountVectorizer(
-        inputCol="terms", outputCol=output, vocabSize=VOCABULARY_SIZE, minDF=min(2, examples)
-    )
+def hasher(examples: DataFrame, output: str) -> HashingTF:
+    """Counts all `terms` in enough buckets that few share one. Past a million, they share more."""
+    terms = examples.select(F.explode("terms").alias("term"))
+    distinct = terms.agg(F.approx_count_distinct("term")).first()[0]
+    buckets = min(1 << (distinct * _BUCKETS_PER_TERM).bit_length(), _MOST_BUCKETS)
+    return HashingTF(inputCol="terms", outputCol=output, numFeatures=buckets)
+
+
+def warn_if_unsettled(model: str, steps: int, most_steps: int) -> None:
+    if steps >= most_steps:
+        log.warning("The %s had not converged after its limit of %d steps", model, most_steps)
 
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Naive Bayes over headline and summary. It learns by counting, without iterating."""
+    """Naive Bayes over headline and summary. It learns by counting, without iterating.
+
+    The model is a table of how many `articles` of each `label` hold each `term`. Articles are
+    joined to it, so the vocabulary can be of any size.
+    """
 
-    pipeline: PipelineModel
+    counts: DataFrame
 
     @classmethod
     def fit(cls, examples: DataFrame, label: str) -> TextClassifier:
-        count = examples.count()
-        if not count:
-            return cls(PipelineModel([]))
-        stages = [
-            StringIndexer(inputCol=label, outputCol="class", stringOrderType="alphabetAsc"),
-            vectorizer(count),
-            NaiveBayes(labelCol="class"),
-        ]
-        classes, *fitted = Pipeline(stages=stages).fit(with_terms(examples).select(label, "terms")).stages
-        names = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels)
-        return cls(PipelineModel([*fitted, names]))
+        sightings = with_terms(examples).select(F.explode("terms").alias("term"), F.col(label).alias("label"))
+        return cls(checkpointed(sightings.groupBy("term", "label").agg(F.count("*").alias("articles"))))
 
     @classmethod
     def load(cls, path: str) -> TextClassifier:
-        return cls(PipelineModel.load(path))
+        return cls(SparkSession.active().read.parquet(path))
 
     def save(self, path: str) -> None:
         """Write the model to a path that doesn't exist yet."""
-        self.pipeline.save(path)
+        self.counts.write.parquet(path)
 
     def score(self, news: DataFrame) -> DataFrame:
         """Add `predicted` and its `confidence`. A model without examples predicts null."""
-        if not self.pipeline.stages:
+        examples = F.sum(F.when(F.col("term") == _ALWAYS, F.col("articles")))
+        classes = sorted(self.counts.groupBy("label").agg(examples, F.sum("articles")).collect())
+        if not classes:
             return news.withColumns({"predicted": F.lit(None).cast("string"), "confidence": F.lit(0.0)})
-        confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-        return self.pipeline.transform(with_terms(news)).select(*news.columns, "predicted", confidence)
+        by_label = F.map_from_entries(F.collect_list(F.struct("label", "articles"))).alias("by_label")
+        vocabulary = self.counts.groupBy("term").agg(by_label)
+        size = vocabulary.count()
+
+        def log_odds(label: str, articles: int, terms: int) -> Column:
+            seen = F.coalesce(F.try_element_at("by_label", F.lit(label)), F.lit(0))
+            return math.log(articles) + F.sum(F.log((seen + 1) / (terms + size)))
+
+        best = F.array_max("odds")
+        confidence = 1 / F.aggregate("odds", F.lit(0.0), lambda total, own: total + F.exp(own - best))
+        labels = literal([label for label, *_ in classes], "array<string>")
+        scored = (
+            with_terms(news)
+            .select("article_id", F.explode("terms").alias("term"))
+            .join(broadcast_if_small(vocabulary), "term")
+            .groupBy("article_id")
+            .agg(F.array(*[log_odds(*counted) for counted in classes]).alias("odds"))
+            .select(
+                "article_id",
+                F.element_at(labels, F.array_position("odds", best).cast("int")).alias("predicted"),
+                confidence.alias("confidence"),
+            )
+        )
+        return news.join(scored, "article_id")

@@ -44,7 +44,7 @@ def test_sentiment(spark, folder, exports):
     assert_matches_sql(scored.select("article_id", "data_split", "label"), folder, labels)
     rows = records(scored)
     assert all(row["sentiment"] in articles.SENTIMENTS and 0 <= row["confidence"] <= 1 for row in rows)
-    if folder == exports["sample"]:
+    if folder == exports.get("sample"):
         assert np.mean([row["sentiment"] == row["label"] for row in held_out(rows)]) > 0.7
 
 
@@ -73,7 +73,7 @@ def test_category_fill(spark, folder, exports):
     seen = {row["category"] for row in rows if row["data_split"] == "train"}
     assert all(row["predicted_category"] in seen for row in rows)
     assert all(row["filled_category"] == (row["category"] or row["predicted_category"]) for row in rows)
-    if folder == exports["sample"]:
+    if folder == exports.get("sample"):
         assert np.mean([row["predicted_category"] == row["category"] for row in held_out(rows)]) > 0.75
 
 
@@ -99,7 +99,7 @@ def test_reaction_direction(spark, folder, exports):
     assert_matches_sql(predicted.drop("probability_up"), folder, outcomes)
     rows = records(predicted)
     assert all(0 <= row["probability_up"] <= 1 for row in rows)
-    if folder == exports["sample"]:
+    if folder == exports.get("sample"):
         up, down = (
             [r["probability_up"] for r in held_out(rows) if r["went_up"] is way] for way in (True, False)
         )
@@ -117,7 +117,7 @@ def test_volume_forecast(spark, folder, exports):
     assert_matches_sql(forecast.drop("predicted"), folder, targets)
     bars = forecast.toPandas().sort_values(["symbol", "window_start"])
     assert np.isfinite(bars.predicted.astype(float)).all()
-    if folder == exports["sample"]:
+    if folder == exports.get("sample"):
         is_test = bars.data_split == "test"
         guesses = (
             bars.predicted, bars.log_volume[~is_test].mean(), bars.groupby("symbol").log_volume.shift()
@@ -229,3 +229,26 @@ def test_topics_recover_planted_themes(spark):
     pairings = Counter((row["id"] % 3, row["topic_id"]) for row in found).most_common(3)
     assert len({topic for (_, topic), _ in pairings}) == 3
     assert sum(count for _, count in pairings) > 270
+
+
+def test_a_rare_word_decides_among_very_many(spark):
+    def spelled(number: int) -> str:
+        return "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+    common = " ".join(map(spelled, range(70_000)))
+    rows = [
+        article(n, "A", "10:00", headline, summary=common, category=category)
+        for n, (headline, category) in enumerate([("walrus", "one"), ("zebra", "two")])
+    ]
+    news = table(
+        spark, "raw_news", [*rows, article(8, "A", "10:00", "walrus"), article(9, "A", "10:00", "zebra")]
+    )
+    filled = articles.fill_categories(news, at("11:00")).where("data_split = 'missing'")
+    assert_rows(filled.select("article_id", "filled_category"), [(8, "one"), (9, "two")])
+
+
+def test_large_themes_keep_their_defining_words(spark):
+    themes = ["earnings profit quarter", "court judge lawsuit", "bid merger offer"]
+    rows = [article(n, "A", "10:00", themes[n % 3], summary="company") for n in range(60)]
+    found = records(articles.with_topics(table(spark, "raw_news", rows), 3))
+    assert all(row["top_terms"] == [*row["headline"].split(), "company"] for row in found)
