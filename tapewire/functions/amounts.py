@@ -11,6 +11,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tapewire.functions import long_numbers
 from tapewire.schemas import PERCENT, PRICE, VOLUME
 
 _HALF_UNIT = Decimal("0.00005")
@@ -75,11 +76,23 @@ def _cross_product(notional: Column, volume: Column) -> Column:
     return F.try_multiply(F.try_multiply(notional, F.lit(10**8)).cast(whole), (volume * 10**4).cast(whole))
 
 
-def _vwap_ratio(before: Column, after: Column) -> Column:
-    def unrounded(totals: Column) -> Column:
-        return F.try_divide(totals.notional.cast("double"), totals.volume.cast("double"))
+def _long_cross_products(before: Column, after: Column) -> tuple[Column, Column]:
+    """As `_on_common_denominator`, for any number of digits, and slower."""
+    return (
+        long_numbers.product(before.notional, after.volume),
+        long_numbers.product(after.notional, before.volume),
+    )
+
 
-    return F.try_divide(unrounded(after), unrounded(before))
+def _long_change_pct(before: Column, after: Column) -> Column:
+    def change(pair: Column) -> Column:
+        gain = long_numbers.difference(pair[1], 1, pair[0], 1)
+        sign = long_numbers.sign(gain)
+        halves = sign * long_numbers.quotient(gain, sign * (100 * _HALF_UNITS_PER_ONE), pair[0])
+        return (halves * F.lit(_HALF_UNIT)).try_cast(PERCENT)
+
+    # As a lambda's argument, the products are computed once.
+    return F.transform(F.array(F.array(*_long_cross_products(before, after))), change)[0]
 
 
 def _on_common_denominator(before: Column, after: Column) -> tuple[Column, Column]:
@@ -91,18 +104,16 @@ def _on_common_denominator(before: Column, after: Column) -> tuple[Column, Colum
 
 
 def vwap_change_pct(before: Column, after: Column) -> Column:
-    """Change between the unrounded VWAPs of two totals, null unless both are positive.
-
-    It is exact while the cross products fit a decimal, and has double precision beyond.
-    """
+    """The exact change between the unrounded VWAPs of two totals, null unless both are positive."""
     old, new = _on_common_denominator(before, after)
-    exact = divide(F.try_multiply(new - old, F.lit(100)), old, PERCENT)
-    nearest = ((_vwap_ratio(before, after) - 1) * 100).try_cast(PERCENT)
-    return F.when(has_positive_vwap(before) & has_positive_vwap(after), F.coalesce(exact, nearest))
+    short = divide(F.try_multiply(new - old, F.lit(100)), old, PERCENT)
+    change = F.coalesce(short, _long_change_pct(before, after))
+    return F.when(has_positive_vwap(before) & has_positive_vwap(after), change)
 
 
 def vwap_rose(before: Column, after: Column) -> Column:
     """Whether the second unrounded VWAP is strictly higher, null unless both are positive."""
     old, new = _on_common_denominator(before, after)
-    rose = F.coalesce(new > old, _vwap_ratio(before, after) > 1)
+    long_old, long_new = _long_cross_products(before, after)
+    rose = F.coalesce(new > old, long_numbers.sign(long_numbers.difference(long_new, 1, long_old, 1)) > 0)
     return F.when(has_positive_vwap(before) & has_positive_vwap(after), rose)

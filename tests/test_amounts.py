@@ -51,6 +51,24 @@ def test_price_change_uses_unrounded_vwaps(spark, cases):
     assert [row[0] for row in actual] == [rounded((post / pre - 1) * 100, 18) for pre, post in prices]
 
 
+@settings(max_examples=5, deadline=None, database=None)
+@given(
+    st.lists(st.tuples(*[st.tuples(decimals(38, 8, 1), decimals(28, 4, 1))] * 2), min_size=1, max_size=200)
+)
+@example(
+    [
+        ((Decimal("2e25"), Decimal("1e23")), (Decimal(f"{units + nudge}e-8"), Decimal("1e23")))
+        for units in (2 * 10**33, 2_000_001 * 10**27, 1_999_999 * 10**27)
+        for nudge in (-1, 0, 1)
+    ]
+)
+def test_price_change_stays_exact_beyond_38_digits(spark, cases):
+    rows = sums(spark, pre=[pre for pre, _ in cases], post=[post for _, post in cases])
+    actual = rows.select(amounts.vwap_change_pct(rows.pre, rows.post), amounts.vwap_rose(rows.pre, rows.post))
+    prices = [[Fraction(n) / Fraction(v) for n, v in case] for case in cases]
+    assert actual.collect() == [(rounded((post / pre - 1) * 100, 18), post > pre) for pre, post in prices]
+
+
 def test_price_change_survives_sums_too_large_to_multiply(spark):
     rows = sums(spark, pre=[(Decimal("2e25"), Decimal("1e23"))], post=[(Decimal("9.09e25"), Decimal("3e23"))])
     change = rows.select(amounts.vwap_change_pct(rows.pre, rows.post), amounts.vwap_rose(rows.pre, rows.post))
