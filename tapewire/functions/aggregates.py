@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,23 @@ def ordered_trade(order: Sequence[str] = TRADE_ORDER) -> Column:
     return F.struct(*order, "price")
 
 
+def first_and_last_trade(order: Sequence[str] = TRADE_ORDER) -> tuple[Column, Column]:
+    """The least and the greatest `ordered_trade` of a group.
+
+    Time and id are packed into one number, so Spark aggregates by hashing. Comparing structs, as
+    any other order has to, makes it sort every row first.
+    """
+    if order != TRADE_ORDER:
+        return F.min(ordered_trade(order)), F.max(ordered_trade(order))
+    place = F.unix_micros("trade_timestamp") * F.lit(Decimal(2**64)) + F.col("id")
+
+    def trade(extreme: Callable, value_at: Callable) -> Column:
+        time = extreme("trade_timestamp").alias("trade_timestamp")
+        return F.struct(time, *[value_at(name, place).alias(name) for name in ("id", "price")])
+
+    return trade(F.min, F.min_by), trade(F.max, F.max_by)
+
+
 def ordered_headline() -> Column:
     """An article's headline behind its sort key, so that `max` is the latest."""
     return F.struct("published_at", "article_id", "headline")

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tapewire.config import DEFAULTS
 from tapewire.functions.aggregates import (
     TRADE_ORDER,
+    first_and_last_trade,
     merged_extremes,
-    ordered_trade,
     price_extremes,
     totals,
     trade_sums,
@@ -39,9 +39,10 @@ def bar_totals(
 ) -> DataFrame:
     """Unrounded totals per symbol and `window_start`. Spark skips the ones that go unused."""
     start = bar_start("trade_timestamp", minutes).alias("window_start")
+    first, last = first_and_last_trade(order)
     return trades.groupBy("symbol", start).agg(
-        F.min(ordered_trade(order)).alias("first_trade"),
-        F.max(ordered_trade(order)).alias("last_trade"),
+        first.alias("first_trade"),
+        last.alias("last_trade"),
         *price_extremes(),
         *trade_sums(),
         *extra,

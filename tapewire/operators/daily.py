@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tapewire.functions.aggregates import ordered_headline, ordered_trade, price_extremes, trade_sums
+from tapewire.functions.aggregates import first_and_last_trade, ordered_headline, price_extremes, trade_sums
 from tapewire.functions.amounts import divide, percent_change, price_range_pct, to_volume
 from tapewire.functions.times import utc_date
 from tapewire.operators.bars import priced
@@ -24,9 +24,9 @@ def trade_totals(trades: DataFrame) -> DataFrame:
 
 
 def opens_and_closes(trades: DataFrame) -> DataFrame:
+    first, last = first_and_last_trade()
     return _by_day(trades, "trade_timestamp").agg(
-        F.min(ordered_trade()).price.alias("open_price"),
-        F.max(ordered_trade()).price.alias("close_price"),
+        first.price.alias("open_price"), last.price.alias("close_price")
     )
 
 

@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewire.functions import exchange
-from tapewire.functions.aggregates import ordered_headline, ordered_trade, totals, trade_sums, twice_median
+from tapewire.functions.aggregates import (
+    first_and_last_trade,
+    ordered_headline,
+    totals,
+    trade_sums,
+    twice_median,
+)
 from tapewire.functions.amounts import percent_change, vwap
 from tapewire.functions.times import MINUTE
 from tapewire.operators.bars import priced
@@ -47,14 +53,12 @@ def overnight_gaps(trades: DataFrame, news: DataFrame) -> DataFrame:
     stories = news.groupBy(
         "symbol", exchange.local_date("published_at").alias("date"), phase.alias("phase")
     ).agg(F.count("*").alias("news_count"), F.max(ordered_headline()).alias("latest"))
+    first, last = first_and_last_trade()
     sessions = (
         priced(trades)
         .where(exchange.session_name("trade_timestamp") == "regular")
         .groupBy("symbol", exchange.local_date("trade_timestamp").alias("date"))
-        .agg(
-            F.min(ordered_trade()).price.alias("open_price"),
-            F.max(ordered_trade()).price.alias("close_price"),
-        )
+        .agg(first.price.alias("open_price"), last.price.alias("close_price"))
         .withColumns({"phase": F.lit(in_hours), "session_date": F.col("date")})
     )
     from_here_on = Window.partitionBy("symbol").orderBy(F.desc("date"), F.desc("phase"))
