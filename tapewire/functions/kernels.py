@@ -4,52 +4,89 @@ from __future__ import annotations
 
 import math
 import sys
-from collections import deque
+from decimal import Decimal
+from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # These functions travel with their tasks, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A variance this small next to the mean square is what rounding leaves of a constant series.
-_CONSTANT = 1e-13
+# Sums lose too many digits of a variance this small next to the mean square.
+_ILL_CONDITIONED = 1e-4
 
+CLIPPED = pa.struct(
+    {
+        "low": pa.decimal128(38),
+        "high": pa.decimal128(38),
+        "passes": pa.int32(),
+        "is_final": pa.bool_(),
+        "kept": pa.int64(),
+        "mean": pa.float64(),
+        "deviation": pa.float64(),
+    }
+)
 
-def clip_outliers(ordered: list[int], deviations: int) -> tuple[int, int, float, float | None]:
-    """Drop sorted values that lie too far from the mean until none does, comparing exactly.
 
-    Returns how many are left, how many passes dropped something, and their mean and deviation.
+def clip_outliers(
+    count: int, total: int, squares: int, tails: list[tuple[int, int]], deviations: int
+) -> dict:
+    """Drop whole numbers that lie too far from their mean, pass after pass, comparing exactly.
+
+    Besides their sums, only `tails` are known: equally many of the lowest and of the highest values
+    in order, each with its number of copies. Once a pass cuts deeper than those reach, `is_final`
+    is false and the caller has to sum the values from `low` through `high` anew.
     """
-    kept, passes = deque(ordered), 0
-    total, squares = sum(kept), sum(value * value for value in kept)
-    while True:
-        count, centre = len(kept), total
-        spread = count * squares - centre * centre
-        limit = deviations * deviations * count * spread
-        for end, drop in ((0, kept.popleft), (-1, kept.pop)):
-            while (count * kept[end] - centre) ** 2 * (count - 1) > limit:
-                value = drop()
-                total, squares = total - value, squares - value * value
-        if len(kept) == count:
-            deviation = math.sqrt(spread / (count * (count - 1))) if count > 1 else None
-            return count, passes, total / count, deviation
-        passes += 1
+    (low, _), (high, _), passes = tails[0], tails[-1], 0
+    has_middle = count > sum(copies for _, copies in tails)
+    (inner_low, _), (inner_high, _) = tails[len(tails) // 2 - 1], tails[len(tails) // 2]
+    while is_final := not has_middle or low <= inner_low <= inner_high <= high:
+        spread = count * squares - total * total
+        reach = math.isqrt(deviations * deviations * count * spread // max(count - 1, 1))
+        low, high = max(low, -((reach - total) // count)), min(high, (total + reach) // count)
+        dropped = [(value, copies) for value, copies in tails if not low <= value <= high]
+        if not dropped:
+            break
+        tails, passes = [(value, copies) for value, copies in tails if low <= value <= high], passes + 1
+        for value, copies in dropped:
+            count, total, squares = count - copies, total - copies * value, squares - copies * value * value
+    deviation = math.sqrt(spread / (count * (count - 1))) if count > 1 else None
+    state = {"low": Decimal(low), "high": Decimal(high), "passes": passes, "is_final": is_final}
+    return state | {"kept": count, "mean": total / count, "deviation": deviation}
+
+
+def clip_each(groups: pa.StructArray, split: int, deviations: int) -> pa.StructArray:
+    """`clip_outliers` of each group, whose `squares` are the coefficients of a polynomial in `split`."""
+    results = []
+    for group in (scalar.as_py() for scalar in groups):
+        squares = sum(int(part) * split**power for power, part in enumerate(group["squares"]))
+        tails = sorted((int(tail["units"]), tail["copies"]) for tail in group["tails"])
+        results.append(clip_outliers(group["count"], int(group["total"]), squares, tails, deviations))
+    return pa.array(results, CLIPPED)
 
 
 def _dense(series: pd.DataFrame, symbols: pd.Index, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols' returns by slot with 0 for none, and where they have one."""
+    """The symbols' returns less their `centre` by slot with 0 for none, and where they have one."""
     values, present = np.zeros((2, len(symbols), width))
-    for row, slots, returns in zip(symbols.get_indexer(series.symbol), series.slots, series.returns):
+    for row, own in zip(symbols.get_indexer(series.symbol), series.itertuples()):
         if row >= 0:
-            values[row, slots], present[row, slots] = returns, 1.0
+            values[row, own.slots], present[row, own.slots] = own.returns - own.centre, 1.0
     return values, present
 
 
+def _two_pass_pearson(first: pd.Series, second: pd.Series) -> float:
+    """Pearson's r over the shared index, from deviations that are centred on just that."""
+    x, y = (values.to_numpy() - values.iloc[0] for values in first.align(second, join="inner"))
+    return np.corrcoef(x, y)[0, 1] if x.any() and y.any() else np.nan
+
+
 def correlate_tiles(tiles: tuple[int, int], series: pd.DataFrame, min_shared: int) -> pd.DataFrame:
     """Pearson's r, over the slots both have, between the symbols of one tile and another's."""
     left, right = (pd.Index(series.symbol[series.tile == tile].unique()) for tile in tiles)
+    series = series.assign(centre=series.returns.map(np.median).groupby(series.symbol).transform("first"))
     sums = np.zeros((6, len(left), len(right)))
     for _, chunk in series.groupby("chunk"):
         width = 1 + max(slots.max() for slots in chunk.slots)
@@ -59,8 +96,16 @@ def correlate_tiles(tiles: tuple[int, int], series: pd.DataFrame, min_shared: in
     rows, columns = np.nonzero(np.triu(wanted, 1) if tiles[0] == tiles[1] else wanted)
     count, x, y, xx, yy, xy = sums[:, rows, columns]
     spread_x, spread_y = xx - x * x / count, yy - y * y / count
-    varies = (spread_x > xx * _CONSTANT) & (spread_y > yy * _CONSTANT)
-    pearson = (xy - x * y / count) / np.sqrt(np.where(varies, spread_x * spread_y, np.nan))
+    is_sound = (spread_x > xx * _ILL_CONDITIONED) & (spread_y > yy * _ILL_CONDITIONED)
+    pearson = (xy - x * y / count) / np.sqrt(np.where(is_sound, spread_x * spread_y, np.nan))
+
+    @cache
+    def whole(symbol: str) -> pd.Series:
+        parts = series[series.symbol == symbol].itertuples()
+        return pd.concat([pd.Series(own.returns, own.slots + np.int64(own.chunk << 32)) for own in parts])
+
+    for pair in np.flatnonzero(~is_sound & (xx > 0) & (yy > 0)):
+        pearson[pair] = _two_pass_pearson(whole(left[rows[pair]]), whole(right[columns[pair]]))
     return pd.DataFrame(
         {
             "left": left[rows],
@@ -71,15 +116,9 @@ def correlate_tiles(tiles: tuple[int, int], series: pd.DataFrame, min_shared: in
     )
 
 
-def settle_block(nodes: pd.DataFrame, links: pd.DataFrame, steps: int) -> pd.DataFrame:
-    """Solve `mass = inflow + what the block's own links pass on` for one block of a graph."""
-    index = pd.Index(nodes.node)
-    source, target = index.get_indexer(links.source), index.get_indexer(links.target)
-    inflow, share = nodes.inflow.to_numpy(), links.share.to_numpy(dtype=float)
-    mass = nodes.mass.to_numpy()
-    for _ in range(steps):
-        before = mass
-        mass = inflow + np.bincount(target, weights=share * mass[source], minlength=len(index))
-        if np.array_equal(mass, before):
-            break
-    return pd.DataFrame({"node": nodes.node, "mass": mass, "moved": np.abs(mass - nodes.mass)})
+def closest_pairs(pairs: pd.DataFrame, places: int) -> pd.DataFrame:
+    """The pairs that are some symbol's best, by rounded correlation and then by the lower partner."""
+    pairs = pairs.assign(correlation=pairs.correlation.round(places))
+    both_ways = pd.concat([pairs, pairs.rename(columns={"left": "right", "right": "left"})])
+    best = both_ways.sort_values(["correlation", "right"], ascending=[False, True]).drop_duplicates("left")
+    return pairs.loc[best.index.unique()]

@@ -7,23 +7,27 @@ from __future__ import annotations
 
 import math
 from decimal import Decimal
+from functools import reduce
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tapewire.config import DEFAULTS
 from tapewire.functions import exchange
 from tapewire.functions.aggregates import twice_median
-from tapewire.functions.kernels import clip_outliers
+from tapewire.functions.kernels import CLIPPED, clip_each
 from tapewire.functions.times import HOUR, floor_time, utc_date
 from tapewire.operators import quantiles
 from tapewire.operators.bars import bar_totals, priced
+from tapewire.operators.ordered import top_per_group
 from tapewire.runtime import broadcast_if_small, checkpointed
 from tapewire.schemas import UNITS_PER_SHARE
 
 # Weights of an exponential average span at most this many decimal digits within one stretch.
 _STRETCH_DIGITS = 100
+_HALF_DIGITS = 10**14
 
 
 def _bar_volumes(trades: DataFrame, minutes: int) -> DataFrame:
@@ -128,31 +132,62 @@ def ewma_volume(trades: DataFrame, weight: float = 0.1, minutes: int = DEFAULTS.
     )
 
 
-def clipped_volume(trades: DataFrame, deviations: int = 3, minutes: int = DEFAULTS.bar_minutes) -> DataFrame:
-    """Each symbol's mean and deviation of bar volume once spikes are removed until none is left."""
+def _sums_and_tails(values: DataFrame, tail: int) -> DataFrame:
+    """Each symbol's `group`: exact sums of its `units`, and the `tail` lowest and highest of them."""
+    units, copies = F.col("units"), F.col("copies")
+    # A square has too many digits for a decimal, so the two halves of a value are multiplied apart.
+    upper = F.call_function("div", units, F.lit(_HALF_DIGITS)).cast("decimal(15,0)")
+    lower = (units % _HALF_DIGITS).cast("decimal(15,0)")
+    squares = [F.sum(part * copies) for part in (lower * lower, 2 * upper * lower, upper * upper)]
+    sums = values.groupBy("symbol", "bar_count", "rounds").agg(
+        F.sum(copies).alias("count"), F.sum(units * copies).alias("total"), F.array(*squares).alias("squares")
+    )
+    lowest, highest = (
+        top_per_group(values, ["symbol"], [way], tail, "place") for way in (units, units.desc())
+    )
+    tails = lowest.union(highest).groupBy("symbol").agg(F.collect_set(F.struct(units, copies)).alias("tails"))
+    return sums.join(tails, "symbol").withColumn("group", F.struct("count", "total", "squares", "tails"))
+
+
+def clipped_volume(
+    trades: DataFrame, deviations: int = 3, minutes: int = DEFAULTS.bar_minutes, tail: int = 1000
+) -> DataFrame:
+    """Each symbol's mean and deviation of bar volume once spikes are removed until none is left.
+
+    A task gets a symbol's sums and only its `tail` most extreme volumes on each side. A symbol
+    that loses more than those is summed again within its new bounds.
+    """
     if deviations < 1:
         raise ValueError("deviations must be at least 1")
-    names = ["kept_bars", "rounds", "mean", "deviation"]
 
-    @F.pandas_udf("kept_bars bigint, rounds int, mean double, deviation double")
-    def clipped(series: pd.Series) -> pd.DataFrame:
-        rows = [clip_outliers([int(units) for units in bars], deviations) for bars in series]
-        return pd.DataFrame(rows, columns=names)
+    @F.arrow_udf(from_arrow_type(CLIPPED))
+    def clipped(groups: pa.Array) -> pa.Array:
+        return clip_each(groups, _HALF_DIGITS, deviations)
 
-    units = F.sort_array(F.collect_list(F.col("total_volume") * UNITS_PER_SHARE))
-    return (
-        _bar_volumes(trades, minutes)
-        .groupBy("symbol")
-        .agg(F.count("*").alias("bar_count"), units.alias("units"))
-        .withColumn("left", clipped("units"))
-        .select(
-            "symbol",
-            "bar_count",
-            "left.kept_bars",
-            "left.rounds",
-            (F.col("left.mean") / UNITS_PER_SHARE).alias("mean_volume"),
-            (F.col("left.deviation") / UNITS_PER_SHARE).alias("stddev_volume"),
+    units = (F.col("total_volume") * UNITS_PER_SHARE).cast("decimal(28,0)").alias("units")
+    histogram = checkpointed(
+        _bar_volumes(trades, minutes).groupBy("symbol", units).agg(F.count("*").alias("copies"))
+    )
+    values, finished = histogram.withColumns({"bar_count": F.lit(0), "rounds": F.lit(0)}), []
+    while True:
+        states = checkpointed(
+            _sums_and_tails(values, tail)
+            .withColumn("left", clipped("group"))
+            .withColumn("bar_count", F.greatest("bar_count", "count"))
+            .withColumn("rounds", F.col("rounds") + F.col("left.passes"))
+            .select("symbol", "bar_count", "rounds", "left.*")
         )
+        finished.append(states.where("is_final"))
+        if (unfinished := states.where("NOT is_final")).isEmpty():
+            break
+        values = histogram.join(unfinished, "symbol").where("units BETWEEN low AND high")
+    return reduce(DataFrame.union, finished).select(
+        "symbol",
+        "bar_count",
+        F.col("kept").alias("kept_bars"),
+        "rounds",
+        (F.col("mean") / UNITS_PER_SHARE).alias("mean_volume"),
+        (F.col("deviation") / UNITS_PER_SHARE).alias("stddev_volume"),
     )
 
 

@@ -130,7 +130,7 @@ def by_source(reactions: DataFrame) -> DataFrame:
     )
     middles = {"lower": quantiles.at_least(50), "upper": quantiles.more_than(50)}
     is_measured = F.col("size").isNotNull()
-    medians = quantiles.grid_quantiles(sizes.where(is_measured), ["group"], "size", middles, "articles")
+    medians = quantiles.narrowed_quantiles(sizes.where(is_measured), ["group"], "size", middles, "articles")
     # The grand total has a row even when there are no articles.
     overall = reactions.sparkSession.range(1, numPartitions=1).select(groups[-1].alias("group"))
     return (

@@ -1,16 +1,17 @@
-"""Iterative graph steps. Each pass is checkpointed, so its lineage neither grows nor gets lost."""
+"""Iterative graph steps. Passes are checkpointed, so their lineage neither grows nor gets lost."""
 
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewire.functions.kernels import settle_block
 from tapewire.runtime import checkpointed
 
-_ROWS_PER_BLOCK = 1_000_000
+_PASSES_PER_CHECKPOINT = 8
 
 
 def _checkpoint_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
@@ -59,52 +60,60 @@ def reachable(links: DataFrame, longest: int) -> DataFrame:
     return links.where("reached").select("node")
 
 
+def _pass_on(masses: DataFrame, shares: DataFrame, step: int) -> DataFrame:
+    """Add column `mass_<step>`. A node's link to itself, without a share, carries its earlier ones."""
+    earlier = [f"mass_{number}" for number in range(step)]
+    received = F.coalesce(F.sum(F.col("share") * F.col(earlier[-1])), F.lit(0.0))
+    return (
+        shares.join(masses.withColumnRenamed("node", "source"), "source")
+        .groupBy(F.col("target").alias("node"))
+        .agg(
+            *[F.max(F.when(F.isnull("share"), F.col(name))).alias(name) for name in earlier],
+            (1 + received).alias(f"mass_{step}"),
+        )
+    )
+
+
+def _extrapolated(masses: DataFrame) -> tuple[Column, float]:
+    """The best estimate from the last few passes, and by what share one more pass would move it.
+
+    The passes are blended so that their changes cancel as far as they can (reduced rank
+    extrapolation). The blend is taken only if it beats the last pass, so it never slows convergence.
+    """
+    passes = [F.col(f"mass_{step}") for step in range(_PASSES_PER_CHECKPOINT + 1)]
+    changes = [after - before for before, after in pairwise(passes)]
+    products = masses.agg(*[F.sum(a * b) for a in changes for b in changes]).fillna(0).first()
+    overlaps = np.reshape(products, (len(changes), -1))
+    ridge = (1e-14 * overlaps.trace() or 1.0) * np.eye(len(changes))
+    weights = np.linalg.solve(overlaps + ridge, np.ones(len(changes)))
+
+    def blend(columns: list[Column]) -> Column:
+        return sum(weight * column for weight, column in zip((weights / weights.sum()).tolist(), columns))
+
+    moves = [F.sum(F.abs(change)) / F.sum(F.abs(passes[-1])) for change in (blend(changes), changes[-1])]
+    blended, plain = masses.agg(*moves).fillna(0).first()
+    return (blend(passes[1:]), blended) if blended < plain else (passes[-1], plain)
+
+
 def page_rank(
-    nodes: DataFrame,
-    links: DataFrame,
-    *,
-    damping: float = 0.85,
-    tolerance: float = 1e-13,
-    rows_per_block: int = _ROWS_PER_BLOCK,
+    nodes: DataFrame, links: DataFrame, *, damping: float = 0.85, tolerance: float = 1e-12
 ) -> DataFrame:
     """The weighted PageRank `score` of each distinct `node`, given `source`, `target`, `weight`.
 
     Giving every node one unit of inflow and normalising at the end equals sharing out the score
-    of nodes without links. Nodes are hashed into blocks of bounded size. In each pass a task
-    settles the links within its block, and a join carries the flow between blocks.
+    of nodes without links. Each pass is a join and an aggregate, for a graph of any size.
     """
     outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     share = (F.col("weight") * damping / F.col("outgoing")).alias("share")
-    shares = checkpointed(links.join(outgoing, "source").select("source", "target", share))
-    masses = checkpointed(nodes.select("node", F.lit(1.0).alias("mass")))
-    blocks = max(1, math.ceil((shares.count() + masses.count()) / rows_per_block))
-
-    def block(name: str) -> Column:
-        return F.pmod(F.xxhash64(name), F.lit(blocks))
-
-    inside = shares.where(block("source") == block("target")).withColumn("block", block("source"))
-    between = shares.where(block("source") != block("target"))
-    # Every step shrinks the error by `damping` at least, so this many always reach the tolerance.
-    steps = math.ceil(math.log(tolerance * (1 - damping), damping))
-    for _ in range(steps):
-        received = between.join(masses.withColumnRenamed("node", "source"), "source").select(
-            F.col("target").alias("node"), (F.col("share") * F.col("mass")).alias("inflow")
-        )
-        settled = (
-            masses.select("node", "mass", F.lit(1.0).alias("inflow"))
-            .unionByName(received, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.max("mass").alias("mass"), F.sum("inflow").alias("inflow"))
-            .withColumn("block", block("node"))
-            .groupBy("block")
-            .cogroup(inside.groupBy("block"))
-            .applyInPandas(
-                lambda members, own_links: settle_block(members, own_links, steps),
-                "node string, mass double, moved double",
-            )
-        )
-        masses, moved = _checkpoint_and_measure(settled, F.sum("moved") / F.sum("mass"))
-        if blocks == 1 or moved <= tolerance:
-            break
-    total = masses.agg(F.sum("mass")).scalar()
-    return masses.select("node", (F.col("mass") / total).alias("score"))
+    to_others = links.join(outgoing, "source").select("source", "target", share)
+    shares = checkpointed(to_others.union(nodes.select("node", "node", F.lit(None))))
+    masses = shares.where("share IS NULL").select(F.col("source").alias("node"), F.lit(1.0).alias("mass_0"))
+    moved = math.inf
+    while moved > tolerance:
+        for step in range(1, _PASSES_PER_CHECKPOINT + 1):
+            masses = _pass_on(masses, shares, step)
+        masses = checkpointed(masses)
+        best, moved = _extrapolated(masses)
+        masses = masses.select("node", best.alias("mass_0"))
+    total = masses.agg(F.sum("mass_0")).scalar()
+    return masses.select("node", (F.col("mass_0") / total).alias("score"))

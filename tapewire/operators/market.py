@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewire.config import DEFAULTS, Settings
-from tapewire.functions.kernels import correlate_tiles
+from tapewire.functions.kernels import closest_pairs, correlate_tiles
 from tapewire.functions.times import MICRO, MINUTE, bar_start, shift, time_steps
 from tapewire.operators import graphs
 from tapewire.operators.bars import bar_totals, priced
@@ -16,6 +17,8 @@ from tapewire.runtime import checkpointed
 
 MIN_INTERVALS = 12
 
+_PEER_PLACES = 6
+_FEWEST_TILES = 4
 _SYMBOLS_PER_TILE = 128
 _RETURNS_PER_TILE = 2_000_000
 _INTERVALS_PER_CHUNK = 4096
@@ -92,12 +95,19 @@ def correlations(
     minutes: int = DEFAULTS.bar_minutes,
     min_intervals: int = MIN_INTERVALS,
     symbols_per_tile: int = _SYMBOLS_PER_TILE,
+    closest_only: bool = False,
 ) -> DataFrame:
     """The correlation of every two symbols over the intervals in which both have a return.
 
     Returns are never joined to one another, and no pair is shuffled. The symbols are hashed into
-    as many tiles as keep each one small, and a task multiplies the matrices of two tiles.
+    as many tiles as keep each one small, and a task multiplies the matrices of two tiles. With
+    `closest_only`, it returns no more than each of its symbols' best pair.
     """
+
+    def correlate(pair: tuple[int, int], rows: pd.DataFrame) -> pd.DataFrame:
+        pairs = correlate_tiles(pair, rows, min_intervals)
+        return closest_pairs(pairs, _PEER_PLACES) if closest_only else pairs
+
     number = F.floor(F.unix_seconds("window_start") / (minutes * 60))
     slot = F.pmod(number, F.lit(_INTERVALS_PER_CHUNK)).cast("int")
     series = checkpointed(
@@ -106,16 +116,13 @@ def correlations(
         .select("symbol", "chunk", "at.slots", "at.returns")
     )
     symbols, values = series.agg(F.count_distinct("symbol"), F.sum(F.size("slots"))).fillna(0).first()
-    tiles = math.ceil(max(1, symbols / symbols_per_tile, values / _RETURNS_PER_TILE))
+    tiles = math.ceil(max(_FEWEST_TILES, symbols / symbols_per_tile, values / _RETURNS_PER_TILE))
     return (
         series.withColumn("tile", F.pmod(F.hash("symbol"), F.lit(tiles)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
         .withColumns({"first": F.least("tile", "other"), "second": F.greatest("tile", "other")})
         .groupBy("first", "second")
-        .applyInPandas(
-            lambda pair, rows: correlate_tiles(pair, rows, min_intervals),
-            "left string, right string, intervals bigint, correlation double",
-        )
+        .applyInPandas(correlate, "left string, right string, intervals bigint, correlation double")
         .select(
             F.least("left", "right").alias("symbol_a"),
             F.greatest("left", "right").alias("symbol_b"),
@@ -132,7 +139,7 @@ def peer_groups(symbols: DataFrame, correlated: DataFrame) -> DataFrame:
         F.struct(F.col("symbol_b").alias("symbol"), F.col("symbol_a").alias("peer")),
     )
     closest = (
-        correlated.select((-F.round("correlation", 6)).alias("distance"), F.inline(both_ways))
+        correlated.select((-F.round("correlation", _PEER_PLACES)).alias("distance"), F.inline(both_ways))
         .where(F.col("distance") < 0)
         .groupBy("symbol")
         .agg(F.min(F.struct("distance", "peer")).peer.alias("closest_peer"))

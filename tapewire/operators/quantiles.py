@@ -63,25 +63,26 @@ def grid_quantiles(
 
 
 def narrowed_quantiles(
-    rows: DataFrame, by: Sequence[str], value: str, wanted: Mapping[str, Reached]
+    rows: DataFrame, by: Sequence[str], value: str, wanted: Mapping[str, Reached], weight: str | None = None
 ) -> DataFrame:
     """As `grid_quantiles`, in two passes, for values that rarely repeat.
 
     The first pass counts rows per bucket of about 0.1% in width. The second looks only at the
     buckets in which a quantile falls.
     """
+    each = F.col(weight) if weight else F.lit(1)
     bucket = F.signum(value) * F.floor(F.log1p(F.abs(value)) * _BUCKETS_PER_E_FOLD)
     bucketed = rows.withColumn("_bucket", bucket.cast("int"))
     below, through, total = F.col("_below"), F.col("_through"), F.col("total_weight")
     holds_one = [reached(through, total) & ~reached(below, total) for reached in wanted.values()]
     buckets = (
-        _histogram(bucketed, by, "_bucket", F.lit(1))
+        _histogram(bucketed, by, "_bucket", each)
         .withColumn("_below", through - F.col("_weight"))
         .where(reduce(or_, holds_one))
         .select(*by, "_bucket", "_below", total.alias("_total"))
     )
     inside = bucketed.join(broadcast_if_small(checkpointed(buckets)), [*by, "_bucket"])
-    histogram = _histogram(inside, [*by, "_below", "_total"], value, F.lit(1)).withColumns(
+    histogram = _histogram(inside, [*by, "_below", "_total"], value, each).withColumns(
         {"_through": below + through, "total_weight": F.col("_total")}
     )
     return _pick(histogram, by, value, wanted)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -67,27 +68,60 @@ def _is_inside_second() -> Column:
     return F.col("_at") > floor_micros(F.col("_at"), SECOND) + 1
 
 
-def _tick_per_probe(trades: DataFrame, probes: DataFrame, most_per_hour: int, everywhere: bool) -> DataFrame:
-    """Add `_tick`: how many of its hour's probes a trade has passed."""
-    edges = probes.groupBy(*_SYMBOL_HOUR).agg(F.sort_array(F.collect_set("_at")).alias("_edges"))
-    near = trades.join(F.broadcast(edges), _SYMBOL_HOUR, "left" if everywhere else "inner")
-    if everywhere:
-        near = near.withColumn("_part", F.when(F.col("_edges").isNotNull(), F.col("_part")))
-    return with_cuts_passed(near, "_tick", most_per_hour, lambda n: F.get("_edges", n) <= F.col("_at"))
+class _Level(NamedTuple):
+    """The symbol-hours whose numbers of probes have the same binary length."""
+
+    most: int
+    hours: int
+    probes: int
+    inside: int
+
+
+def _quiet_levels(levels: list[_Level]) -> list[_Level]:
+    """The lowest levels, as far as their probes fit one broadcast beside a row for every hour."""
+    room = runtime.BROADCAST_ROWS - sum(level.hours for level in levels)
+    totals = accumulate(level.probes for level in levels)
+    return [
+        level for level, total in zip(levels, totals) if total <= room and level.most <= _MOST_PROBES_PER_HOUR
+    ]
 
 
-def _tick_per_second(trades: DataFrame, probes: DataFrame, inside_seconds: int) -> DataFrame:
-    """Add `_tick`: a trade's second and whether it lies on it, or its own time if a probe needs that."""
+def _with_second_tick(trades: DataFrame, probes: DataFrame, inside_seconds: int) -> DataFrame:
+    """Add `_second_tick`: a trade's second and whether it lies on it, or its time if a probe needs that."""
     at = F.col("_at")
     second = floor_micros(at, SECOND)
     coarse = F.least(at, second + 1)
     if not inside_seconds:
-        return trades.withColumn("_tick", coarse)
-    if inside_seconds > runtime.BROADCAST_ROWS:
-        return trades.withColumn("_tick", at)
+        return trades.withColumn("_second_tick", coarse)
     divided = probes.where(_is_inside_second()).groupBy("symbol", second.alias("_second")).count()
-    marked = trades.withColumn("_second", second).join(F.broadcast(divided), ["symbol", "_second"], "left")
-    return marked.withColumn("_tick", F.when(F.col("count").isNull(), coarse).otherwise(at))
+    if inside_seconds <= runtime.BROADCAST_ROWS:
+        divided = F.broadcast(divided)
+    marked = trades.withColumn("_second", second).join(divided, ["symbol", "_second"], "left")
+    return marked.withColumn("_second_tick", F.when(F.col("count").isNull(), coarse).otherwise(at))
+
+
+def _with_tick_by_hour(
+    trades: DataFrame, probes: DataFrame, hours: DataFrame, levels: list[_Level], everywhere: bool
+) -> DataFrame:
+    """Add `_tick`: how many of its hour's probes a trade has passed, or its second if they are many."""
+    quiet = _quiet_levels(levels)
+    most, crowded = quiet[-1].most if quiet else 0, levels[len(quiet) :]
+    crowded_hours = hours.where(F.col("probes") > most).select(*_SYMBOL_HOUR)
+    listed = probes.join(F.broadcast(crowded_hours), _SYMBOL_HOUR, "left_anti") if crowded else probes
+    edges = listed.groupBy(*_SYMBOL_HOUR).agg(F.sort_array(F.collect_set("_at")).alias("_edges"))
+    if crowded:
+        edges = edges.union(crowded_hours.withColumn("_edges", F.array()))
+    near = trades.join(F.broadcast(edges), _SYMBOL_HOUR, "left" if everywhere else "inner")
+    if everywhere:
+        near = near.withColumn("_part", F.when(F.col("_edges").isNotNull(), F.col("_part")))
+    placed = with_cuts_passed(near, "_tick", most, lambda n: F.get("_edges", n) <= F.col("_at"))
+    if not crowded:
+        return placed
+    unlisted = probes.join(F.broadcast(crowded_hours), _SYMBOL_HOUR, "left_semi")
+    tick = F.when(F.size("_edges") == 0, F.col("_second_tick")).otherwise(F.col("_tick"))
+    return _with_second_tick(
+        placed, unlisted, sum(level.inside for level in crowded)
+    ).withColumn("_tick", tick)
 
 
 def ticks_between(
@@ -103,25 +137,29 @@ def ticks_between(
     """The ticks, each from `_at` through `_until`, of the hours near anchors or of `everywhere`.
 
     Near anchors, ticks are also kept apart by `split_by`, whose value becomes `_part`. The probes
-    are counted first. Few enough are broadcast, which leaves about one tick per probe; beyond
-    that there are about two per second.
+    are counted first. A symbol-hour whose probes can be broadcast gets about one tick per probe,
+    and only a crowded one about two per second. If even the list of hours is too long for that,
+    trades are summarised per second first, which is cheaper than shuffling them to filter them.
     """
     probes = _probes(anchors, time, offsets)
     hours = probes.groupBy(*_SYMBOL_HOUR).agg(
         F.count("*").alias("probes"), F.count_if(_is_inside_second()).alias("inside")
     )
-    count, most, inside = hours.agg(F.sum("probes"), F.max("probes"), F.sum("inside")).fillna(0).first()
+    by_level = hours.groupBy(F.ceil(F.log2("probes")))
+    summary = by_level.agg(F.max("probes"), F.count("*"), F.sum("probes"), F.sum("inside"))
+    levels = sorted(_Level(*row[1:]) for row in summary.collect())
     micros, part = F.unix_micros("trade_timestamp"), F.lit(0) if split_by is None else split_by
     timed = trades.withColumns({"_at": micros, "_hour": floor_micros(micros, HOUR), "_part": part})
-    is_sparse = count <= runtime.BROADCAST_ROWS and most <= _MOST_PROBES_PER_HOUR
-    if is_sparse:
-        placed = _tick_per_probe(timed, probes, most, everywhere)
+    hours_are_few = sum(level.hours for level in levels) <= runtime.BROADCAST_ROWS
+    if hours_are_few:
+        placed = _with_tick_by_hour(timed, probes, hours, levels, everywhere)
     else:
-        placed = _tick_per_second(timed, probes, inside)
+        inside = sum(level.inside for level in levels)
+        placed = _with_second_tick(timed, probes, inside).withColumnRenamed("_second_tick", "_tick")
     ticks = placed.groupBy(*_SYMBOL_HOUR, "_tick", "_part").agg(
         F.min("_at").alias("_at"), F.max("_at").alias("_until"), *aggregates
     )
-    return ticks if is_sparse or everywhere else ticks.join(hours, _SYMBOL_HOUR, "left_semi")
+    return ticks if hours_are_few or everywhere else ticks.join(hours, _SYMBOL_HOUR, "left_semi")
 
 
 def interleaved(probes: DataFrame, ticks: DataFrame) -> DataFrame:

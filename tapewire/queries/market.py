@@ -27,5 +27,6 @@ def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of symbols that are linked through their most correlated peers."""
-    symbols = priced(Dataset(spark, data_dir).trades).select("symbol").distinct()
-    return market.peer_groups(symbols, return_correlations(spark, data_dir))
+    trades = Dataset(spark, data_dir).trades
+    closest = market.correlations(market.interval_returns(trades), closest_only=True)
+    return market.peer_groups(priced(trades).select("symbol").distinct(), closest)

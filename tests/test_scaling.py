@@ -6,9 +6,11 @@ import random
 import re
 from collections import Counter
 from datetime import timedelta
+from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tapewire import Dataset, runtime
 from tapewire.operators import baselines, graphs, market, ordered, ticks
-from tapewire.queries import audits, bars, days, market_sql, reactions, trade_feed
+from tapewire.queries import audits, bars, days, market_sql, reactions, stories, trade_feed
 from tests.compare import assert_matches_sql, assert_rows, statement_of
 from tests.rows import at, table, trade
 from tests.test_against_brute_force import page_rank
@@ -88,6 +90,31 @@ def test_plans_stay_in_the_jvm_and_join_on_keys(spark, exports, query):
 def test_bars_take_one_shuffle_of_partial_totals(spark, exports):
     physical = plan(bars.ohlcv_bars(spark, exports["sample"]))
     assert physical.count("Exchange") == 1 and "partial_sum" in physical.split("Exchange")[1]
+    assert "Sort" not in physical
+
+
+@pytest.mark.parametrize(
+    "query", [reactions.time_to_reaction, reactions.news_reaction, stories.co_mention_rank]
+)
+def test_steps_ahead_of_checkpoints_stay_in_the_jvm_too(spark, exports, monkeypatch, query):
+    frames, plans = type(spark.range(0)), []
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: plans.append(plan(rows)) or checkpoint(rows))
+    query(spark, exports["awkward"])
+    assert not re.search("Python|Pandas|NestedLoop|Cartesian|SinglePartition", "".join(plans))
+
+
+@pytest.mark.concurrent
+def test_a_crowded_hour_leaves_other_symbols_ticks_alone(spark):
+    def rows(symbol: str, count: int, name: str, apart: float) -> DataFrame:
+        return spark.range(count).select(
+            F.lit(symbol).alias("symbol"), F.timestamp_seconds(F.col("id") * apart + 5).alias(name)
+        )
+
+    trades = rows("CALM", 9000, "trade_timestamp", 1).union(rows("HOT", 9000, "trade_timestamp", 1))
+    anchors = rows("CALM", 1, "time", 1).union(rows("HOT", 5000, "time", 0.5))
+    found = ticks.ticks_between(anchors, trades, "time", [timedelta(), timedelta(minutes=1)], [])
+    assert_rows(found.groupBy("symbol").count(), [("CALM", 2), ("HOT", 3595)])
 
 
 def test_frames_are_parsed_once(spark, exports):
@@ -125,11 +152,48 @@ def test_correlations_agree_over_many_tiles_and_chunks(spark, exports, monkeypat
 
 
 @pytest.mark.concurrent
-def test_page_rank_agrees_over_many_blocks(spark):
+def test_nearly_constant_returns_correlate_exactly(spark):
+    prices = {
+        "STEADY": [500 + Decimal(n) / 1000 for n in range(15)] + [500 + 90 * (n % 3) for n in range(40)],
+        "WOBBLY": [50 + 7 * n % 5 for n in range(15)],
+    }
+    rows = [
+        trade(n, symbol, at("10:00") + timedelta(minutes=5 * n), price, 1)
+        for symbol, series in prices.items()
+        for n, price in enumerate(series)
+    ]
+    steady, wobbly = (np.log(np.divide(*np.array([own[1:15], own[:14]], float))) for own in prices.values())
+    (found,) = market.correlations(market.interval_returns(table(spark, "raw_trades", rows))).collect()
+    assert found.correlation == pytest.approx(np.corrcoef(steady, wobbly)[0, 1], abs=1e-9)
+
+
+@pytest.mark.concurrent
+def test_a_tile_pair_gives_one_peer_candidate_per_symbol(spark):
+    returns = spark.range(200 * 12).select(
+        (F.col("id") % 200).cast("string").alias("symbol"),
+        F.timestamp_seconds(F.floor(F.col("id") / 200) * 300).alias("window_start"),
+        F.randn(0).alias("return"),
+    )
+    assert market.correlations(returns, closest_only=True).count() <= 4 * 200
+
+
+@pytest.mark.concurrent
+def test_clipping_goes_on_beyond_the_tails_that_a_task_sees(spark):
+    volumes = [*range(300), *[3**power for power in range(8, 14)], -9000, -9000, *[10**13] * 2]
+    rows = [trade(n, "A", at("00:00") + timedelta(minutes=5 * n), 1, v) for n, v in enumerate(volumes)]
+    trades = table(spark, "raw_trades", rows)
+    (whole,) = baselines.clipped_volume(trades).collect()
+    assert whole.kept_bars == 300 and whole.rounds > 3
+    assert_rows(baselines.clipped_volume(trades, tail=3), [whole])
+
+
+@pytest.mark.concurrent
+def test_page_rank_agrees_on_a_graph_with_loops_and_dead_ends(spark):
     chance, nodes = random.Random(3), [f"n{number}" for number in range(30)]
     weights = Counter((chance.choice(nodes[:8]), chance.choice(nodes)) for _ in range(80))
+    weights.update([("n27", "n28"), ("n28", "n29"), ("n29", "n27")])
     links = spark.createDataFrame([(*link, n) for link, n in weights.items()], ["source", "target", "weight"])
-    scores = graphs.page_rank(spark.createDataFrame(nodes, "string").toDF("node"), links, rows_per_block=40)
+    scores = graphs.page_rank(spark.createDataFrame(nodes, "string").toDF("node"), links)
     assert_rows(scores, list(zip(nodes, page_rank(nodes, weights))))
 
 
