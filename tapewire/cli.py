@@ -10,6 +10,7 @@ import pkgutil
 import signal
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tapewire.config import Settings
-from tapewire.functions.times import as_utc, instant
+from tapewire.functions.times import instant
 from tapewire.models.text import TextClassifier
-from tapewire.plans import curation, ingestion, monitoring, recovery, sentiment
+from tapewire.operators import news_feed, trade_feed
+from tapewire.plans import curation, ingestion, maintenance, monitoring, recovery, sentiment
 from tapewire.plans.database_sync import sync_database
-from tapewire.queries.catalog import ready_made_queries
+from tapewire.plans.ranges import read_ranges
+from tapewire.queries.catalog import parse_options, parse_value, ready_made_queries
 from tapewire.runtime import checkpointed
-from tapewire.schemas import NEWS_LABELS
+from tapewire.schemas import NEWS_LABELS, TRADE_REQUESTS
 from tapewire.session import build_session
 from tapewire.sources import feeds
 from tapewire.sources.database import Database
@@ -64,6 +67,10 @@ class Invocation:
         source = Warehouse(self.spark, self.options.from_warehouse or self.options.warehouse)
         return source.trade_archive.read(), source.news_archive.read()
 
+    def deliver(self, result: DataFrame) -> DataFrame | None:
+        """Write a result where the options say, or else hand it on to be shown."""
+        return result.write.parquet(self.options.output) if self.options.output else result
+
     def stream(self, writer: DataStreamWriter) -> None:
         """Catch up once, or keep running until the process is interrupted or terminated."""
         if self.options.once:
@@ -152,6 +159,35 @@ def _compact(run: Invocation) -> None:
     recovery.compact_trade_archive(run.warehouse, run.archives[0], run.options.dates)
 
 
+def _compact_raw(run: Invocation) -> None:
+    """Merge the small files of the raw trade table's ended dates, in place."""
+    maintenance.compact_raw_trades(run.warehouse, run.options.as_of, run.options.file_bytes)
+
+
+def _recover_quarantine(run: Invocation) -> DataFrame:
+    """Put quarantined trades through ingestion again, under today's watchlist."""
+    respell = trade_feed.tidied if run.options.tidy_symbols else trade_feed.as_spelled
+    outcomes = maintenance.recover_quarantine(run.warehouse, run.watchlist, respell, run.settings)
+    return outcomes.groupBy("outcome").count()
+
+
+def _backfill_archives(run: Invocation) -> None:
+    """Add what the raw tables hold and the archives lack."""
+    maintenance.backfill_archives(run.warehouse)
+
+
+def _audit_archive(run: Invocation) -> DataFrame:
+    """Count the archived articles by whether they would restore the stored ones."""
+    verdicts = news_feed.archive_verdicts(run.archives[1], run.warehouse.raw_news.read())
+    return verdicts.groupBy("verdict").count()
+
+
+def _read_ranges(run: Invocation) -> DataFrame | None:
+    """Fetch the stored trades of many symbols and time ranges."""
+    requests = run.spark.read.load(run.options.requests, run.options.format, TRADE_REQUESTS)
+    return run.deliver(read_ranges(run.warehouse, requests))
+
+
 def _build(run: Invocation) -> DataFrame:
     """Take both landed feeds through ingestion and curation."""
     frames = feeds.landed_frames(run.spark, run.options.frames, run.options.format)
@@ -184,24 +220,26 @@ def _sql(run: Invocation) -> DataFrame:
 
 def _query(run: Invocation) -> DataFrame | None:
     """Run a ready-made query over a folder of exported tables."""
-    result = ready_made_queries()[run.options.name](run.spark, run.options.data)
-    return result.write.parquet(run.options.output) if run.options.output else result
+    query = ready_made_queries()[run.options.name]
+    options = parse_options(query, run.options.set)
+    if overrides := _setting_overrides(run.options):
+        if "settings" not in (query.__kwdefaults__ or {}):
+            raise ValueError(f"{query.__name__} takes no settings")
+        options["settings"] = dataclasses.replace(query.__kwdefaults__["settings"], **overrides)
+    return run.deliver(query(run.spark, run.options.data, **options))
 
 
-def _moment(text: str) -> datetime:
-    return as_utc(datetime.fromisoformat(text))
+_moment, _hours = partial(parse_value, datetime), partial(parse_value, timedelta)
 
 
-def _hours(text: str) -> timedelta:
-    return timedelta(hours=float(text))
+def _setting_overrides(options: argparse.Namespace) -> dict[str, object]:
+    given = {field.name: getattr(options, field.name, None) for field in dataclasses.fields(Settings)}
+    return {name: value for name, value in given.items() if value is not None}
 
 
-def _job_options() -> argparse.ArgumentParser:
-    job = argparse.ArgumentParser(add_help=False)
-    job.add_argument("warehouse", help="root folder of the tables")
-    job.add_argument("--history", help="export whose raw tables count as stored already")
-    job.add_argument("--as-of", type=_moment, default=datetime.now(UTC), help="run time, by default now")
-    settings = job.add_argument_group("settings, which override the environment")
+def _setting_options() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    settings = parser.add_argument_group("settings, which override the environment")
     settings.add_argument("--symbols", type=lambda text: tuple(text.split(",")))
     for name in ("flush-seconds", "bar-minutes", "pre-minutes", "post-minutes", "stale-minutes"):
         settings.add_argument(f"--{name}", type=int, metavar="N")
@@ -209,6 +247,14 @@ def _job_options() -> argparse.ArgumentParser:
         settings.add_argument(f"--{name}", type=_hours, metavar="HOURS")
     for name in ("align-cutoff", "require-complete"):
         settings.add_argument(f"--{name}", action=argparse.BooleanOptionalAction)
+    return parser
+
+
+def _job_options() -> argparse.ArgumentParser:
+    job = argparse.ArgumentParser(add_help=False, parents=[_setting_options()])
+    job.add_argument("warehouse", help="root folder of the tables")
+    job.add_argument("--history", help="export whose raw tables count as stored already")
+    job.add_argument("--as-of", type=_moment, default=datetime.now(UTC), help="run time, by default now")
     return job
 
 
@@ -237,6 +283,10 @@ def _parser() -> argparse.ArgumentParser:
         "--json-type": {"help": "type of the database's JSON columns, such as JSONB"},
         "--model": {"required": True, "help": "folder of the model"},
         "--labels": {"help": "Parquet table of readers' labels"},
+        "--file-bytes": {"type": int, "default": maintenance.FILE_BYTES, "help": "size of a merged file"},
+        "--tidy-symbols": {"action": "store_true", "help": "trim symbols and raise them to upper case"},
+        "--requests": {"required": True, "help": "table of symbol, from_time and through_time"},
+        "--output": {"help": "new folder for the result; without it the first rows are shown"},
         "statement": {"help": "Spark SQL"},
     }
 
@@ -259,16 +309,26 @@ def _parser() -> argparse.ArgumentParser:
     job(_restore, *archives)
     job(_replay, *archives, "--dates")
     job(_compact, *archives, "--dates")
+    job(_compact_raw, "--file-bytes")
+    job(_recover_quarantine, "--tidy-symbols")
+    job(_backfill_archives)
+    job(_audit_archive, *archives)
+    job(_read_ranges, "--requests", "--format", "--output")
     job(_build, "--frames", "--responses", "--format")
     job(_sync, "--url", "--json-type", "--backfill")
     job(_sentiment, "--model", "--labels")
     job(_sql, "statement")
 
-    query = commands.add_parser("query", help=_query.__doc__, description=_query.__doc__)
+    query = commands.add_parser(
+        "query", parents=[_setting_options()], help=_query.__doc__, description=_query.__doc__
+    )
     query.set_defaults(handler=_query)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="%(choices)s")
     query.add_argument("data", help="folder of exported tables")
-    query.add_argument("--output", help="new folder for the result; without it the first rows are shown")
+    query.add_argument("--output", **options["--output"])
+    query.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a time, width or threshold"
+    )
     return parser
 
 
@@ -277,9 +337,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tapewire").setLevel(logging.INFO)
-    given = {field.name: getattr(options, field.name, None) for field in dataclasses.fields(Settings)}
-    overrides = {name: value for name, value in given.items() if value is not None}
-    settings = dataclasses.replace(Settings.from_environment(os.environ), **overrides)
+    settings = dataclasses.replace(Settings.from_environment(os.environ), **_setting_overrides(options))
     result = options.handler(Invocation(spark or build_session(), options, settings))
     if result is not None:
         result.show(truncate=False)

@@ -28,9 +28,13 @@ def _since_epoch(moment: datetime, unit: timedelta) -> int:
     return (as_utc(moment) - _EPOCH) // unit
 
 
+def epoch_micros(moment: datetime) -> int:
+    return _since_epoch(moment, MICRO)
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal."""
-    return F.timestamp_micros(F.lit(_since_epoch(moment, MICRO)))
+    return F.timestamp_micros(F.lit(epoch_micros(moment)))
 
 
 def shift(time: Column | str, by: timedelta) -> Column:
@@ -84,6 +88,14 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(F.call_function("div", midnight, F.lit(DAY // MICRO)))
 
 
+def utc_clock(time: Column | str) -> list[Column]:
+    """The whole hours, minutes and seconds that a UTC clock shows."""
+    return [
+        F.call_function("div", F.pmod(F.unix_micros(time), F.lit(whole // MICRO)), F.lit(unit // MICRO))
+        for whole, unit in ((DAY, HOUR), (HOUR, MINUTE), (MINUTE, SECOND))
+    ]
+
+
 def time_on(date: Column | str, after_midnight: timedelta) -> Column:
     """The instant that lies `after_midnight` into a UTC date."""
     midnight = F.unix_date(date).cast("bigint") * (DAY // MICRO)

@@ -6,6 +6,8 @@ bad element doesn't cost its neighbours.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,10 +81,16 @@ def members(document: Column | str) -> Column:
     return F.try_variant_get(document, "$", "map<string,variant>")
 
 
-def with_member(document: Column | str, name: str, value: Column) -> Column:
-    """JSON text of an object with one field set. Non-ASCII text stays unescaped."""
-    others = F.map_filter(members(document), lambda key, _: key != name)
-    return F.to_json(F.map_concat(others, F.create_map(F.lit(name), value.cast("variant"))))
+def with_members(document: Column | str, values: Mapping[str, Column]) -> Column:
+    """JSON text of an object with some fields set. Non-ASCII text stays unescaped.
+
+    Anything but an object counts as an empty one.
+    """
+    given = F.map_from_arrays(
+        F.lit(list(values)), F.array(*[value.cast("variant") for value in values.values()])
+    )
+    others = F.map_filter(members(document), lambda key, _: ~key.isin(*values))
+    return F.to_json(F.coalesce(F.map_concat(others, given), given))
 
 
 def json_type(value: Column | str) -> Column:

@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewire import runtime
-from tapewire.functions.times import shift, utc_date
 from tapewire.operators.ordered import top_per_group
 
 
@@ -19,34 +16,6 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return top_per_group(rows, key, order, 1, "_place").drop("_place")
 
 
-@dataclass(frozen=True)
-class Extent:
-    """How many rows a batch has, and which dates and times it touches."""
-
-    rows: int
-    dates: list[str]
-    first_micros: int | None
-    last_micros: int | None
-
-    @classmethod
-    def of(
-        cls, rows: DataFrame, time: str, before: timedelta = timedelta(), after: timedelta = timedelta()
-    ) -> Extent:
-        """The extent of rows that each reach from `before` their time to `after` it."""
-        first, last = shift(time, -before), shift(time, after)
-        spans = F.collect_set(F.struct(utc_date(first).alias("first"), utc_date(last).alias("last")))
-        dates = F.flatten(F.transform(spans, lambda span: F.sequence(span.first, span.last)))
-        ends = F.unix_micros(F.min(first)), F.unix_micros(F.max(last))
-        return cls(*rows.agg(F.count("*"), F.array_distinct(dates).cast("array<string>"), *ends).first())
-
-    def covers(self, time: str) -> Column:
-        """A filter for the batch's time range that a Parquet scan can use."""
-        if not self.rows:
-            return F.lit(False)
-        first, last = (F.timestamp_micros(F.lit(end)) for end in (self.first_micros, self.last_micros))
-        return F.col(time).between(first, last)
-
-
 def first_unseen(
     rows: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str], row_count: int
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tapewire.config import DEFAULTS, Settings
 from tapewire.functions.amounts import to_volume, volume_change_pct, vwap, vwap_change_pct
 from tapewire.functions.times import HOUR, MINUTE, ceil_time, instant, micros_between
-from tapewire.operators.dedup import Extent
+from tapewire.operators.extent import Extent
 from tapewire.operators.intervals import span_totals, trades_in_span
 from tapewire.operators.ordered import numbered
 from tapewire.operators.ticks import Span
@@ -102,7 +102,7 @@ def windows_as_first_built(news: DataFrame, trades: DataFrame, settings: Setting
 
 
 def trades_needed(news: DataFrame, settings: Settings = DEFAULTS) -> Extent:
-    """The dates and times that the articles' windows touch."""
+    """The symbols and times that the articles' windows touch."""
     return Extent.of(news, "published_at", settings.pre_minutes * MINUTE, settings.post_minutes * MINUTE)
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewire.functions.aggregates import trade_sums
-from tapewire.functions.times import HOUR, MICRO, SECOND, floor_micros, shift
-from tapewire.operators.ordered import SLICE
+from tapewire.functions.times import HOUR, MICRO, MINUTE, SECOND, floor_micros, shift
+from tapewire.operators.ordered import SLICE, running
 from tapewire.operators.ticks import Span, cells, micros_array, ticks_between
+from tapewire.runtime import broadcast_if_small
 
 SUMS = ("trade_count", "volume", "notional")
 
@@ -88,6 +89,33 @@ def trades_in_span(anchors: DataFrame, trades: DataFrame, time: str, span: Span)
     )
 
 
+def trades_in_ranges(trades: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The trades in any `symbol, from_time, through_time`, with how many `requests` hold each.
+
+    That number is the ranges begun less those ended, so no trade is paired with a range.
+    """
+    hulls = ranges.groupBy("symbol").agg(
+        F.min("from_time").alias("_first"), F.max("through_time").alias("_last")
+    )
+    time = F.col("trade_timestamp")
+    near = trades.join(broadcast_if_small(hulls), "symbol").where(
+        time.between(F.col("_first"), F.col("_last"))
+    )
+    # At one instant, ranges begin before its trades and end after them.
+    edges = F.stack(F.lit(2), "from_time", F.lit(-1), "through_time", F.lit(1)).alias(
+        "trade_timestamp", "_turn"
+    )
+    steps = ranges.select("symbol", edges).groupBy("symbol", "trade_timestamp", "_turn").count()
+    rows = (
+        near.withColumn("_turn", F.lit(0))
+        .unionByName(steps, allowMissingColumns=True)
+        .withColumn(SLICE, floor_micros(F.unix_micros(time), MINUTE))
+    )
+    held = {"requests": (F.sum, -F.col("_turn") * F.col("count"))}
+    counted = running(rows, ["symbol"], ["trade_timestamp", "_turn"], held)
+    return counted.where("_turn = 0 AND requests > 0").select(*trades.columns, "requests")
+
+
 def with_island(ranges: DataFrame, first: str, last: str, gap: timedelta) -> DataFrame:
     """Add `island`, shared by a symbol's time ranges that follow one another within `gap`.
 

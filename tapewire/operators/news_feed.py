@@ -9,7 +9,7 @@ from tapewire.functions import variants
 from tapewire.functions.aggregates import totals
 from tapewire.functions.times import from_epoch_seconds, utc_date
 from tapewire.operators.dedup import first_per_key
-from tapewire.runtime import spread
+from tapewire.runtime import checkpointed, spread
 from tapewire.schemas import MAX_CATEGORY, MAX_SOURCE, MAX_SYMBOL
 
 # Order of arrival: the poll, the response, then the place in it.
@@ -77,7 +77,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
 def with_raw_json(copies: DataFrame) -> DataFrame:
     """Add the whole article as JSON text, tagged with the symbol it was fetched for."""
-    tagged = variants.with_member("article", SYMBOL_FIELD, F.col("symbol"))
+    tagged = variants.with_members("article", {SYMBOL_FIELD: F.col("symbol")})
     return copies.withColumn("raw_json", tagged)
 
 
@@ -143,6 +143,45 @@ def earliest_archived(parsed: DataFrame, watchlist: DataFrame) -> DataFrame:
     return first_per_key(usable, ["article_id"], order)
 
 
+def unarchived(stored: DataFrame, entries: DataFrame) -> DataFrame:
+    """The stored articles whose id no readable entry has, ready to be archived.
+
+    The stored columns overrule `raw_json`, so the body restores the article even without it.
+    """
+    fields = {
+        "id": F.col("article_id"), "datetime": F.unix_seconds("published_at"), SYMBOL_FIELD: F.col("symbol")
+    }
+    fields |= {name: F.col(name) for name in ("headline", *OPTIONAL_TEXT)}
+    missing = stored.join(parse_archive(entries).select("article_id").distinct(), "article_id", "left_anti")
+    return variants.with_parsed_json(missing, "raw_json", "article").select(
+        "article_id",
+        "symbol",
+        F.col("ingested_at").alias("polled_at"),
+        utc_date("ingested_at").alias("ingest_date"),
+        variants.with_members("article", fields).alias("raw_json"),
+    )
+
+
+def archive_verdicts(entries: DataFrame, stored: DataFrame) -> DataFrame:
+    """Whether each entry fits the raw table and agrees with the stored article, or else why not."""
+    verdict = F.when(F.col("reason") == "unreadable_body", "unreadable").when(~is_complete(), F.col("reason"))
+    for name, most in ((SYMBOL_FIELD, MAX_SYMBOL), ("source", MAX_SOURCE), ("category", MAX_CATEGORY)):
+        too_long = F.length(variants.string_field("article", name)) > most
+        verdict = verdict.when(too_long, f"{name.lstrip('_')}_too_long")
+    content = F.struct("headline", "published_at")
+    judged = parse_archive(entries).select(
+        "object_key", "article_id", verdict.alias("fault"), content.alias("own")
+    )
+    known = stored.select("article_id", F.col("symbol").alias("stored_symbol"), content.alias("stored"))
+    agreement = F.when(F.isnull("stored"), "not_stored").when(F.col("own") != F.col("stored"), "differs")
+    return judged.join(known, "article_id", "left").select(
+        "object_key",
+        "article_id",
+        F.coalesce("fault", agreement.otherwise("matches")).alias("verdict"),
+        "stored_symbol",
+    )
+
+
 def _with_is_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     known = stored.select("article_id", F.lit(True).alias("is_stored"))
     return rows.join(known, "article_id", "left").fillna({"is_stored": False})
@@ -151,7 +190,7 @@ def _with_is_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
 def poll_counts(responses: DataFrame, stored: DataFrame) -> DataFrame:
     """Per poll and symbol, how many articles came, were kept, and were inserted or skipped."""
     # After this step an article has one row per poll and symbol, however often it was sent.
-    sightings = (
+    sightings = checkpointed(
         parse_responses(responses)
         .groupBy("article_id", "polled_at", "symbol")
         .agg(
@@ -164,10 +203,13 @@ def poll_counts(responses: DataFrame, stored: DataFrame) -> DataFrame:
     first_seq = F.min("first.seq").over(Window.partitionBy("article_id", "polled_at"))
     fits = F.col("is_kept") & reason.isNull()
     first_fit = F.min(F.when(fits, F.col("polled_at"))).over(Window.partitionBy("article_id"))
+    # Rows without an id are only counted. In the windows, all of history's would meet in one task.
+    has_id = F.col("article_id").isNotNull()
     return (
-        _with_is_stored(sightings.repartition("article_id"), stored)
+        _with_is_stored(sightings.where(has_id).repartition("article_id"), stored)
         .withColumn("is_kept", (F.col("first.seq") == first_seq) & is_complete(reason))
         .withColumn("is_new", fits & (F.col("polled_at") == first_fit) & ~F.col("is_stored"))
+        .unionByName(sightings.where(~has_id), allowMissingColumns=True)
         .groupBy("polled_at", "symbol")
         .agg(
             *totals("responses", "received"),

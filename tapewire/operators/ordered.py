@@ -32,12 +32,13 @@ def literal(values: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), data_type)
 
 
-def cut_points(rows: DataFrame, order: Sequence[str]) -> list[tuple[int, ...]]:
+def cut_points(rows: DataFrame, order: Sequence[str], at_most: int | None = None) -> list[tuple[int, ...]]:
     """Positions that cut `rows` into slices of about equal size.
 
     They come from a sample of bounded size. A poor sample costs balance, never correctness.
+    Knowing that there are `at_most` so many rows saves counting them.
     """
-    count = rows.count()
+    count = at_most or rows.count()
     parallelism = rows.sparkSession.sparkContext.defaultParallelism
     slices = min(max(count // _ROWS_PER_SLICE, 4 * parallelism), _MOST_SLICES)
     share = min(1.0, slices * _SAMPLES_PER_SLICE / max(count, 1))
@@ -126,9 +127,11 @@ def running(
     )
 
 
-def numbered(rows: DataFrame, order: Sequence[str], name: str, *, after: int = 0) -> tuple[DataFrame, int]:
+def numbered(
+    rows: DataFrame, order: Sequence[str], name: str, *, after: int = 0, at_most: int | None = None
+) -> tuple[DataFrame, int]:
     """Number all rows along a unique `order`, from `after + 1` on, and tell how many there are."""
-    cuts = cut_points(rows, order)
+    cuts = cut_points(rows, order, at_most)
     sliced = with_slices(rows, order, cuts)
     sizes = dict(sliced.groupBy(SLICE).count().collect())
     offsets = list(accumulate((sizes.get(n, 0) for n in range(len(cuts))), initial=after))

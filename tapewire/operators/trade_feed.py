@@ -5,6 +5,8 @@ Parsing and validation need no shuffle, and apply alike to batches and streams.
 
 from __future__ import annotations
 
+import string
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +16,8 @@ from tapewire.functions import variants
 from tapewire.functions.aggregates import totals
 from tapewire.functions.amounts import to_price, to_volume
 from tapewire.functions.times import from_epoch_millis, next_flush
-from tapewire.operators.dedup import Extent, first_unseen
+from tapewire.operators.dedup import first_unseen
+from tapewire.operators.extent import Extent
 from tapewire.runtime import broadcast_if_small, checkpointed, spread
 from tapewire.schemas import MAX_SYMBOL, TRADE_KEY
 
@@ -53,17 +56,27 @@ def reject_reason() -> Column:
     )
 
 
-def parse_frames(frames: DataFrame) -> DataFrame:
+def as_spelled(symbol: Column) -> Column:
+    return symbol
+
+
+def tidied(symbol: Column) -> Column:
+    """A symbol without surrounding spaces, and with a to z in upper case."""
+    return F.translate(F.trim(symbol), string.ascii_lowercase, string.ascii_uppercase)
+
+
+def parse_frames(frames: DataFrame, respell: Callable[[Column], Column] = as_spelled) -> DataFrame:
     """One row per trade as sent, at `pos` in its frame, with the `reason` if it is refused.
 
     A frame without trades keeps one row whose `pos` is null, so that it can be accounted for.
+    Symbols go through `respell` before they are judged.
     """
     elements = open_frames(frames).select(
         "seq", "received_at", "unreadable", F.posexplode_outer("data").alias("pos", "element")
     )
     typed = variants.with_columns_once(
         elements,
-        symbol=variants.string_field("element", "s"),
+        symbol=respell(variants.string_field("element", "s")),
         price=variants.number_field("element", "p"),
         volume=variants.number_field("element", "v"),
         epoch_millis=variants.integer_field("element", "t"),
@@ -75,6 +88,15 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     return variants.with_columns_once(cleaned, reason=reject_reason())
 
 
+def with_untracked_refused(parsed: DataFrame, watchlist: DataFrame | None) -> DataFrame:
+    """Add `is_tracked`, and the reason "untracked" where nothing else speaks against a trade."""
+    if watchlist is None:
+        return parsed.withColumn("is_tracked", F.lit(True))
+    listed = watchlist.select("symbol", F.lit(True).alias("is_tracked")).distinct()
+    reason = F.coalesce("reason", F.when(F.isnull("is_tracked"), "untracked"))
+    return parsed.join(broadcast_if_small(listed), "symbol", "left").withColumn("reason", reason)
+
+
 def without_valid_text(parsed: DataFrame) -> DataFrame:
     """Forget the JSON of accepted trades, which is most of a parsed row's size."""
     return parsed.withColumn("element", F.when(F.col("reason").isNotNull(), F.col("element")))
@@ -93,6 +115,23 @@ def rejects(parsed: DataFrame) -> DataFrame:
     )
 
 
+def parse_quarantined(
+    entries: DataFrame, watchlist: DataFrame | None, respell: Callable[[Column], Column]
+) -> DataFrame:
+    """Judge `rejects` anew, each trade as a frame of its own, beside its `earlier_reason`."""
+    framed = F.concat(F.lit('{"type":"trade","data":['), "payload", F.lit("]}"))
+    frames = entries.select(
+        F.struct(*ARRIVAL, "payload", F.col("reason").alias("earlier_reason")).alias("seq"),
+        "received_at",
+        F.when(F.col("pos") < 0, F.col("payload")).otherwise(framed).alias("value"),
+    )
+    judged = with_untracked_refused(parse_frames(frames, respell), watchlist).drop("pos", "element")
+    # A time sent as 5.0 was kept as 5, and must not pass for the integer that it wasn't.
+    stands = F.isnotnull("unreadable") | (F.col("earlier_reason") == "bad_time")
+    reason = F.when(stands, F.col("earlier_reason")).otherwise(F.col("reason"))
+    return judged.select("seq.*", *judged.drop("seq").columns).withColumn("reason", reason)
+
+
 def as_sent(parsed: DataFrame, flush_interval: timedelta) -> DataFrame:
     """The well-formed trades, neither rounded nor deduplicated, with the time of their flush."""
     return (
@@ -116,16 +155,26 @@ def tracked(rows: DataFrame, watchlist: DataFrame | None) -> DataFrame:
     return rows.join(broadcast_if_small(watchlist.select("symbol")), "symbol", "left_semi")
 
 
+def unarchived(stored: DataFrame, archived: DataFrame) -> DataFrame:
+    """The stored trades that no archived one equals after rounding, as the archive would hold them."""
+    amounts = ("price", "volume")
+    rounded = {f"rounded_{name}": F.col(name).try_cast("decimal(38,4)") for name in amounts}
+    sent = stored.withColumns({name: F.col(name).cast("double") for name in amounts})
+    return (
+        sent.withColumns(rounded)
+        .join(archived.withColumns(rounded), ["symbol", "trade_timestamp", *rounded], "left_anti")
+        .select("id", *TRADE_KEY, "conditions", F.col("ingested_at").alias("flushed_at"))
+    )
+
+
 def flush_counts(
     frames: DataFrame, watchlist: DataFrame, stored: DataFrame, flush_interval: timedelta
 ) -> DataFrame:
     """Per flush, how many trades came, were kept or dropped, and were inserted or skipped."""
-    listed = watchlist.select("symbol", F.lit(True).alias("is_tracked")).distinct()
-    kept = F.col("is_tracked") & F.col("reason").isNull()
+    kept = F.col("reason").isNull()
     # Dropped trades and empty frames have no key, and so fold into one row per flush.
     copies = checkpointed(
-        parse_frames(frames)
-        .join(broadcast_if_small(listed), "symbol", "left")
+        with_untracked_refused(parse_frames(frames), watchlist)
         .withColumns({"price": to_price("price"), "volume": to_volume("volume")})
         .groupBy(
             next_flush("received_at", flush_interval).alias("flushed_at"),

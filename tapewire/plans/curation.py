@@ -13,9 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewire.config import DEFAULTS, Settings
-from tapewire.functions.times import MINUTE, as_utc, bar_start, bar_start_of, instant, utc_date
+from tapewire.functions.times import (
+    DAY,
+    MICRO,
+    MINUTE,
+    as_utc,
+    bar_start,
+    bar_start_of,
+    floor_time,
+    instant,
+    utc_date,
+)
 from tapewire.operators import bars, daily, event_windows
-from tapewire.operators.dedup import Extent
+from tapewire.operators.extent import Extent
 from tapewire.operators.quality import known_at
 from tapewire.plans.monitoring import check_quality
 from tapewire.runtime import checkpointed, run_together
@@ -43,7 +53,7 @@ def refresh_bars(
 
 
 def append_news_windows(warehouse: Warehouse, as_of: datetime, settings: Settings = DEFAULTS) -> None:
-    """Add a window for each article that has none, reading only the trade dates they touch."""
+    """Add a window for each article that has none, reading only the hours of trades they touch."""
     news = known_at(warehouse.raw_news.read(), as_of).select("id", "symbol", "published_at")
     if settings.require_complete:
         news = news.where(event_windows.has_settled(as_of, settings))
@@ -100,14 +110,13 @@ def absorb_late_rows(
     This catches what arrived too late for the lookbacks, and reads only the dates concerned.
     """
     new_trades, new_articles = (
-        known_at(raw.read(), as_of).where(F.col("ingested_at") > instant(since))
-        for raw in warehouse.raw_tables
+        known_at(raw.written_since(since + MICRO), as_of) for raw in warehouse.raw_tables
     )
     start = bar_start("trade_timestamp", settings.bar_minutes).alias("window_start")
     touched_bars = checkpointed(new_trades.select("symbol", start).distinct())
     touched = touched_bars.union(new_articles.select("symbol", "published_at")).toDF("symbol", "time")
-    dates = Extent.of(touched, "time").dates
-    trades, news = (known_at(raw.in_folders(dates), as_of) for raw in warehouse.raw_tables)
+    whole_days = Extent.of(touched.withColumn("time", floor_time("time", DAY)), "time", after=DAY - MICRO)
+    trades, news = (known_at(raw.within(whole_days), as_of) for raw in warehouse.raw_tables)
 
     rebuilt_bars = bars.bars(trades, settings.bar_minutes).join(touched_bars, touched_bars.columns, "semi")
     warehouse.trade_summaries.upsert(_stamped(rebuilt_bars, BAR_KEY, as_of))

@@ -31,8 +31,9 @@ def store_frames(
 
     A failure is raised afterwards, and delivering the frames again completes the work.
     """
-    parsed = checkpointed(trade_feed.without_valid_text(trade_feed.parse_frames(frames)))
-    sent = trade_feed.tracked(trade_feed.as_sent(parsed, settings.flush_interval), watchlist)
+    judged = trade_feed.with_untracked_refused(trade_feed.parse_frames(frames), watchlist)
+    parsed = checkpointed(trade_feed.without_valid_text(judged))
+    sent = trade_feed.as_sent(parsed.where("is_tracked"), settings.flush_interval)
     run_together(
         warehouse.spark,
         table=lambda: insert_trades(warehouse, sent),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewire import Dataset
-from tapewire.operators import audits, sketches
+from tapewire.operators import audits, news_feed, sketches
 
 
 def ingestion_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +24,12 @@ def out_of_order_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.arrival_disorder(Dataset(spark, data_dir).trades)
 
 
+def news_archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each archived article would restore the stored one, or else why not."""
+    data = Dataset(spark, data_dir)
+    return news_feed.archive_verdicts(data.archived_news, data.news)
+
+
 def archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the trade table and its archive differ."""
     data = Dataset(spark, data_dir)

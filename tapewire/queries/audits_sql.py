@@ -1,6 +1,14 @@
 """What the audits return, in DuckDB SQL."""
 
-from tapewire.queries.shared_sql import ARCHIVED_TRADES, CLOSE, NEWS, TRADES, floor_to
+from tapewire.queries.shared_sql import (
+    ARCHIVED_NEWS,
+    ARCHIVED_TRADES,
+    CLOSE,
+    NEWS,
+    TRADES,
+    floor_to,
+    json_string,
+)
 
 INGESTION_LATENCY = f"""
 WITH {TRADES}, {NEWS},
@@ -72,3 +80,17 @@ SELECT symbol, window_start, last_refresh, count(*) FILTER (in_time) AS stored_c
     count(*) AS true_count, coalesce(sum(volume) FILTER (in_time), 0) AS stored_volume,
     sum(volume) AS true_volume, {CLOSE} FILTER (in_time) AS stored_close, {CLOSE} AS true_close
 FROM judged GROUP BY ALL HAVING stored_count <> true_count"""
+
+NEWS_ARCHIVE_AUDIT = f"""
+WITH {ARCHIVED_NEWS}, {NEWS}
+SELECT object_key, e.article_id,
+    CASE WHEN json_type(article) IS DISTINCT FROM 'OBJECT' THEN 'unreadable'
+        WHEN reason <> 'too_long' THEN reason
+        WHEN length({json_string("article", "_symbol")}) > 10 THEN 'symbol_too_long'
+        WHEN length({json_string("article", "source")}) > 100 THEN 'source_too_long'
+        WHEN length({json_string("article", "category")}) > 50 THEN 'category_too_long'
+        WHEN n.id IS NULL THEN 'not_stored'
+        WHEN e.headline <> n.headline OR e.published_at <> n.published_at THEN 'differs'
+        ELSE 'matches' END AS verdict,
+    n.symbol AS stored_symbol
+FROM entries e LEFT JOIN news n ON e.article_id = n.article_id"""

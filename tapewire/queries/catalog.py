@@ -1,15 +1,19 @@
-"""Finding the ready-made queries by name."""
+"""Finding the ready-made queries by name, and reading their options from text."""
 
 from __future__ import annotations
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timedelta
+from types import UnionType
+from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
 import tapewire.queries
+from tapewire.functions.times import as_utc
 
 
 def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -21,3 +25,30 @@ def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
             if takes_folder and not name.startswith("_"):
                 found[name] = query
     return found
+
+
+def parse_value(kind: type, text: str) -> object:
+    """Times are ISO and durations are hours. Commas separate a list's items, and colons a pair's."""
+    origin, parts = get_origin(kind), get_args(kind)
+    if origin is UnionType:
+        return parse_value(parts[0], text)
+    if origin is Sequence:
+        return [parse_value(parts[0], item) for item in text.split(",")]
+    if origin is tuple:
+        return tuple(parse_value(*pair) for pair in zip(parts, text.split(":"), strict=True))
+    if kind is datetime:
+        return as_utc(datetime.fromisoformat(text))
+    if kind is timedelta:
+        return timedelta(hours=float(text))
+    return date.fromisoformat(text) if kind is date else kind(text)
+
+
+def parse_options(query: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, object]:
+    """A query's keyword arguments from texts like `limit=3`."""
+    kinds, options = get_type_hints(query), {}
+    known = sorted(set(query.__kwdefaults__ or ()) - {"settings"})
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in known:
+            raise ValueError(f"{query.__name__} has no option {name!r}; it has {known}")
+        options[name] = parse_value(kinds[name], text)
+    return options

@@ -12,7 +12,7 @@ from tapewire.functions.times import MINUTE, bar_start, shift, utc_date
 from tapewire.operators import news_feed, trade_feed
 from tapewire.operators.bars import bar_totals
 from tapewire.schemas import VOLUME
-from tapewire.sources.archives import object_key
+from tapewire.sources.archives import flush_key, object_key
 
 
 def time_bucket(spark: SparkSession, data_dir: str, *, minutes: int = DEFAULTS.bar_minutes) -> DataFrame:
@@ -52,14 +52,11 @@ def epoch_seconds_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where in the archive each stored article was first filed."""
-    date = utc_date("ingested_at")
-    return Dataset(spark, data_dir).news.select(
-        "article_id",
-        date.alias("ingest_date"),
-        "symbol",
-        object_key(date, "symbol", "article_id").alias("object_key"),
-    )
+    """Where in the archives each stored trade and article was first filed."""
+    data, date = Dataset(spark, data_dir), utc_date("ingested_at")
+    trades = data.trades.select(F.lit("trades"), "id", date, "symbol", flush_key("ingested_at"))
+    articles = data.news.select(F.lit("news"), "id", date, "symbol", object_key(date, "symbol", "article_id"))
+    return trades.union(articles).toDF("feed", "id", "ingest_date", "symbol", "object_key")
 
 
 def safe_divide(spark: SparkSession, data_dir: str) -> DataFrame:

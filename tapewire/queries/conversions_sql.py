@@ -2,6 +2,8 @@
 
 from tapewire.queries.shared_sql import (
     ARCHIVED_TRADES,
+    ARTICLE_KEY,
+    FLUSH_KEY,
     FRAMES,
     NEWS,
     RESPONSES,
@@ -29,10 +31,10 @@ EPOCH_SECONDS_TO_TIMESTAMP = f"""
 WITH {RESPONSES} SELECT seq, pos, epoch_seconds, published_at FROM copies"""
 
 ARCHIVE_PARTITION_KEYS = f"""
-WITH {NEWS}
-SELECT article_id, CAST(ingested_at AS DATE) AS ingest_date, symbol,
-    concat_ws('/', 'raw/news', ingest_date, symbol, article_id || '.json') AS object_key
-FROM news"""
+WITH {TRADES}, {NEWS}
+SELECT 'trades' AS feed, id, CAST(ingested_at AS DATE) AS ingest_date, symbol, {FLUSH_KEY} AS object_key
+FROM trades
+UNION ALL SELECT 'news', id, CAST(ingested_at AS DATE), symbol, {ARTICLE_KEY} FROM news"""
 
 SAFE_DIVIDE = f"""
 WITH {TRADES}

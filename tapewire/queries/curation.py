@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tapewire import Dataset, Settings, Warehouse
 from tapewire.config import DEFAULTS
+from tapewire.functions.times import MINUTE
 from tapewire.operators import bars, quality
 from tapewire.operators.quality import known_at
 from tapewire.plans import curation, monitoring
@@ -104,7 +105,7 @@ def curation_run(
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw trade table under its declared schema, with the date it is filed under."""
-    return _warehouse(spark, data_dir).raw_trades.read().drop("seq", "pos")
+    return _warehouse(spark, data_dir).raw_trades.read().drop("seq", "pos", "compaction")
 
 
 def lookback_filter(
@@ -169,9 +170,12 @@ def trade_health_check(
     return monitoring.check_trade_feed(_warehouse(spark, data_dir), checks, settings)
 
 
-def ingestion_health(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+def ingestion_health(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The trades stored in the last few minutes: how many, and the latest."""
-    health = quality.feed_health(Dataset(spark, data_dir).trades, [as_of])
+    lately = _warehouse(spark, data_dir).raw_trades.written_since(as_of - settings.stale_minutes * MINUTE)
+    health = quality.feed_health(lately, [as_of], settings)
     return health.select("trade_count", "latest_trade", "latest_ingested")
 
 
@@ -179,7 +183,7 @@ def stale_feed_alert(
     spark: SparkSession, data_dir: str, *, checks: Sequence[datetime] = HEALTH_CHECKS
 ) -> DataFrame:
     """Whether the feed was stale at each check, and the last trade known by then."""
-    health = quality.feed_health(Dataset(spark, data_dir).trades, checks)
+    health = trade_health_check(spark, data_dir, checks=checks)
     return health.select("as_of", "is_stale", "last_known_trade")
 
 

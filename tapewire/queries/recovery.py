@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewire import Dataset, Settings, Warehouse
-from tapewire.operators import audits
+from tapewire.operators import audits, news_feed
 from tapewire.operators.event_windows import side_statistics
-from tapewire.plans import recovery
+from tapewire.plans import maintenance, recovery
 from tapewire.queries.news_feed import ARTICLE_COLUMNS
 from tapewire.schemas import TRADE_KEY
+from tapewire.sources.archives import flush_key
 
 WIDER_WINDOWS = Settings(pre_minutes=30, post_minutes=120)
 
@@ -66,3 +67,23 @@ def compact_trade_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     recovery.compact_trade_archive(warehouse, Dataset(spark, data_dir).archived_trades)
     return audits.archive_manifest(warehouse.compact_trade_archive.read())
+
+
+def backfill_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give both archives the stored rows that they lack, and list the objects that they gained."""
+    data = Dataset(spark, data_dir)
+    archives = {"archived_trades": data.archived_trades, "archived_news": data.archived_news}
+    warehouse = Warehouse.scratch(spark, trades=data.trades, news=data.news, **archives)
+    maintenance.backfill_archives(warehouse)
+    trades = warehouse.trade_archive.added().select(
+        flush_key("flushed_at"), F.lit("trades"), "trade_timestamp"
+    )
+    entries = news_feed.parse_archive(warehouse.news_archive.added()).select("object_key", "article_id")
+    articles = entries.join(data.news, "article_id")
+    added = trades.union(articles.select("object_key", F.lit("news"), "published_at"))
+    return (
+        added.toDF("object_key", "feed", "time")
+        .groupBy("object_key", "feed")
+        .agg(F.count("*"), F.min("time"), F.max("time"))
+        .toDF("object_key", "feed", "added_rows", "first_time", "last_time")
+    )

@@ -3,12 +3,16 @@
 from tapewire.queries.shared_sql import (
     ARCHIVED_NEWS,
     ARCHIVED_TRADES,
+    ARTICLE_KEY,
     DERIVED,
+    FLUSH_KEY,
     FRAMES,
+    NEWS,
     RESPONSES,
     SIDES,
     TRADES,
     company_days,
+    rounded,
     windows,
 )
 
@@ -39,3 +43,19 @@ SELECT CAST(trade_timestamp AS DATE) AS trade_date, symbol, count(*) AS row_coun
     count(*) FILTER (CAST(flushed_at AS DATE) <> CAST(trade_timestamp AS DATE)) AS moved_rows,
     min(trade_timestamp) AS first_trade, max(trade_timestamp) AS last_trade
 FROM archived GROUP BY ALL"""
+
+_SAME_AMOUNTS = " AND ".join(
+    f"{rounded(f'a.sent_{name}', 30)} = {rounded(f't.{name}::VARCHAR::DOUBLE', 30)}"
+    for name in ("price", "volume")
+)
+
+BACKFILL_ARCHIVES = f"""
+WITH {TRADES}, {NEWS}, {ARCHIVED_TRADES}, {ARCHIVED_NEWS},
+    missing AS (
+        SELECT {FLUSH_KEY} AS object_key, 'trades' AS feed, trade_timestamp AS time
+        FROM trades t ANTI JOIN archived a
+            ON a.symbol = t.symbol AND a.trade_timestamp = t.trade_timestamp AND {_SAME_AMOUNTS}
+        UNION ALL
+        SELECT {ARTICLE_KEY}, 'news', published_at FROM news ANTI JOIN entries USING (article_id))
+SELECT object_key, feed, count(*) AS added_rows, min(time) AS first_time, max(time) AS last_time
+FROM missing GROUP BY ALL"""

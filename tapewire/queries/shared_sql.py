@@ -74,6 +74,9 @@ DERIVED = f"""
     {units("price")} AS p, {units("volume")} AS v, CAST(trade_timestamp AS DATE) AS event_date,
     {floor_to("trade_timestamp", 5)} AS window_start"""
 
+FLUSH_KEY = "strftime(ingested_at, 'raw/trades/%Y-%m-%d/%H%M%S.parquet')"
+ARTICLE_KEY = "concat_ws('/', 'raw/news', CAST(ingested_at AS DATE), symbol, article_id || '.json')"
+
 TRADES = f"""trades AS (
     SELECT *, {DERIVED} FROM (
         SELECT id, symbol, price, volume, {utc("trade_timestamp")} AS trade_timestamp, conditions,
@@ -103,6 +106,8 @@ ARCHIVED_TRADES = f"""archived AS (
         SELECT * FROM archived WHERE reason IS NULL
         QUALIFY id = min(id) OVER (PARTITION BY symbol, trade_timestamp, price, volume))"""
 
+SENT_SYMBOL = json_string("element", "s")
+
 FRAMES = f"""frames AS (
     SELECT seq, {utc("received_at")} AS received_at, value, TRY_CAST(value AS JSON) AS message,
         {floor_to(utc("received_at"), 1)} + INTERVAL 1 MINUTE AS flushed_at
@@ -114,7 +119,7 @@ FRAMES = f"""frames AS (
             WHERE (message ->> '$.type') = 'trade')),
     elements AS (
         SELECT *, {_TRADE_VERDICT} FROM (
-            SELECT *, {json_string("element", "s")} AS symbol, {_json_number("p")} AS sent_price,
+            SELECT *, {SENT_SYMBOL} AS symbol, {_json_number("p")} AS sent_price,
                 {_json_number("v")} AS sent_volume, {json_integer("element", "t")} AS epoch_millis,
                 CASE WHEN epoch_millis <> 0
                     AND epoch_millis BETWEEN -62135596800000 AND 253402300799999

@@ -1,7 +1,7 @@
 """What the trade feed's queries return, in DuckDB SQL."""
 
 from tapewire.queries.news_feed_sql import NEWS_INGEST_COUNTS
-from tapewire.queries.shared_sql import ARCHIVED_TRADES, FRAMES, RESPONSES, TRADES
+from tapewire.queries.shared_sql import ARCHIVED_NEWS, ARCHIVED_TRADES, FRAMES, RESPONSES, TRADES
 
 TRADE_FRAME_FILTER = f"""
 WITH {FRAMES}
@@ -27,7 +27,12 @@ SYMBOL_WATCHLIST = f"""
 SELECT symbol, * EXCLUDE (symbol) FROM ({FEED_UNION}) WHERE symbol IN (SELECT symbol FROM watchlist)"""
 
 SCHEMA_CONFORM = f"""
-WITH {ARCHIVED_TRADES} SELECT id AS archive_id, symbol, price, volume, reason FROM archived"""
+WITH {ARCHIVED_TRADES}, {ARCHIVED_NEWS}
+SELECT 'trades' AS feed, CAST(id AS VARCHAR) AS entry, reason, symbol, price, volume FROM archived
+UNION ALL BY NAME
+SELECT 'news' AS feed, object_key AS entry, if(json_type(article) = 'OBJECT', reason, 'unreadable_body')
+    AS reason, symbol, article_id, published_at, source, category
+FROM entries"""
 
 TRADE_DEDUP = f"""
 WITH {ARCHIVED_TRADES}

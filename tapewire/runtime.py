@@ -16,6 +16,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapewire.sources import files
+
 log = logging.getLogger(__name__)
 
 # Most rows of a few narrow columns that may be copied to every executor.
@@ -43,8 +45,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used yet. It lasts until the application ends."""
+    scratch = f"{shared_folder(spark)}/scratch"
+    files.make_temporary_folder(spark, scratch)
+    return f"{scratch}/{label}-{uuid.uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ WATCHLIST = "list_order bigint, symbol string"
 TRADE_FRAMES = "seq bigint, received_at timestamp, value string"
 NEWS_RESPONSES = "seq bigint, polled_at timestamp, symbol string, value string"
 NEWS_LABELS = "article_id bigint, sentiment string"
+TRADE_REQUESTS = "symbol string, from_time timestamp, through_time timestamp"
 NEWS_ARCHIVE = "object_key string, ingest_date date, symbol string, body string"
 
 SENT_TRADE = """

@@ -21,6 +21,11 @@ _PREFERRED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams checkpoint every batch's intermediate results, which Spark should tidy up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Hours of open windows outgrow the heap, so their state is kept on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Jobs repeat the same plans batch after batch, so keep their compiled code and describe them briefly.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",

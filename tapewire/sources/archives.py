@@ -1,10 +1,11 @@
-"""The news archive: JSON Lines in one folder per poll date and symbol."""
+"""Names of archived objects, and the news archive: JSON Lines in a folder per poll date and symbol."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapewire.functions.times import utc_clock, utc_date
 from tapewire.operators.dedup import first_per_key
 from tapewire.sources.tables import Layout, Table
 
@@ -25,11 +26,21 @@ def object_key(date: Column | str, symbol: Column | str, article_id: Column | st
     return F.format_string("raw/news/%s/%s/%d.json", F.concat(date), symbol, article_id)
 
 
+def flush_key(flushed_at: Column | str) -> Column:
+    """The name by which an archived flush of trades is known: its UTC date and time of day."""
+    date = F.concat(utc_date(flushed_at))
+    return F.format_string("raw/trades/%s/%02d%02d%02d.parquet", date, *utc_clock(flushed_at))
+
+
 class NewsArchive:
-    """Holds the latest fetched version of an article for each poll date and symbol."""
+    """Holds the latest fetched version of an article for each poll date and symbol.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    `history` holds earlier entries, which are read in place unless one stored here has their key.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, history: DataFrame | None = None) -> None:
         self._table = Table(spark, path, _LAYOUT)
+        self._history = history
 
     def store(self, articles: DataFrame) -> None:
         """Archive articles that have `ingest_date`, `polled_at` and their `raw_json`.
@@ -58,6 +69,13 @@ class NewsArchive:
 
     def read(self) -> DataFrame:
         """The entries, with the columns of `schemas.NEWS_ARCHIVE`."""
+        own = self.added()
+        if self._history is None:
+            return own
+        return own.unionByName(self._history.join(own, "object_key", "left_anti"))
+
+    def added(self) -> DataFrame:
+        """The entries stored here, without the history."""
         return self._table.read().select(
             object_key("ingest_date", "requested_for", "article_id").alias("object_key"),
             "ingest_date",

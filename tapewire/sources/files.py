@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from contextlib import closing
+from dataclasses import dataclass
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -36,18 +39,48 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def write_number(spark: SparkSession, path: str, number: int) -> None:
+def data_file_sizes(spark: SparkSession, path: str) -> list[int]:
+    """The bytes of each file in a folder that Spark would read."""
     system, location = _locate(spark, path)
-    with closing(system.create(location)) as file:
-        file.writeBytes(f"{number}\n")
+    entries = system.listStatus(location) if system.exists(location) else []
+    return [entry.getLen() for entry in entries if not entry.getPath().getName().startswith((".", "_"))]
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has just made."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
 
 
-def read_number(spark: SparkSession, path: str) -> int | None:
-    """What `write_number` wrote, or None if the file is missing or wasn't written in full."""
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, unless it exists, that is removed when this application ends."""
     system, location = _locate(spark, path)
-    try:
-        with closing(system.open(location)) as file:
-            line = bytes(file.readAllBytes())
-    except Py4JJavaError:
-        return None
-    return int(line) if line.endswith(b"\n") else None
+    if not system.exists(location) and system.mkdirs(location):
+        system.deleteOnExit(location)
+
+
+@dataclass(frozen=True)
+class Note:
+    """A small JSON value in a file of its own."""
+
+    spark: SparkSession
+    path: str
+
+    def write(self, value: Any) -> None:
+        system, location = _locate(self.spark, self.path)
+        with closing(system.create(location)) as file:
+            file.writeBytes(f"{json.dumps(value)}\n")
+
+    def read(self) -> Any:
+        """The value, or None if the file is missing or wasn't written in full."""
+        system, location = _locate(self.spark, self.path)
+        if not system.exists(location):
+            return None
+        try:
+            with closing(system.open(location)) as file:
+                line = bytes(file.readAllBytes())
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() in ("ChecksumException", "EOFException"):
+                return None
+            raise
+        return json.loads(line) if line.endswith(b"\n") else None

@@ -1,13 +1,15 @@
 """Keyed tables in partitioned folders, with inserts and upserts that are safe to repeat.
 
 Every write is one Spark job whose files appear when it commits, so a lost executor leaves
-nothing half written. A table takes one writer at a time.
+nothing half written. Folders are replaced from a staged copy, so a dead application loses nothing
+either: until the next write completes the replacement, readers are served from that copy. A table
+takes one writer at a time.
 """
 
 from __future__ import annotations
 
-import logging
 import secrets
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -16,14 +18,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewire.functions.times import as_utc, instant, utc_date
-from tapewire.operators.dedup import Extent, first_unseen
-from tapewire.operators.ordered import numbered
+from tapewire.functions.times import HOUR, as_utc, epoch_micros, floor_time, instant, utc_date
+from tapewire.operators.extent import Extent
 from tapewire.runtime import checkpointed
 from tapewire.session import configure
 from tapewire.sources import files
 
-log = logging.getLogger(__name__)
+Wanted = Callable[[str], bool]
+
+
+def _any_folder(_: str) -> bool:
+    return True
 
 
 @dataclass(frozen=True)
@@ -31,8 +36,11 @@ class Layout:
     """A table's columns, key and folders.
 
     If `dated_by` names a timestamp, the first folder level is its UTC date, which the table
-    adds by itself. Any other folder level is one of `columns`. Files are sorted by `order` and
-    then by the key.
+    adds by itself. Any other folder level is one of `columns`. Files are sorted by that
+    timestamp's hour if `hourly`, then by `order` and then by the key.
+
+    `stamped_by` names the time at which a row was written, so that new rows can be found without
+    opening old folders. A row is deleted by upserting one that fails the condition `shown`.
     """
 
     columns: str
@@ -42,15 +50,27 @@ class Layout:
     order: tuple[str, ...] = ()
     format: str = "parquet"
     many_folders: bool = False
+    hourly: bool = False
+    stamped_by: str | None = None
+    shown: str = "true"
 
 
 class Table:
-    """A table at `path`, which reads as empty until it is first written."""
+    """A table at `path`, which reads as empty until it is first written.
+
+    `history` holds rows stored before this table existed. They are read in place as part of the
+    table, and are never copied or changed.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, layout: Layout, history: DataFrame | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self.layout = layout
+        self._history = None if history is None else self._conformed(history)
+        self._replacement = files.Note(spark, f"{path}/_replacement")
+        self._latest_stamps = files.Note(spark, f"{path}/_latest_stamps")
 
     @cached_property
     def _empty(self) -> DataFrame:
@@ -70,29 +90,40 @@ class Table:
         """Where the stream that maintains this table keeps its progress. Readers skip it."""
         return f"{self.path}/_checkpoint"
 
+    def _folders(self, root: str) -> dict[str, str]:
+        """The path of each top-level folder by its value."""
+        prefix = f"{self.layout.folders[0]}="
+        names = [name for name in files.names_in(self.spark, root) if name.startswith(prefix)]
+        return {name.removeprefix(prefix): f"{root}/{name}" for name in names}
+
     def exists(self) -> bool:
-        return files.exists(self.spark, self.path)
+        return bool(self._folders(self.path) or self._replacement.read())
 
-    def _scan(self, wanted: Callable[[str], bool] = lambda _: True) -> DataFrame:
+    def _load(self, root: str, wanted: Wanted = _any_folder) -> DataFrame:
         """The rows of the top-level folders whose value is `wanted`. No other is even listed."""
-        prefix = f"{self.layout.folders[0]}="
-        paths = [
-            f"{self.path}/{name}"
-            for name in files.names_in(self.spark, self.path)
-            if name.startswith(prefix) and wanted(name.removeprefix(prefix))
-        ]
+        paths = [path for value, path in self._folders(root).items() if wanted(value)]
         if not paths:
             return self._empty
-        stored = self.spark.read.load(paths, self.layout.format, self._empty.schema, basePath=self.path)
+        stored = self.spark.read.load(paths, self.layout.format, self._empty.schema, basePath=root)
         return stored.select(*self._empty.columns)
 
+    def added(self, wanted: Wanted = _any_folder) -> DataFrame:
+        """The rows written here, without the history."""
+        rows, folders = self._load(self.path, wanted), list(self.layout.folders)
+        if pending := self._replacement.read():
+            staged = self._load(f"{self.path}/{pending['copy']}", wanted)
+            rows = staged.unionByName(rows.join(staged.select(*folders).distinct(), folders, "left_anti"))
+        return rows if rows is self._empty else rows.where(self.layout.shown)
+
+    def _scan(self, wanted: Wanted = _any_folder) -> DataFrame:
+        own = self.added(wanted)
+        if self._history is None:
+            return own
+        return self._history if own is self._empty else self._history.union(own)
+
     def read(self) -> DataFrame:
         return self._scan()
 
-    def in_folders(self, values: Sequence[str]) -> DataFrame:
-        """The rows under the top-level folders with these values."""
-        return self._scan(lambda value: value in values).where(F.col(self.layout.folders[0]).isin(*values))
-
     def since(self, cutoff: datetime | None) -> DataFrame:
         """The rows dated at or after `cutoff`, or all of them without one."""
         if cutoff is None:
@@ -102,17 +133,39 @@ class Table:
         return recent.where(F.col(self.layout.dated_by) >= instant(cutoff))
 
     def within(self, extent: Extent) -> DataFrame:
-        """The rows in the dates and the time range of a batch."""
-        return self.in_folders(extent.dates).where(extent.covers(self.layout.dated_by))
+        """The rows in the time ranges of a batch."""
+        return self._scan(extent.touches).where(extent.covers(self.layout.dated_by))
+
+    def written_since(self, cutoff: datetime) -> DataFrame:
+        """The rows of any date that are stamped at or after `cutoff`."""
+        latest, micros = self._latest_stamps.read() or {}, epoch_micros(cutoff)
+        touched = self._scan(lambda value: latest.get(value, micros) >= micros)
+        return touched.where(F.col(self.layout.stamped_by) >= instant(cutoff))
+
+    def _stamps_of(self, rows: DataFrame) -> dict[str, int]:
+        """Each top-level folder that the rows fall in, with their latest stamp there."""
+        stamp = F.unix_micros(self.layout.stamped_by) if self.layout.stamped_by else F.lit(0)
+        by_folder = self._conformed(rows).groupBy(F.col(self.layout.folders[0]).cast("string"))
+        return dict(by_folder.agg(F.coalesce(F.max(stamp), F.lit(0))).collect())
+
+    def _note_stamps(self, stamps: dict[str, int]) -> None:
+        """Note stamps ahead of their rows. A lost note is rebuilt from the table."""
+        if not self.layout.stamped_by:
+            return
+        noted = self._latest_stamps.read() or (self._stamps_of(self.added()) if self.exists() else {})
+        raised = {value: max(stamp, noted.get(value, stamp)) for value, stamp in stamps.items()}
+        self._latest_stamps.write(noted | raised)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, tasks: int | None = None) -> None:
         layout, rows = self.layout, self._conformed(rows)
-        order = list(dict.fromkeys([*layout.folders, *layout.order, *layout.key]))
+        hour = [floor_time(layout.dated_by, HOUR)] if layout.hourly else []
+        rest = [name for name in dict.fromkeys([*layout.order, *layout.key]) if name not in layout.folders]
+        order = [*layout.folders, *hour, *rest]
         spark = configure(rows.sparkSession)
         # Either way a large folder is split over many tasks. Rebalancing needs no sample, but it
         # needs adaptive execution, and it would leave a small write's many folders to one task.
-        if layout.many_folders or spark.conf.get("spark.sql.adaptive.enabled") != "true":
-            rows = rows.repartitionByRange(spark.sparkContext.defaultParallelism, *order)
+        if tasks or layout.many_folders or spark.conf.get("spark.sql.adaptive.enabled") != "true":
+            rows = rows.repartitionByRange(tasks or spark.sparkContext.defaultParallelism, *order)
         else:
             rows = rows.hint("rebalance", *layout.folders)
         options = {
@@ -123,21 +176,47 @@ class Table:
         writer = rows.sortWithinPartitions(*order).write.options(**options)
         writer.save(self.path, layout.format, mode, list(layout.folders))
 
+    def _finish_replacement(self) -> None:
+        if pending := self._replacement.read():
+            self._write(self._load(f"{self.path}/{pending['copy']}"), "overwrite", pending["tasks"])
+            self._replacement.write(None)
+
+    def _after_recovery(self, rows: DataFrame) -> DataFrame:
+        """Complete what a dead application began, saving `rows` first in case they read those files."""
+        if self._replacement.read():
+            rows = checkpointed(rows)
+            self._finish_replacement()
+        return rows
+
     def append(self, rows: DataFrame) -> None:
+        rows = self._after_recovery(rows)
+        if self.layout.stamped_by and (self.exists() or self._latest_stamps.read()):
+            rows = checkpointed(rows)
+            self._note_stamps(self._stamps_of(rows))
         self._write(rows, "append")
 
-    def replace_folders(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the folders they fall in, leaving the others alone."""
-        self._write(rows, "overwrite")
+    def replace_folders(self, rows: DataFrame, tasks: int | None = None) -> None:
+        """Make `rows` the whole content of the folders they fall in: of all of them, or of none.
+
+        Other folders are left alone. `tasks` fixes how many files one folder gets at most.
+        """
+        rows, copy = self._conformed(self._after_recovery(rows)), f"_staged/{uuid.uuid4().hex}"
+        configure(rows.sparkSession)
+        rows.write.save(f"{self.path}/{copy}", self.layout.format, partitionBy=self.layout.folders[0])
+        self._replacement.write({"copy": copy, "tasks": tasks})
+        self._finish_replacement()
+        files.remove(self.spark, f"{self.path}/{copy}")
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the folders that `rows` touch as `combine(their stored rows, rows)`."""
         folders = list(self.layout.folders)
         incoming = checkpointed(self._conformed(rows))
-        touched = incoming.agg(F.collect_set(folders[0]).cast("array<string>")).first()[0]
+        self._finish_replacement()
+        touched = self._stamps_of(incoming)
         if not touched:
             return
-        stored = self.in_folders(touched)
+        self._note_stamps(touched)
+        stored = self.added(lambda value: value in touched)
         if len(folders) > 1:
             stored = stored.join(incoming.select(*folders).distinct(), folders, "left_semi")
         self.replace_folders(combine(stored, incoming))
@@ -151,72 +230,22 @@ class Table:
             self.append(rows)
 
     def record(self, rows: DataFrame) -> None:
-        """An upsert for logs: new rows are appended, and only a repeated write rewrites files."""
+        """An upsert for logs: missing rows are appended, and only a changed one rewrites files."""
         if not self.exists():
             if not rows.isEmpty():
                 self.append(rows)
             return
-        extent = Extent.of(rows, self.layout.dated_by)
+        rows, key = self._after_recovery(rows), list(self.layout.key)
+        extent = Extent.of(rows, self.layout.dated_by, by_symbol=False)
         if not extent.rows:
             return
-        if self.within(extent).join(rows, list(self.layout.key), "left_semi").isEmpty():
+        stored = self.within(extent)
+        if _are_apart(stored, rows, key):
             self.append(rows)
-        else:
-            self.upsert(rows)
-
-
-class RawTable(Table):
-    """An append-only table that keeps each key's first row and numbers rows as they arrive.
-
-    `history` holds rows stored before this table existed. They are read in place as part of the
-    table, and are never copied or changed.
-    """
+        elif not (unwritten := checkpointed(self._conformed(rows).subtract(stored))).isEmpty():
+            write = self.append if _are_apart(stored, unwritten, key) else self.upsert
+            write(unwritten)
 
-    def __init__(
-        self, spark: SparkSession, path: str, layout: Layout, history: DataFrame | None = None
-    ) -> None:
-        super().__init__(spark, path, layout)
-        self._history = None if history is None else self._conformed(history)
-        self._id_note = f"{path}/_last_id"
 
-    def added(self) -> DataFrame:
-        """The rows written here, without the history."""
-        return super()._scan()
-
-    def stream(self) -> DataFrame:
-        """The rows written here, as a stream that follows the table."""
-        files.make_folder(self.spark, self.path)
-        reader = self.spark.readStream.option("recursiveFileLookup", True)
-        return reader.load(self.path, self.layout.format, self.layout.columns)
-
-    def _scan(self, wanted: Callable[[str], bool] = lambda _: True) -> DataFrame:
-        own = super()._scan(wanted)
-        if self._history is None:
-            return own
-        return self._history if own is self._empty else self._history.union(own)
-
-    def _last_id(self) -> int:
-        """The highest id handed out. Only without a note of it is the table searched."""
-        noted = files.read_number(self.spark, self._id_note)
-        return (self.read().agg(F.max("id")).first()[0] or 0) if noted is None else noted
-
-    def insert_new(self, rows: DataFrame, arrival: Sequence[str]) -> int:
-        """Append the first arrival of every key that isn't stored yet, and count those.
-
-        `arrival` names whole-number or timestamp columns that order `rows` without ties.
-        """
-        key, time = self.layout.key, self.layout.dated_by
-        extent = Extent.of(rows, time)
-        if not extent.rows:
-            return 0
-        # A key without the time may be stored under any date.
-        stored = self.within(extent) if time in key else self.read()
-        unseen = checkpointed(first_unseen(rows, stored, key, arrival, extent.rows))
-        last_id = self._last_id()
-        with_ids, count = numbered(unseen, arrival, "id", after=last_id)
-        if count:
-            # Ids are reserved before they are used, so a failed write leaves a gap and no clash.
-            files.write_number(self.spark, self._id_note, last_id + count)
-            self.append(with_ids)
-        log.info("Inserted %d rows into %s and skipped %d repeats", count, self.path, extent.rows - count)
-        return count
+def _are_apart(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> bool:
+    return stored.join(rows, key, "left_semi").isEmpty()

@@ -7,25 +7,33 @@ from pyspark.sql import DataFrame, SparkSession
 from tapewire import schemas
 from tapewire.runtime import scratch_path
 from tapewire.sources.archives import NewsArchive
-from tapewire.sources.tables import Layout, RawTable, Table
+from tapewire.sources.raw_tables import RawTable
+from tapewire.sources.tables import Layout, Table
 
 # Besides the usual columns, raw rows say where they came from: a trade names its frame and its
 # place in it, and a restored article names its archive entry.
 RAW_TRADES = Layout(
-    f"{schemas.RAW_TRADES}, seq bigint, pos int",
+    f"{schemas.RAW_TRADES}, seq bigint, pos int, compaction int",
     key=schemas.TRADE_KEY,
     folders=("trade_date",),
     dated_by="trade_timestamp",
+    hourly=True,
+    stamped_by="ingested_at",
 )
 RAW_NEWS = Layout(
-    f"{schemas.RAW_NEWS}, object_key string",
+    f"{schemas.RAW_NEWS}, object_key string, compaction int",
     key=("article_id",),
     folders=("published_date",),
     dated_by="published_at",
     order=("symbol", "published_at"),
+    stamped_by="ingested_at",
 )
 TRADE_SUMMARIES = Layout(
-    schemas.TRADE_SUMMARIES, key=schemas.BAR_KEY, folders=("window_date",), dated_by="window_start"
+    schemas.TRADE_SUMMARIES,
+    key=schemas.BAR_KEY,
+    folders=("window_date",),
+    dated_by="window_start",
+    stamped_by="created_at",
 )
 NEWS_TRADE_WINDOWS = Layout(
     schemas.NEWS_TRADE_WINDOWS,
@@ -33,8 +41,11 @@ NEWS_TRADE_WINDOWS = Layout(
     folders=("published_date",),
     dated_by="published_at",
     order=("symbol", "published_at"),
+    stamped_by="created_at",
+)
+COMPANY_EVENTS = Layout(
+    schemas.COMPANY_EVENTS, key=schemas.DAY_KEY, folders=("event_date",), stamped_by="created_at"
 )
-COMPANY_EVENTS = Layout(schemas.COMPANY_EVENTS, key=schemas.DAY_KEY, folders=("event_date",))
 NEWS_SENTIMENT = Layout(
     "article_id bigint, published_at timestamp, sentiment string, confidence double",
     key=("article_id",),
@@ -59,6 +70,7 @@ TRADE_QUARANTINE = Layout(
     key=("seq", "pos"),
     folders=("ingest_date",),
     dated_by="received_at",
+    shown="reason IS NOT NULL",
 )
 NEWS_QUARANTINE = Layout(
     "seq bigint, pos int, polled_at timestamp, symbol string, article_id bigint, reason string, "
@@ -76,6 +88,12 @@ TRADE_ARCHIVE_QUARANTINE = Layout(
 NEWS_ARCHIVE_QUARANTINE = Layout(
     f"{schemas.NEWS_ARCHIVE}, reason string", key=("object_key",), folders=("ingest_date",)
 )
+DATABASE_QUARANTINE = Layout(
+    "table_name string, row_key string, column_name string, true_value string, created_at timestamp",
+    key=("table_name", "row_key", "column_name", "created_at"),
+    folders=("created_date",),
+    dated_by="created_at",
+)
 
 _SQL_TABLES = (
     "raw_trades",
@@ -90,7 +108,8 @@ _SQL_TABLES = (
 class Warehouse:
     """Everything that the jobs store. Folders are created when they are first written.
 
-    `trades` and `news` are existing raw rows to carry on from; they are read where they are.
+    `trades` and `news` are existing raw rows to carry on from, and `archived_trades` and
+    `archived_news` existing archives. They are read where they are.
     """
 
     def __init__(
@@ -100,6 +119,8 @@ class Warehouse:
         *,
         trades: DataFrame | None = None,
         news: DataFrame | None = None,
+        archived_trades: DataFrame | None = None,
+        archived_news: DataFrame | None = None,
     ) -> None:
         self.spark = spark
         self.root = root
@@ -110,20 +131,19 @@ class Warehouse:
         self.news_trade_windows = self.table("curated/news_trade_windows", NEWS_TRADE_WINDOWS)
         self.company_events = self.table("curated/company_events", COMPANY_EVENTS)
         self.news_sentiment = self.table("curated/news_sentiment", NEWS_SENTIMENT)
-        self.trade_archive = self.table("archive/trades", TRADE_ARCHIVE)
+        self.trade_archive = Table(spark, f"{root}/archive/trades", TRADE_ARCHIVE, archived_trades)
         self.compact_trade_archive = self.table("archive/trades_by_date", COMPACT_TRADE_ARCHIVE)
-        self.news_archive = NewsArchive(spark, f"{root}/archive/news")
+        self.news_archive = NewsArchive(spark, f"{root}/archive/news", archived_news)
         self.trade_quarantine = self.table("quarantine/trade_feed", TRADE_QUARANTINE)
         self.news_quarantine = self.table("quarantine/news_feed", NEWS_QUARANTINE)
         self.trade_archive_quarantine = self.table("quarantine/trade_archive", TRADE_ARCHIVE_QUARANTINE)
         self.news_archive_quarantine = self.table("quarantine/news_archive", NEWS_ARCHIVE_QUARANTINE)
+        self.database_quarantine = self.table("quarantine/database", DATABASE_QUARANTINE)
 
     @classmethod
-    def scratch(
-        cls, spark: SparkSession, *, trades: DataFrame | None = None, news: DataFrame | None = None
-    ) -> Warehouse:
+    def scratch(cls, spark: SparkSession, **existing: DataFrame) -> Warehouse:
         """A new warehouse in the cluster's shared scratch folder."""
-        return cls(spark, scratch_path(spark, "warehouse"), trades=trades, news=news)
+        return cls(spark, scratch_path(spark, "warehouse"), **existing)
 
     def table(self, folder: str, layout: Layout) -> Table:
         return Table(self.spark, f"{self.root}/{folder}", layout)

@@ -1,6 +1,6 @@
 """Continuous monitoring of the trade feed, as a whole and symbol by symbol.
 
-Both jobs expect their rows in the order in which they were stored.
+The health checks expect their rows in the order in which they were stored. Spells take any order.
 """
 
 from __future__ import annotations
@@ -29,9 +29,10 @@ HEALTH_CHECKS = Layout(
 SPELLS = Layout(
     "symbol string, first_ingested timestamp, last_ingested timestamp, trade_count bigint, "
     "batch_id bigint",
-    key=("symbol", "first_ingested"),
-    folders=("first_date",),
-    dated_by="first_ingested",
+    key=("symbol", "last_ingested"),
+    folders=("last_date",),
+    dated_by="last_ingested",
+    shown="trade_count > 0",
 )
 
 
@@ -102,14 +103,13 @@ def symbol_uptime(trades: DataFrame, table: Table, settings: Settings = DEFAULTS
             F.count("*").alias("trade_count"),
         )
         new = checkpointed(cells.drop("cell"))
-        reach = new.agg(F.unix_micros(shift(F.min("first_ingested"), -gap))).first()[0]
-        if reach is None:
+        earliest = new.agg(F.min("first_ingested")).toArrow()[0][0].as_py()
+        if earliest is None:
             return
-        recent = table.read().where(F.col("last_ingested") >= F.timestamp_micros(F.lit(reach)))
-        pieces = recent.unionByName(new, allowMissingColumns=True)
+        pieces = table.since(earliest - gap).unionByName(new, allowMissingColumns=True)
+        pieces = with_island(pieces, "first_ingested", "last_ingested", gap)
         spells = (
-            with_island(pieces, "first_ingested", "last_ingested", gap)
-            .groupBy("symbol", "island")
+            pieces.groupBy("symbol", "island")
             .agg(
                 F.min("first_ingested").alias("first_ingested"),
                 F.max("last_ingested").alias("last_ingested"),
@@ -119,6 +119,13 @@ def symbol_uptime(trades: DataFrame, table: Table, settings: Settings = DEFAULTS
             )
             .where(F.col("has_grown") & ~F.col("is_done"))
         )
-        table.upsert(spells.withColumn("batch_id", F.lit(batch_id)))
+        # A stored spell that has grown into a longer one is deleted by the same write.
+        ends = spells.select("symbol", "island", F.col("last_ingested").alias("end"))
+        absorbed = pieces.join(ends, ["symbol", "island"]).where(
+            "batch_id IS NOT NULL AND last_ingested < end"
+        )
+        deletions = absorbed.select(*table.layout.key, F.lit(0).alias("trade_count"))
+        changes = spells.unionByName(deletions, allowMissingColumns=True)
+        table.upsert(changes.withColumn("batch_id", F.lit(batch_id)))
 
     return each_batch(trades.select("symbol", "ingested_at"), table.checkpoint, handle)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql.streaming import DataStreamWriter
 
 from tapewire.config import DEFAULTS, Settings
+from tapewire.sources import files
 from tapewire.sources.tables import Table
 from tapewire.sources.warehouse import Warehouse
 from tapewire.streaming import bars, health, news
@@ -24,6 +25,12 @@ def live_table(warehouse: Warehouse, name: str) -> Table:
     return warehouse.table(f"live/{name}", LAYOUTS[name])
 
 
+def started_tables(warehouse: Warehouse) -> list[Table]:
+    """The live tables whose stream has ever been started."""
+    tables = [live_table(warehouse, name) for name in LAYOUTS]
+    return [table for table in tables if files.exists(warehouse.spark, table.path)]
+
+
 def follow(
     warehouse: Warehouse, name: str, settings: Settings = DEFAULTS, *, heartbeat: bool = False
 ) -> DataStreamWriter:
@@ -34,7 +41,7 @@ def follow(
     """
     clock = warehouse.spark.readStream.format("rate").load() if heartbeat else None
     table = live_table(warehouse, name)
-    trades, articles = warehouse.raw_trades.stream(), warehouse.raw_news.stream()
+    trades, articles = warehouse.raw_trades.stream(table), warehouse.raw_news.stream(table)
     jobs = {
         "bars": lambda: bars.bars_from_trades(trades, table, settings.bar_minutes),
         "prices": lambda: bars.price_board(trades, table),

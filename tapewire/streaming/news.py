@@ -14,7 +14,7 @@ from tapewire.functions.aggregates import merged_extremes, price_extremes, total
 from tapewire.functions.amounts import price_range_pct
 from tapewire.functions.times import HOUR, MINUTE, floor_time, shift, time_steps
 from tapewire.operators import daily, event_windows
-from tapewire.operators.dedup import Extent
+from tapewire.operators.extent import Extent
 from tapewire.runtime import checkpointed
 from tapewire.schemas import DAY_KEY, PERCENT, PRICE, VOLUME, VOLUME_SUM
 from tapewire.sources.tables import Layout, Table
@@ -33,6 +33,7 @@ SEEN_TRADES = Layout(
     key=schemas.TRADE_KEY,
     folders=("trade_date", "batch_id"),
     dated_by="trade_timestamp",
+    hourly=True,
 )
 LIVE_DAYS = Layout(
     f"{schemas.COMPANY_DAY}, volume {VOLUME_SUM}, price_sum decimal(28,4), high_price {PRICE}, "
@@ -72,7 +73,7 @@ def _articles_near(windows: Table, trades: DataFrame, settings: Settings) -> Dat
         .select("symbol", F.explode(time_steps(earliest, latest, HOUR)).alias("hour"))
     )
     return (
-        windows.in_folders(Extent.of(hours, "hour").dates)
+        windows.within(Extent.of(hours, "hour", after=HOUR))
         .withColumn("hour", floor_time("published_at", HOUR))
         .join(hours, ["symbol", "hour"], "left_semi")
         .select(*_ARTICLE)

@@ -30,14 +30,21 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+class _Exports(dict):
+    def __missing__(self, name: str):
+        pytest.skip("TEST_DATA_DIR names no sample tables")
+
+
 @pytest.fixture(scope="session")
 def exports(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """Folders of tables: realistic ones, hand-made awkward ones, and empty ones."""
-    return {
-        "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
-        "awkward": write_export(tmp_path_factory.mktemp("awkward"), **awkward.tables()),
-        "empty": write_export(tmp_path_factory.mktemp("empty")),
-    }
+    folders = _Exports(
+        awkward=write_export(tmp_path_factory.mktemp("awkward"), **awkward.tables()),
+        empty=write_export(tmp_path_factory.mktemp("empty")),
+    )
+    if "TEST_DATA_DIR" in os.environ:
+        folders["sample"] = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return folders
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])

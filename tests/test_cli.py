@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import sys
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -11,10 +12,10 @@ from pyspark import cloudpickle
 
 from tapewire import Warehouse
 from tapewire.cli import main
-from tapewire.queries.catalog import ready_made_queries
+from tapewire.queries.catalog import parse_options, ready_made_queries
 from tapewire.streaming.live import live_table
 from tests.compare import assert_rows
-from tests.rows import fetched, frame, response, sent, table
+from tests.rows import at, fetched, frame, response, sent, table, trade, write_export
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -75,6 +76,8 @@ def test_build_and_maintain(spark, tmp_path):
     main(["absorb-late", root, "--since", "2024-01-03"], spark)
     main(["repair-windows", root], spark)
     main(["compact", root, "--dates", "2024-01-02"], spark)
+    for upkeep in ("compact-raw", "recover-quarantine", "backfill-archives", "audit-archive"):
+        main([upkeep, root], spark)
     main(["sentiment", root, "--model", f"{root}/model", "--labels", labels], spark)
 
     warehouse = Warehouse(spark, root)
@@ -94,3 +97,23 @@ def test_a_query_is_written_where_asked(spark, exports, tmp_path):
     output = str(tmp_path / "counts")
     main(["query", "trade_counts_by_symbol", exports["awkward"], "--output", output], spark)
     assert spark.read.parquet(output).where("symbol = 'FLAT'").first().trade_count == 20
+
+
+@pytest.mark.concurrent
+def test_a_query_takes_times_and_widths(spark, tmp_path):
+    rows = [trade(1, "A", "10:01", 1, 1), trade(2, "A", "10:20", 1, 1), trade(3, "A", "11:01", 1, 1)]
+    export, output = write_export(tmp_path, raw_trades=rows), str(tmp_path / "bars")
+    options = ["--set", "runs=2024-01-02T10:10,2024-01-02T11:00", "--bar-minutes", "30"]
+    main(["query", "trade_summaries", export, "--output", output, *options], spark)
+    assert_rows(spark.read.parquet(output).select("window_end", "trade_count"), [(at("10:30"), 2)])
+    with pytest.raises(ValueError, match="no option 'limit'"):
+        main(["query", "trade_summaries", export, "--set", "limit=3"], spark)
+
+
+def test_options_are_read_by_their_types():
+    queries = ready_made_queries()
+    assert parse_options(queries["window_width_sweep"], ["widths=5:15,30:60"]) == {
+        "widths": [(5, 15), (30, 60)]
+    }
+    assert parse_options(queries["replay_archive"], ["dates=2024-01-02"]) == {"dates": [date(2024, 1, 2)]}
+    assert parse_options(queries["lookback_filter"], ["lookback=1.5"]) == {"lookback": timedelta(minutes=90)}

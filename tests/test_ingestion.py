@@ -198,3 +198,28 @@ def test_a_failed_request_fails_the_poll(spark):
 
     with pytest.raises(PythonException, match="refused"):
         feeds.poll_news(feeds.watchlist_of(spark, ["A"]), refuse, at("00:30")).collect()
+
+
+def test_long_amounts_are_rounded_from_their_nearest_double(spark, warehouse):
+    volumes = ["12345678901234.5678", "12345678901234.5679", "99999999999999.9999"]
+    trades = [sent("A", "10:00", 1, volume) for volume in volumes]
+    store_frames(warehouse, table(spark, "trade_frames", [frame(1, "10:00", *trades)]))
+    assert_rows(warehouse.raw_trades.read().select("volume"), [(D("12345678901234.5680"),)])
+    assert_rows(warehouse.trade_quarantine.read().select("pos", "reason"), [(2, "out_of_range")])
+
+
+def test_an_article_dated_after_year_9999_is_refused(spark, warehouse):
+    last_second = 253_402_300_799
+    articles = [fetched(1, datetime=last_second), fetched(2, datetime=last_second + 1)]
+    store_responses(warehouse, table(spark, "news_responses", [response(1, "10:30", "A", *articles)]))
+    assert_rows(warehouse.raw_news.read().select("published_at"), [(at("9999-12-31 23:59:59"),)])
+    assert_rows(warehouse.news_quarantine.read().select("article_id", "reason"), [(2, "bad_time")])
+
+
+def test_an_unchanged_flush_written_again_rewrites_nothing(spark, warehouse):
+    def files_after(frames: list[dict]) -> set[Path]:
+        store_frames(warehouse, table(spark, "trade_frames", frames))
+        return set(local(warehouse.trade_archive.path).rglob("*.parquet"))
+
+    assert files_after(FRAMES[:1]) < (both := files_after(FRAMES[:2])) == files_after(FRAMES[:2])
+    assert len(both) == 2 and warehouse.trade_archive.read().count() == 3

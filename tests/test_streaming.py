@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from queue import Empty, Queue
 from threading import Event
 
 import pytest
@@ -13,6 +15,7 @@ from tapewire import Dataset
 from tapewire.queries import streams
 from tapewire.sources import feeds
 from tapewire.streaming import bars, drill, health, ingestion, lifecycle, live, replay
+from tapewire.streaming.state import each_batch
 from tests.compare import assert_matches_sql, assert_rows, statement_of
 from tests.rows import article, at, frame, sent, table, trade
 
@@ -131,6 +134,50 @@ def test_stopping_flushes_what_has_landed(spark, warehouse, tmp_path):
     assert not spark.streams.active
 
 
+def test_timed_flushes_skip_an_empty_interval_and_a_stop_flushes_the_rest(spark, tmp_path):
+    flushes, stop, folder = Queue(), Event(), tmp_path / "landed"
+    folder.mkdir()
+
+    def land(seq: int) -> None:
+        table(spark, "trade_frames", [frame(seq, "10:00")]).coalesce(1).write.json(str(folder), "append")
+
+    def writer() -> DataStreamWriter:
+        frames = feeds.frame_stream(spark, str(folder), "json").select("seq")
+        return each_batch(frames, str(tmp_path / "checkpoint"), lambda batch, _: flushes.put(batch.collect()))
+
+    with ThreadPoolExecutor() as pool:
+        try:
+            every_second = pool.submit(lifecycle.keep_running, writer(), 1, stop)
+            for seq in (1, 2):
+                land(seq)
+                assert flushes.get(timeout=60) == [(seq,)]
+                with pytest.raises(Empty):
+                    flushes.get(timeout=1.5)
+            stop.set()
+            every_second.result()
+
+            stop.clear()
+            land(3)
+            yearly = pool.submit(lifecycle.keep_running, writer(), 365 * 86_400, stop)
+            assert flushes.get(timeout=60) == [(3,)]
+            land(4)
+        finally:
+            stop.set()
+        yearly.result()
+    assert flushes.get_nowait() == [(4,)]
+
+
+@pytest.mark.concurrent
+def test_a_restored_trade_joins_two_spells_into_one(spark, warehouse):
+    for number, time in enumerate(["23:50", "2024-01-03 00:06", "23:58", "23:45"]):
+        warehouse.raw_trades.insert_new(table(spark, "raw_trades", [trade(number, "A", time, 1, 1)]), ["id"])
+        lifecycle.drain(live.follow(warehouse, "uptime"))
+    spells = live.live_table(warehouse, "uptime").read().select(
+        "first_ingested", "last_ingested", "trade_count"
+    )
+    assert_rows(spells, [(at("23:45"), at("2024-01-03 00:06"), 4)])
+
+
 @pytest.mark.concurrent
 @pytest.mark.parametrize(
     ("name", "columns", "expected"),

@@ -6,7 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from tapewire.sources.tables import RawTable, Table
+from tapewire.sources.raw_tables import RawTable
+from tapewire.sources.tables import Table
 from tapewire.sources.warehouse import RAW_TRADES
 from tests.compare import assert_rows
 from tests.rows import table, trade
