@@ -76,6 +76,8 @@ class Vocabulary:
         pieces = {number: token.encode() for token, number in self.special.items()}
         pieces |= {ids[token]: bytes(map(byte_of.get, token)) for token in ids if token not in self.special}
         self.pieces = pa.array([pieces.get(number, b"") for number in range(max(pieces) + 2)])
+        self.joinable = np.zeros((0x100, 0x100), bool)
+        self.joinable[*zip(*{pair for piece in pieces.values() for pair in pairwise(piece)})] = True
 
     def _words(self, text: str) -> list[str]:
         present = sorted((token for token in self.special if token in text), key=len, reverse=True)
@@ -113,17 +115,24 @@ class Vocabulary:
         tokens, words = map(np.concatenate, zip(*finished))
         return pa.ListArray.from_arrays(offsets_of(np.bincount(words)), tokens[words.argsort(kind="stable")])
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Words are cut between bytes that no token joins, which keeps even huge ones to a few rounds."""
+        lengths = pc.binary_length(words).to_numpy()
+        letters, starts = np.frombuffer(words.buffers()[2], np.uint8, lengths.sum()), offsets_of(lengths)[:-1]
+        begins = ~self.joinable[np.roll(letters, 1), letters]
+        begins[starts] = True
+        symbols, part_of = self.byte_ids[letters], begins.cumsum(dtype=np.int32) - 1
+        for token, number in self.special.items():
+            if (word := words.index(token).as_py()) >= 0:
+                symbols[starts[word] : starts[word] + lengths[word]] = [number] + [-1] * (lengths[word] - 1)
+        parts = self._merge(symbols[symbols >= 0], part_of[symbols >= 0])
+        first_parts = np.append(part_of[starts], len(parts))
+        return pa.ListArray.from_arrays(parts.offsets.take(first_parts), parts.values)
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         split = [self._words(text) for text in texts.to_pylist()]
         words = pa.array(list(chain.from_iterable(split)), pa.string()).dictionary_encode()
-        lengths = pc.binary_length(words.dictionary).to_numpy()
-        symbols = self.byte_ids[np.frombuffer(words.dictionary.buffers()[2], np.uint8, lengths.sum())]
-        word_of = np.arange(len(lengths), dtype=np.int32).repeat(lengths)
-        for token, number in self.special.items():
-            own = (word_of == words.dictionary.index(token).as_py()).nonzero()[0]
-            symbols[own] = number
-            symbols, word_of = np.delete(symbols, own[1:]), np.delete(word_of, own[1:])
-        tokens = self._merge(symbols, word_of).take(words.indices)
+        tokens = self._encode_words(words.dictionary).take(words.indices)
         return pa.ListArray.from_arrays(tokens.offsets.take(offsets_of([*map(len, split)])), tokens.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:

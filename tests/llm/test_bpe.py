@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+import string
 
 import pyarrow as pa
 import pytest
@@ -18,6 +20,7 @@ TRICKY = [
     "<|endoftext|>",
     "a<|endoftext|><|endoftext|> b <|endoftext| >",
     "aaaaaaa ....... ======== 0000000 " + "ab" * 3000,
+    "".join(random.Random(0).choices(string.ascii_lowercase, k=500_000)),
     "new letters: a\u088f's \U000323b0's 1\U00011de01",
 ]
 
