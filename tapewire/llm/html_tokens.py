@@ -36,10 +36,11 @@ _SIBLING_ENDS_IT = {"li", "dt", "dd", "td", "th", "tr", "option", "a"}
 _FURNITURE = set("nav aside header footer form menu dialog button select template svg object".split())
 _FURNITURE_WORDS = set(
     """ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored promo banner
-    nav navbar navigation menu breadcrumb breadcrumbs pagination pager masthead header footer
-    contentinfo copyright sidebar complementary widget related share sharing social newsletter
-    subscribe signup cookie cookies consent gdpr notice popup modal dialog comment comments replies
-    disqus""".split()
+    nav navbar navigation menu topbar toolbar breadcrumb breadcrumbs pagination pager
+    masthead header foot footer contentinfo copyright
+    side aside sidebar complementary widget related recommended share sharing social
+    newsletter subscribe signup cookie cookies consent gdpr notice popup modal dialog
+    comment comments reply replies disqus""".split()
 )
 _CONTENT_LABEL = re.compile(r"(article|entry|post|story)[-_]*(body|content|text)")
 # A label like "has-sidebar" or "tag-social" describes the page, not the element.
@@ -116,9 +117,13 @@ class _OpenElements:
         self.roles[role] += 1
 
     def _unmark_wrappers(self, everything: bool) -> None:
-        """What holds the main element is layout after all, and so is a form that holds the title."""
+        """What holds the main element is layout after all, and so is a form that holds the title.
+
+        So are divisions that hold the title of a content element.
+        """
+        wrappers = ("form", "div") if self.roles["content"] else ("form",)
         for depth, (name, role, block) in enumerate(self.stack):
-            if role == "furniture" and (everything or name == "form"):
+            if role == "furniture" and (everything or name in wrappers):
                 self.stack[depth] = (name, None, block)
                 self.roles[role] -= 1
 
@@ -177,21 +182,20 @@ def _zones(placed: list[tuple[tuple[int, bool], Token]]) -> Iterator[str]:
     return ("inside" if worded[first][0] <= at <= worded[last][0] else "outside" for at in range(len(placed)))
 
 
-def _with_breaks(tokens: Iterable[Token]) -> Iterator[Token]:
-    """Call the tags between two words a break if they only structure or style running text."""
-    for _, run in groupby(tokens, lambda token: token.words > 0):
-        run = list(run)
-        is_break = all(token.text or token.kind in _WITHIN_PROSE for token in run)
-        for token in run:
-            yield token._replace(kind="tag break") if is_break and not token.text else token
+def _only_structures_prose(token: Token, zone: str) -> bool:
+    return token.kind != "tag link" if zone == "inside" else token.kind in _WITHIN_PROSE
 
 
 def tokens_of(page: str) -> list[Token]:
     """The page's tokens in order, without scripts, styles, comments and self-declared furniture.
 
-    Furniture leaves a single tag behind. A kind, such as "word paragraph inside" or "tag link
-    unmarked", ends in the token's zone.
+    Furniture leaves a single tag behind, and the tags between two words are breaks if they only
+    structure or style running text. A kind, such as "tag link unmarked", ends in the token's zone.
     """
-    placed = list(_placed_tokens(page))
-    tokens = _with_breaks(token for _, token in placed)
-    return [Token(f"{kind} {zone}", *rest) for (kind, *rest), zone in zip(tokens, _zones(placed))]
+    placed, tokens = list(_placed_tokens(page)), []
+    zoned = zip((token for _, token in placed), _zones(placed))
+    for run in (list(run) for _, run in groupby(zoned, lambda pair: pair[0].words > 0)):
+        is_break = all(token.text or _only_structures_prose(token, zone) for token, zone in run)
+        for (kind, text, *rest), zone in run:
+            tokens.append(Token(f"{'tag break' if is_break and not text else kind} {zone}", text, *rest))
+    return tokens

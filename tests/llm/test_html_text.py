@@ -39,6 +39,7 @@ CASES = {
         f"<body class='sidebar'><form><div class='page has-sidebar'><div class=menu-push><main>{BODY}",
         TEXT,
     ),
+    "a misleading name around the article": (f"<div class='sidebar-left'><article>{BODY}</article>", TEXT),
     "references, inline tags and white space": (
         "<article><p> a&amp;b &lt;p&gt;\n\t&#233;&#x1F600; un<b>bro</b>ken <a title='>'>link</a> 1 < 2 "
         "<script>if (a<b) write('</p>')</script><!-- <p>x --><style>p{}</style>end<br><p>&amp;amp;</article>",
