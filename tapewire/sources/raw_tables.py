@@ -71,6 +71,8 @@ class RawTable(Table):
         files.make_folder(self.spark, self.path)
         start = files.Note(self.spark, f"{follower.path}/_start_in_{self.path.rpartition('/')[2]}")
         if start.read() is None:
+            if self._replacement.read():
+                raise RuntimeError(f"Finish the compaction of {self.path} before starting a new stream on it")
             start.write(self._last_compaction())
         reader = self.spark.readStream.option("recursiveFileLookup", True)
         rows = reader.load(self.path, self.layout.format, self.layout.columns)

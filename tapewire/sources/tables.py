@@ -218,7 +218,9 @@ class Table:
         self._note_stamps(touched)
         stored = self.added(lambda value: value in touched)
         if len(folders) > 1:
-            stored = stored.join(incoming.select(*folders).distinct(), folders, "left_semi")
+            # The list prunes folders from the scan, and the join keeps just the touched combinations.
+            inner = F.col(folders[1]).isin(incoming.agg(F.collect_set(folders[1])).first()[0])
+            stored = stored.where(inner).join(incoming.select(*folders).distinct(), folders, "left_semi")
         self.replace_folders(combine(stored, incoming))
 
     def upsert(self, rows: DataFrame) -> None:
