@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -17,21 +17,20 @@ def ordered_trade(order: Sequence[str] = TRADE_ORDER) -> Column:
     return F.struct(*order, "price")
 
 
-def first_and_last_trade(order: Sequence[str] = TRADE_ORDER) -> tuple[Column, Column]:
-    """The least and the greatest `ordered_trade` of a group.
+def first_and_last_trade(order: Sequence[str] | None = None) -> tuple[Column, Column]:
+    """The time and price of a group's first and last trade in exchange order.
 
-    Time and id are packed into one number, so Spark aggregates by hashing. Comparing structs, as
-    any other order has to, makes it sort every row first.
+    Time and id are packed into one number, so Spark aggregates by hashing. Given an `order`, the
+    results are whole `ordered_trade` values, which can be merged with later ones of the same
+    instant, but which make Spark sort every row first.
     """
-    if order != TRADE_ORDER:
+    if order:
         return F.min(ordered_trade(order)), F.max(ordered_trade(order))
     place = F.unix_micros("trade_timestamp") * F.lit(Decimal(2**64)) + F.col("id")
-
-    def trade(extreme: Callable, value_at: Callable) -> Column:
-        time = extreme("trade_timestamp").alias("trade_timestamp")
-        return F.struct(time, *[value_at(name, place).alias(name) for name in ("id", "price")])
-
-    return trade(F.min, F.min_by), trade(F.max, F.max_by)
+    return tuple(
+        F.struct(extreme("trade_timestamp").alias("trade_timestamp"), at("price", place).alias("price"))
+        for extreme, at in ((F.min, F.min_by), (F.max, F.max_by))
+    )
 
 
 def ordered_headline() -> Column:

@@ -35,7 +35,7 @@ def bar_totals(
     trades: DataFrame,
     minutes: int = DEFAULTS.bar_minutes,
     *extra: Column,
-    order: Sequence[str] = TRADE_ORDER,
+    order: Sequence[str] | None = None,
 ) -> DataFrame:
     """Unrounded totals per symbol and `window_start`. Spark skips the ones that go unused."""
     start = bar_start("trade_timestamp", minutes).alias("window_start")
