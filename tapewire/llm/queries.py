@@ -10,12 +10,19 @@ from pyspark.sql import functions as F
 from tapewire.llm import bpe, html_text, language_id, mixing, quality, secret_scan, simhash, url_filter
 from tapewire.llm.substring_dedup import remove_repeats
 from tapewire.llm.top_k import quantized, top_k
+from tapewire.sources import files
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """A table, dealt out over the cores if it is a few small files that they couldn't share."""
+    path, cores = f"{data_dir}/{name}.parquet", spark.sparkContext.defaultParallelism
+    rows, sizes = spark.read.parquet(path), files.data_file_sizes(spark, path)
+    is_lumpy = sum(sizes) <= _ROW_GROUP_BYTES and cores / 2 >= len(sizes) == len(rows.inputFiles())
+    return rows.repartition(cores) if is_lumpy else rows
 
 
 def default_vocabulary() -> bpe.Vocabulary:
