@@ -74,7 +74,8 @@ class Extent:
             )
             cells = summary.orderBy(1).take(_MOST_CELLS + 1)
             if len(cells) <= _MOST_CELLS:
-                return cls(sum(cell[1] for cell in cells), _fewer([TimeRange(*cell[2:]) for cell in cells]))
+                ranges = [TimeRange(*cell[2:]) for cell in cells if cell[0] is not None]
+                return cls(sum(cell[1] for cell in cells), _fewer(ranges))
             width *= 24
 
     @classmethod

@@ -78,6 +78,10 @@ def test_build_and_maintain(spark, tmp_path):
     main(["compact", root, "--dates", "2024-01-02"], spark)
     for upkeep in ("compact-raw", "recover-quarantine", "backfill-archives", "audit-archive"):
         main([upkeep, root], spark)
+    request = {"symbol": "AAPL", "from_time": "2024-01-02T10:01:00Z", "through_time": "2024-01-02T10:02:00Z"}
+    (requests := tmp_path / "requests.json").write_text(json.dumps(request))
+    main(["read-ranges", root, f"--requests={requests}", "--format=json", f"--output={root}/found"], spark)
+    assert_rows(spark.read.parquet(f"{root}/found").select("price", "requests"), [(20, 1)])
     main(["sentiment", root, "--model", f"{root}/model", "--labels", labels], spark)
 
     warehouse = Warehouse(spark, root)

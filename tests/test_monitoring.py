@@ -1,9 +1,11 @@
-"""The checks' warnings."""
+"""The warnings of checks and of models."""
 
 from __future__ import annotations
 
 import logging
 
+from tapewire import Dataset
+from tapewire.models import articles
 from tapewire.plans import monitoring
 from tests.compare import records
 from tests.rows import at
@@ -24,3 +26,9 @@ def test_failed_checks_warn_without_raising(spark, caplog):
 def test_the_last_known_trade_is_found_after_a_long_silence(spark):
     (check,) = records(monitoring.check_trade_feed(stocked(spark), [at("2024-06-01 00:00")]))
     assert (check["is_stale"], check["last_known_trade"]) == (True, at("12:01"))
+
+
+def test_a_model_cut_short_says_so(spark, exports, caplog):
+    with caplog.at_level(logging.WARNING, "tapewire"):
+        articles.with_topics(Dataset(spark, exports["awkward"]).news, 3, most_steps=1)
+    assert "had not converged" in caplog.text

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tapewire import Dataset, runtime
 from tapewire.operators import baselines, graphs, market, ordered, ticks
-from tapewire.queries import audits, bars, days, market_sql, reactions, stories, trade_feed
+from tapewire.queries import audits, bars, days, market_sql, news_feed, reactions, stories, trade_feed
 from tests.compare import assert_matches_sql, assert_rows, statement_of
 from tests.rows import at, table, trade
 from tests.test_against_brute_force import page_rank
@@ -117,6 +117,19 @@ def test_a_crowded_hour_leaves_other_symbols_ticks_alone(spark):
     assert_rows(found.groupBy("symbol").count(), [("CALM", 2), ("HOT", 3595)])
 
 
+@pytest.mark.concurrent
+def test_responses_without_an_id_stay_out_of_the_windows(spark, exports):
+    below_windows = plan(news_feed.news_ingest_counts(spark, exports["awkward"])).rpartition("Window [")[2]
+    assert re.search(r"REPARTITION_BY_COL.*\n.*Filter isnotnull\(article_id", below_windows)
+
+
+@pytest.mark.concurrent
+def test_the_overall_median_sorts_only_the_buckets_that_hold_it(spark, exports):
+    physical = plan(reactions.reaction_by_source(spark, exports["awkward"]))
+    windows = re.findall(r"windowspecdefinition\([^(]*", physical)
+    assert windows and all("_below" in window for window in windows)
+
+
 def test_frames_are_parsed_once(spark, exports):
     assert plan(trade_feed.trade_normalize(spark, exports["sample"])).count("parseJson") == 1
 
