@@ -26,6 +26,7 @@ from tapewire.llm.anchors import RUN_SCHEMA, anchor_runs
 from tapewire.llm.columns import between_ranges, let, merged_ranges, utf8
 from tapewire.llm.repeated_windows import SHARD_BYTES, SIGHTING_SCHEMA, window_sightings
 from tapewire.llm.row_keys import keyed, row_key, unkeyed
+from tapewire.llm.skew import join_summary
 
 # A bucket stands for this many window starts of one text, and no stretch holds over twice as many.
 _REGION = 2048
@@ -37,7 +38,7 @@ def _shared_runs(texts: DataFrame, window: int) -> DataFrame:
     runs = texts.mapInArrow(partial(anchor_runs, window=window), RUN_SCHEMA)
     place = F.shiftleft(F.xxhash64("key"), _REGION_BITS) + F.floor(F.col("start") / _REGION)
     anchors = runs.groupBy("anchor").agg(F.sum("occurrences").alias("total"), F.min(place).alias("bucket"))
-    return runs.join(anchors.where("total > 1"), "anchor")
+    return join_summary(runs, anchors.where("total > 1"), "anchor")
 
 
 def _stretches(runs: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def _distinct_in_shards(stretches: DataFrame, window: int, shard_bytes: int) ->
     size = F.sum(F.col("stop") - F.col("start") + window)
     buckets = distinct.groupBy("bucket").agg(F.ceil(size / shard_bytes).alias("shards"))
     shard = F.xxhash64("bucket", F.pmod(F.xxhash64("stretch"), "shards"))
-    return distinct.join(buckets, "bucket").withColumn("shard", shard).drop("bucket")
+    return join_summary(distinct, buckets, "bucket").withColumn("shard", shard).drop("bucket")
 
 
 def _repeated_ranges(sharded: DataFrame, window: int) -> DataFrame:
@@ -109,7 +110,7 @@ def _removed_spans(stretches: DataFrame, repeated: DataFrame, window: int) -> Da
         F.sort_array(F.collect_set(covered)), lambda span, following: following["start"] <= span["stop"]
     )
     return (
-        stretches.join(repeated, "stretch")
+        join_summary(stretches, repeated, "stretch")
         .select("key", "start", F.explode("ranges").alias("range"))
         .groupBy("key")
         .agg(spans.alias("spans"))
