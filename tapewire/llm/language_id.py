@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from tapewire.llm.columns import or_empty, utf8
 from tapewire.llm.gru import PADDING, ByteGru
 from tapewire.operators.ordered import top_per_group
+from tapewire.runtime import broadcast_if_small, checkpointed
 
 UNDETERMINED = "und"
 
 _SNIPPET_BYTES = 512
+_SPARE = 1.5
 _TRAINING_BYTES, _TRAINING_SEQUENCES = 48, 96
 _PIECE_BYTES, _PIECES_AT_ONCE = 256, 1024
 _LETTER = r"\p{L}"
@@ -57,17 +59,21 @@ class LanguageModel:
 
 
 def _snippets(labelled: DataFrame, per_language: int, most: int) -> dict[str, list[bytes]]:
-    """One snippet from a random place in each of some texts, taking the languages in turn."""
+    """One snippet from a random place in each of some distinct texts, taking the languages in turn."""
     text, draw = utf8("text"), F.xxhash64("text")
     start = F.pmod(draw, F.greatest(F.length(text) - _SNIPPET_BYTES, F.lit(0)) + 1).cast("int")
     snippets = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).select(
         "lang", draw.alias("draw"), F.substring(text, start + 1, F.lit(_SNIPPET_BYTES)).alias("snippet")
     )
-    chosen = top_per_group(snippets, ["lang"], ["draw"], per_language, "turn")
+    # Only the lowest draws can be chosen, so the others needn't meet in their language's task.
+    share = _SPARE * per_language / F.approx_count_distinct("draw")
+    cutoffs = checkpointed(snippets.groupBy("lang").agg(((2 * share - 1) * 2.0**63).alias("cutoff")))
+    lowest = snippets.join(broadcast_if_small(cutoffs), "lang").where("draw <= cutoff").distinct()
+    chosen = top_per_group(lowest, ["lang"], ["draw"], per_language, "turn")
     by_language = {}
     for row in chosen.orderBy("turn", "lang").limit(most).collect():
         by_language.setdefault(row.lang, []).append(bytes(row.snippet))
-    return {language: sorted(set(found)) for language, found in by_language.items()}
+    return {language: sorted(found) for language, found in by_language.items()}
 
 
 def _training_batches(snippets: list[list[bytes]], random: np.random.Generator) -> Iterator[tuple]:
