@@ -2,8 +2,9 @@
 
 Each text is reduced once to a few counts. Their transformed ratios form a point, and a document is
 an outlier if its point is too far, by Mahalanobis distance, from the minimum-covariance-determinant
-estimate of its peers. The junk itself can't drag that estimate along while it is under a quarter of
-a group. Everything here is built-in SQL functions.
+estimate of its peers. A text counts there once however often it is copied, and junk can't drag the
+estimate along while it is under two fifths of a group's distinct texts. Everything here is built-in
+SQL functions.
 """
 
 from __future__ import annotations
@@ -26,11 +27,11 @@ _WINDOW_WORDS = 3
 class QualityRules:
     fewest_words: int = 50
     most_repeated_percent: int = 50
-    # The share of a group that its estimate rests on.
-    support: float = 0.75
+    # The share of a group that its estimate rests on. It leaves room for a third of near copies.
+    support: float = 0.6
     # The share of normally distributed documents that would be kept.
     confidence: float = 0.99999
-    # A smaller source is compared with its whole language, and a smaller language with nothing.
+    # A source of fewer distinct texts is compared with its whole language, and such a language with nothing.
     fewest_peers: int = 50
 
 
@@ -106,9 +107,10 @@ def _judged(docs: DataFrame, identity: Column, rules: QualityRules) -> DataFrame
         "language_peers": F.xxhash64(F.to_json(F.array("lang"))),
     }
     measured = docs.select(
-        identity, *[
-            group.alias(name) for name, group in peers.items()
-        ], text_statistics("text").alias("counts")
+        identity,
+        *[group.alias(name) for name, group in peers.items()],
+        F.xxhash64("text").alias("content"),
+        text_statistics("text").alias("counts"),
     )
     too_repetitive = 100 * F.col("n_repeat_words") > rules.most_repeated_percent * F.col("n_words")
     features = _features()
@@ -118,7 +120,8 @@ def _judged(docs: DataFrame, identity: Column, rules: QualityRules) -> DataFrame
         .withColumn("base_failed", (F.col("n_words") < rules.fewest_words) | too_repetitive)
         .withColumn("point", F.array(*features))
     )
-    points = rows.where("NOT base_failed").select(F.explode(F.array(*peers)).alias("group"), "point")
+    members = rows.where("NOT base_failed").withColumn("group", F.explode(F.array(*peers)))
+    points = checkpointed(members.select("group", "content", "point").distinct().drop("content"))
     estimates = mcd.robust_estimates(points, len(features), rules.support, rules.fewest_peers)
     estimates = mcd.joinable(estimates, estimates.count())
 
@@ -130,7 +133,8 @@ def _judged(docs: DataFrame, identity: Column, rules: QualityRules) -> DataFrame
             .drop(group, "centre", "precision")
         )
     is_near = F.col("distance") <= mcd.chi_square_quantile(rules.confidence, len(features)) ** 0.5
-    return rows.drop("point").withColumn("kept", ~F.col("base_failed") & F.coalesce(is_near, F.lit(True)))
+    kept = ~F.col("base_failed") & F.coalesce(is_near, F.lit(True))
+    return rows.drop("content", "point").withColumn("kept", kept)
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -139,7 +143,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     Too short or too repetitive texts, null and empty ones among them, fail the base rules and
     shape no estimate. A null `lang` or `source` is a value like any other. A document with too few
     peers has a null distance and is judged by the base rules alone. Texts of any length are read
-    whole, repeated rows each count and get the same verdict, and other columns are ignored.
+    whole. Copies and repeated rows each get a row with the same verdict, and shape their group's
+    estimate as one. Other columns are ignored, and no rows give no rows.
     """
     return _judged(docs, F.col("doc_id"), rules)
 

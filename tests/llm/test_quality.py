@@ -80,5 +80,16 @@ def test_junk_is_judged_against_its_own_language_and_source(spark):
     assert Counter((row.text, row.lang, row.source) for row in kept.collect()) == Counter(clean)
 
 
+@pytest.mark.parametrize(
+    "endings", [[""] * 1000, [f" {n}" for n in range(101)]], ids=["most are copies", "a third are near copies"]
+)
+def test_much_copied_junk_does_not_become_the_norm(spark, endings):
+    clean = [prose(n, 60 + 5 * n) for n in range(200)]
+    junk = [prose(seed, 80).replace(" ", "### ") for seed in ("once", "often")]
+    texts = [*clean, junk[0], *[junk[1] + ending for ending in endings]]
+    judged = by_id(quality.judge_quality(documents(spark, texts)))
+    assert [row.kept for row in judged] == [text in clean for text in texts]
+
+
 def test_no_rows_give_no_rows(spark):
     assert quality.judge_quality(documents(spark, [])).collect() == []
