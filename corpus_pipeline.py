@@ -4,6 +4,8 @@
 
 Every stage but the last returns the columns that it was given. Each result is written as Parquet
 to the shared folder and read again, so losing an executor costs part of one stage at most.
+
+All stages read texts of any length whole, pass extra columns through, and give no rows for no rows.
 """
 
 from __future__ import annotations
@@ -20,27 +22,45 @@ from tapewire.runtime import scratch_path
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what passes the quality rules."""
+    """Keep what passes the quality rules.
+
+    Null and empty texts go, as too short. A null `lang` or `source` is a value like any other, and
+    repeated rows stay or go together.
+    """
     return quality.drop_low_quality(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the document with the least id, null last, of each group of exact and near copies.
+
+    Null and empty texts are copies of one another. Of repeated rows, or rows that tie, one stays.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Blank out credentials, and keep the documents that held them."""
+    """Blank out credentials, and keep the documents that held them.
+
+    Every row stays, repeated or not. `n_chars` is counted anew, and is null where the text is.
+    """
     return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as its source's target asks, in shuffled shards."""
+    """Take each document as often as its source's target asks, in shuffled shards.
+
+    Null and empty texts are never taken. A null source is a source of its own, and repeated rows
+    are separate documents.
+    """
     return mixing.Mix(docs, mixing.cycled_weights(docs, SOURCE_WEIGHTS)).documents()
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Swap each text for its token `ids`, their number, and the `text` that they decode to."""
+    """Swap each text for its token `ids`, their number, and the `text` that they decode to.
+
+    Null and empty texts have no tokens and decode as empty. Every row stays, repeated or not.
+    Columns named `ids`, `decoded` or `n_tokens` give way to the new ones.
+    """
     encoded = bpe.encode(docs, default_vocabulary(), round_trip=True).withColumnRenamed("decoded", "text")
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 

@@ -75,11 +75,8 @@ def _halves(seed: int) -> Column:
         return struct(stream=quota["stream"], first=quota["first"] + got, count=quota["count"] - got)
 
     def children(taken: Column) -> Column:
-        lower, upper = (
-            F.filter(
-                F.zip_with(quotas, taken, part), lambda quota: quota["count"] > 0
-            ) for part in (head, tail)
-        )
+        parts = (F.zip_with(quotas, taken, part) for part in (head, tail))
+        lower, upper = (F.filter(part, lambda quota: quota["count"] > 0) for part in parts)
         rest = {"shards": shards - lower_shards, "blocks": blocks - lower_blocks}
         return F.array(
             struct(shard=shard, shards=lower_shards, blocks=lower_blocks, quotas=lower),

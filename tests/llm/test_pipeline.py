@@ -34,9 +34,13 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("name", "rows_left"),
-    [("quality_rules", 3), (
-        "simhash_near_dedup", 8
-    ), ("secret_scan", 11), ("source_mix", 12), ("bpe_encode", 11)],
+    [
+        ("quality_rules", 3),
+        ("simhash_near_dedup", 8),
+        ("secret_scan", 11),
+        ("source_mix", 12),
+        ("bpe_encode", 11),
+    ],
 )
 def test_each_stage_takes_odd_rows(spark, name, rows_left):
     texts = [*ODD_TEXTS, prose(1, 30_000), prose(2, 30_000), prose(2, 30_000)]
