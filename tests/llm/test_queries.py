@@ -6,13 +6,14 @@ import hashlib
 import os
 import zlib
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from tapewire.llm import queries
-from tests.llm.corpus import by_id
+from tapewire.llm import queries, queries_sql
+from tests.llm.corpus import by_id, frame
 from tests.llm.test_mixing import assert_meets_targets
 from tests.llm.test_quality import COUNTS, plain_counts
 from tests.llm.test_secret_scan import KINDS, pattern_spans
@@ -63,9 +64,8 @@ def test_secret_findings(spark):
 
 def test_quality_verdicts_agree_with_the_labels(spark):
     rows, labels = by_id(queries.quality_verdicts(spark, sample())), column("quality", "labels")
-    assert [tuple(row[name] for name in COUNTS) for row in rows] == [
-        *map(plain_counts, column("text").values())
-    ]
+    expected = [*map(plain_counts, column("text").values())]
+    assert [tuple(row[name] for name in COUNTS) for row in rows] == expected
     for label, least in ((1, 0.97), (0, 0.8)):
         judged = [row for row in rows if labels.get(row.doc_id) == label and not row.base_failed]
         assert np.mean([row.kept == label for row in judged]) >= least
@@ -80,9 +80,8 @@ def test_predicted_languages_are_right_on_held_out_documents(spark):
 def test_repeated_passages(spark):
     texts = column("text", scale="sf0.001")
     results = without_repeats(list(texts.values()), 400)
-    for row, text in zip(
-        by_id(queries.repeated_passages(spark, sample("sf0.001"))), texts.values(), strict=True
-    ):
+    rows = by_id(queries.repeated_passages(spark, sample("sf0.001")))
+    for row, text in zip(rows, texts.values(), strict=True):
         spans, kept = results[text]
         assert row[1:] == (len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept))
 
@@ -100,3 +99,15 @@ def test_nearest_embeddings(spark):
     rows = [(vec_id, [int(1024 * x // 1) for x in vector]) for vec_id, vector in vectors.items()]
     found = queries.nearest_embeddings(spark, sample()).collect()
     assert sorted(map(tuple, found), key=repr) == all_pairs(rows, 100, 10)
+
+
+def test_nearest_embeddings_match_their_statement_on_odd_vectors(spark, tmp_path):
+    vectors = list(column("embedding", "embeddings").values())
+    odd = [None, [], [0.0] * 64, [0.5, None], [np.nan], [np.inf], vectors[0], vectors[0][:5]]
+    rows = [*enumerate(vectors), *[(-100 * nth, vector) for nth, vector in enumerate(odd, 1)]]
+    path = tmp_path / "embeddings.parquet"
+    frame(spark, "vec_id long, embedding array<float>", rows).write.parquet(str(path))
+    with duckdb.connect() as database:
+        database.read_parquet(f"{path}/*.parquet").create_view("embeddings")
+        expected = database.sql(queries_sql.NEAREST_EMBEDDINGS).fetchall()
+    assert sorted(queries.nearest_embeddings(spark, str(tmp_path)).collect()) == sorted(expected)
