@@ -48,6 +48,9 @@ PATTERNS = (
     Pattern("hex", "[0-9a-f]{24,}"),
 )
 
+# A count has to fit the one-byte character codes of SQL's `char`.
+_WIDEST_WINDOW = 255
+
 # Twenty random characters have about 3.4 bits of entropy in hex and 4.0 in base64.
 WINDOW = 20
 CHARACTER_CLASSES = (
@@ -85,16 +88,23 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
     """The highest entropy, in bits, of any `window` consecutive characters of a string over `alphabet`.
 
     With `weight` the sum of n log n over a window's counts, its entropy is log window - weight / window.
+    The counts are the character codes of a string, since SQL can change one place of a string but
+    has to rebuild an array element by element.
     """
+    if not 0 < window <= _WIDEST_WINDOW:
+        raise ValueError(f"window must be between 1 and {_WIDEST_WINDOW} characters")
 
     def n_log_n(count: Column) -> Column:
         return count * F.log2(F.greatest(count, F.lit(1)))
 
     def counted(state: Column, symbol: Column, change: int) -> Column:
-        count = F.get(state["counts"], symbol)
-        counts = F.transform(state["counts"], lambda n, at: F.when(at == symbol, n + change).otherwise(n))
-        weight = state["weight"] + F.coalesce(n_log_n(count + change) - n_log_n(count), F.lit(0.0))
-        return struct(counts=counts, weight=weight, least=state["least"])
+        def changed(count: Column) -> Column:
+            counts = F.overlay(state["counts"], F.char(count + change), symbol, 1)
+            weight = state["weight"] + n_log_n(count + change) - n_log_n(count)
+            return struct(counts=counts, weight=weight, least=state["least"])
+
+        count = F.ascii(F.substring(state["counts"], symbol, 1))
+        return F.when(symbol.isNull(), state).otherwise(let(count, changed))
 
     def least_weight(symbols: Column) -> Column:
         def slide(state: Column, at: Column) -> Column:
@@ -105,11 +115,11 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
             left = counted(state, F.get(symbols, at - window), -1)
             return let(let(left, lambda shorter: counted(shorter, F.get(symbols, at), 1)), noted)
 
-        nothing = F.array_repeat(F.lit(0), len(alphabet))
+        nothing = F.repeat(F.char(F.lit(0)), len(alphabet))
         empty = struct(counts=nothing, weight=F.lit(0.0), least=F.lit(window * math.log2(window)))
         return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, slide)["least"]
 
-    numbered = F.transform(F.split(value, ""), lambda character: F.position(character, F.lit(alphabet)) - 1)
+    numbered = F.transform(F.split(value, ""), lambda character: F.position(character, F.lit(alphabet)))
     return math.log2(window) - let(numbered, least_weight) / window
 
 

@@ -44,14 +44,16 @@ def test_pattern_spans_are_placed_in_code_points(spark):
     assert found == [*map(pattern_spans, texts)]
 
 
-def test_incremental_entropy_equals_counting_every_window(spark):
+@pytest.mark.parametrize("width", [20, 255])
+def test_incremental_entropy_equals_counting_every_window(spark, width):
     def entropy(window: str) -> float:
         return -sum(n / len(window) * math.log2(n / len(window)) for n in Counter(window).values())
 
     pick = random.Random(0)
-    texts = ["".join(pick.choices(string.hexdigits[: 1 + n % 22], k=20 + n)) for n in range(40)]
-    peak = secret_scan.peak_entropy(F.col("text"), string.hexdigits, 20)
-    expected = [max(entropy(text[at : at + 20]) for at in range(len(text) - 19)) for text in texts]
+    texts = ["".join(pick.choices(string.hexdigits[: 1 + n % 22], k=width + n)) for n in range(40)]
+    peak = secret_scan.peak_entropy(F.col("text"), string.hexdigits, width)
+    windows = [[text[at : at + width] for at in range(len(text) - width + 1)] for text in texts]
+    expected = [max(map(entropy, own)) for own in windows]
     found = [row.peak for row in by_id(documents(spark, texts).withColumn("peak", peak))]
     assert found == pytest.approx(expected, abs=1e-9)
 
