@@ -27,7 +27,9 @@ from tapewire.runtime import checkpointed
 # Products of vectors up to this squared norm fit a long, and those up to the next one a double.
 _LONG_RANGE, _DOUBLE_RANGE = 2.0**62, 2.0**52
 _FEWEST_GROUPS = 4
-_QUERIES_AT_ONCE = 256
+# Each side is copied once per block of the other, so blocks are as large as a task holds with ease.
+_BLOCK_BYTES = 16 * 2**20
+_SCORES_AT_ONCE = 2**20
 _MATCH_SCHEMA = "query_row long, query_id long, vec_id long, score long"
 
 
@@ -68,6 +70,11 @@ class _Space:
         sample = _matrix(drawn["vector"].combine_chunks(), self.width)
         self.pivots = voronoi.lifted_candidates(sample, self.radius)
 
+    @property
+    def row_bytes(self) -> int:
+        """What a row takes in a block: a long for each component, and for each of its five numbers."""
+        return 8 * (self.width + 5)
+
     def to_pivots(self, vectors: pa.Array, as_queries: bool) -> np.ndarray:
         matrix = _matrix(vectors, self.width)
         if as_queries:
@@ -102,15 +109,12 @@ class _Space:
 def _best_in_block(queries: pa.Table, candidates: pa.Table, space: _Space, k: int) -> Iterator[np.ndarray]:
     """Query, candidate and score of each query's best `k`. Candidates come in the order of ties."""
     exact = np.float64 if space.radius**2 <= _DOUBLE_RANGE else np.int64
-    asked, offered = (
-        _matrix(
-            table["vector"].combine_chunks(), space.width
-        ).astype(exact) for table in (queries, candidates)
-    )
+    asked = _matrix(queries["vector"].combine_chunks(), space.width).astype(exact)
+    offered = _matrix(candidates["vector"].combine_chunks(), space.width).astype(exact)
     asking_rows, offered_rows = queries["row"].to_numpy(), candidates["row"].to_numpy()
-    place = max(len(offered) - k - 1, 0)
-    for base in range(0, len(asked) if len(offered) else 0, _QUERIES_AT_ONCE):
-        part = slice(base, base + _QUERIES_AT_ONCE)
+    place, step = max(len(offered) - k - 1, 0), math.ceil(_SCORES_AT_ONCE / max(len(offered), 1))
+    for base in range(0, len(asked) if len(offered) else 0, step):
+        part = slice(base, base + step)
         scores = asked[part] @ offered.T
         others = asking_rows[part, None] != offered_rows
         least = np.partition(scores, place, axis=1)[:, place, None]
@@ -153,7 +157,7 @@ def _solve(queries: pa.Table, candidates: pa.Table, space: _Space, k: int) -> pa
 
 
 def top_k(
-    vectors: DataFrame, is_query: Column, k: int = 10, *, pivots: int = 256, block_rows: int = 4096
+    vectors: DataFrame, is_query: Column, k: int = 10, *, pivots: int = 256, block_rows: int | None = None
 ) -> DataFrame:
     """For each row that `is_query`, the `k` other rows with the highest inner product, or all if fewer.
 
@@ -161,10 +165,12 @@ def top_k(
     Returns `query_id, rank, vec_id, score`. Ties go to the smaller id, null last. A row takes no
     part if its vector is null, holds a null, or is so large that a product could overflow a long.
     Shorter vectors end in zeros. Repeated rows are separate rows, each of which may ask and
-    answer, and no queries give no rows. `pivots` and `block_rows` affect only the cost.
+    answer, and no queries give no rows. `pivots` and `block_rows` affect only the cost; by default
+    a block holds as many rows as fit in 16 MiB.
     """
     rows = checkpointed(_usable(vectors, is_query))
     space = _Space(rows, pivots)
+    block_rows = block_rows or math.ceil(_BLOCK_BYTES / space.row_bytes)
     queries = space.in_cells(rows.where("is_query"), as_queries=True)
     groups = _plan(queries, space.in_cells(rows, as_queries=False), space, k, block_rows)
     group_of = {pivot: number for number, group in enumerate(groups) for pivot in group.pivots}
