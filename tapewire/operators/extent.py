@@ -18,6 +18,8 @@ _MOST_CELLS = 4096
 _MOST_RANGES = 48
 _MOST_SYMBOLS = 10
 
+_RANGES_TRIED_IN_TURN = 3
+
 
 def _iso_date(micros: int) -> str:
     ordinal = date(1970, 1, 1).toordinal() + micros // (DAY // MICRO)
@@ -51,6 +53,18 @@ def _fewer(ranges: list[TimeRange]) -> list[TimeRange]:
     return [reduce(TimeRange.joined, ranges[start:stop]) for start, stop in pairwise(cuts)]
 
 
+def _any_of(ranges: list[TimeRange], time: str) -> str:
+    """Ordered ranges as a binary search in AND and OR, so that a row is compared with only a few."""
+    if len(ranges) <= _RANGES_TRIED_IN_TURN:
+        return " OR ".join(time_range.as_sql(time) for time_range in ranges) or "false"
+    earlier, later = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
+    end = max(time_range.last for time_range in earlier)
+    return (
+        f"{time} <= timestamp_micros({end}) AND ({_any_of(earlier, time)})"
+        f" OR {time} >= timestamp_micros({later[0].first}) AND ({_any_of(later, time)})"
+    )
+
+
 @dataclass(frozen=True)
 class Extent:
     """How many rows a batch has, and the ranges of time that it touches.
@@ -96,4 +110,4 @@ class Extent:
 
     def covers(self, time: str) -> Column:
         """Whether a row's `time`, and its symbol where a range names any, fall in a range."""
-        return F.expr(" OR ".join(time_range.as_sql(time) for time_range in self.ranges) or "false")
+        return F.expr(_any_of(self.ranges, time))

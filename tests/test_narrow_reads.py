@@ -51,6 +51,14 @@ def test_a_late_trade_or_article_does_not_pull_in_the_hours_between(spark, wareh
     assert stored.insert_new(batch, ["id"]) == 0
 
 
+def test_many_ranges_are_pushed_into_the_scan_and_admit_nothing_else(spark, warehouse):
+    wanted = [("B'" if n % 2 else "A", hour(n)) for n in range(0, 144, 5)]
+    batch = table(spark, "raw_trades", [trade(0, symbol, time, 1, 1) for symbol, time in wanted])
+    read = stocked(spark, warehouse).within(Extent.of(batch, "trade_timestamp"))
+    assert "PushedFilters: [Or(And(" in plan(read)
+    assert_rows(read.select("symbol", "trade_timestamp"), wanted)
+
+
 def test_scattered_times_give_a_bounded_filter_that_loses_nothing(spark):
     rows = spark.range(20_000).select(
         (F.col("id") % 50).cast("string").alias("symbol"),
