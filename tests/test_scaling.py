@@ -12,16 +12,20 @@ from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tapewire import Dataset, runtime
 from tapewire.operators import baselines, graphs, market, ordered, ticks
+from tapewire.plans import maintenance
 from tapewire.queries import audits, bars, days, market_sql, news_feed, reactions, stories, trade_feed
+from tapewire.sources import tables
 from tests.compare import assert_matches_sql, assert_rows, statement_of
 from tests.rows import at, table, trade
 from tests.test_against_brute_force import page_rank
+from tests.test_ingestion import local
 
 
 def plan(frame: DataFrame) -> str:
@@ -148,6 +152,33 @@ def test_a_lookback_prunes_folders_and_row_groups(spark, warehouse):
     assert "GreaterThanOrEqual(trade_timestamp" in plan(recent)
 
 
+@pytest.mark.parametrize("file_count", [1, 2])
+def test_compaction_sorts_a_large_file_in_small_pieces(spark, warehouse, monkeypatch, file_count):
+    raw, chance = warehouse.raw_trades, random.Random(5)
+    rows = [trade(n, chance.choice("ABC"), at("01:00") + timedelta(minutes=n), 1, 1) for n in range(1200)]
+    for flush in range(3):
+        raw.append(table(spark, "raw_trades", rows[flush::3]))
+    save, sorted_at_once = DataFrameWriter.save, []
+
+    def watched(writer: DataFrameWriter, *arguments, **options) -> None:
+        physical = plan(writer._df)
+        # The writer adds a sort of its own unless the last step sets the folder to a constant.
+        if "Sort" in physical or "2024-01-02 AS trade_date" not in physical.splitlines()[0]:
+            sorted_at_once.extend(Counter(writer._df.select(F.spark_partition_id()).collect()).values())
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(tables, "ROWS_PER_SORT", 100, raising=False)
+    monkeypatch.setattr(DataFrameWriter, "save", watched)
+    file_bytes = sum(raw.file_sizes("2024-01-02")) // file_count + 1
+    maintenance.compact_raw_trades(warehouse, at("2024-01-03 00:00"), file_bytes)
+    assert max(sorted_at_once) <= 200
+
+    stored = [pq.read_table(path)["id"].to_pylist() for path in sorted(local(raw.path).glob("*=*/part-*"))]
+    rows.sort(key=lambda row: (row["id"] // 60, row["symbol"], row["id"]))
+    assert [number for file in stored for number in file] == [row["id"] for row in rows]
+    assert [len(file) for file in stored] == pytest.approx([1200 / file_count] * file_count, rel=0.2)
+
+
 def test_slices_split_even_a_single_instant(spark):
     rows = spark.range(60_000).withColumn("time", F.timestamp_seconds(F.greatest("id", F.lit(40_000))))
     order = ["time", "id"]
