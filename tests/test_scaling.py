@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tapewire import Dataset, runtime
-from tapewire.operators import baselines, graphs, market, ordered, ticks
+from tapewire.operators import baselines, graphs, intervals, market, ordered, ticks
 from tapewire.plans import maintenance
 from tapewire.queries import audits, bars, days, market_sql, news_feed, reactions, stories, trade_feed
 from tapewire.sources import tables
@@ -121,6 +121,17 @@ def test_a_crowded_hour_leaves_other_symbols_ticks_alone(spark):
     assert_rows(found.groupBy("symbol").count(), [("CALM", 2), ("HOT", 3595)])
 
 
+@pytest.mark.concurrent
+def test_tasks_are_sized_by_probes_however_small_their_anchors_are(spark):
+    anchors = spark.range(16_000, numPartitions=1).select(
+        F.lit("A").alias("symbol"), F.timestamp_seconds(F.col("id") * 60).alias("time")
+    )
+    trades = table(spark, "raw_trades", [trade(1, "A", "1970-01-02 10:00", 1, 1)])
+    found = intervals.readings(anchors, trades, "time", [timedelta(minutes=n) for n in range(75)])
+    sizes = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 16_000 * 75 and max(sizes) <= 500_000
+
+
 @pytest.mark.concurrent
 def test_responses_without_an_id_stay_out_of_the_windows(spark, exports):
     below_windows = plan(news_feed.news_ingest_counts(spark, exports["awkward"])).rpartition("Window [")[2]
